@@ -13,7 +13,7 @@ from chaintally.operators.frames import union_all
 from chaintally.scratch import checkpoint
 
 # Most traces end within this many hops. One that does not is following a long chain.
-_PLAIN_STEPS = 20
+PLAIN_STEPS = 20
 
 
 def trace_funds(transfers: DataFrame, sources: Collection[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def trace_funds(transfers: DataFrame, sources: Collection[str]) -> DataFrame:
         .agg(F.min("position").alias("reached"), F.lit(True).alias("changed"))
     )
 
-    state, finished = _spread(checkpoint(first_reached), hops, range(1, _PLAIN_STEPS + 1))
+    state, finished = _spread(checkpoint(first_reached), hops, range(1, PLAIN_STEPS + 1))
     if not finished:
         state, _ = _spread(state, union_all([hops, *_shortcuts(hops)]), count(1))
     return state.join(nodes.table, "node").select(

@@ -50,7 +50,7 @@ def backfill_indexer(
 
 
 def _finish(warehouse: Warehouse, load_id: str, failures: LoadTable) -> BackfillReport:
-    warehouse.rollups.update(warehouse.landing, load_id)
+    warehouse.rollups.refresh(warehouse.landing)
     warehouse.marts.rebuild(warehouse.landing.read())
     report = BackfillReport(
         load_id, warehouse.landing.read_load(load_id).count(), failures.read_load(load_id).count()
@@ -77,7 +77,7 @@ def _pinned_span(
         span = BlockSpan(stopped.start_block, stopped.end_block)
         logger.warning("Resuming the unfinished backfill of blocks %s", span)
     else:
-        span = replace(preset, lookback=scope).span(node.head())
+        span = replace(preset, lookback=scope).span(node.head(), node.blocks_per_second)
     if span is None:
         raise ValueError("The node has no head to look back from")
 

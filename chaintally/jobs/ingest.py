@@ -10,7 +10,7 @@ from chaintally.decoding.logs import accepted_transfers, judge_logs, rejected_lo
 from chaintally.decoding.messages import encode_messages
 from chaintally.operators.ranges import merge_ranges
 from chaintally.plans.polls import lookback_spans
-from chaintally.plans.spans import LATEST, BlockSpan
+from chaintally.plans.spans import HOURLY, LATEST, BlockSpan
 from chaintally.quality.gates import require_fresh
 from chaintally.scratch import materialize
 from chaintally.sources.node import Node
@@ -56,7 +56,8 @@ def hourly_refresh(node: Node, topic: Topic, warehouse: Warehouse, now: datetime
     stage if nothing recent has landed by ``now`` or the new fact mart fails a test; the published
     marts then stay as they are. Returns the number of messages published.
     """
-    spans = materialize(merge_ranges(lookback_spans(node.polls())), "hourly-spans")
+    runs = lookback_spans(node.polls(), HOURLY.lookback_blocks(node.blocks_per_second))
+    spans = materialize(merge_ranges(runs), "hourly-spans")
     first_block, last_block = spans.agg(F.min("start_block"), F.max("end_block")).first()
     published = 0
     if first_block is not None:

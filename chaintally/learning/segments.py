@@ -26,13 +26,13 @@ def segment_addresses(transfers: DataFrame, segments: int = 5) -> DataFrame:
         )
     )
     logs = [F.log1p(name) for name in _MEASURES]
-    moments = totals.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    coordinates = [
-        (log - mean) / deviation for log, (mean, deviation) in zip(logs, moments) if deviation
-    ]
-    if not coordinates:
+    # MLlib fails when asked for more clusters than there are different points.
+    clusters = totals.select(*logs).distinct().limit(segments).count()
+    if clusters < 2:
         return totals.withColumn("segment", F.lit(0))
 
+    moments = totals.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
+    coordinates = [(log - mean) / (deviation or 1) for log, (mean, deviation) in zip(logs, moments)]
     points = totals.withColumn("features", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=segments, predictionCol="segment", maxIter=40, tol=0.002, seed=_SEED)
+    k_means = KMeans(k=clusters, predictionCol="segment", maxIter=40, tol=0.002, seed=_SEED)
     return k_means.fit(points).transform(points).drop("features")

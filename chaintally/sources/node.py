@@ -6,14 +6,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.chain import DEFAULT_CONTRACT
+from chaintally.chain import BLOCKS_PER_SECOND, DEFAULT_CONTRACT
 from chaintally.decoding.logs import filter_transfer_logs
 from chaintally.functions.numerals import hex_to_long
 from chaintally.operators.ranges import join_blocks_to_ranges
 from chaintally.plans.polls import highest_head
 from chaintally.plans.spans import LIVE_RANGE_SIZE, BlockSpan
 from chaintally.schemas import BLOCK_RANGE, LOG
-from chaintally.sources.tables import read_table
+from chaintally.sources.tables import read_table, stream_table
 
 # How often a range is requested before a scan aborts, and before a backfill skips it.
 SCAN_ATTEMPTS = 4
@@ -23,12 +23,18 @@ BACKFILL_ATTEMPTS = 3
 class Node(Protocol):
     """A source of one contract's Transfer logs."""
 
+    # The pace of the node's chain, which turns a lookback in time into one in blocks.
+    blocks_per_second: float
+
     def head(self) -> int | None:
         """The latest block, if one is known."""
 
     def polls(self) -> DataFrame:
         """The head polls that hourly runs are due for."""
 
+    def poll_stream(self) -> DataFrame:
+        """Head polls as a stream."""
+
     def scan(self, span: BlockSpan, range_size: int = LIVE_RANGE_SIZE) -> DataFrame:
         """All logs of a span, each with the range that was requested for it."""
 
@@ -60,6 +66,7 @@ class RecordedNode:
     spark: SparkSession
     data_dir: str
     contract: str = DEFAULT_CONTRACT
+    blocks_per_second: float = BLOCKS_PER_SECOND
 
     def head(self) -> int | None:
         """The highest head that was ever polled."""
@@ -69,6 +76,10 @@ class RecordedNode:
         """Every recorded poll."""
         return self._table("chain_heads")
 
+    def poll_stream(self) -> DataFrame:
+        """The recorded polls as a file stream."""
+        return stream_table(self.spark, self.data_dir, "chain_heads")
+
     def scan(self, span: BlockSpan, range_size: int = LIVE_RANGE_SIZE) -> DataFrame:
         """The logs of a span. A log's range follows from its block, so nothing is shuffled."""
         block = hex_to_long("block_number")

@@ -4,22 +4,29 @@ Tasks only send requests and record the replies. Those are parsed by the same Sp
 parses recorded ones.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.types import StructType
 
-from chaintally.chain import DEFAULT_CONTRACT, TRANSFER_SIGNATURE
+from chaintally.chain import BLOCKS_PER_SECOND, DEFAULT_CONTRACT, TRANSFER_SIGNATURE
 from chaintally.decoding.headers import with_request_batches
 from chaintally.decoding.replies import deciding_attempts, judge_replies, reply_logs
+from chaintally.operators.frames import literal_frame
 from chaintally.plans.spans import LIVE_RANGE_SIZE, NODE_BACKFILL, BlockSpan, range_end
 from chaintally.schemas import BLOCK_RANGE, CHAIN_HEAD, HTTP_REPLY, LOG, NODE_REPLY
 from chaintally.sources.http import Endpoint
 from chaintally.sources.node import BACKFILL_ATTEMPTS, SCAN_ATTEMPTS
 
+logger = logging.getLogger(__name__)
+
 _HEADER_REPLIES = "array<struct<result:struct<number:string, timestamp:string, hash:string>>>"
 
 
@@ -44,13 +51,41 @@ def _has_all_headers(document: Any) -> bool:
     return isinstance(document, list) and all(_has_result(dict, item) for item in document)
 
 
-def poll_head(endpoint: Endpoint) -> tuple:
-    """Ask for the latest block. The answer is a row of the poll log, also when it fails."""
+def _request_head(endpoint: Endpoint) -> int:
     is_good = partial(_has_result, str)
     reply = endpoint.attempts(_request("eth_blockNumber"), is_good, SCAN_ATTEMPTS)[-1]
-    if is_good(reply.document()):
-        return reply.fetched_at, reply.document()["result"], None
-    return reply.fetched_at, None, f"status {reply.http_status}: {reply.body}"
+    if not is_good(reply.document()):
+        raise NodeError(f"The node did not report its head (HTTP status {reply.http_status})")
+    return int(reply.document()["result"], 16)
+
+
+class _HeadReader(SimpleDataSourceStreamReader):
+    """Polls at every trigger and gives a row whenever the head has risen.
+
+    The offset is the poll itself, so a batch that is replayed after a crash sees the same head.
+    """
+
+    def __init__(self, endpoint: Endpoint) -> None:
+        self.endpoint = endpoint
+
+    def initialOffset(self) -> dict:
+        return {"head": -1}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        try:
+            head = _request_head(self.endpoint)
+        except NodeError as failure:
+            logger.warning("%s; the next poll will catch up", failure)
+            return iter([]), start
+        if head <= start["head"]:
+            return iter([]), start
+        end = {"head": head, "polled_at": datetime.now(UTC).isoformat()}
+        return self.readBetweenOffsets(start, end), end
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        if end["head"] <= start["head"]:
+            return iter([])
+        return iter([(datetime.fromisoformat(end["polled_at"]), hex(end["head"]), None)])
 
 
 def _request_logs(endpoint: Endpoint, contract: str, limit: int, blocks: dict) -> Iterator[dict]:
@@ -81,15 +116,27 @@ class RpcNode:
     spark: SparkSession
     endpoint: Endpoint
     contract: str = DEFAULT_CONTRACT
+    blocks_per_second: float = BLOCKS_PER_SECOND
 
     def head(self) -> int:
         """The latest block; raises :class:`NodeError` if the node does not tell."""
-        _, head_block, _ = self._answered_poll()
-        return int(head_block, 16)
+        return _request_head(self.endpoint)
 
     def polls(self) -> DataFrame:
         """One poll, made now."""
-        return self.spark.createDataFrame([self._answered_poll()], CHAIN_HEAD)
+        return literal_frame(self.spark, CHAIN_HEAD, [(datetime.now(UTC), hex(self.head()), None)])
+
+    def poll_stream(self) -> DataFrame:
+        """A stream with a poll for every trigger at which the head has risen."""
+        reader = _HeadReader(self.endpoint)
+
+        # Source options are text that Spark may log, so the endpoint travels in a closure instead.
+        class NodeHeads(DataSource):
+            def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
+                return reader
+
+        self.spark.dataSource.register(NodeHeads)
+        return self.spark.readStream.format(NodeHeads.name()).schema(CHAIN_HEAD).load()
 
     def scan(self, span: BlockSpan, range_size: int = LIVE_RANGE_SIZE) -> DataFrame:
         """The logs of a span. A range that fails four times aborts with :class:`NodeError`."""
@@ -121,12 +168,6 @@ class RpcNode:
             .toDF("block_number", "block_timestamp", "block_hash", "fetched_at")
         )
 
-    def _answered_poll(self) -> tuple:
-        polled_at, head_block, error_text = poll_head(self.endpoint)
-        if error_text:
-            raise NodeError(f"The node did not report its head: {error_text}")
-        return polled_at, head_block, None
-
     def _request_ranges(self, ranges: DataFrame, limit: int) -> DataFrame:
         perform = partial(_request_logs, self.endpoint, self.contract, limit)
         return self.endpoint.fetch(ranges, perform, NODE_REPLY)

@@ -7,6 +7,7 @@ from chaintally.decoding.logs import judge_logs
 from chaintally.operators.frames import cached
 from chaintally.operators.ranges import join_blocks_to_ranges
 from chaintally.plans.polls import cursor_spans
+from chaintally.plans.spans import HOURLY
 from chaintally.schemas import BLOCK_RANGE, TIMESTAMP, schema
 from chaintally.sources.node import Node
 from chaintally.streaming.job import StreamJob
@@ -29,7 +30,8 @@ class ChainFollower(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land the new blocks, and only then record their spans, which moves the cursor."""
-        with cached(cursor_spans(batch, self.cursor(before=batch_id))) as spans:
+        lookback = HOURLY.lookback_blocks(self.node.blocks_per_second)
+        with cached(cursor_spans(batch, self.cursor(before=batch_id), lookback)) as spans:
             judged = judge_logs(self.node.scan_spans(spans))
             self.warehouse.land_logs(judged, CHAIN_FEED, self.load_id(batch_id))
             self._spans.write(spans, batch_id)

@@ -1,6 +1,6 @@
 """Hourly and daily totals of the landing table in raw units. Every landed row counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import ratio
@@ -47,21 +47,26 @@ class Rollups:
             self.tables[grain].replace(raw_rollup(landed, grain))
         return empty
 
-    def update(self, landing: LandingTable, load_id: str) -> None:
-        """Account for a load that has landed.
+    def refresh(self, landing: LandingTable) -> None:
+        """Bring both rollups up to date with whatever has landed, from any feed.
 
-        An empty rollup is filled. In the others the load's months are recomputed from the landing
-        table, not added to: sender counts stay exact, and no rerun can count a load twice.
+        An empty rollup is filled. In the others, the months whose totals no longer match are
+        recomputed, not added to: sender counts stay exact, and no rerun can count a load twice.
         """
         landed = landing.read()
-        outdated = self.tables.keys() - self.bootstrap(landed)
-        if outdated:
-            months = distinct_values(landing.read_load(load_id), MONTH)
-            touched = landed.where(F.col(MONTH).isin(months))
-            for grain in sorted(outdated):
-                self.tables[grain].replace_partitions(raw_rollup(touched, grain))
+        for grain in sorted(self.tables.keys() - self.bootstrap(landed)):
+            table = self.tables[grain]
+            changed = _monthly_totals(landed, F.count("*"), "amount_raw").subtract(
+                _monthly_totals(table.read(), F.sum("transfer_count"), "volume_raw")
+            )
+            if months := distinct_values(changed, MONTH):
+                table.replace_partitions(raw_rollup(landed.where(F.col(MONTH).isin(months)), grain))
 
     def read(self) -> DataFrame:
         """Both rollups, told apart by ``grain``. Hours have no mean amount."""
         grains = [table.read().withColumn("grain", F.lit(name)) for name, table in self.tables.items()]
         return union_all(grains).select("grain", *DAILY_ROLLUP.names)
+
+
+def _monthly_totals(rows: DataFrame, count: Column, amount: str) -> DataFrame:
+    return rows.groupBy(MONTH).agg(count, F.sum(amount))

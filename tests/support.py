@@ -2,11 +2,16 @@
 
 import math
 import os
+from collections import Counter
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chaintally.schemas import INPUT_TABLES
 from chaintally.sources.tables import table_path
@@ -26,9 +31,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def records(rows: DataFrame | pa.Table) -> list[dict]:
-    """Rows as dictionaries, with timestamps that carry their zone."""
-    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+def records(rows: DataFrame) -> list[dict]:
+    """Rows as dictionaries, with timestamps in UTC."""
+
+    def in_utc(value):
+        return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+    return [{name: in_utc(row[name]) for name in row} for row in rows.toArrow().to_pylist()]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -59,3 +68,21 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_comparable(actual, columns), _comparable(expected, columns)):
         assert all(map(_same, got, wanted)), f"{columns}\n  got {got}\nwanted {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with the details of every node."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
