@@ -15,7 +15,7 @@ from chaintally.functions.times import (
     utc_hour,
     utc_week,
 )
-from chaintally.marts.models import nonzero
+from chaintally.marts.models import nonzero, stg_transfers_where
 from chaintally.operators.ordered import in_order
 from chaintally.scratch import checkpoint
 
@@ -128,13 +128,12 @@ def retention_cohorts(transfers: DataFrame) -> DataFrame:
     )
 
 
-def mint_burn_supply(transfers: DataFrame) -> DataFrame:
-    """Mints and burns per day, and the change in supply since the first."""
+def mint_burn_supply(landed: DataFrame) -> DataFrame:
+    """Mints and burns per day of the landing table, and the change in supply since the first."""
     is_mint, is_burn = F.col("from_address") == ZERO_ADDRESS, F.col("to_address") == ZERO_ADDRESS
     net_minted = F.col("minted_tokens") - F.col("burned_tokens")
     return (
-        nonzero(transfers)
-        .where(is_mint | is_burn)
+        nonzero(stg_transfers_where(landed, is_mint | is_burn))
         .groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
             F.count_if(is_mint).alias("mint_count"),

@@ -10,10 +10,11 @@ from chaintally.warehouse.tables import Table
 
 
 def dim_addresses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the address dimension to ``target``, by default a scratch folder, and read it back."""
+    """Write the address dimension under ``target``, or a scratch folder, and read it back."""
     labels = read_table(spark, data_dir, "address_labels")
     dimension = addresses.dim_addresses(read_transfers(spark, data_dir), labels)
-    table = Table(spark, target or scratch_path(spark, "dim-addresses"), dimension.schema)
+    root = target or scratch_path(spark, "marts")
+    table = Table(spark, f"{root}/dim_addresses", dimension.schema)
     table.replace(dimension)
     return table.read()
 
@@ -56,7 +57,7 @@ def volume_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mint_burn_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mints and burns, and the running change in supply."""
-    return activity.mint_burn_supply(read_transfers(spark, data_dir))
+    return activity.mint_burn_supply(read_table(spark, data_dir, "raw_transfers"))
 
 
 def hourly_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,9 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """The tables under ``--warehouse``."""
-        return Warehouse(self.spark, self.options.warehouse)
+        """The tables under ``--warehouse``, on top of any ``--history``."""
+        history = self.read_transfers(self.options.history) if self.options.history else None
+        return Warehouse(self.spark, self.options.warehouse, history)
 
     @cached_property
     def node(self) -> Node:
@@ -94,6 +95,10 @@ class Run:
             return KafkaTopic(self.spark, self.options.kafka, self.options.topic)
         return FolderTopic(self.spark, f"{self.warehouse.root}/topics/{self.options.topic}")
 
+    def read_transfers(self, path: str) -> DataFrame:
+        """A Parquet table with the columns of a transfer."""
+        return self.spark.read.schema(TRANSFER).parquet(path)
+
     def span(self) -> BlockSpan:
         """The blocks from ``--start-block`` through ``--end-block``."""
         start, end = self.options.start_block, self.options.end_block
@@ -154,8 +159,8 @@ def _query(run: Run) -> None:
 
 
 def _import_history(run: Run) -> None:
-    """Land the rows of an earlier landing table, given as Parquet."""
-    run.warehouse.import_history(run.spark.read.schema(TRANSFER).parquet(run.options.source))
+    """Copy an earlier landing table, given as Parquet, into the warehouse."""
+    run.warehouse.import_history(run.read_transfers(run.options.source))
 
 
 def _produce(run: Run) -> None:
@@ -236,6 +241,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     warehouse, node, topic, span, lookback, drain, output = groups.values()
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
+    warehouse.add_argument("--history", help="an earlier landing table to read where it lies")
     node.add_argument("--recorded", metavar="DIR", help=f"a data folder to use, not ${NODE_URL}")
     node.add_argument("--contract", default=DEFAULT_CONTRACT, help="the token's address")
     node.add_argument("--blocks-per-second", type=float, default=BLOCKS_PER_SECOND)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from chaintally.decoding.logs import accepted_transfers, judge_logs, rejected_logs
 from chaintally.decoding.messages import encode_messages
-from chaintally.operators.ranges import merge_ranges
-from chaintally.plans.polls import lookback_spans
+from chaintally.plans.polls import catch_up_spans
 from chaintally.plans.spans import HOURLY, LATEST, BlockSpan
 from chaintally.quality.gates import require_fresh
-from chaintally.scratch import materialize
+from chaintally.scratch import checkpoint
 from chaintally.sources.node import Node
 from chaintally.sources.topic import Topic
 from chaintally.streaming.consumers import TopicConsumer
@@ -56,8 +55,7 @@ def hourly_refresh(node: Node, topic: Topic, warehouse: Warehouse, now: datetime
     stage if nothing recent has landed by ``now`` or the new fact mart fails a test; the published
     marts then stay as they are. Returns the number of messages published.
     """
-    runs = lookback_spans(node.polls(), HOURLY.lookback_blocks(node.blocks_per_second))
-    spans = materialize(merge_ranges(runs), "hourly-spans")
+    spans = checkpoint(catch_up_spans(node.polls(), HOURLY.lookback_blocks(node.blocks_per_second)))
     first_block, last_block = spans.agg(F.min("start_block"), F.max("end_block")).first()
     published = 0
     if first_block is not None:

@@ -13,6 +13,7 @@ from chaintally.decoding.pages import ABORTED, judge_pages, page_logs, scan_endi
 from chaintally.decoding.replies import deciding_attempts, judge_replies, reply_logs
 from chaintally.functions.amounts import total
 from chaintally.operators.frames import union_all
+from chaintally.operators.membership import broadcast_if_small
 from chaintally.plans.spans import BlockSpan
 from chaintally.schemas import BLOCK_RANGE, LOG_PAYLOAD
 from chaintally.scratch import checkpoint, materialize
@@ -44,23 +45,15 @@ class NodeLoad:
         replies = node.replies(span).where(F.col("attempt") <= BACKFILL_ATTEMPTS)
         unpacked = reply_logs(judge_replies(replies), keep_empty=True).drop("block_hash", "address")
         unpacked = materialize(unpacked, "node-logs")
+        item, ok = F.col("item_number"), F.col("outcome") == "ok"
+        attempts = unpacked.where(item <= 1).drop("item_number", *LOG_PAYLOAD.names)
+        logs = unpacked.where(item >= 1).select(*_ATTEMPT, *LOG_PAYLOAD.names, "fetched_at")
 
-        attempts = unpacked.where(F.col("item_number") <= 1).select(
-            *_ATTEMPT, *BLOCK_RANGE.names, "outcome", "fetched_at"
-        )
-        logs = unpacked.where(F.col("item_number") >= 1).select(
-            *_ATTEMPT, *LOG_PAYLOAD.names, "fetched_at"
-        )
         repaired = repair_times(logs, node.headers(blocks_missing_time(logs)))
-        unresolved = repaired.where(F.col("time_source") == "unresolved").groupBy(*_ATTEMPT).count()
-
-        reason = F.when(F.col("outcome") != "ok", F.col("outcome")).when(
-            F.col("count") > 0, "missing_header"
-        )
-        requests = checkpoint(
-            deciding_attempts(attempts).join(unresolved, _ATTEMPT, "left").withColumn("reason", reason)
-        )
-        used = repaired.join(requests.where(F.isnull("reason")), _ATTEMPT, "left_semi")
+        requests = checkpoint(_with_failure_reason(deciding_attempts(attempts), repaired))
+        # Good attempts that go unused are the exception, so they are what is joined to the logs.
+        unused = attempts.where(ok).join(requests.where(F.isnull("reason")), _ATTEMPT, "left_anti")
+        used = repaired.join(broadcast_if_small(unused.select(*_ATTEMPT)), _ATTEMPT, "left_anti")
         return cls(f"node-{span or 'all'}", requests, judge_logs(used))
 
     def failed_ranges(self) -> DataFrame:
@@ -88,6 +81,14 @@ class NodeLoad:
         warehouse.land_logs(self.logs, "node", self.load_id)
 
 
+def _with_failure_reason(requests: DataFrame, repaired_logs: DataFrame) -> DataFrame:
+    unresolved = repaired_logs.where(F.col("time_source") == "unresolved")
+    outcome = F.col("outcome")
+    reason = F.when(outcome != "ok", outcome).when(F.col("count") > 0, "missing_header")
+    joined = requests.join(unresolved.groupBy(*_ATTEMPT).count(), _ATTEMPT, "left")
+    return joined.withColumn("reason", reason).drop("count")
+
+
 @dataclass(frozen=True)
 class IndexerLoad:
     """An indexer backfill, decided but not yet stored.

@@ -115,7 +115,8 @@ def backfill_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land history, the topic and both backfills in one table, and account for each by month."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.import_history(read_table(spark, data_dir, "raw_transfers"))
     messages = judge_messages(read_table(spark, data_dir, "transfer_messages"))
     warehouse.landing.land(valid_transfers(messages), TOPIC_FEED, "topic-all")
     NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).store(warehouse)

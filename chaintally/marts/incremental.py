@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.times import utc_day
 from chaintally.marts import models
 from chaintally.operators.frames import distinct_values
+from chaintally.operators.membership import IdFilter
 from chaintally.operators.versions import version_rank
 from chaintally.schemas import TRANSFER_COLUMNS
 from chaintally.scratch import checkpoint
@@ -32,19 +33,11 @@ class IncrementalDailyMart(Table):
         days = restated_days(earlier, arrived)
         if days:
             landed = earlier.select(*TRANSFER_COLUMNS).union(arrived.select(*TRANSFER_COLUMNS))
-            on_these_days = utc_day("block_timestamp").isin(days)
-            # A row of these days may have lost to a version dated elsewhere, so all versions of
-            # its id take part in the choice.
-            versions = landed.join(_ids(landed.where(on_these_days)), "event_id", "left_semi")
-            summary = models.fct_daily_summary(models.stg_transfers(versions).where(on_these_days))
-            self.replace_partitions(checkpoint(summary), vacated=days)
+            transfers = models.stg_transfers_where(landed, utc_day("block_timestamp").isin(days))
+            self.replace_partitions(checkpoint(models.fct_daily_summary(transfers)), vacated=days)
         return days
 
 
-def _ids(rows: DataFrame) -> DataFrame:
-    return rows.select("event_id")
-
-
 def restated_days(earlier: DataFrame, arrived: DataFrame) -> list[date]:
     """The days of the arrived rows that win, and of the earlier versions that they replace."""
 
@@ -54,7 +47,7 @@ def restated_days(earlier: DataFrame, arrived: DataFrame) -> list[date]:
     days = F.array(utc_day("new.block_timestamp"), utc_day("old.block_timestamp"))
     changes = (
         best(arrived, "new")
-        .join(best(earlier, "old"), "event_id", "left")
+        .join(best(IdFilter(arrived, also_in=earlier).matching(earlier), "old"), "event_id", "left")
         .where(F.isnull("old") | (F.col("new") > F.col("old")))
     )
     return distinct_values(changes, F.explode(F.array_compact(days)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import ratio, size_bucket, to_tokens, total_tokens
 from chaintally.functions.sketches import count_different
 from chaintally.functions.times import utc_day, utc_hour
+from chaintally.operators.membership import IdFilter
 from chaintally.operators.versions import latest_versions
 from chaintally.schemas import (
     DATE,
@@ -40,6 +41,16 @@ def stg_transfers(landed: DataFrame, dedupe: bool = True) -> DataFrame:
     return lower_addresses(latest_versions(landed) if dedupe else landed.select(*TRANSFER_COLUMNS))
 
 
+def stg_transfers_where(landed: DataFrame, condition: Column) -> DataFrame:
+    """The staged transfers that meet a selective condition, without deduplicating all the others.
+
+    A row that meets it may have lost to a version that does not, so the filter cannot simply come
+    first. Every version of an id with such a row takes part in the choice.
+    """
+    candidates = IdFilter(lower_addresses(landed).where(condition))
+    return stg_transfers(candidates.matching(landed)).where(condition)
+
+
 def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transfers of a data folder."""
     return stg_transfers(read_table(spark, data_dir, "raw_transfers"))

@@ -63,7 +63,8 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures for the hour, day, week and fortnight before the last poll."""
     now = latest_time(read_table(spark, data_dir, "chain_heads"), "polled_at")
-    warehouse = Warehouse.scratch(spark, read_table(spark, data_dir, "raw_transfers"))
+    warehouse = Warehouse.scratch(spark)
+    warehouse.import_history(read_table(spark, data_dir, "raw_transfers"))
     figures = dashboard.trailing_window_kpis(warehouse.landing, now or EPOCH)
     return figures.where(F.lit(now is not None))
 

@@ -60,29 +60,15 @@ def with_merged_start(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _longest_per_start(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("start_block").agg(F.max("end_block").alias("end_block"))
-
-
-def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """The fewest ranges that cover the same blocks. A reversed range covers nothing."""
-    forward = ranges.where(F.col("start_block") <= F.col("end_block"))
-    return (
-        with_merged_start(_longest_per_start(forward))
-        .groupBy(F.col("merged_start").alias("start_block"))
-        .agg(F.max("end_block").alias("end_block"))
-    )
-
-
 def uncovered_ranges(covered: DataFrame, first_block: int, last_block: int) -> DataFrame:
     """The maximal runs of blocks from ``first_block`` through ``last_block`` in no range."""
     start, end = F.col("start_block"), F.col("end_block")
     relevant = covered.where((start <= end) & (start <= last_block) & (end >= first_block))
     # The block after the span counts as covered, which closes the last run like any other.
     closing = literal_frame(covered.sparkSession, BLOCK_RANGE, [(last_block + 1, last_block + 1)])
-    ranges = _longest_per_start(relevant.select(start, end).unionByName(closing))
+    ranges = relevant.select(start, end).union(closing)
     return (
-        _with_reach(ranges)
+        _with_reach(ranges.groupBy(start).agg(F.max(end).alias("end_block")))
         .to_frame()
         .select(
             F.coalesce("reach", F.lit(first_block - 1)).alias("reach"),

@@ -35,6 +35,16 @@ def lookback_spans(polls: DataFrame, lookback: int = HOURLY_LOOKBACK) -> DataFra
     return _answered(polls).select("polled_at", start.alias("start_block"), "end_block")
 
 
+def catch_up_spans(polls: DataFrame, lookback: int = HOURLY_LOOKBACK) -> DataFrame:
+    """The blocks of all fixed-lookback runs as spans that do not overlap."""
+    after_lower_head = F.lag("end_block").over(Window.orderBy("end_block")) + 1
+    return (
+        lookback_spans(polls, lookback)
+        .select(F.greatest("start_block", after_lower_head).alias("start_block"), "end_block")
+        .where(F.col("start_block") <= F.col("end_block"))
+    )
+
+
 def cursor_spans(polls: DataFrame, cursor: int | None, lookback: int = HOURLY_LOOKBACK) -> DataFrame:
     """The span of each poll that moves a cursor, the last block read, forward.
 

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions.amounts import SIZE_BUCKETS
+from chaintally.functions.amounts import SIZE_BUCKETS, total
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -31,3 +31,30 @@ def fact_offenders(fact: DataFrame) -> dict[str, DataFrame]:
         "not_null_amount_raw": check_not_null(fact, "amount_raw"),
         "accepted_size_bucket": check_accepted_values(fact, "size_bucket", SIZE_BUCKETS),
     }
+
+
+def count_failures(fact: DataFrame) -> dict[str, int]:
+    """The number of offenders of each test in :func:`fact_offenders`.
+
+    One pass by event id settles all four; a second is needed only to tell bad buckets apart.
+    """
+    has_id, rows = F.isnotnull("event_id"), F.col("rows")
+    failures = (
+        fact.groupBy("event_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.isnull("amount_raw")).alias("null_amounts"),
+            F.count_if(~F.col("size_bucket").isin(*SIZE_BUCKETS)).alias("bad_buckets"),
+        )
+        .agg(
+            F.count_if(has_id & (rows > 1)).alias("unique_event_id"),
+            total(F.when(~has_id, rows)).alias("not_null_event_id"),
+            total("null_amounts").alias("not_null_amount_raw"),
+            total("bad_buckets").alias("accepted_size_bucket"),
+        )
+        .first()
+        .asDict()
+    )
+    if failures["accepted_size_bucket"]:
+        failures["accepted_size_bucket"] = fact_offenders(fact)["accepted_size_bucket"].count()
+    return failures

@@ -4,10 +4,9 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chaintally.operators.frames import literal_frame, union_all
-from chaintally.quality.checks import fact_offenders
+from chaintally.operators.frames import literal_frame
+from chaintally.quality.checks import count_failures
 from chaintally.quality.freshness import MAX_EVENT_AGE
 from chaintally.schemas import BOOLEAN, LONG, STRING, schema
 from chaintally.warehouse.tables import Table
@@ -30,15 +29,6 @@ def require_fresh(landing: Table, now: datetime) -> None:
         raise GateFailed("freshness", f"no event at or after {oldest_recent.isoformat()} has landed")
 
 
-def count_failures(fact: DataFrame) -> dict[str, int]:
-    """The number of offenders of each fact mart test, from one query."""
-    counts = [
-        offenders.agg(F.lit(name).alias("test_name"), F.count("*").alias("failures"))
-        for name, offenders in fact_offenders(fact).items()
-    ]
-    return dict(union_all(counts).collect())
-
-
 def require_valid_fact(fact: DataFrame) -> None:
     """Halt unless the fact mart passes all its tests."""
     failed = [f"{name} ({count})" for name, count in count_failures(fact).items() if count]

@@ -8,6 +8,7 @@ from chaintally.functions.amounts import negated, total, total_tokens
 from chaintally.functions.times import utc_month
 from chaintally.marts.models import lower_addresses, nonzero
 from chaintally.operators.frames import cached, distinct_values, union_all
+from chaintally.operators.membership import IdFilter
 from chaintally.operators.versions import latest_versions, version_rank
 from chaintally.schemas import LONG, STRING, TOKEN_AMOUNT, TRANSFER, TRANSFER_COLUMNS, schema
 from chaintally.streaming.job import StreamJob
@@ -63,7 +64,7 @@ class AddressBalances(StreamJob):
         known = best.where(~F.col("is_new"))
         months = distinct_values(known, F.explode("months"))
         earlier = self._journal.read().where(F.col(MONTH).isin(months) & (F.col(LOAD_ID) != load_id))
-        return latest_versions(earlier.join(known, "event_id", "left_semi"))
+        return latest_versions(IdFilter(known).matching(earlier))
 
 
 def _balance_changes(booked: DataFrame, undone: DataFrame) -> DataFrame:

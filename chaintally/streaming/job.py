@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a query changes session settings for a moment, so queries start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint, and any tables of its own, under ``path``."""
@@ -55,7 +59,7 @@ class StreamJob(ABC):
     def _launch(self, streams: tuple[DataFrame, ...], **trigger: str | bool) -> StreamingQuery:
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with _stream_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark):
             return writer.foreachBatch(self._receive).start()
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import to_tokens
 from chaintally.functions.times import utc_month
+from chaintally.operators.frames import union_all
+from chaintally.operators.membership import IdFilter
 from chaintally.operators.versions import latest_versions, version_rank
 from chaintally.schemas import LONG, TOKEN_AMOUNT, TRANSFER, TRANSFER_COLUMNS, schema
 from chaintally.scratch import checkpoint
@@ -28,37 +30,40 @@ class CanonicalTable(Table):
     def merge(self, load: DataFrame) -> list[int]:
         """Insert new ids and replace older versions; return the months that were rewritten.
 
-        Only months that gain or lose a row are rewritten, so a repeated load writes nothing.
+        Only the stored rows whose id is in the load are compared with it, and only months that gain
+        or lose a row are rewritten, so a repeated load writes nothing.
         """
         stored = self.read()
-        changes = checkpoint(_improvements(latest_versions(load), stored))
-        gaining, losing = map(
-            set,
-            changes.agg(F.collect_set(utc_month("block_timestamp")), F.collect_set(MONTH)).first(),
-        )
-        if not gaining:
-            return []
-
-        touched = stored.where(F.col(MONTH).isin(gaining | losing))
-        contenders = touched.select(*TRANSFER_COLUMNS).union(changes.select(*TRANSFER_COLUMNS))
-        self.replace_partitions(_with_tokens(latest_versions(contenders)), losing - gaining)
-        return sorted(gaining | losing)
-
-
-def _improvements(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that are new or beat the stored row, with the month of the one they beat."""
-    rivals = stored.join(incoming, "event_id", "left_semi").select(
-        "event_id", version_rank().alias("rival"), MONTH
-    )
-    return (
-        incoming.join(rivals, "event_id", "left")
-        .where(F.isnull("rival") | (version_rank() > F.col("rival")))
-        .drop("rival")
+        contested = IdFilter(load, also_in=stored)
+        winners = checkpoint(_contest(load, contested.matching(stored)))
+        months = F.explode(F.array_append("stored_months", utc_month("block_timestamp")))
+        changes = winners.where("changed").select(months.alias(MONTH), "block_timestamp")
+        gains_a_row = F.bool_or(F.col(MONTH) == utc_month("block_timestamp"))
+        touched = dict(changes.groupBy(MONTH).agg(gains_a_row).collect())
+
+        if touched:
+            bystanders = contested.others(stored.where(F.col(MONTH).isin(*touched)))
+            placed = _with_tokens(winners.where(utc_month("block_timestamp").isin(*touched)))
+            only_losing = [month for month, gains in touched.items() if not gains]
+            self.replace_partitions(union_all([bystanders, placed]), vacated=only_losing)
+        return sorted(touched)
+
+
+def _contest(load: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The winner of each id, the months that hold the id now, and whether that has ``changed``.
+
+    An id is in two months only if a merge stopped halfway; its loser then counts as a change too.
+    """
+    return latest_versions(
+        union_all([load.select(*TRANSFER_COLUMNS), rivals]),
+        stored_months=F.array_compact(F.array(F.min(MONTH), F.max(MONTH))),
+        changed=~F.max(version_rank()).eqNullSafe(F.min(F.when(F.isnotnull(MONTH), version_rank()))),
     )
 
 
-def compact(landed: DataFrame, path: str) -> Table:
+def compact(landed: DataFrame, root: str) -> Table:
     """Write the latest row per sender, event time and id, with its number of ``versions``."""
-    table = Table(landed.sparkSession, path, COMPACTED, month_of="block_timestamp", sort_by=SORT_KEY)
+    spark, path = landed.sparkSession, f"{root}/compacted_transfers"
+    table = Table(spark, path, COMPACTED, month_of="block_timestamp", sort_by=SORT_KEY)
     table.replace(_with_tokens(latest_versions(landed, SORT_KEY, versions=F.count("*"))))
     return table

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from chaintally.operators.frames import empty_frame, union_all
 from chaintally.schemas import INT, LONG, STRING, TIMESTAMP, TRANSFER, schema
-from chaintally.warehouse.tables import MONTH, LoadTable
+from chaintally.warehouse.tables import LOAD_ID, MONTH, LoadTable
 
+HISTORY_FEED = "history"
 SORT_KEY = ("from_address", "block_timestamp", "event_id")
 
 # The last three say which message a row came from, and are null for feeds other than the topic.
@@ -14,10 +15,23 @@ LANDED = schema(TRANSFER, feed=STRING, appended_at=TIMESTAMP, msg_partition=INT,
 
 
 class LandingTable(LoadTable):
-    """One folder per event month and load, with rows in order of sender, time and id."""
+    """One folder per event month and load, with rows in order of sender, time and id.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The table can start from the ``history`` of an earlier one. Those rows are read where they lie,
+    as a load that is never rewritten, so adopting a large table costs nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None) -> None:
         super().__init__(spark, path, LANDED, month_of="block_timestamp", sort_by=SORT_KEY)
+        self._history = history
+
+    def read(self) -> DataFrame:
+        """The history, if there is one, and every load since."""
+        if self._history is None:
+            return super().read()
+        history = self._with_month(self._history.select(*TRANSFER.names))
+        origin = dict.fromkeys(["feed", LOAD_ID], F.lit(HISTORY_FEED))
+        return union_all([super().read(), history.withColumns(origin)])
 
     def land(self, transfers: DataFrame, feed: str, load_id: str) -> None:
         """Append the transfers of one load of a feed."""

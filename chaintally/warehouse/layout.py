@@ -10,7 +10,7 @@ from chaintally.marts.store import Marts
 from chaintally.operators.frames import cached
 from chaintally.schemas import BLOCK_RANGE, BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
 from chaintally.scratch import scratch_path
-from chaintally.warehouse.landing import LandingTable
+from chaintally.warehouse.landing import HISTORY_FEED, LandingTable
 from chaintally.warehouse.rollups import Rollups
 from chaintally.warehouse.tables import LoadTable
 
@@ -20,12 +20,15 @@ LOOKBACK_RUN = schema(BLOCK_RANGE, finished=BOOLEAN)
 
 
 class Warehouse:
-    """All tables that the jobs write. Each is created by its first write."""
+    """All tables that the jobs write. Each is created by its first write.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``history``, the landing table starts as those rows without copying them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None) -> None:
         self.spark = spark
         self.root = root
-        self.landing = LandingTable(spark, f"{root}/raw_transfers")
+        self.landing = LandingTable(spark, f"{root}/raw_transfers", history)
         self.rejected_logs = LoadTable(spark, f"{root}/rejected_logs", REJECTED_LOG)
         self.rejected_messages = LoadTable(spark, f"{root}/rejected_messages", REJECTED_MESSAGE)
         self.failed_ranges = LoadTable(spark, f"{root}/failed_ranges", FAILED_RANGE)
@@ -36,19 +39,16 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, history: DataFrame | None = None) -> Warehouse:
-        """A new warehouse in the shared working space, with ``history`` landed if given."""
-        warehouse = cls(spark, scratch_path(spark, "warehouse"))
-        if history is not None:
-            warehouse.import_history(history)
-        return warehouse
+        """A new warehouse in the shared working space."""
+        return cls(spark, scratch_path(spark, "warehouse"), history)
 
     def stream_path(self, name: str) -> str:
         """The folder in which a streaming job keeps its progress and its own tables."""
         return f"{self.root}/streams/{name}"
 
     def import_history(self, transfers: DataFrame) -> None:
-        """Land the rows of an earlier landing table. Importing them again adds nothing."""
-        self.landing.land(transfers, "history", "history")
+        """Copy an earlier landing table into the monthly layout. A second import adds nothing."""
+        self.landing.land(transfers, HISTORY_FEED, "import")
 
     def land_logs(self, judged: DataFrame, feed: str, load_id: str) -> None:
         """Land the good logs of a load as transfers, and quarantine the others."""

@@ -5,18 +5,18 @@ from pathlib import Path
 import pytest
 
 from chaintally.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import cluster_behaviour
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in an awkward time zone, on which no result may depend."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             "spark.driver.memory": "4g",
@@ -31,30 +31,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """A function that changes session settings for the length of one test."""
-    originals = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            originals.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, original in originals.items():
-        if original is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, original)
-
-
-@pytest.fixture
-def as_on_a_cluster(configure, monkeypatch):
-    """Make small inputs take the paths of large ones: several slices, salted keys, shuffled joins."""
-    monkeypatch.setattr("chaintally.operators.skew.ROWS_PER_SHARD", 3)
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def as_on_a_cluster(spark):
+    """Make this test's small inputs take the paths of large ones."""
+    with cluster_behaviour(spark):
+        yield

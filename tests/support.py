@@ -3,14 +3,16 @@
 import math
 import os
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.schemas import INPUT_TABLES
@@ -22,6 +24,22 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def cluster_behaviour(spark: SparkSession) -> Iterator[None]:
+    """Keep several slices, salt keys and shuffle joins, however small the input is."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with pytest.MonkeyPatch.context() as patch, ExitStack() as restore:
+        patch.setattr("chaintally.operators.skew.ROWS_PER_SHARD", 3)
+        patch.setattr("chaintally.operators.membership.MAX_BROADCAST_ROWS", 0)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            restore.callback(spark.conf.unset, key)
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -63,11 +81,11 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns and the same rows, in any order."""
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert sorted(actual.column_names) == sorted(expected.column_names), actual.column_names
     columns = actual.column_names
     for got, wanted in zip(_comparable(actual, columns), _comparable(expected, columns)):
         assert all(map(_same, got, wanted)), f"{columns}\n  got {got}\nwanted {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
 def largest_partition_share(rows: DataFrame) -> float:

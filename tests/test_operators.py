@@ -120,9 +120,10 @@ def test_blocks_meet_every_range_that_holds_them(spark):
 
 
 def test_ranges_merge_when_they_overlap_or_touch(spark):
-    pairs = random_ranges()
-    covered = {block for start, end in pairs for block in range(start, end + 1)}
-    assert tuples(ranges.merge_ranges(range_frame(spark, pairs))) == runs_of(covered)
+    pairs = {start: end for start, end in random_ranges() if start <= end}.items()
+    runs = runs_of({block for start, end in pairs for block in range(start, end + 1)})
+    expected = [(*pair, first) for pair in pairs for first, last in runs if first <= pair[0] <= last]
+    assert tuples(ranges.with_merged_start(range_frame(spark, pairs))) == sorted(expected)
 
 
 @pytest.mark.parametrize(("first", "last"), [(0, 1200), (333, 555), (5000, 5000)])

@@ -32,10 +32,10 @@ def test_landed_and_compacted_rows_are_stored_by_month_in_key_order(spark, tmp_p
     history = read_table(spark, data_folder("sf0.001"), "raw_transfers")
     landing = LandingTable(spark, str(tmp_path / "landing"))
     landing.land(history, "history", "first")
-    compact(landing.read(), str(tmp_path / "compacted"))
+    compact(landing.read(), str(tmp_path))
 
     assert tuples(landing.read(), *TRANSFER_COLUMNS) == tuples(history)
-    for table in ("landing", "compacted"):
+    for table in ("landing", "compacted_transfers"):
         assert_sorted_by_month(tmp_path / table, {197001, 202501, 202502, 202503})
 
 
