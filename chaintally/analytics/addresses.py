@@ -110,13 +110,12 @@ def daily_balances(transfers: DataFrame) -> DataFrame:
 def flows_between_classes(transfers: DataFrame, judgements: DataFrame) -> DataFrame:
     """Transfers and volume per day from each class of address to each other."""
     labels = current_labels(judgements)
-    payments = nonzero(transfers).select("from_address", "to_address", "block_timestamp", "amount_raw")
-    with_sender_class = salted_join(
-        payments, labels.toDF("from_address", "from_class"), ["from_address"], payments.columns, "left"
-    )
+    payments = nonzero(transfers).withColumn("day", utc_day("block_timestamp"))
+    sender_classes = labels.toDF("from_address", "from_class")
     # Summed per day and sender class, even the busiest receiver has few rows in the second join.
     return (
-        with_sender_class.groupBy(utc_day("block_timestamp").alias("day"), "from_class", "to_address")
+        salted_join(payments, sender_classes, ["from_address"], ["event_id"], "left")
+        .groupBy("day", "from_class", "to_address")
         .agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("amount_raw"))
         .join(labels.toDF("to_address", "to_class"), "to_address", "left")
         .fillna(UNLABELED, ["from_class", "to_class"])

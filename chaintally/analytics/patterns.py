@@ -64,7 +64,7 @@ def velocity_peaks(transfers: DataFrame, window_seconds: int = HOUR) -> DataFram
     timeline = Window.partitionBy("sender", "period").orderBy("seconds")
 
     def trailing(column: str) -> Column:
-        """A difference of two running sums. Spark would add a sliding frame up anew for each row."""
+        """A difference of running sums. Spark would add a sliding frame up anew for each row."""
         until_now = timeline.rangeBetween(Window.unboundedPreceding, 0)
         expired = timeline.rangeBetween(Window.unboundedPreceding, -window_seconds)
         return F.sum(column).over(until_now) - F.zeroifnull(F.sum(column).over(expired))

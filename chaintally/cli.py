@@ -280,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     add("follow-chain", _follow_chain, "warehouse", "node", "drain")
     add("ingest-latest", _ingest_latest, "warehouse", "node", "topic")
     hourly = add("hourly-refresh", _hourly_refresh, "warehouse", "node", "topic")
-    hourly.add_argument("--now", type=_utc_time, help="the clock of the freshness gate, in ISO form")
+    hourly.add_argument("--now", type=_utc_time, help="ISO time by which freshness is measured")
     add("backfill-node", _backfill_node, "warehouse", "node", "span", "lookback")
     add("backfill-indexer", _backfill_indexer, "warehouse", "node", "span", "lookback")
     marts = add("build-marts", _build_marts, "warehouse")

@@ -1,8 +1,8 @@
 """Plain DuckDB SQL for what the queries return, to check Spark's results against.
 
 Each package keeps its statements in ``sql/<name>.sql``. They read the input tables as views and
-expect the UTC time zone. A first line such as ``-- uses: a, b as c`` makes statement ``a`` available
-as a table, and statement ``b`` under the name ``c``.
+expect the UTC time zone. A first line such as ``-- uses: a, b as c`` makes statement ``a``
+available as a table, and statement ``b`` under the name ``c``.
 """
 
 from pathlib import Path

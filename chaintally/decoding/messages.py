@@ -72,7 +72,8 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     """Add a ``verdict`` and the transfer's columns, which mean something only if it is ``valid``.
 
     The other verdicts are ``not_object`` for anything but one JSON object in UTF-8,
-    ``missing_field``, and ``bad_value`` for a member that the landing table cannot hold.
+    ``missing_field``, and ``bad_value`` for a member that the landing table cannot hold. Only such
+    messages keep their ``msg_value``, which halves the size of the result.
     """
     text = F.col("text")
     utf8 = F.try_validate_utf8(F.col("msg_value").cast("string"))
@@ -88,8 +89,11 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(has_members(text, *TRANSFER_COLUMNS), "bad_value")
         .otherwise("missing_field")
     )
-    judged = with_costly_columns(typed, verdict=verdict)
-    return judged.select(*messages.columns, "verdict", *TRANSFER_COLUMNS)
+    return (
+        with_costly_columns(typed, verdict=verdict)
+        .withColumn("msg_value", F.when(~is_valid(), F.col("msg_value")))
+        .select(*messages.columns, "verdict", *TRANSFER_COLUMNS)
+    )
 
 
 def is_valid() -> Column:

@@ -105,7 +105,8 @@ def summarize_scans(judged: DataFrame) -> DataFrame:
         judged.select("scan_id", "page_number", "ending", F.array_size("items").alias("size"))
     )
     endings = checkpoint(scan_endings(outline))
-    counts = walked_pages(outline, endings).groupBy("scan_id").agg(total("size").alias("item_count"))
+    walked = walked_pages(outline, endings)
+    counts = walked.groupBy("scan_id").agg(total("size").alias("item_count"))
     return endings.join(counts, "scan_id", "left").fillna({"item_count": 0})
 
 

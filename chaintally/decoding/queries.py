@@ -83,17 +83,12 @@ def normalize_indexer_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every message of the topic. The invalid ones are also quarantined."""
-    valid = messages.is_valid()
-    # Messages are parsed once. Only what is needed afterwards is kept: an id or a bad payload.
-    verdicts = checkpoint(
-        messages.judge_messages(read_table(spark, data_dir, "transfer_messages"))
-        .withColumn("event_id", F.when(valid, F.col("event_id")))
-        .withColumns({name: F.when(~valid, F.col(name)) for name in ("msg_key", "msg_value")})
-        .select(*messages.REJECTED_MESSAGE.names, "event_id")
-    )
+    judged = messages.judge_messages(read_table(spark, data_dir, "transfer_messages"))
+    verdicts = checkpoint(judged.select(*messages.REJECTED_MESSAGE.names, "event_id"))
     quarantine = Warehouse.scratch(spark).rejected_messages
     quarantine.append(messages.rejected_messages(verdicts), "recorded")
-    return verdicts.select("msg_partition", "msg_offset", "verdict", "event_id")
+    event_id = F.when(messages.is_valid(), F.col("event_id")).alias("event_id")
+    return verdicts.select("msg_partition", "msg_offset", "verdict", event_id)
 
 
 def dedupe_flush_batches(

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from chaintally.analytics.addresses import tokens_where
 from chaintally.functions.amounts import total
-from chaintally.graph.iteration import both_directions, save_and_measure, sending_along
+from chaintally.graph.iteration import Hubs, both_directions, save_and_measure
 from chaintally.graph.payments import PaymentGraph
-from chaintally.operators.frames import empty_frame, union_all
+from chaintally.operators.frames import empty_frame, fan_out, union_all
 from chaintally.operators.skew import salted_join
 from chaintally.schemas import LONG, schema
 from chaintally.scratch import checkpoint, materialize
 
 
-def _smallest_reaching(edges: DataFrame, **carries: Column) -> DataFrame:
+def _smallest_reaching(edges: DataFrame, hubs: Hubs, **carries: Column) -> DataFrame:
     """Label each node with the smallest node that reaches it, once per named kind of edge.
 
     Passing labels along edges alone would take as many steps as the longest path. Two shortcuts
@@ -23,83 +23,92 @@ def _smallest_reaching(edges: DataFrame, **carries: Column) -> DataFrame:
     straight to its ``anchor``, the node that all its labels named a step ago.
     """
     labels = list(carries)
-    state = checkpoint(edges.select(F.col("source").alias("node")).distinct()).withColumns(
-        {**dict.fromkeys([*labels, "anchor"], F.col("node")), "changed": F.lit(True)}
-    )
+    carried = [F.when(carries[label], F.col(label)).alias(label) for label in labels]
     before = [F.max(F.when(F.col("own"), F.col(label))) for label in labels]
-    after = [F.min(label) for label in labels]
-
-    with sending_along(edges) as send:
+    next_state = [
+        *[F.min(label).alias(label) for label in labels],
+        F.when(before[0] == before[-1], before[0]).alias("anchor"),
+        (F.array(*map(F.min, labels)) != F.array(*before)).alias("changed"),
+    ]
+    nodes = checkpoint(edges.select(F.col("source").alias("node")).distinct())
+    state = nodes.withColumns(dict.fromkeys([*labels, "anchor"], F.col("node")))
+    news = state
+
+    with hubs.sending_along(edges) as send:
         for step in count(1):
-            news = state.where("changed")
-            carried = [F.when(carries[label], F.col(label)).alias(label) for label in labels]
             offers = [
                 state.select("node", *labels, F.lit(True).alias("own")),
                 send(news).select(F.col("target").alias("node"), *carried),
                 news.select(F.col("anchor").alias("node"), *labels).dropna(),
-                *[_label_of_label(state, label) for label in labels],
+                _labels_of_labels(state, labels),
             ]
-            merged = union_all(offers).groupBy("node").agg(
-                *[F.min(label).alias(label) for label in labels],
-                F.when(before[0] == before[-1], before[0]).alias("anchor"),
-                (F.array(*after) != F.array(*before)).alias("changed"),
-            )
+            merged = union_all(offers).groupBy("node").agg(*next_state)
             state, changes = save_and_measure(merged, step, F.count_if("changed"))
             if not changes:
-                return state.select("node", *labels)
-
-
-def _label_of_label(state: DataFrame, label: str) -> DataFrame:
-    """Each node with its label's label. Adaptive execution splits a label that many nodes share."""
-    pointing = state.where(F.col(label) != F.col("node"))
-    onward = pointing.select(F.col("node").alias("via"), label)
-    return pointing.select("node", F.col(label).alias("via")).join(onward, "via").drop("via")
+                break
+            news = state.where("changed")
+    return state.select("node", *labels)
+
+
+def _labels_of_labels(state: DataFrame, labels: list[str]) -> DataFrame:
+    """Each node with its labels' labels. Adaptive execution splits a label that many share."""
+    pointers = fan_out(*[{"via": F.col(label), "kind": F.lit(label)} for label in labels])
+    onward = [F.when(F.col("kind") == label, F.col(label)).alias(label) for label in labels]
+    return (
+        state.select("node", pointers)
+        .where(F.col("via") != F.col("node"))
+        .join(state.withColumnRenamed("node", "via"), "via")
+        .select("node", *onward)
+    )
 
 
 def connected_components(graph: PaymentGraph) -> DataFrame:
     """Each address with the smallest address of its ``component``, and the component's size."""
     edges = both_directions(graph.edges.select("source", "target"))
-    members = checkpoint(_smallest_reaching(edges, root=F.lit(True)).join(graph.nodes.table, "node"))
+    roots = _smallest_reaching(edges, graph.hubs, root=F.lit(True))
+    members = checkpoint(roots.join(graph.nodes.table, "node"))
     components = members.groupBy("root").agg(
         F.min("address").alias("component"), F.count("*").alias("component_size")
     )
     return salted_join(members, components, ["root"], ["node"]).drop("root", "node")
 
 
-def _at_both_ends(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+def _at_both_ends(edges: DataFrame, hubs: Hubs, values: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``at_source`` and ``at_target`` from a frame of node and value."""
-    for end, other in (("source", "target"), ("target", "source")):
-        edges = salted_join(edges, values.toDF(end, f"at_{end}"), [end], [other], how)
+    for end in ("source", "target"):
+        edges = hubs.join(edges, values.toDF("node", f"at_{end}"), end, how)
     return edges
 
 
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
+def _without_dead_ends(edges: DataFrame, hubs: Hubs) -> DataFrame:
     """Drop the edges of nodes that only send or only receive, and so lie on no cycle."""
+    edges = checkpoint(edges.select("source", "target"))
     passable = (
         both_directions(edges)
         .groupBy("source")
         .agg((F.min("forward") != F.max("forward")).alias("passable"))
         .where("passable")
     )
-    return materialize(_at_both_ends(edges, passable).select("source", "target"), "graph-edges")
+    return materialize(_at_both_ends(edges, hubs, passable).select(*edges.columns), "graph-edges")
 
 
 def strong_components(graph: PaymentGraph) -> DataFrame:
-    """The ``root`` of every node that may lie on a cycle; nodes reach each other iff roots agree.
+    """A ``root`` for each node that may lie on a cycle, equal for nodes that reach each other.
 
     A node whose smallest ancestor is also its smallest descendant belongs to that node's component.
     Nodes that differ in either label cannot share a component, so each pass settles some components
     and cuts the rest of the graph into smaller parts, all of which the next pass works on at once.
     """
-    forward, settled = F.col("forward"), F.col("ancestor") == F.col("descendant")
+    hubs, settled = graph.hubs, F.col("ancestor") == F.col("descendant")
+    carries = {"ancestor": F.col("forward"), "descendant": ~F.col("forward")}
     found = [empty_frame(graph.edges.sparkSession, schema(node=LONG, root=LONG))]
-    edges = _without_dead_ends(graph.edges.select("source", "target"))
+    edges = _without_dead_ends(graph.edges, hubs)
     while not edges.isEmpty():
-        labels = _smallest_reaching(both_directions(edges), ancestor=forward, descendant=~forward)
+        labels = _smallest_reaching(both_directions(edges), hubs, **carries)
         found.append(labels.where(settled).select("node", F.col("ancestor").alias("root")))
-        parts = labels.where(~settled).select("node", F.struct("ancestor", "descendant"))
-        within_parts = _at_both_ends(edges, parts).where(F.col("at_source") == F.col("at_target"))
-        edges = _without_dead_ends(checkpoint(within_parts.select("source", "target")))
+        unsettled = labels.where(~settled).select("node", F.struct(*carries))
+        parts = _at_both_ends(edges, hubs, unsettled)
+        edges = _without_dead_ends(parts.where(F.col("at_source") == F.col("at_target")), hubs)
     return union_all(found)
 
 
@@ -114,7 +123,7 @@ def circular_flow_groups(graph: PaymentGraph) -> DataFrame:
     )
     inner = F.col("at_source").eqNullSafe(F.col("at_target"))
     flows = (
-        _at_both_ends(graph.edges, roots, "left")
+        _at_both_ends(graph.edges, graph.hubs, roots, "left")
         .withColumn("root", F.explode(F.array_distinct(F.array("at_source", "at_target"))))
         .groupBy("root")
         .agg(

@@ -1,4 +1,4 @@
-"""What the iterative algorithms share: edges that stay in place, and state that is checkpointed."""
+"""What the iterative algorithms share: edges that stay in place, and checkpointed state."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,31 +25,47 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(directions, *edges.drop("source", "target").columns)
 
 
-@contextmanager
-def sending_along(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that joins one row per ``node`` to the edges leaving that node.
+class Hubs:
+    """The nodes with too many edges for one task, and joins that spread their edges over several.
 
-    The edges are partitioned and cached once, so a step shuffles only node state. The edges of a
-    hub are spread over several partitions, and its state is repeated for each.
+    They are found once per graph and serve for any subset of its edges, in either direction.
     """
-    hubs = checkpoint(hot_keys(edges, ["source"]))
-    has_hubs = not hubs.isEmpty()
-    keys = ["source", SHARD] if has_hubs else ["source"]
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, edges.count() // _EDGES_PER_PARTITION)
-    if has_hubs:
-        edges = scatter(edges, ["source"], hubs, edges.columns)
-
-    def send(state: DataFrame) -> DataFrame:
-        senders = state.withColumnRenamed("node", "source")
-        if has_hubs:
-            senders = replicate(senders, ["source"], hubs)
-        return in_place.join(senders.hint("shuffle_hash"), keys)
-
-    with cached(edges.repartition(partitions, *keys)) as in_place:
-        # Spark knows how a cache is partitioned only once it has been filled.
-        in_place.count()
-        yield send
+
+    def __init__(self, edges: DataFrame) -> None:
+        hubs = checkpoint(hot_keys(both_directions(edges), ["source"]))
+        self._hubs = None if hubs.isEmpty() else hubs
+
+    def join(self, edges: DataFrame, state: DataFrame, end: str, how: str = "inner") -> DataFrame:
+        """Join one row per ``node`` to the edges by their ``source`` or ``target`` end."""
+        joined = self._scatter(edges, end).join(self._replicate(state, end), self._keys(end), how)
+        return joined.drop(SHARD)
+
+    @contextmanager
+    def sending_along(self, edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Give a function that joins one row per ``node`` to the edges leaving that node.
+
+        The edges are partitioned and cached once, so a step shuffles only node state.
+        """
+        keys, cores = self._keys("source"), edges.sparkSession.sparkContext.defaultParallelism
+        partitions = max(cores, edges.count() // _EDGES_PER_PARTITION)
+
+        def send(state: DataFrame) -> DataFrame:
+            return in_place.join(self._replicate(state, "source").hint("shuffle_hash"), keys)
+
+        with cached(self._scatter(edges, "source").repartition(partitions, *keys)) as in_place:
+            # Spark knows how a cache is partitioned only once it has been filled.
+            in_place.count()
+            yield send
+
+    def _keys(self, end: str) -> list[str]:
+        return [end] if self._hubs is None else [end, SHARD]
+
+    def _scatter(self, edges: DataFrame, end: str) -> DataFrame:
+        return edges if self._hubs is None else scatter(edges, [end], self._hubs, edges.columns)
+
+    def _replicate(self, state: DataFrame, end: str) -> DataFrame:
+        renamed = state.withColumnRenamed("node", end)
+        return renamed if self._hubs is None else replicate(renamed, [end], self._hubs)
 
 
 def save_step(state: DataFrame, step: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.chain import ZERO_ADDRESS
+from chaintally.graph.iteration import Hubs
 from chaintally.marts.models import nonzero
 from chaintally.scratch import checkpoint
 
@@ -56,6 +57,7 @@ class PaymentGraph:
 
     nodes: Nodes
     edges: DataFrame
+    hubs: Hubs
 
     @classmethod
     def of(cls, transfers: DataFrame) -> PaymentGraph:
@@ -68,5 +70,6 @@ class PaymentGraph:
             .agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("amount_raw"))
         )
         nodes = Nodes.of(pairs)
-        source, target = nodes.number(sender).alias("source"), nodes.number(receiver).alias("target")
-        return cls(nodes, pairs.select(source, target, "transfers", "amount_raw"))
+        ends = nodes.number(sender).alias("source"), nodes.number(receiver).alias("target")
+        edges = checkpoint(pairs.select(*ends, "transfers", "amount_raw"))
+        return cls(nodes, edges, Hubs(edges))

@@ -34,5 +34,5 @@ def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_minted_funds(
     spark: SparkSession, data_dir: str, sources: Collection[str] = (ZERO_ADDRESS,)
 ) -> DataFrame:
-    """When funds from the mint, or from other ``sources``, could first have reached each address."""
+    """When funds from the mint, or other ``sources``, could first have reached each address."""
     return trace_funds(read_transfers(spark, data_dir), sources)

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import total
-from chaintally.graph.iteration import both_directions, save_and_measure, save_step, sending_along
+from chaintally.graph.iteration import both_directions, save_and_measure
 from chaintally.graph.payments import PaymentGraph
 from chaintally.operators.frames import union_all
 from chaintally.operators.ordered import with_position
 from chaintally.operators.skew import salted_join
 from chaintally.scratch import checkpoint
 
+# An election reads the state only once and decides nothing about the loop, so several share a job.
+_ELECTIONS_PER_CHECKPOINT = 3
+
 
 def pagerank(graph: PaymentGraph, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each address's ``score``. One that sends nothing spreads its score over all addresses."""
@@ -25,7 +28,7 @@ def pagerank(graph: PaymentGraph, steps: int = 20, damping: float = 0.85) -> Dat
     )
     state, stranded = save_and_measure(start, 1, stranded_score)
 
-    with sending_along(graph.edges.drop("amount_raw")) as send:
+    with graph.hubs.sending_along(graph.edges.drop("amount_raw")) as send:
         for step in range(1, steps + 1):
             passed = (score * F.col("transfers") / sent).alias("arriving")
             arrivals = send(state.where(sent > 0)).select(F.col("target").alias("node"), passed)
@@ -47,22 +50,22 @@ def communities(graph: PaymentGraph, steps: int = 10) -> DataFrame:
     """
     # Labels are positions in address order: they compare like addresses and shuffle like numbers.
     ranked = checkpoint(with_position(graph.nodes.table, ["address"], "label"))
-    weights = checkpoint(
-        both_directions(graph.edges).groupBy("source", "target").agg(F.sum("transfers").alias("weight"))
-    )
-    own_votes = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+    neighbours = both_directions(graph.edges).groupBy("source", "target")
+    weights = checkpoint(neighbours.agg(F.sum("transfers").alias("weight")))
+    loops = weights.groupBy("source", F.col("source").alias("target")).agg(F.max("weight"))
 
     state = ranked.select("node", "label")
-    with sending_along(weights.unionByName(own_votes.withColumn("target", F.col("source")))) as send:
+    with graph.hubs.sending_along(weights.union(loops)) as send:
         for step in range(1, steps + 1):
-            elected = (
+            state = (
                 send(state)
                 .groupBy(F.col("target").alias("node"), "label")
                 .agg(F.sum("weight").alias("votes"))
                 .groupBy("node")
                 .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
             )
-            state = save_step(elected, step)
+            if step % _ELECTIONS_PER_CHECKPOINT == 0 or step == steps:
+                state = checkpoint(state)
 
     named = (
         state.groupBy("label")

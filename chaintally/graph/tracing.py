@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.graph.iteration import save_and_measure, sending_along
+from chaintally.graph.iteration import Hubs, save_and_measure
 from chaintally.graph.payments import Nodes
 from chaintally.marts.models import nonzero
 from chaintally.operators.frames import union_all
@@ -54,7 +54,7 @@ def trace_funds(transfers: DataFrame, sources: Collection[str]) -> DataFrame:
 
 def _spread(state: DataFrame, hops: DataFrame, steps: Iterable[int]) -> tuple[DataFrame, bool]:
     """Follow the hops of nodes whose arrival improved, and tell whether that came to an end."""
-    with sending_along(hops) as send:
+    with Hubs(hops).sending_along(hops) as send:
         for step in steps:
             usable = send(state.where("changed")).where(F.col("departs") > F.col("reached"))
             known, offered = F.min("reached"), F.min("arrives")

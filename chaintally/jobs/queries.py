@@ -14,7 +14,8 @@ from chaintally.jobs.backfill import backfill_indexer, backfill_node
 from chaintally.jobs.loads import IndexerLoad, NodeLoad
 from chaintally.operators.frames import empty_frame
 from chaintally.plans.spans import LIVE_RANGE_SIZE, BlockSpan
-from chaintally.quality.gates import GateFailed
+from chaintally.quality import audits
+from chaintally.quality.gates import FRESHNESS_GATE, GateFailed
 from chaintally.schemas import BLOCK_RANGE, LOG_PAYLOAD, TRANSFER_COLUMNS, schema
 from chaintally.scratch import scratch_path
 from chaintally.sources.indexer import RecordedIndexer
@@ -43,7 +44,11 @@ def scan_logs_by_range(
     span: BlockSpan | None = None,
     range_size: int = LIVE_RANGE_SIZE,
 ) -> DataFrame:
-    """A contract's Transfer logs with their request ranges; by default, first block to head."""
+    """A contract's Transfer logs with their request ranges; by default, first block to head.
+
+    This is ``Node.scan`` on a recording. On a live ``RpcNode`` the same call sends each range as a
+    request, tries a failing one four times, and then aborts.
+    """
     scanned = schema(BLOCK_RANGE, LOG_PAYLOAD)
     node = RecordedNode(spark, data_dir, contract)
     if span is None:
@@ -81,6 +86,8 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         if now:
             ingest.hourly_refresh(node, _new_topic(spark), warehouse, now)
     except GateFailed as halt:
+        if halt.stage != FRESHNESS_GATE:
+            raise
         logger.error("No mart was published. %s", halt)
     return warehouse.marts.hourly.read()
 
@@ -113,12 +120,24 @@ def backfill_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).summary()
 
 
-def land_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land history, the topic and both backfills in one table, and account for each by month."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.import_history(read_table(spark, data_dir, "raw_transfers"))
+def _land_recorded_feeds(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Land the topic and both backfills, and return the whole landing table."""
+    spark = warehouse.spark
     messages = judge_messages(read_table(spark, data_dir, "transfer_messages"))
     warehouse.landing.land(valid_transfers(messages), TOPIC_FEED, "topic-all")
     NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).store(warehouse)
     IndexerLoad.fetch(RecordedIndexer(spark, data_dir), span=None).store(warehouse)
-    return feed_accounts(warehouse.landing.read())
+    return warehouse.landing.read()
+
+
+def land_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land history, the topic and both backfills in one table, and account for each by month."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.import_history(read_table(spark, data_dir, "raw_transfers"))
+    return feed_accounts(_land_recorded_feeds(warehouse, data_dir))
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often history, the topic and the backfills differ about the events that they share."""
+    landed = _land_recorded_feeds(_warehouse_with_history(spark, data_dir), data_dir)
+    return audits.feed_agreement(landed)

@@ -1,13 +1,7 @@
--- uses: valid_messages, backfill_from_node, backfill_from_indexer
-WITH landed AS (
-    SELECT 'history' AS feed, event_id, block_timestamp, amount_raw FROM raw_transfers
-    UNION ALL SELECT 'topic', event_id, block_timestamp, amount_raw FROM valid_messages
-    UNION ALL SELECT 'node', event_id, block_timestamp, amount_raw FROM backfill_from_node
-    UNION ALL SELECT 'indexer', event_id, block_timestamp, amount_raw FROM backfill_from_indexer
-),
-feeds AS (SELECT event_id, count(DISTINCT feed) AS feeds FROM landed GROUP BY 1)
+-- uses: all_feeds
+WITH holders AS (SELECT event_id, count(DISTINCT feed) AS feeds FROM all_feeds GROUP BY 1)
 SELECT feed, strftime(block_timestamp, '%Y%m')::INT AS event_month, count(*) AS row_count,
        count(DISTINCT event_id) AS distinct_events, sum(amount_raw) AS volume_raw,
        count(DISTINCT event_id) FILTER (feeds = 1) AS only_here
-FROM landed JOIN feeds USING (event_id)
+FROM all_feeds JOIN holders USING (event_id)
 GROUP BY 1, 2

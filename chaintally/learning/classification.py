@@ -96,13 +96,13 @@ def _predict(addresses: DataFrame, feature_names: list[str]) -> DataFrame:
     # A forest draws its samples by position, so the rows get a layout that depends only on them.
     cores = addresses.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, size // _TRAINING_ROWS_PER_PARTITION)
-    training = checkpoint(training.repartition(partitions, "address").sortWithinPartitions("address"))
+    laid_out = training.repartition(partitions, "address").sortWithinPartitions("address")
     stages = [
         StringIndexer(inputCol="taught", outputCol="label", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=feature_names, outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=2, seed=_SEED),
     ]
-    model = Pipeline(stages=stages).fit(training)
+    model = Pipeline(stages=stages).fit(checkpoint(laid_out))
     indexer, assembler, forest = model.stages
     name = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
     return forest.transform(assembler.transform(addresses)).withColumn("predicted_label", name)

@@ -38,5 +38,5 @@ def predict_sender_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transfer with a score of how unusual its amount, hour and receiver are for its sender."""
+    """Every transfer, scored by how unusual its amount, hour and receiver are for its sender."""
     return score_transfers(read_transfers(spark, data_dir))

@@ -21,7 +21,8 @@ def predict_return(transfers: DataFrame, horizon_seconds: int = WEEK) -> DataFra
     """
     sends = checkpoint(
         transfers.where(is_dated()).select(
-            F.col("from_address").alias("sender"), F.unix_seconds("block_timestamp").alias("seconds")
+            F.col("from_address").alias("sender"),
+            F.unix_seconds("block_timestamp").alias("seconds"),
         )
     )
     cutoff = (sends.agg(F.max("seconds")).first()[0] or 0) - horizon_seconds

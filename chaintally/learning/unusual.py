@@ -13,8 +13,6 @@ _CLOCK_HOURS = 24
 # The habits of all senders together weigh as much as this many transfers of a sender's own.
 _PRIOR_WEIGHT = 3
 
-_SURPRISES = ("amount", "hour", "counterparty")
-
 
 def score_transfers(transfers: DataFrame) -> DataFrame:
     """Every transfer with a ``score`` of 0 or more, its three parts and the ``main_reason``.
@@ -41,7 +39,10 @@ def score_transfers(transfers: DataFrame) -> DataFrame:
         "hour_surprise": _hour_surprise(),
         "counterparty_surprise": _counterparty_surprise(),
     }
-    ranked = [F.struct(F.col(f"{part}_surprise").alias("nats"), F.lit(part).alias("part")) for part in _SURPRISES]
+    ranked = [
+        F.struct(F.col(name).alias("nats"), F.lit(name.removesuffix("_surprise")).alias("part"))
+        for name in surprises
+    ]
     return (
         _with_habits(rows)
         .withColumns(surprises)
@@ -85,7 +86,7 @@ def _amount_surprise(overall_mean: float, overall_variance: float) -> Column:
 
 
 def _hour_surprise() -> Column:
-    """How much rarer this clock hour and the two beside it are for the sender than average hours."""
+    """How much rarer than average this clock hour and the two beside it are for the sender."""
     shifts = (-1, 0, 1)
     nearby = [F.pmod(F.col("clock_hour") + shift, F.lit(_CLOCK_HOURS)) for shift in shifts]
     seen = sum(F.get("by_hour", hour) for hour in nearby) - 1

@@ -14,6 +14,7 @@ from chaintally.functions.amounts import mean_to_cents, ratio, total, total_toke
 from chaintally.functions.sketches import count_different
 from chaintally.functions.times import hour_of_day
 from chaintally.operators.frames import fan_out, union_all
+from chaintally.schemas import DOUBLE
 from chaintally.warehouse.tables import Table
 
 TOP_ADDRESSES = 10
@@ -128,13 +129,15 @@ def daily_summary_table(daily: DataFrame) -> DataFrame:
 def _readings(figures: DataFrame, label: Column, **panels: str) -> DataFrame:
     """One row per panel and row of ``figures``. Each panel names the column it shows."""
     cells = [
-        {"panel": F.lit(panel), "label": label.cast("string"), "reading": F.col(shown).cast("double")}
-        for panel, shown in panels.items()
+        {"panel": F.lit(name), "label": label.cast("string"), "reading": F.col(shown).cast(DOUBLE)}
+        for name, shown in panels.items()
     ]
     return figures.select(fan_out(*cells))
 
 
-def all_panels(landed: DataFrame, fact: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+def all_panels(
+    landed: DataFrame, fact: DataFrame, hourly: DataFrame, daily: DataFrame
+) -> DataFrame:
     """All thirteen panels as ``panel``, ``label`` and ``reading``, in a single query."""
     overall, day = F.lit("all"), F.col("day")
     return union_all(

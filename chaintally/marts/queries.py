@@ -15,6 +15,11 @@ from chaintally.sources.tables import read_table
 from chaintally.warehouse.layout import Warehouse
 
 
+def stg_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transfer once, in its latest version, with lower-case addresses."""
+    return read_transfers(spark, data_dir)
+
+
 def int_transfers_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer once, zero amounts included, with its token amount and size bucket."""
     return models.int_transfers_enriched(read_transfers(spark, data_dir))

@@ -67,17 +67,21 @@ def _carried_over(
 ) -> DataFrame:
     """What each group brings into a slice from earlier ones, as the struct ``carried``.
 
-    Only one group can cross a cut, so there are fewer rows than slices: small enough to broadcast.
+    Only the last group of a slice can cross its cut. So only those groups are aggregated, and both
+    the list of them and the result have one row per slice: small enough to broadcast.
     """
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier = slices.rowsBetween(*_EARLIER_ROWS)
-    carried = F.struct(*[aggregate(name).over(earlier).alias(name) for name in values])
+    last_groups = (
+        sliced.groupBy(_SLICE)
+        .agg(F.max(F.struct(_SLICE, *keys)).alias("last"))
+        .select("last.*", F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias("next_slice"))
+    )
+    so_far = Window.partitionBy(*keys).orderBy("next_slice")
+    carried = F.struct(*[aggregate(name).over(so_far).alias(name) for name in values])
     return (
-        sliced.groupBy(_SLICE, *keys)
+        sliced.join(F.broadcast(last_groups.dropna()), [_SLICE, *keys])
+        .groupBy("next_slice", *keys)
         .agg(*[aggregate(value).alias(name) for name, value in values.items()])
-        .select(_SLICE, *keys, carried.alias("carried"), F.row_number().over(slices).alias("part"))
-        .where(F.col("part") > 1)
-        .drop("part")
+        .select(F.col("next_slice").alias(_SLICE), *keys, carried.alias("carried"))
     )
 
 

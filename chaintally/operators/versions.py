@@ -31,5 +31,5 @@ def latest_versions(
         rows.groupBy(*keys)
         .agg(F.max(version_rank(keys)).alias("winner"), *extras)
         .select(*keys, "winner.*", *aggregates)
-        .select(*TRANSFER_COLUMNS, *aggregates)
+        .select(*dict.fromkeys([*TRANSFER_COLUMNS, *keys, *aggregates]))
     )

@@ -45,7 +45,9 @@ def catch_up_spans(polls: DataFrame, lookback: int = HOURLY_LOOKBACK) -> DataFra
     )
 
 
-def cursor_spans(polls: DataFrame, cursor: int | None, lookback: int = HOURLY_LOOKBACK) -> DataFrame:
+def cursor_spans(
+    polls: DataFrame, cursor: int | None, lookback: int = HOURLY_LOOKBACK
+) -> DataFrame:
     """The span of each poll that moves a cursor, the last block read, forward.
 
     Without a cursor yet, the first answered poll looks back as an hourly run does.
@@ -62,12 +64,13 @@ def cursor_spans(polls: DataFrame, cursor: int | None, lookback: int = HOURLY_LO
 def run_coverage(polls: DataFrame, landed: DataFrame, lookback: int = HOURLY_LOOKBACK) -> DataFrame:
     """Per fixed-lookback run: the blocks it skips or reads again, and the transfers it skips."""
     start, end, reached = F.col("start_block"), F.col("end_block"), F.col("reached")
-    runs = checkpoint(lookback_spans(polls, lookback).withColumn("reached", _highest_earlier_head()))
+    spans = lookback_spans(polls, lookback)
+    runs = checkpoint(spans.withColumn("reached", _highest_earlier_head()))
     gaps = runs.where(reached < start - 1).select(
         "polled_at", (reached + 1).alias("start_block"), (start - 1).alias("end_block")
     )
     skipped = (
-        join_blocks_to_ranges(landed.select("event_id", "block_number"), gaps, F.col("block_number"))
+        join_blocks_to_ranges(landed, gaps, F.col("block_number"))
         .groupBy("polled_at")
         .agg(F.count_distinct("event_id").alias("gap_transfers"))
     )

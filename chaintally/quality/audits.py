@@ -1,6 +1,6 @@
 """Audits of the landing table and the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.decoding.messages import judge_messages, valid_transfers
@@ -76,6 +76,35 @@ def replay_inflation_by_day(landed: DataFrame) -> DataFrame:
     )
 
 
+def feed_agreement(landed: DataFrame) -> DataFrame:
+    """Per feed and field: the events it shares with other feeds, and those they tell differently.
+
+    A feed speaks through its latest version, and the case of an address is no disagreement.
+    """
+    # With one row per feed and event, this window is tiny.
+    event = Window.partitionBy("event_id")
+
+    def varies(column: str) -> Column:
+        return F.min(column).over(event) != F.max(column).over(event)
+
+    verdicts = [
+        F.struct(F.lit(field).alias("field"), varies(field).alias("disputed"))
+        for field in ("block_number", "block_timestamp", "from_address", "to_address", "amount_raw")
+    ]
+    return (
+        lower_addresses(latest_versions(landed, ["event_id", "feed"]))
+        .withColumns({"shared": varies("feed"), "verdicts": F.array(*verdicts)})
+        .where("shared")
+        .select("event_id", "feed", F.inline("verdicts"))
+        .groupBy("feed", "field")
+        .agg(
+            F.count("*").alias("shared_events"),
+            F.count_if("disputed").alias("disputed_events"),
+            F.min(F.when(F.col("disputed"), F.col("event_id"))).alias("example_event_id"),
+        )
+    )
+
+
 def topic_order_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition: how skewed its keys are, and how far messages fall behind in blocks."""
     audit = _key_skew(messages).join(_disorder(messages), "msg_partition", "left")

@@ -11,6 +11,8 @@ from chaintally.quality.freshness import MAX_EVENT_AGE
 from chaintally.schemas import BOOLEAN, LONG, STRING, schema
 from chaintally.warehouse.tables import Table
 
+FRESHNESS_GATE = "freshness"
+QUALITY_GATE = "quality"
 GATE_REPORT = schema(candidate=STRING, test_name=STRING, failures=LONG, published=BOOLEAN)
 
 
@@ -26,14 +28,14 @@ def require_fresh(landing: Table, now: datetime) -> None:
     """Halt unless some landed event is recent. Only the latest months are opened."""
     oldest_recent = now - MAX_EVENT_AGE
     if landing.read_period(since=oldest_recent).isEmpty():
-        raise GateFailed("freshness", f"no event at or after {oldest_recent.isoformat()} has landed")
+        raise GateFailed(FRESHNESS_GATE, f"no event since {oldest_recent.isoformat()} has landed")
 
 
 def require_valid_fact(fact: DataFrame) -> None:
     """Halt unless the fact mart passes all its tests."""
     failed = [f"{name} ({count})" for name, count in count_failures(fact).items() if count]
     if failed:
-        raise GateFailed("quality", ", ".join(failed))
+        raise GateFailed(QUALITY_GATE, ", ".join(failed))
 
 
 def publish_passing(candidates: Mapping[str, DataFrame], published: Table) -> DataFrame:

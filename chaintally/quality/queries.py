@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.quality import audits, freshness
+from chaintally.functions.times import is_dated
+from chaintally.marts.models import stg_transfers_where
+from chaintally.quality import audits, block_clock, freshness
 from chaintally.quality.reconciliation import reconcile
 from chaintally.sources.tables import read_table
 
@@ -42,3 +44,14 @@ def reconcile_source_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each range the node answered, the events missing from or extra in the landing table."""
     replies = read_table(spark, data_dir, "rpc_responses")
     return reconcile(replies, read_table(spark, data_dir, "raw_transfers"))
+
+
+def block_pace_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks per second that the chain really made each day, to check the lookbacks against."""
+    return block_clock.block_pace_by_day(read_table(spark, data_dir, "raw_transfers"))
+
+
+def estimate_undated_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A time for each transfer that is still undated, interpolated from neighbouring blocks."""
+    landed = read_table(spark, data_dir, "raw_transfers")
+    return block_clock.estimate_times(stg_transfers_where(landed, ~is_dated()), landed)

@@ -47,7 +47,8 @@ def reconcile(replies: DataFrame, landed: DataFrame) -> DataFrame:
 
 def _reported_events(replies: DataFrame) -> DataFrame:
     """The different ``events`` in each request's first good reply."""
-    logs = F.transform("items", lambda item: F.from_json(item, "transactionHash string, logIndex string"))
+    members = "transactionHash string, logIndex string"
+    logs = F.transform("items", lambda item: F.from_json(item, members))
     events = F.transform(logs, lambda log: _event(log.transactionHash, hex_to_uint32(log.logIndex)))
     good = judge_replies(replies).where(F.col("outcome") == "ok")
     listed = good.withColumn("events", F.array_distinct(F.array_compact(events))).drop("items")

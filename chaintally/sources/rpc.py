@@ -95,7 +95,8 @@ def _request_logs(endpoint: Endpoint, contract: str, limit: int, blocks: dict) -
         "fromBlock": hex(blocks["start_block"]),
         "toBlock": hex(blocks["end_block"]),
     }
-    replies = endpoint.attempts(_request("eth_getLogs", selection), partial(_has_result, list), limit)
+    is_good = partial(_has_result, list)
+    replies = endpoint.attempts(_request("eth_getLogs", selection), is_good, limit)
     for attempt, reply in enumerate(replies, start=1):
         yield {"request_id": blocks["start_block"], "attempt": attempt, **blocks, **reply._asdict()}
 

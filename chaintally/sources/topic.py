@@ -94,7 +94,8 @@ class KafkaTopic:
         """Subscribe. Offsets are kept in the query's checkpoint, never committed ahead of it."""
         settings = self._settings({"subscribe": self.name, "startingOffsets": "earliest"})
         records = self.spark.readStream.format("kafka").options(**settings).load()
-        return records.select("offset", "partition", "key", "value", "timestamp").toDF(*MESSAGE.names)
+        envelope = records.select("offset", "partition", "key", "value", "timestamp")
+        return envelope.toDF(*MESSAGE.names)
 
     def _settings(self, specific: dict[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **specific, **self.options}

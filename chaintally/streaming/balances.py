@@ -63,7 +63,8 @@ class AddressBalances(StreamJob):
         """The versions that earlier batches last booked for the ids of this one."""
         known = best.where(~F.col("is_new"))
         months = distinct_values(known, F.explode("months"))
-        earlier = self._journal.read().where(F.col(MONTH).isin(months) & (F.col(LOAD_ID) != load_id))
+        journal = self._journal.read()
+        earlier = journal.where(F.col(MONTH).isin(months) & (F.col(LOAD_ID) != load_id))
         return latest_versions(IdFilter(known).matching(earlier))
 
 

@@ -80,7 +80,8 @@ class ReplayFilter(StreamJob):
         """Keep every id seen so far in the state store."""
         payload = [name for name in TRANSFER_COLUMNS if name != "event_id"]
         first = F.min(F.struct(*ARRIVAL_ORDER, *payload))
-        firsts = first_sightings(valid_transfers(judge_messages(messages)), ["event_id"], first=first)
+        transfers = valid_transfers(judge_messages(messages))
+        firsts = first_sightings(transfers, ["event_id"], first=first)
         return lower_addresses(firsts.select("event_id", "first.*"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""A recovery drill: stop the consumer at the worst moment and see that nothing is lost or doubled."""
+"""A recovery drill: stop the consumer at the worst moment, and check what it has stored."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.decoding.headers import lacks_time, usable_headers
 from chaintally.functions.numerals import hex_to_long
-from chaintally.functions.times import MICROS_PER_SECOND, time_bounds
+from chaintally.functions.times import time_bounds
 from chaintally.operators.frames import union_all
 from chaintally.operators.skew import salted_join
 from chaintally.schemas import LONG, STRING, TIMESTAMP, schema
@@ -29,6 +29,8 @@ class LogHeaderJoin(StreamJob):
     reads back only the period within reach of its own rows.
     """
 
+    LOG_COLUMNS = (*_WAITING_LOG.names, "block_timestamp")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._arrivals = LoadTable(spark, f"{path}/arrivals", _ARRIVAL, month_of="fetched_at")
@@ -61,24 +63,32 @@ class LogHeaderJoin(StreamJob):
 
 
 def _new_pairs(arrivals: DataFrame) -> DataFrame:
-    """The matching pairs in which the log or the header ``is_new``."""
+    """The matching pairs in which the log or the header ``is_new``.
+
+    Time is cut into periods as long as the match window, and a log meets only the headers of its
+    own period and the two beside it.
+    """
     is_header = F.isnotnull("header_seconds")
-    logs = arrivals.where(~is_header).select(*_WAITING_LOG.names, "is_new")
-    # Refetched copies of a header go through the join as one row and are multiplied out after it.
+    period = F.floor(F.unix_seconds("fetched_at") / MATCH_WINDOW.total_seconds())
+    logs = arrivals.where(~is_header).select(*_WAITING_LOG.names, "is_new", period.alias("period"))
+    # Copies of a header go through the join as one row and are multiplied out after it.
     headers = (
         arrivals.where(is_header)
-        .groupBy(
+        .groupBy("block_number", "header_seconds", "fetched_at", "is_new")
+        .count()
+        .select(
             "block_number",
+            F.explode(F.sequence(period - 1, period + 1)).alias("period"),
             F.timestamp_seconds("header_seconds").alias("block_timestamp"),
             F.col("fetched_at").alias("header_fetched_at"),
             F.col("is_new").alias("header_is_new"),
+            "count",
         )
-        .count()
     )
-    micros_apart = F.abs(F.unix_micros("header_fetched_at") - F.unix_micros("fetched_at"))
+    fetched_at, header_fetched_at = F.col("fetched_at"), F.col("header_fetched_at")
     return (
-        salted_join(logs, headers, ["block_number"], logs.columns)
+        salted_join(logs, headers, ["block_number", "period"], logs.columns)
         .where(F.col("is_new") | F.col("header_is_new"))
-        .where(micros_apart <= MATCH_WINDOW.seconds * MICROS_PER_SECOND)
+        .where(header_fetched_at.between(fetched_at - MATCH_WINDOW, fetched_at + MATCH_WINDOW))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     )

@@ -14,11 +14,13 @@ from chaintally.scratch import is_single_machine
 FLUSH_INTERVAL = "5 seconds"
 
 # State is never evicted, so it is kept on disk and only its changes are uploaded with each batch.
+# Counting its rows for the progress report would cost a second lookup for every key.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Starting a query changes session settings for a moment, so queries start one at a time.
@@ -64,7 +66,7 @@ class StreamJob(ABC):
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful query hands its batches over in a session without adaptive execution. The
-        # union moves the batch to this job's session, where skewed joins and writes are split.
+        # union moves the batch to this job's session, where Spark splits skewed joins.
         self.write_batch(empty_frame(self.spark, batch.schema).union(batch), batch_id)
 
 

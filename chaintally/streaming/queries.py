@@ -27,7 +27,8 @@ def consume_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition has landed after the consumer crashed between a write and its commit."""
-    return recovery_drill(read_table(spark, data_dir, "transfer_messages"), Warehouse.scratch(spark))
+    messages = read_table(spark, data_dir, "transfer_messages")
+    return recovery_drill(messages, Warehouse.scratch(spark))
 
 
 def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def stream_follow_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_header_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log without a time beside the headers of its block that came within two hours."""
-    logs = read_table(spark, data_dir, "rpc_logs").drop("topics", "log_data", "address", "block_hash")
+    logs = read_table(spark, data_dir, "rpc_logs").select(*LogHeaderJoin.LOG_COLUMNS)
     headers = read_table(spark, data_dir, "block_headers").drop("block_hash")
     job = LogHeaderJoin(spark, scratch_path(spark, "header-join"))
     replay(job, logs, headers, arrival="fetched_at")
@@ -65,7 +66,8 @@ def _replay_landed(spark: SparkSession, data_dir: str, job_type: type) -> DataFr
     """Stream the landing table through a new job in order of ingestion, and read its result."""
     job = job_type(spark, scratch_path(spark, "stream"))
     columns = dict.fromkeys([*job.INPUT_COLUMNS, "ingested_at"])
-    replay(job, read_table(spark, data_dir, "raw_transfers").select(*columns), arrival="ingested_at")
+    landed = read_table(spark, data_dir, "raw_transfers")
+    replay(job, landed.select(*columns), arrival="ingested_at")
     return job.read()
 
 

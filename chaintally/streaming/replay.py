@@ -25,8 +25,10 @@ def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFram
     return stretches
 
 
-def deliveries(*tables: DataFrame, arrival: str, count: int = DELIVERIES) -> Iterator[list[DataFrame]]:
-    """Feed each table into a file stream in order of arrival, yielding the streams after each part."""
+def deliveries(
+    *tables: DataFrame, arrival: str, count: int = DELIVERIES
+) -> Iterator[list[DataFrame]]:
+    """Feed each table into a file stream in order of arrival; yield the streams after each part."""
     spark = tables[0].sparkSession
     inboxes = [scratch_path(spark, "inbox") for _ in tables]
     for parts in zip(*(split_by_arrival(table, arrival, count) for table in tables)):

@@ -68,5 +68,6 @@ class BatchTable:
         return f"{self.path}/{batch_id}"
 
     def _last_finished(self) -> int:
-        begun = sorted(map(int, filter(str.isdigit, list_names(self.spark, self.path))), reverse=True)
+        names = list_names(self.spark, self.path)
+        begun = sorted((int(name) for name in names if name.isdigit()), reverse=True)
         return next((n for n in begun if exists(self.spark, f"{self._folder(n)}/_SUCCESS")), -1)

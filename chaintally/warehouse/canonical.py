@@ -54,16 +54,21 @@ def _contest(load: DataFrame, rivals: DataFrame) -> DataFrame:
 
     An id is in two months only if a merge stopped halfway; its loser then counts as a change too.
     """
+    worst_stored = F.min(F.when(F.isnotnull(MONTH), version_rank()))
     return latest_versions(
         union_all([load.select(*TRANSFER_COLUMNS), rivals]),
         stored_months=F.array_compact(F.array(F.min(MONTH), F.max(MONTH))),
-        changed=~F.max(version_rank()).eqNullSafe(F.min(F.when(F.isnotnull(MONTH), version_rank()))),
+        changed=~F.max(version_rank()).eqNullSafe(worst_stored),
     )
 
 
 def compact(landed: DataFrame, root: str) -> Table:
-    """Write the latest row per sender, event time and id, with its number of ``versions``."""
+    """Write the latest row per sender, event time and id, with its number of ``versions``.
+
+    The files cover disjoint ranges of that key, so a lookup by sender opens few of them.
+    """
     spark, path = landed.sparkSession, f"{root}/compacted_transfers"
     table = Table(spark, path, COMPACTED, month_of="block_timestamp", sort_by=SORT_KEY)
-    table.replace(_with_tokens(latest_versions(landed, SORT_KEY, versions=F.count("*"))))
+    latest = latest_versions(landed, SORT_KEY, versions=F.count("*"))
+    table.replace(_with_tokens(latest.repartitionByRange(utc_month("block_timestamp"), *SORT_KEY)))
     return table

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import ratio
-from chaintally.functions.times import DAY, HOUR, floor_time
+from chaintally.functions.times import DAY, HOUR, floor_time, utc_month
 from chaintally.operators.frames import distinct_values, union_all
 from chaintally.schemas import DOUBLE, LONG, RAW_AMOUNT, TIMESTAMP, schema
 from chaintally.warehouse.landing import LandingTable
@@ -44,7 +44,7 @@ class Rollups:
         """Fill each rollup that has no rows from all of ``landed``; return the grains filled."""
         empty = [grain for grain, table in self.tables.items() if table.is_empty()]
         for grain in empty:
-            self.tables[grain].replace(raw_rollup(landed, grain))
+            self.tables[grain].replace(_in_few_files(raw_rollup(landed, grain)))
         return empty
 
     def refresh(self, landing: LandingTable) -> None:
@@ -60,13 +60,21 @@ class Rollups:
                 _monthly_totals(table.read(), F.sum("transfer_count"), "volume_raw")
             )
             if months := distinct_values(changed, MONTH):
-                table.replace_partitions(raw_rollup(landed.where(F.col(MONTH).isin(months)), grain))
+                outdated = landed.where(F.col(MONTH).isin(months))
+                table.replace_partitions(_in_few_files(raw_rollup(outdated, grain)))
 
     def read(self) -> DataFrame:
         """Both rollups, told apart by ``grain``. Hours have no mean amount."""
-        grains = [table.read().withColumn("grain", F.lit(name)) for name, table in self.tables.items()]
+        grains = [
+            table.read().withColumn("grain", F.lit(grain)) for grain, table in self.tables.items()
+        ]
         return union_all(grains).select("grain", *DAILY_ROLLUP.names)
 
 
+def _in_few_files(rollup: DataFrame) -> DataFrame:
+    """A month of a rollup is at most 744 rows, and belongs in one file."""
+    return rollup.repartition(utc_month("bucket_start"))
+
+
 def _monthly_totals(rows: DataFrame, count: Column, amount: str) -> DataFrame:
     return rows.groupBy(MONTH).agg(count, F.sum(amount))

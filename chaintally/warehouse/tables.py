@@ -20,7 +20,8 @@ class Table:
     """A Parquet folder that reads as empty until it is first written.
 
     ``month_of`` names a timestamp column whose UTC month becomes the leading partition column,
-    ``event_month``. Rows are stored in ``sort_by`` order within each file.
+    ``event_month``. Rows are stored in ``sort_by`` order within each file. Writing never shuffles:
+    a load spans few months, so each task writes few files, and a busy month keeps all tasks busy.
     """
 
     def __init__(
@@ -46,7 +47,9 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def read_period(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    def read_period(
+        self, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
         """The rows from ``since`` up to but excluding ``until``, opening only their months.
 
         Spark cannot derive a month filter from a time filter, so both are given.
@@ -85,12 +88,8 @@ class Table:
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, utc_month(self.month_of)) if self.month_of else rows
 
-    def _gather(self, rows: DataFrame) -> DataFrame:
-        """Bring a month's rows together so that its files are few. Spark splits a large month."""
-        return rows.hint("rebalance", F.col(MONTH)) if self.month_of else rows
-
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        rows = self._gather(self._with_month(rows).select(*self.schema.names))
+        rows = self._with_month(rows).select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

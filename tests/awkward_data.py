@@ -19,7 +19,7 @@ _ODD_ACCOUNTS = ["0xabc", "", "0x￮", "0x\U0001fa99"]
 _AMOUNTS = [0, 0, 1, 125_000, 9_499_999, 9_500_000, 9_999_999, 10**7, 10**8, 10**11, 2**64 + 1]
 _SECONDS = [0, 1, 899, 900, 1800, 1801, 3599, 3600, 3601, 7200, 86_399]
 _LAGS = [-1, 0, 600, 601, 5400, 5401, 7800, 7801, 7 * 86_400, 14 * 86_400]
-_BLOCKS = [0, 5, 99, 100, 104, 105, 7199, 7200, 9000, 12_799, 12_800, 29_994, 29_995, 29_999, 30_000]
+_BLOCKS = [0, 5, 99, 100, 104, 105, 7199, 7200, 9000, 12799, 12800, 29994, 29995, 29999, 30000]
 _BAD_HEX = [None, "", "0x", "0x1zz", " 0x1", "0x1\n", "-0x1", hex(2**32), hex(2**63), hex(2**64)]
 
 
@@ -94,7 +94,8 @@ def _planted_transfers() -> list[dict]:
     series = {7: [0, 3600, 7200, 11_160], 8: [0, 3600, 7200, 11_161], 9: [0, 3599, 7198, 10_797]}
     for amount, seconds in series.items():
         for number, second in enumerate([*seconds, 0]):
-            rows.append(build.transfer(f"{amount}-{number}", amount=amount, time=at(seconds=second)))
+            moment = at(seconds=second)
+            rows.append(build.transfer(f"{amount}-{number}", amount=amount, time=moment))
     return rows
 
 
@@ -127,7 +128,8 @@ def _header(draw: Random) -> dict:
 
 
 def _replies(draw: Random) -> list[dict]:
-    bad_bodies = [None, "", "<html>", '{"result":[', '{"result":[],"error":null}', '{"result":"[]"}']
+    bad_bodies = [None, "", "<html>", '{"result":[']
+    bad_bodies += ['{"result":[],"error":null}', '{"result":"[]"}']
     rows = []
     for request_id in range(50):
         for attempt in draw.sample(range(1, 5), draw.randint(1, 3)):

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             "spark.driver.memory": "4g",
             # The tests run many tiny queries, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },

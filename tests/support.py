@@ -70,7 +70,7 @@ def _comparable(table: pa.Table, columns: list[str]) -> list[tuple]:
     arrays = [table[name] for name in columns]
     arrays = [a.cast(pa.int64()) if pa.types.is_timestamp(a.type) else a for a in arrays]
     rows = zip(*(array.to_pylist() for array in arrays))
-    return sorted(rows, key=lambda row: [str(value) for value in row if not isinstance(value, float)])
+    return sorted(rows, key=lambda row: [str(cell) for cell in row if not isinstance(cell, float)])
 
 
 def _same(left, right) -> bool:

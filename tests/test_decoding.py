@@ -68,7 +68,9 @@ def test_a_bad_log_gets_the_first_reason_that_applies(spark):
     rows = [log(f"{number:02}", **damage) for number, (damage, _) in enumerate(cases)]
     judged = logs.judge_logs(frame(spark, [*rows, log("good")], LOG))
     rejected = tuples(logs.rejected_logs(judged), "tx_hash", "log_data", "reason")
-    assert rejected == [(row["tx_hash"], row["log_data"], case[1]) for row, case in zip(rows, cases)]
+    assert rejected == [
+        (row["tx_hash"], row["log_data"], reason) for row, (_, reason) in zip(rows, cases)
+    ]
     assert tuples(logs.accepted_transfers(judged), "tx_hash") == [("good",)]
 
 
@@ -99,7 +101,7 @@ def test_header_requests_hold_a_hundred_blocks(spark, as_on_a_cluster):
 
 
 def test_finality_follows_the_canonical_hash_and_the_depth(spark):
-    sightings = [log("deep", 90), log("mined twice", 91, block_hash="0xold"), log("mined twice", 92)]
+    sightings = [log("deep", 90), log("remined", 91, block_hash="0xold"), log("remined", 92)]
     fetched = frame(spark, [*sightings, log("no header", 93)], LOG)
     known = frame(spark, [header(block) for block in (90, 91, 92)], BLOCK_HEADER)
     checked = reorgs.with_finality(fetched, known, head=100, depth=10)
@@ -134,7 +136,8 @@ def test_each_reply_gets_the_first_outcome_that_applies(spark):
 
 def test_a_malformed_item_does_not_spoil_its_neighbours(spark):
     items = [{"transactionHash": "a"}, 7, None, {"topics": "none", "transactionHash": "d"}]
-    judged = replies.judge_replies(frame(spark, [reply(1, json.dumps({"result": items}))], NODE_REPLY))
+    body = json.dumps({"result": items})
+    judged = replies.judge_replies(frame(spark, [reply(1, body)], NODE_REPLY))
     found = tuples(replies.reply_logs(judged), "item_number", "tx_hash")
     assert found == [(1, "a"), (2, None), (3, None), (4, "d")]
 
@@ -251,7 +254,8 @@ def test_each_message_gets_the_first_verdict_that_applies(spark):
 def test_the_last_arrival_survives_each_flush(spark):
     ids = ["a", "b", "a", "a", None, "c"]
     topic = frame(spark, [message(n, payload(name)) for n, name in enumerate(ids)], MESSAGE)
-    survivors = messages.flush_survivors(messages.valid_transfers(messages.judge_messages(topic)), 3)
+    arrivals = messages.valid_transfers(messages.judge_messages(topic))
+    survivors = messages.flush_survivors(arrivals, flush_size=3)
     assert tuples(survivors, "flush_number", "event_id", "msg_offset", "copies") == [
         (0, "a", 2, 2),
         (0, "b", 1, 1),

@@ -54,7 +54,8 @@ def test_unique_senders_at_every_grain(spark, folder, landed):
     senders = defaultdict(set)
     for row in landed:
         for grain, pattern in {"hour": "%Y-%m-%d %H", "day": "%Y-%m-%d", "all": "all"}.items():
-            senders[grain, row["block_timestamp"].strftime(pattern)].add(row["from_address"].lower())
+            bucket = row["block_timestamp"].strftime(pattern)
+            senders[grain, bucket].add(row["from_address"].lower())
     found = tuples(queries.approx_unique_senders(spark, folder))
     assert {(grain, bucket): count for grain, bucket, count in found} == close_to_sizes(senders)
 
@@ -74,7 +75,7 @@ def test_rolling_active_addresses(spark, folder, landed):
             ends = {row["from_address"].lower(), row["to_address"].lower()}
             active[row["block_timestamp"].date()] |= ends
     windows = {
-        (day, length): set().union(*(active.get(day - timedelta(back), ()) for back in range(length)))
+        (day, length): set().union(*(active.get(day - timedelta(n), ()) for n in range(length)))
         for day in active
         for length in (1, 7, 14)
     }
@@ -106,8 +107,9 @@ def test_quantiles_tell_apart_amounts_that_are_equal_as_doubles(spark):
 
 def test_heavy_addresses(spark, folder, landed):
     sides = {"sender": "from_address", "receiver": "to_address"}
-    counts = Counter((side, row[column].lower()) for row in landed for side, column in sides.items())
-    found = {(side, who): n for side, who, n in tuples(queries.approx_heavy_addresses(spark, folder))}
+    counts = Counter((side, row[sides[side]].lower()) for row in landed for side in sides)
+    reported = tuples(queries.approx_heavy_addresses(spark, folder))
+    found = {(side, account): estimate for side, account, estimate in reported}
     assert {key for key, count in counts.items() if count >= 0.005 * len(landed)} <= found.keys()
     for key, estimate in found.items():
         assert counts[key] >= 0.004 * len(landed)

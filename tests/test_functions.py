@@ -79,7 +79,8 @@ def test_iso_times_give_one_instant_whatever_their_zone(spark):
 
 
 def test_other_times_are_refused(spark):
-    clocks = ["24:00:00", "12:60:00", "12:00:60", "12:00", "12:00:00.", "12:00:00z", "12:00:00+0200"]
+    clocks = ["24:00:00", "12:60:00", "12:00:60", "12:00"]
+    clocks += ["12:00:00.", "12:00:00z", "12:00:00+0200"]
     days = ["2025-02-29", "2025-13-01", "0000-01-01", "25-01-01", " 2025-01-01"]
     texts = [f"2025-01-01T{clock}" for clock in clocks] + [f"{day}T00:00:00" for day in days]
     texts += ["2025-01-01", "2025-01-01 00:00:00", "2025-01-01T00:00:00\n", "now", "", None]
@@ -87,7 +88,8 @@ def test_other_times_are_refused(spark):
 
 
 def test_calendar_is_utc_on_both_sides_of_the_epoch(spark):
-    parts = [times.utc_day, times.utc_week, times.utc_month, times.hour_of_day, times.format_iso_time]
+    parts = [times.utc_day, times.utc_week, times.utc_month, times.hour_of_day]
+    parts.append(times.format_iso_time)
     moments = [
         datetime(2025, 2, 28, 23, 59, 59, 999_999, UTC),
         datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC),
@@ -113,7 +115,7 @@ def test_token_amounts_keep_all_38_digits(spark):
         Decimal("0.000001"),
         Decimal("9" * 32 + "." + "9" * 6),
     ]
-    assert evaluate(spark, amounts.negated(value()), [largest], RAW_AMOUNT) == [largest.copy_negate()]
+    assert_maps(spark, amounts.negated(value()), {largest: largest.copy_negate()}, RAW_AMOUNT)
 
 
 def test_size_bucket_limits_are_inclusive(spark):
@@ -125,7 +127,7 @@ def test_size_bucket_limits_are_inclusive(spark):
 
 
 def test_means_round_halves_to_the_even_cent(spark):
-    halves = [(cents * 10_000 + 5_000, count) for cents in (0, 12, 13, 10**24) for count in (1, 10**7)]
+    halves = [(cents * 10_000 + 5000, n) for cents in (0, 12, 13, 10**24) for n in (1, 10**7)]
     cases = [(half * count + nudge, count) for half, count in halves for nudge in (-1, 0, 1)]
     rows = [{"raw": Decimal(raw), "count": count} for raw, count in cases]
     mean = amounts.mean_to_cents(amounts.to_tokens(value()["raw"]), value()["count"])

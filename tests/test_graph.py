@@ -17,7 +17,7 @@ HUB = address(1)
 
 
 def as_transfers(pairs) -> list[dict]:
-    return [transfer(n, source, target, (n + 1) * 10**6) for n, (source, target) in enumerate(pairs)]
+    return [transfer(n, *pair, amount=(n + 1) * 10**6) for n, pair in enumerate(pairs)]
 
 
 def payment_pairs() -> list[tuple[str, str]]:
@@ -35,8 +35,8 @@ PAIRS = payment_pairs()
 ADDRESSES = sorted({end for pair in PAIRS for end in pair})
 
 
-@pytest.fixture(scope="module")
-def graph(spark):
+@pytest.fixture
+def graph(spark, as_on_a_cluster):
     not_payments = [
         transfer("zero", HUB, address(500), 0),
         transfer("self", ALICE, ALICE),
@@ -67,14 +67,14 @@ def reachable(pairs, start: str) -> set[str]:
     return found
 
 
-def test_connected_components(graph, as_on_a_cluster):
+def test_connected_components(graph):
     undirected = PAIRS + [pair[::-1] for pair in PAIRS]
     groups = {node: reachable(undirected, node) for node in ADDRESSES}
     expected = [(node, min(group), len(group)) for node, group in groups.items()]
     assert tuples(components.connected_components(graph)) == expected
 
 
-def test_circular_flow_groups(graph, as_on_a_cluster):
+def test_circular_flow_groups(graph):
     reach = {node: reachable(PAIRS, node) for node in ADDRESSES}
     groups = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
     expected = []
@@ -90,12 +90,13 @@ def test_circular_flow_groups(graph, as_on_a_cluster):
 def test_long_paths_take_few_steps(spark, steps, shape):
     chain = list(pairwise(address(number) for number in range(1, 1001)))
     closing = [(address(1000), address(1))] if shape == "ring" else [pair[::-1] for pair in chain]
-    roots = components.strong_components(PaymentGraph.of(frame(spark, as_transfers(chain + closing))))
+    long_graph = PaymentGraph.of(frame(spark, as_transfers(chain + closing)))
+    roots = components.strong_components(long_graph)
     assert tuples(roots.groupBy("root").count(), "count") == [(1000,)]
     assert len(steps) < 50
 
 
-def test_pagerank(graph, as_on_a_cluster):
+def test_pagerank(graph):
     sent, size = Counter(source for source, _ in PAIRS), len(ADDRESSES)
     scores = dict.fromkeys(ADDRESSES, 1 / size)
     for _ in range(20):
@@ -107,7 +108,7 @@ def test_pagerank(graph, as_on_a_cluster):
     assert dict(tuples(ranking.pagerank(graph))) == pytest.approx(scores, rel=1e-10)
 
 
-def test_communities(graph, as_on_a_cluster):
+def test_communities(graph):
     weights = defaultdict(Counter)
     for source, target in PAIRS:
         weights[source][target] += 1
@@ -169,8 +170,8 @@ def test_colliding_node_numbers_are_never_used(spark, monkeypatch):
 
 
 def test_a_step_moves_only_node_state_and_splits_a_hub(spark, as_on_a_cluster):
-    edges = spark.range(600).select(F.least("id", F.lit(1)).alias("source"), F.col("id").alias("target"))
-    with iteration.sending_along(edges) as send:
+    edges = spark.range(600).selectExpr("least(id, 1) AS source", "id AS target")
+    with iteration.Hubs(edges).sending_along(edges) as send:
         sent = send(spark.range(2).toDF("node"))
         join_tree = plan_of(sent).split("ShuffledHashJoin")[1]
         assert "Exchange" not in join_tree.split("InMemoryTableScan")[0]

@@ -92,13 +92,14 @@ def test_a_node_backfill_counts_its_load_once_however_often_it_runs(record, ware
     for _ in range(2):
         report = backfill_node(node, warehouse, BlockSpan(0, 500))
         assert (report.rows_inserted, report.skipped) == (2, 1)
-        assert tuples(warehouse.rollups.read(), "bucket_start", "transfer_count") == [(MONDAY, 3)] * 2
+        rollups = tuples(warehouse.rollups.read(), "bucket_start", "transfer_count")
+        assert rollups == [(MONDAY, 3)] * 2
     assert tuples(warehouse.marts.daily.read(), "transfer_count") == [(3,)]
     assert tuples(warehouse.failed_ranges.read(), "request_id", "reason") == [(2, "missing_header")]
     assert tuples(warehouse.rejected_logs.read(), "tx_hash") == [("bad",)]
 
 
-def test_a_stopped_lookback_resumes_its_span_although_the_head_moved(record, warehouse, monkeypatch):
+def test_a_stopped_lookback_keeps_its_span_when_the_head_moves(record, warehouse, monkeypatch):
     def crash(*_):
         raise ConnectionError("made-up loss of the storage")
 
@@ -123,6 +124,7 @@ def test_an_indexer_backfill_reports_aborted_scans_and_never_guesses_times(recor
     for _ in range(2):
         report = backfill_indexer(RecordedIndexer(node.spark, node.data_dir), node, warehouse, None)
         assert (report.rows_inserted, report.skipped) == (1, 1)
-    assert set(tuples(warehouse.marts.fact.read(), "event_id")) == {("history",), (id_of("good", 1),)}
+    published = set(tuples(warehouse.marts.fact.read(), "event_id"))
+    assert published == {("history",), (id_of("good", 1),)}
     assert tuples(warehouse.aborted_scans.read(), "scan_id", "end_page") == [(2, 1)]
     assert tuples(warehouse.rejected_logs.read(), "tx_hash") == [("timeless",)]

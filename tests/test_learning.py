@@ -37,13 +37,17 @@ def test_held_out_labels_do_not_influence_predictions(spark):
     transfers, labels = read_transfers(spark, folder), read_table(spark, folder, "address_labels")
     held_out = F.substring("address", -1, 1).isin(*classification.HELD_OUT_ENDINGS)
     tampered = labels.withColumn("label", F.when(held_out, "made up").otherwise(F.col("label")))
-    honest, other = (classification.classify_addresses(transfers, known) for known in (labels, tampered))
-    assert tuples(honest, "address", "predicted_label") == tuples(other, "address", "predicted_label")
+    honest, other = (
+        tuples(classification.classify_addresses(transfers, known), "address", "predicted_label")
+        for known in (labels, tampered)
+    )
+    assert honest == other
 
 
 @pytest.mark.parametrize(("labelled", "prediction"), [(address(0x10), None), (ALICE, "bot")])
 def test_one_training_class_or_none_needs_no_model(spark, labelled, prediction):
-    labels = frame(spark, [{"address": labelled, "label": "bot", "labeled_at": MONDAY}], ADDRESS_LABEL)
+    judgement = {"address": labelled, "label": "bot", "labeled_at": MONDAY}
+    labels = frame(spark, [judgement], ADDRESS_LABEL)
     transfers = frame(spark, [transfer(1, ALICE, address(0x10))])
     classified = classification.classify_addresses(transfers, labels)
     assert tuples(classified, "predicted_label") == [(prediction,)] * 2
@@ -88,7 +92,8 @@ def test_the_forecast_ignores_its_own_week(spark):
 
 @both_sizes
 def test_returning_senders_are_ranked_higher(spark, size):
-    rows = tuples(queries.predict_sender_return(spark, data_folder(size)), "sent_again", "probability")
+    predicted = queries.predict_sender_return(spark, data_folder(size))
+    rows = tuples(predicted, "sent_again", "probability")
     returned, left = (np.array([p for again, p in rows if again is side]) for side in (True, False))
     assert all(0 <= probability <= 1 for _, probability in rows)
     assert (np.sign(returned[:, None] - left).mean() + 1) / 2 >= 0.6
@@ -103,7 +108,8 @@ def test_what_happens_after_the_cutoff_changes_no_probability(spark):
     assert dict(tuples(first, "sender", "probability")) == pytest.approx(
         dict(tuples(second, "sender", "probability"))
     )
-    assert dict(tuples(first, "sender", "earlier_count")) == Counter(r["from_address"] for r in past)
+    earlier_counts = Counter(row["from_address"] for row in past)
+    assert dict(tuples(first, "sender", "earlier_count")) == earlier_counts
     assert tuples(first.where("sent_again"), "sender") == [(address(1),)]
 
 

@@ -57,7 +57,8 @@ def test_latest_version_prefers_late_ingestion_and_then_the_greatest_row(spark):
 def test_a_wider_key_keeps_both_event_times_of_an_id(spark):
     versions = frame(spark, [transfer("id", time=at(hours=hour)) for hour in (0, 0, 1)])
     assert latest_versions(versions).count() == 1
-    assert tuples(latest_versions(versions, SORT_KEY, copies=F.count("*")), "copies") == [(1,), (2,)]
+    by_sort_key = latest_versions(versions, SORT_KEY, copies=F.count("*"))
+    assert tuples(by_sort_key, "copies") == [(1,), (2,)]
 
 
 def test_running_aggregates_carry_over_slices(spark):
@@ -67,7 +68,7 @@ def test_running_aggregates_carry_over_slices(spark):
 
     expected = []
     for row in rows:
-        group = [other for other in rows if other["key"] == row["key"] and other["value"] is not None]
+        group = [peer for peer in rows if peer["key"] == row["key"] and peer["value"] is not None]
         earlier = [other["value"] for other in group if other["place"] < row["place"]]
         extremes = (max(earlier, default=None), min(earlier, default=None))
         expected.append((row["place"], sum(earlier), *extremes))
@@ -89,7 +90,7 @@ def test_positions_are_consecutive_across_slices(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     rows = frame(spark, skewed_rows(["hot", "hot", None, "a", "z"]) + [{"key": "rare"}], KEYED)
-    notes = [{"key": key, "note": n} for n, key in enumerate(["hot", "hot", "rare", "unused", None])]
+    notes = [{"key": key, "note": n} for n, key in enumerate(["hot", "hot", "rare", "idle", None])]
     lookup = frame(spark, notes, schema(key=STRING, note=LONG))
     salted = skew.salted_join(rows, lookup, ["key"], ["place"], how)
     assert tuples(salted) == tuples(rows.join(lookup, "key", how))
@@ -100,7 +101,8 @@ def test_salted_join_spreads_a_single_key(spark, key):
     rows = frame(spark, skewed_rows([key]), KEYED)
     lookup = frame(spark, [{"key": "hot"}], schema(key=STRING))
     assert largest_partition_share(rows.join(lookup, "key", "left")) == 1
-    assert largest_partition_share(skew.salted_join(rows, lookup, ["key"], ["place"], "left")) < 0.35
+    salted = skew.salted_join(rows, lookup, ["key"], ["place"], "left")
+    assert largest_partition_share(salted) < 0.35
 
 
 def test_keys_beyond_the_hottest_are_still_joined(spark, monkeypatch):
@@ -115,14 +117,14 @@ def test_blocks_meet_every_range_that_holds_them(spark):
     blocks = [*range(0, 1000, 7), 7, 2**40, 2**63 - 1]
     points = frame(spark, [{"block": block} for block in [*blocks, None]], schema(block=LONG))
     joined = ranges.join_blocks_to_ranges(points, range_frame(spark, pairs), F.col("block"))
-    expected = [(block, start, end) for block in blocks for start, end in pairs if start <= block <= end]
+    expected = [(block, *pair) for block in blocks for pair in pairs if pair[0] <= block <= pair[1]]
     assert Counter(tuples(joined)) == Counter(expected)
 
 
 def test_ranges_merge_when_they_overlap_or_touch(spark):
     pairs = {start: end for start, end in random_ranges() if start <= end}.items()
     runs = runs_of({block for start, end in pairs for block in range(start, end + 1)})
-    expected = [(*pair, first) for pair in pairs for first, last in runs if first <= pair[0] <= last]
+    expected = [(*pair, run[0]) for pair in pairs for run in runs if run[0] <= pair[0] <= run[1]]
     assert tuples(ranges.with_merged_start(range_frame(spark, pairs))) == sorted(expected)
 
 

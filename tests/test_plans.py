@@ -10,9 +10,10 @@ from tests.support import tuples
 
 
 def test_a_span_is_cut_from_its_start_and_clipped(spark):
-    assert tuples(BlockSpan(100, 4500).ranges(spark, 2000)) == [(100, 2099), (2100, 4099), (4100, 4500)]
-    last = 2**63 - 1
-    assert tuples(BlockSpan(last - 2, last).ranges(spark, 2)) == [(last - 2, last - 1), (last, last)]
+    ranges = BlockSpan(100, 4500).ranges(spark, 2000)
+    assert tuples(ranges) == [(100, 2099), (2100, 4099), (4100, 4500)]
+    top = 2**63 - 1
+    assert tuples(BlockSpan(top - 2, top).ranges(spark, 2)) == [(top - 2, top - 1), (top, top)]
 
 
 def test_impossible_spans_and_sizes_are_refused(spark):

@@ -20,7 +20,12 @@ def nodes(text: str) -> list[str]:
 
 @pytest.mark.parametrize(
     "name",
-    ["decode_transfer_logs", "scan_logs_by_range", "unpack_node_replies", "normalize_indexer_events"],
+    [
+        "decode_transfer_logs",
+        "scan_logs_by_range",
+        "unpack_node_replies",
+        "normalize_indexer_events",
+    ],
 )
 def test_decoding_needs_no_shuffle_and_no_python(spark, name):
     assert not re.search("Exchange|Python|Arrow|Pandas", " ".join(nodes(plan(spark, name))))

@@ -35,7 +35,8 @@ class FakeChain:
     def __call__(self, request, timeout):
         match json.loads(request.data):
             case [*batch]:
-                return 200, json.dumps([{"result": self._header(*call["params"])} for call in batch])
+                answers = [{"result": self._header(*call["params"])} for call in batch]
+                return 200, json.dumps(answers)
             case {"method": "eth_getLogs", "params": [selection]}:
                 return self._logs(selection)
         return (None, None) if self.head is None else (200, json.dumps({"result": hex(self.head)}))
@@ -49,7 +50,8 @@ class FakeChain:
         return seconds and {"number": number, "timestamp": hex(seconds), "hash": "0xb10c"}
 
     def _logs(self, selection: dict):
-        assert (selection["address"], selection["topics"]) == (DEFAULT_CONTRACT, [TRANSFER_SIGNATURE])
+        assert selection["address"] == DEFAULT_CONTRACT
+        assert selection["topics"] == [TRANSFER_SIGNATURE]
         start, end = int(selection["fromBlock"], 16), int(selection["toBlock"], 16)
         with (self.calls / f"{start}-{end}").open("a") as tally:
             tally.write(".")
@@ -135,7 +137,8 @@ def fake_indexer(request, timeout):
 
 
 def test_a_live_indexer_is_paged_to_the_end_of_each_scan(spark):
-    indexer = RestIndexer(spark, endpoint(fake_indexer, headers=basic_auth("made-up")), scan_size=10)
+    authorized = endpoint(fake_indexer, headers=basic_auth("made-up"))
+    indexer = RestIndexer(spark, authorized, scan_size=10)
     load = IndexerLoad.fetch(indexer, BlockSpan(0, 29))
     assert tuples(load.scans) == [(0, "last_page", 1), (10, "empty_page", 2), (20, "aborted", 1)]
     assert tuples(load.logs, "tx_hash") == [("0/0",), ("0/1",), ("10/0",), ("10/1",)]

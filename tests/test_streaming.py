@@ -73,7 +73,8 @@ def shuffled(rows):
 )
 def test_results_survive_disorder_and_a_crash(spark, tmp_path, folder, job_type, statement):
     job = job_type(spark, str(tmp_path))
-    replay_with_a_crash(job, shuffled(read_table(spark, folder, "raw_transfers")), arrival="arrival")
+    landed = read_table(spark, folder, "raw_transfers")
+    replay_with_a_crash(job, shuffled(landed), arrival="arrival")
     assert_same_rows(job.read().toArrow(), run_sql(folder, sql_for(statement)))
 
 
@@ -186,7 +187,9 @@ def test_each_event_goes_to_the_output_for_its_delay(spark, tmp_path, topic):
 
 def test_a_batch_table_folds_its_history_and_ignores_unfinished_batches(spark, tmp_path):
     columns = schema(n=LONG)
-    table = BatchTable(spark, str(tmp_path), columns, lambda rows: rows.agg(F.sum("n").alias("n")), 3)
+    table = BatchTable(
+        spark, str(tmp_path), columns, lambda rows: rows.agg(F.sum("n").alias("n")), fold_every=3
+    )
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5):
         table.write(frame(spark, [{"n": 10**batch_id}], columns), batch_id)

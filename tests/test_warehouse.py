@@ -22,7 +22,8 @@ FEBRUARY = at(days=5)
 
 def assert_sorted_by_month(folder, months: set[int]) -> None:
     files = data_files(folder)
-    assert {path.relative_to(folder).parts[0] for path in files} == {f"event_month={m}" for m in months}
+    month_folders = {path.relative_to(folder).parts[0] for path in files}
+    assert month_folders == {f"event_month={month}" for month in months}
     for path in files:
         stored = [tuple(row.values()) for row in pq.ParquetFile(path).read(SORT_KEY).to_pylist()]
         assert stored == sorted(stored)
@@ -60,7 +61,8 @@ def test_loads_append_replay_and_stay_apart(spark, tmp_path):
 def test_a_period_opens_only_its_months(spark, tmp_path):
     landing = LandingTable(spark, str(tmp_path))
     times = [EPOCH, at(days=5, seconds=-1), FEBRUARY, at(days=6)]
-    landing.land(frame(spark, [transfer(n, time=time) for n, time in enumerate(times)]), "node", "1")
+    rows = [transfer(n, time=time) for n, time in enumerate(times)]
+    landing.land(frame(spark, rows), "node", "only")
     # Deliberately corrupt the other months: opening one of their files would now fail.
     for path in data_files(tmp_path) - data_files(tmp_path / "event_month=202502"):
         path.write_bytes(b"not parquet")
@@ -78,7 +80,8 @@ def test_a_repair_leaves_no_twin_in_the_old_month(spark, tmp_path):
     assert table.merge(undated) == [197001, 202502]
     untouched = data_files(tmp_path / "canonical" / "event_month=202502")
     assert table.merge(repair) == [197001, 202501]
-    assert tuples(table.read(), "event_id", "event_month") == [("other", 202502), ("repaired", 202501)]
+    months = dict(tuples(table.read(), "event_id", "event_month"))
+    assert table.read().count() == 2 and months == {"other": 202502, "repaired": 202501}
 
     files = data_files(tmp_path)
     assert table.merge(repair) == table.merge(undated) == []
