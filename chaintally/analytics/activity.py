@@ -89,7 +89,10 @@ def daily_top_senders(transfers: DataFrame, places: int = 10) -> DataFrame:
 
 
 def volume_concentration(transfers: DataFrame) -> DataFrame:
-    """Per day: the top hundredth's share, the Gini coefficient, and the senders that make half."""
+    """Per day: the top hundredth's share, the Gini coefficient, and the senders that make half.
+
+    A day's senders are ranked in slices. Only its totals, one row per day, are broadcast.
+    """
     volume, above, rank = F.col("volume"), F.col("volume_above"), F.col("senders_above")
     senders, day_volume = F.col("sender_count"), F.col("day_volume")
     ordered = in_order(_sender_days(transfers), [F.desc("volume"), "sender"], keys=["day"])

@@ -73,6 +73,7 @@ def amount_quantiles(transfers: DataFrame) -> DataFrame:
 
     Spark's quantile sketch holds doubles, which cannot tell large raw amounts apart. A second pass
     therefore picks, among the amounts that round to the estimate, the one nearest the wanted rank.
+    The estimates are broadcast for it, one row per day.
     """
     amount, estimate = F.col("amount_raw"), F.col("estimate")
     amounts = checkpoint(nonzero(transfers).select(utc_day("block_timestamp").alias("day"), amount))

@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from chaintally.sources.topic import DeliveryError, FolderTopic, KafkaTopic, Top
 from chaintally.streaming.balances import AddressBalances
 from chaintally.streaming.consumers import EventTimeRouter, ReplayFilter, TopicConsumer
 from chaintally.streaming.follower import ChainFollower
-from chaintally.streaming.job import StreamJob
+from chaintally.streaming.job import FLUSH_INTERVAL, StreamJob
 from chaintally.streaming.rollups import DailyRollup, HourlyRollup, SlidingVolume
 from chaintally.streaming.sessions import SenderSessions
 from chaintally.warehouse.layout import Warehouse
@@ -92,7 +92,8 @@ class Run:
     def topic(self) -> Topic:
         """The Kafka topic if brokers are named, or else a folder in the warehouse."""
         if self.options.kafka:
-            return KafkaTopic(self.spark, self.options.kafka, self.options.topic)
+            settings = dict(self.options.kafka_option)
+            return KafkaTopic(self.spark, self.options.kafka, self.options.topic, settings)
         return FolderTopic(self.spark, f"{self.warehouse.root}/topics/{self.options.topic}")
 
     def read_transfers(self, path: str) -> DataFrame:
@@ -117,7 +118,7 @@ class Run:
         if self.options.drain:
             job.drain(rows)
         else:
-            job.start(rows).awaitTermination()
+            job.start(rows, interval=self.options.interval).awaitTermination()
 
     def emit(self, rows: DataFrame) -> None:
         """Write a result to ``--output``, which must not exist yet, or print its first rows."""
@@ -226,7 +227,7 @@ def _refresh_rollups(run: Run) -> None:
 def _dashboard(run: Run) -> None:
     """Answer every dashboard panel from the warehouse."""
     landed, marts = run.warehouse.landing.read(), run.warehouse.marts
-    run.emit(all_panels(landed, marts.fact.read(), marts.hourly.read(), marts.daily.read()))
+    run.emit(all_panels(landed, marts, run.options.since, run.options.until))
 
 
 def _sql(run: Run) -> None:
@@ -249,10 +250,19 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     node.add_argument("--requests-per-second", type=float, default=Endpoint.requests_per_second)
     topic.add_argument("--kafka", metavar="SERVERS", help="brokers; without, the topic is a folder")
     topic.add_argument("--topic", default="transfers", help="name of the topic")
+    topic.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's connector, such as maxOffsetsPerTrigger 1000",
+    )
     span.add_argument("--start-block", type=int)
     span.add_argument("--end-block", type=int, help="inclusive")
     lookback.add_argument("--days", type=float, help="how far to look back if no span is given")
     drain.add_argument("--drain", action="store_true", help="stop when nothing is left to read")
+    drain.add_argument("--interval", default=FLUSH_INTERVAL, help="time between batches otherwise")
     output.add_argument("--output", metavar="DIR", help="write the result here as Parquet")
     output.add_argument("--show", type=int, default=200, help="rows to print without --output")
     return groups
@@ -288,7 +298,9 @@ def _parser() -> argparse.ArgumentParser:
     marts.add_argument("--keep-replays", action="store_true", help="count every landed row")
     marts.add_argument("--approximate", action="store_true", help="estimate the sender counts")
     add("refresh-rollups", _refresh_rollups, "warehouse")
-    add("dashboard", _dashboard, "warehouse", "output")
+    panels = add("dashboard", _dashboard, "warehouse", "output")
+    panels.add_argument("--since", type=date.fromisoformat, help="first UTC day to show")
+    panels.add_argument("--until", type=date.fromisoformat, help="first UTC day not to show")
     add("sql", _sql, "warehouse", "output").add_argument("statement")
     return parser
 

@@ -3,7 +3,7 @@
 Everything here counts from the epoch, so results are the same in every session time zone.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +67,17 @@ def is_dated(column: str = "block_timestamp") -> Column:
     return F.col(column) > F.lit(EPOCH)
 
 
+def in_period(column: str, since: date | None, until: date | None) -> Column:
+    """Whether a date or time is at or after ``since`` and before ``until``. None sets no limit."""
+    from_start = F.col(column) >= since if since else F.lit(True)
+    return from_start & (F.col(column) < until) if until else from_start
+
+
+def midnight(day: date) -> datetime:
+    """The moment at which a UTC day starts."""
+    return datetime.combine(day, time(), UTC)
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss[.fraction][Z|+HH:MM|-HH:MM]``; null for anything else.
 

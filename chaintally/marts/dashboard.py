@@ -5,14 +5,15 @@ windows here run over a row per day or per size bucket, so they need no partitio
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import mean_to_cents, ratio, total, total_tokens
 from chaintally.functions.sketches import count_different
-from chaintally.functions.times import hour_of_day
+from chaintally.functions.times import hour_of_day, in_period, midnight
+from chaintally.marts.store import Marts
 from chaintally.operators.frames import fan_out, union_all
 from chaintally.schemas import DOUBLE
 from chaintally.warehouse.tables import Table
@@ -136,9 +137,18 @@ def _readings(figures: DataFrame, label: Column, **panels: str) -> DataFrame:
 
 
 def all_panels(
-    landed: DataFrame, fact: DataFrame, hourly: DataFrame, daily: DataFrame
+    landed: DataFrame, marts: Marts, since: date | None = None, until: date | None = None
 ) -> DataFrame:
-    """All thirteen panels as ``panel``, ``label`` and ``reading``, in a single query."""
+    """All thirteen panels as ``panel``, ``label`` and ``reading``, in a single query.
+
+    They cover all history, or the UTC days from ``since`` up to but excluding ``until``.
+    """
+    moments = [day and midnight(day) for day in (since, until)]
+    landed = landed.where(in_period("block_timestamp", *moments))
+    fact = marts.fact.read().where(in_period("block_timestamp", *moments))
+    hourly = marts.hourly.read().where(in_period("hour", *moments))
+    daily = marts.daily.read().where(in_period("day", since, until))
+
     overall, day = F.lit("all"), F.col("day")
     return union_all(
         [

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from chaintally.functions.times import utc_day
 from chaintally.marts import models
 from chaintally.operators.frames import distinct_values
-from chaintally.operators.membership import IdFilter
+from chaintally.operators.membership import KeyFilter
 from chaintally.operators.versions import version_rank
 from chaintally.schemas import TRANSFER_COLUMNS
-from chaintally.scratch import checkpoint
 from chaintally.warehouse.tables import Table
 
 
@@ -34,7 +33,7 @@ class IncrementalDailyMart(Table):
         if days:
             landed = earlier.select(*TRANSFER_COLUMNS).union(arrived.select(*TRANSFER_COLUMNS))
             transfers = models.stg_transfers_where(landed, utc_day("block_timestamp").isin(days))
-            self.replace_partitions(checkpoint(models.fct_daily_summary(transfers)), vacated=days)
+            self.replace_partitions(models.fct_daily_summary(transfers), scope=days)
         return days
 
 
@@ -44,10 +43,11 @@ def restated_days(earlier: DataFrame, arrived: DataFrame) -> list[date]:
     def best(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("event_id").agg(F.max(version_rank()).alias(name))
 
+    rivals = KeyFilter(arrived, also_in=earlier).matching(earlier)
     days = F.array(utc_day("new.block_timestamp"), utc_day("old.block_timestamp"))
     changes = (
         best(arrived, "new")
-        .join(best(IdFilter(arrived, also_in=earlier).matching(earlier), "old"), "event_id", "left")
+        .join(best(rivals, "old"), "event_id", "left")
         .where(F.isnull("old") | (F.col("new") > F.col("old")))
     )
     return distinct_values(changes, F.explode(F.array_compact(days)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import ratio, size_bucket, to_tokens, total_tokens
 from chaintally.functions.sketches import count_different
 from chaintally.functions.times import utc_day, utc_hour
-from chaintally.operators.membership import IdFilter
+from chaintally.operators.membership import KeyFilter
 from chaintally.operators.versions import latest_versions
 from chaintally.schemas import (
     DATE,
@@ -47,7 +47,7 @@ def stg_transfers_where(landed: DataFrame, condition: Column) -> DataFrame:
     A row that meets it may have lost to a version that does not, so the filter cannot simply come
     first. Every version of an id with such a row takes part in the choice.
     """
-    candidates = IdFilter(lower_addresses(landed).where(condition))
+    candidates = KeyFilter(lower_addresses(landed).where(condition))
     return stg_transfers(candidates.matching(landed)).where(condition)
 
 

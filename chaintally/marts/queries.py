@@ -114,4 +114,4 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "raw_transfers")
     marts = Marts(spark, scratch_path(spark, "marts"))
     marts.rebuild(landed)
-    return dashboard.all_panels(landed, marts.fact.read(), marts.hourly.read(), marts.daily.read())
+    return dashboard.all_panels(landed, marts)

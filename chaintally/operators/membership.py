@@ -16,26 +16,29 @@ def broadcast_if_small(numbers: DataFrame) -> DataFrame:
     return counted.hint("broadcast" if size.get["rows"] <= MAX_BROADCAST_ROWS else "merge")
 
 
-class IdFilter:
-    """Splits any table in two by whether a row's event id is in a set.
+class KeyFilter:
+    """Splits any table in two by whether a row's key, by default its event id, is in a set.
 
-    Only 64-bit hashes of the ids are kept, an eighth of their size. A collision can let a stranger
-    match, but all rows of one id always fall on the same side, which is what choosing among
-    versions needs.
+    Only 64-bit hashes of the keys are kept, a fraction of their size. A collision can let a
+    stranger match, but all rows of one key always fall on the same side, which is what choosing
+    among versions needs.
     """
 
-    def __init__(self, rows: DataFrame, also_in: DataFrame | None = None) -> None:
-        """The set is the ids of ``rows``, or only those that occur in ``also_in`` as well."""
-        id_hash = F.xxhash64("event_id").alias("id_hash")
-        hashes = rows.select(id_hash)
+    def __init__(
+        self, rows: DataFrame, key: str = "event_id", also_in: DataFrame | None = None
+    ) -> None:
+        """The set is the keys of ``rows``, or only those that occur in ``also_in`` as well."""
+        key_hash = F.xxhash64(key).alias("key_hash")
+        hashes = rows.select(key_hash).distinct()
         if also_in is not None:
-            hashes = hashes.distinct().join(also_in.select(id_hash).distinct(), "id_hash")
-        self._hashes = broadcast_if_small(hashes.distinct())
+            hashes = hashes.join(also_in.select(key_hash).distinct(), "key_hash")
+        self._hashes = broadcast_if_small(hashes)
+        self._is_member = F.xxhash64(key) == F.col("key_hash")
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id may be in the set."""
-        return rows.join(self._hashes, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+        """The rows whose key may be in the set."""
+        return rows.join(self._hashes, self._is_member, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id is certainly not."""
-        return rows.join(self._hashes, F.xxhash64("event_id") == F.col("id_hash"), "left_anti")
+        """The rows whose key is certainly not."""
+        return rows.join(self._hashes, self._is_member, "left_anti")

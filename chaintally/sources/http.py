@@ -14,10 +14,11 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chaintally.scratch import materialize
+from chaintally.scratch import checkpoint, scratch_path
 
 # Takes a request and a timeout; gives the status and the body, both None if no answer came.
 Transport = Callable[[urllib.request.Request, float], tuple[int | None, str | None]]
@@ -66,6 +67,7 @@ class Endpoint:
     requests_per_second: float = 10
     timeout_seconds: float = 60
     first_backoff_seconds: float = 1
+    units_per_task: int = 1000
     transport: Transport = send
 
     def call(self, payload: Any = None, parameters: Mapping[str, Any] | None = None) -> Reply:
@@ -96,13 +98,20 @@ class Endpoint:
         """Run ``perform`` on every row of ``work`` in ``concurrency`` tasks and store its rows.
 
         The rows are written once and read back; otherwise every action on them would call the API
-        again, and might get other answers.
+        again, and might get other answers. Long work goes in waves, each stored before the next
+        starts, so a lost executor costs minutes of requests and not hours.
         """
-        arrow_schema = to_arrow_schema(result)
+        spark, arrow_schema = work.sparkSession, to_arrow_schema(result)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for unit in batch.to_pylist() for row in perform(unit))
             for chunk in batched(rows, _REPLIES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
 
-        return materialize(work.repartition(self.concurrency).mapInArrow(run, result), "fetched")
+        work, path = checkpoint(work), scratch_path(spark, "fetched")
+        waves = work.count() // (self.concurrency * self.units_per_task) + 1
+        for wave in range(waves):
+            units = work.where(F.pmod(F.xxhash64("*"), F.lit(waves)) == wave)
+            fetched = units.repartition(self.concurrency).mapInArrow(run, result)
+            fetched.write.mode("append").parquet(path)
+        return spark.read.schema(result).parquet(path)

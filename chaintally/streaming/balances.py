@@ -8,12 +8,13 @@ from chaintally.functions.amounts import negated, total, total_tokens
 from chaintally.functions.times import utc_month
 from chaintally.marts.models import lower_addresses, nonzero
 from chaintally.operators.frames import cached, distinct_values, union_all
-from chaintally.operators.membership import IdFilter
+from chaintally.operators.membership import KeyFilter
 from chaintally.operators.versions import latest_versions, version_rank
 from chaintally.schemas import LONG, STRING, TOKEN_AMOUNT, TRANSFER, TRANSFER_COLUMNS, schema
+from chaintally.scratch import checkpoint
 from chaintally.streaming.job import StreamJob
 from chaintally.streaming.state import BatchTable, track_keys
-from chaintally.warehouse.tables import LOAD_ID, MONTH, LoadTable
+from chaintally.warehouse.tables import LOAD_ID, LoadTable
 
 _FIGURES = schema(sent_count=LONG, received_count=LONG, balance_tokens=TOKEN_AMOUNT)
 _BALANCE = schema(schema(address=STRING, updated_in=LONG), _FIGURES)
@@ -43,8 +44,8 @@ class AddressBalances(StreamJob):
         """Upsert the addresses that the batch changes, starting from the batches before it."""
         load_id = self.load_id(batch_id)
         with cached(batch) as best:
-            changes = _balance_changes(best, undone=self._booked_before(best, load_id))
-            current = self._balances.read(before=batch_id).join(changes, "address", "left_semi")
+            changes = checkpoint(_balance_changes(best, undone=self._booked_before(best, load_id)))
+            current = KeyFilter(changes, "address").matching(self._balances.read(before=batch_id))
             updated = (
                 union_all([current, changes])
                 .groupBy("address")
@@ -63,9 +64,8 @@ class AddressBalances(StreamJob):
         """The versions that earlier batches last booked for the ids of this one."""
         known = best.where(~F.col("is_new"))
         months = distinct_values(known, F.explode("months"))
-        journal = self._journal.read()
-        earlier = journal.where(F.col(MONTH).isin(months) & (F.col(LOAD_ID) != load_id))
-        return latest_versions(IdFilter(known).matching(earlier))
+        earlier = self._journal.read_months(months).where(F.col(LOAD_ID) != load_id)
+        return latest_versions(KeyFilter(known).matching(earlier))
 
 
 def _balance_changes(booked: DataFrame, undone: DataFrame) -> DataFrame:

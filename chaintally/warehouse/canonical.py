@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import to_tokens
 from chaintally.functions.times import utc_month
-from chaintally.operators.frames import union_all
-from chaintally.operators.membership import IdFilter
+from chaintally.operators.frames import distinct_values, union_all
+from chaintally.operators.membership import KeyFilter
 from chaintally.operators.versions import latest_versions, version_rank
 from chaintally.schemas import LONG, TOKEN_AMOUNT, TRANSFER, TRANSFER_COLUMNS, schema
 from chaintally.scratch import checkpoint
@@ -34,19 +34,16 @@ class CanonicalTable(Table):
         or lose a row are rewritten, so a repeated load writes nothing.
         """
         stored = self.read()
-        contested = IdFilter(load, also_in=stored)
+        contested = KeyFilter(load, also_in=stored)
         winners = checkpoint(_contest(load, contested.matching(stored)))
-        months = F.explode(F.array_append("stored_months", utc_month("block_timestamp")))
-        changes = winners.where("changed").select(months.alias(MONTH), "block_timestamp")
-        gains_a_row = F.bool_or(F.col(MONTH) == utc_month("block_timestamp"))
-        touched = dict(changes.groupBy(MONTH).agg(gains_a_row).collect())
-
+        month = utc_month("block_timestamp")
+        old_and_new_months = F.explode(F.array_append("stored_months", month))
+        touched = distinct_values(winners.where("changed"), old_and_new_months)
         if touched:
-            bystanders = contested.others(stored.where(F.col(MONTH).isin(*touched)))
-            placed = _with_tokens(winners.where(utc_month("block_timestamp").isin(*touched)))
-            only_losing = [month for month, gains in touched.items() if not gains]
-            self.replace_partitions(union_all([bystanders, placed]), vacated=only_losing)
-        return sorted(touched)
+            bystanders = contested.others(self.read_months(touched))
+            placed = _with_tokens(winners.where(month.isin(touched)))
+            self.replace_partitions(union_all([bystanders, placed]), scope=touched)
+        return touched
 
 
 def _contest(load: DataFrame, rivals: DataFrame) -> DataFrame:

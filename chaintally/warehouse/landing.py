@@ -25,19 +25,19 @@ class LandingTable(LoadTable):
         super().__init__(spark, path, LANDED, month_of="block_timestamp", sort_by=SORT_KEY)
         self._history = history
 
-    def read(self) -> DataFrame:
-        """The history, if there is one, and every load since."""
-        if self._history is None:
-            return super().read()
-        history = self._with_month(self._history.select(*TRANSFER.names))
-        origin = dict.fromkeys(["feed", LOAD_ID], F.lit(HISTORY_FEED))
-        return union_all([super().read(), history.withColumns(origin)])
-
     def land(self, transfers: DataFrame, feed: str, load_id: str) -> None:
         """Append the transfers of one load of a feed."""
         rows = transfers.withColumn("feed", F.lit(feed))
         self.append(union_all([empty_frame(self.spark, LANDED), rows]), load_id)
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        loads = super()._scan(folders)
+        if self._history is None:
+            return loads
+        history = self._with_month(self._history.select(*TRANSFER.names))
+        origin = dict.fromkeys(["feed", LOAD_ID], F.lit(HISTORY_FEED))
+        return union_all([loads, history.withColumns(origin)])
+
 
 def feed_accounts(landed: DataFrame) -> DataFrame:
     """Per feed and month: rows, events, volume, and the events that no other feed has at all."""

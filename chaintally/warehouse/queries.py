@@ -1,11 +1,10 @@
 """Table maintenance, run on a data folder's landing table in a scratch warehouse."""
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chaintally.functions.times import utc_week
+from chaintally.functions.times import in_period, midnight, utc_week
 from chaintally.operators.frames import distinct_values
 from chaintally.scratch import scratch_path
 from chaintally.sources.tables import read_table
@@ -18,10 +17,8 @@ def upsert_canonical_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical table after merging the landed rows into it, one ingestion week at a time."""
     landed = read_table(spark, data_dir, "raw_transfers")
     table = CanonicalTable(spark, scratch_path(spark, "canonical"))
-    ingested = F.col("ingested_at")
-    for monday in distinct_values(landed, utc_week(ingested)):
-        start = datetime.combine(monday, time(), UTC)
-        table.merge(landed.where((ingested >= start) & (ingested < start + timedelta(weeks=1))))
+    for start in map(midnight, distinct_values(landed, utc_week("ingested_at"))):
+        table.merge(landed.where(in_period("ingested_at", start, start + timedelta(weeks=1))))
     return table.read().drop(MONTH)
 
 

@@ -60,7 +60,7 @@ class Rollups:
                 _monthly_totals(table.read(), F.sum("transfer_count"), "volume_raw")
             )
             if months := distinct_values(changed, MONTH):
-                outdated = landed.where(F.col(MONTH).isin(months))
+                outdated = landing.read_months(months)
                 table.replace_partitions(_in_few_files(raw_rollup(outdated, grain)))
 
     def read(self) -> DataFrame:

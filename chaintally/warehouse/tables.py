@@ -1,16 +1,17 @@
 """Parquet tables with a declared schema and layout, written so that a rerun does no harm."""
 
+import sys
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chaintally.functions.times import utc_month
-from chaintally.operators.frames import distinct_values, empty_frame
+from chaintally.functions.times import in_period, utc_month
+from chaintally.operators.frames import empty_frame
 from chaintally.schemas import INT, STRING, schema
-from chaintally.sources.folders import exists
+from chaintally.sources.folders import exists, list_names
 
 MONTH = "event_month"
 LOAD_ID = "load_id"
@@ -43,23 +44,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned frame."""
-        if not exists(self.spark, self.path):
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._scan([self.path] if exists(self.spark, self.path) else [])
+
+    def read_months(self, months: Collection[int]) -> DataFrame:
+        """The rows of some months. The folders of the others are not even listed."""
+        return self._scan(self._month_folders(months)).where(F.col(MONTH).isin(list(months)))
 
     def read_period(
         self, since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
-        """The rows from ``since`` up to but excluding ``until``, opening only their months.
-
-        Spark cannot derive a month filter from a time filter, so both are given.
-        """
-        rows, moment = self.read(), F.col(self.month_of)
-        if since:
-            rows = rows.where((F.col(MONTH) >= utc_month(F.lit(since))) & (moment >= since))
-        if until:
-            rows = rows.where((F.col(MONTH) <= utc_month(F.lit(until))) & (moment < until))
-        return rows
+        """The rows from ``since`` up to but excluding ``until``, opening only their months."""
+        months = range(_month(since) if since else 0, _month(until) + 1 if until else sys.maxsize)
+        return self._scan(self._month_folders(months)).where(in_period(self.month_of, since, until))
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -67,33 +63,59 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._writer(rows, "static").parquet(self.path)
+        if self.partition_by:
+            self.replace_partitions(rows, scope=self._stored_partitions())
+        else:
+            self._write(self._with_month(rows))
 
-    def replace_partitions(self, rows: DataFrame, vacated: Collection = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others untouched.
+    def replace_partitions(self, rows: DataFrame, scope: Collection = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty any others in ``scope``.
 
-        ``rows`` may be computed from the table itself: Spark swaps the files in only after every
-        task has finished. ``vacated`` lists values of the leading partition column that may have
-        lost all their rows, which an overwrite alone would not notice.
+        ``scope`` holds values of the leading partition column. Spark swaps the new files in only
+        after every task has finished, so a job that fails leaves the old ones, and ``rows`` may be
+        computed from the table itself.
         """
-        leading, emptied = self.partition_by[0], set(vacated)
-        if emptied:
-            kept = self._with_month(rows).where(F.col(leading).isin(emptied))
-            emptied -= set(distinct_values(kept, leading))
-        self._writer(rows, "dynamic").parquet(self.path)
-        for value in emptied:
-            nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{leading}={value}")
+        rows, filled = self._with_month(rows), Observation()
+        if not scope:
+            self._write(rows)
+            return
+
+        leading, *inner = self.partition_by
+        values = F.collect_set(leading).cast("array<string>")
+        self._write(rows.observe(filled, values.alias("values")))
+        nothing = empty_frame(self.spark, self.schema).drop(leading)
+        for value in set(map(str, scope)) - set(filled.get["values"]):
+            nothing.write.mode("overwrite").partitionBy(*inner).parquet(self._folder(value))
+
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
+    def _stored_partitions(self) -> list[str]:
+        entries = (name.partition("=") for name in list_names(self.spark, self.path))
+        return [value for column, _, value in entries if column == self.partition_by[0]]
+
+    def _month_folders(self, months: Collection[int]) -> list[str]:
+        return [self._folder(month) for month in self._stored_partitions() if int(month) in months]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, utc_month(self.month_of)) if self.month_of else rows
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        rows = self._with_month(rows).select(*self.schema.names)
+    def _write(self, rows: DataFrame) -> None:
+        rows = rows.select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(*self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
+
+
+def _month(moment: datetime) -> int:
+    return int(moment.astimezone(UTC).strftime("%Y%m"))
 
 
 class LoadTable(Table):

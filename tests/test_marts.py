@@ -51,6 +51,17 @@ def test_a_rebuild_replaces_the_marts_and_names_all_models(spark, tmp_path):
     assert tuples(spark.table("fct_daily_summary")) == [(MONDAY.date(), 2, 1, 1, 0.5)]
 
 
+def test_the_dashboard_can_be_limited_to_some_days(spark, tmp_path):
+    def panels(rows: list[dict], *period: date) -> list[tuple]:
+        marts = Marts(spark, str(tmp_path))
+        marts.rebuild(frame(spark, rows))
+        return tuples(dashboard.all_panels(frame(spark, rows), marts, *period))
+
+    times = [at(seconds=-1), MONDAY, at(days=1, seconds=-1), at(days=1)]
+    rows = [transfer(n, amount=10**n, time=time) for n, time in enumerate(times)]
+    assert panels(rows, date(2025, 1, 27), date(2025, 1, 28)) == panels(rows[1:3])
+
+
 def test_marts_can_count_replays_and_estimate_senders(spark, tmp_path):
     marts = Marts(spark, str(tmp_path))
     landed = frame(spark, [transfer(n, address(n)) for n in range(50)] * 2)

@@ -7,13 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from chaintally.operators import ranges, skew
+from chaintally.operators import membership, ranges, skew
 from chaintally.operators.ordered import in_order, with_position
 from chaintally.operators.versions import latest_versions
 from chaintally.schemas import BLOCK_RANGE, LONG, STRING, schema
 from chaintally.warehouse.landing import SORT_KEY
 from tests.builders import at, frame, transfer
-from tests.support import largest_partition_share, tuples
+from tests.support import largest_partition_share, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -112,6 +112,16 @@ def test_keys_beyond_the_hottest_are_still_joined(spark, monkeypatch):
     assert skew.salted_join(rows, rows.select("key").distinct(), ["key"], ["place"]).count() == 600
 
 
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_shared_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(membership, "MAX_BROADCAST_ROWS", limit)
+    stored, load = (frame(spark, list(map(transfer, ids))) for ids in ("aabcde", "abbcz"))
+    shared = membership.KeyFilter(load, also_in=stored)
+    assert tuples(shared.matching(stored), "event_id") == [("a",), ("a",), ("b",), ("c",)]
+    assert tuples(shared.others(stored), "event_id") == [("d",), ("e",)]
+    assert join in plan_of(shared.matching(stored))
+
+
 def test_blocks_meet_every_range_that_holds_them(spark):
     pairs = random_ranges() + [(0, 2**63 - 1), (-(2**63), 3), (2**40, 2**40 + 10**6)]
     blocks = [*range(0, 1000, 7), 7, 2**40, 2**63 - 1]

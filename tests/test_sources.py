@@ -2,8 +2,12 @@
 
 import json
 from dataclasses import dataclass, field
+from http.client import IncompleteRead
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 
@@ -12,7 +16,7 @@ from chaintally.decoding.messages import encode_messages
 from chaintally.jobs.loads import IndexerLoad, NodeLoad
 from chaintally.plans.spans import BlockSpan
 from chaintally.schemas import BLOCK_RANGE
-from chaintally.sources.http import Endpoint
+from chaintally.sources.http import Endpoint, send
 from chaintally.sources.indexer import RestIndexer, basic_auth
 from chaintally.sources.rpc import NodeError, RpcNode
 from chaintally.sources.topic import DeliveryError, FolderTopic
@@ -87,7 +91,8 @@ def test_a_live_backfill_repairs_times_and_skips_what_it_cannot_get(spark, tmp_p
     logs = [log("timed", 1), log("lost", 6), log("shares its range", 16)]
     logs += [log("repaired", 11, block_timestamp=None), log("no header", 17, block_timestamp="")]
     chain = FakeChain(tmp_path, logs, failures_by_start={0: 2, 5: 3}, header_times={11: 1234})
-    load = NodeLoad.fetch(RpcNode(spark, endpoint(chain)), BlockSpan(0, 19))
+    in_waves = endpoint(chain, units_per_task=1)
+    load = NodeLoad.fetch(RpcNode(spark, in_waves), BlockSpan(0, 19))
     failed = tuples(load.failed_ranges(), "start_block", "reason")
     assert failed == [(5, "http_error"), (15, "missing_header")]
     assert tuples(load.logs, "tx_hash", "decoded_seconds")[0] == ("repaired", 1234)
@@ -119,6 +124,25 @@ def test_retries_back_off_and_calls_share_the_rate(monkeypatch):
     assert waits == pytest.approx([0.5, 1, 0.5, 2, 0.5, 4, 0.5], abs=0.2)
 
 
+@pytest.mark.parametrize(
+    ("failure", "answer"),
+    [
+        (None, (200, "\ufffd fine")),
+        (HTTPError("https://node.invalid", 503, "", {}, BytesIO(b"busy")), (503, "busy")),
+        (TimeoutError(), (None, None)),
+        (IncompleteRead(b""), (None, None)),
+    ],
+)
+def test_the_real_transport_turns_every_outcome_into_an_answer(monkeypatch, failure, answer):
+    def urlopen(request, timeout):
+        if failure:
+            raise failure
+        return addinfourl(BytesIO(b"\xff fine"), {}, request.full_url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert endpoint(send).call()[:2] == answer
+
+
 def test_an_endpoint_never_prints_its_secrets():
     assert "made-up" not in repr(endpoint(None, headers={"Authorization": "made-up"}))
 

@@ -5,15 +5,18 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from chaintally.functions.times import EPOCH
-from chaintally.schemas import TRANSFER_COLUMNS
+from chaintally.schemas import TRANSFER, TRANSFER_COLUMNS
 from chaintally.scratch import CHECKPOINT_DIR, scratch_path, shared_root
 from chaintally.sources.tables import read_table
 from chaintally.warehouse.canonical import CanonicalTable, compact
 from chaintally.warehouse.landing import SORT_KEY, LandingTable
 from chaintally.warehouse.layout import Warehouse
 from chaintally.warehouse.rollups import Rollups
+from chaintally.warehouse.tables import Table
 from tests.builders import ALICE, BOB, at, frame, transfer
 from tests.support import data_files, data_folder, plan_of, tuples
 
@@ -72,6 +75,28 @@ def test_a_period_opens_only_its_months(spark, tmp_path):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(block_timestamp", plan_of(period))
 
 
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TRANSFER, month_of="block_timestamp")
+    table.replace(frame(spark, [transfer("old")]))
+    successor = frame(spark, [transfer("new", time=FEBRUARY)]).repartition(2)
+    failure = F.raise_error("made-up failure").cast("string")
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        table.replace(successor.withColumn("tx_hash", failure))
+    assert tuples(table.read(), "event_id") == [("old",)]
+
+    table.replace(successor)
+    assert tuples(table.read(), "event_id") == [("new",)]
+
+
+def test_history_is_read_in_place_beside_new_loads(spark, tmp_path):
+    history = frame(spark, [transfer("january"), transfer("february", time=FEBRUARY)])
+    landing = Warehouse(spark, str(tmp_path), history).landing
+    assert not landing.is_empty() and not data_files(tmp_path)
+    landing.land(frame(spark, [transfer("new", time=FEBRUARY)]), "node", "load")
+    found = tuples(landing.read_months([202502]), "event_id", "feed")
+    assert found == [("february", "history"), ("new", "node")]
+
+
 def test_a_repair_leaves_no_twin_in_the_old_month(spark, tmp_path):
     table = CanonicalTable(spark, str(tmp_path / "canonical"))
     undated = frame(spark, [transfer("repaired", time=EPOCH), transfer("other", time=FEBRUARY)])
