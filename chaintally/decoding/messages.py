@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chaintally.functions.numerals import digits_to_number
 from chaintally.functions.strict_json import (
     has_members,
+    has_string_members,
     is_json_object,
     mask_unreadable_integers,
-    string_value,
 )
 from chaintally.functions.times import format_iso_time, parse_iso_time, whole_second
 from chaintally.operators.frames import with_costly_columns
@@ -27,10 +27,14 @@ REJECTED_MESSAGE = schema(MESSAGE, verdict=STRING)
 _TEXT_MEMBERS = ("event_id", "tx_hash", "from_address", "to_address")
 _NUMBER_MEMBERS = ("log_index", "block_number", "block_timestamp", "amount_raw")
 
-# Numbers are read as text, which keeps every digit; a variant tells "7" from 7.
-_MEMBERS = ", ".join(
-    f"{name} {'variant' if name in _TEXT_MEMBERS else 'string'}" for name in TRANSFER_COLUMNS
-)
+# Numbers too are read as text, which keeps every digit.
+_MEMBERS = schema(**dict.fromkeys(TRANSFER_COLUMNS, STRING))
+
+# What producers normally write: a flat object of simple ASCII strings, with bare digits only in the
+# number members. One match proves for such a message all that the slower checks would.
+_PLAIN_NUMBER = rf'"(?:{"|".join(_NUMBER_MEMBERS)})": ?(?:0|[1-9]\d{{0,37}}+)'
+_PLAIN_MEMBER = rf'(?:"\w++": ?"[\w:.+-]*+"|{_PLAIN_NUMBER})'
+_PLAIN_MESSAGE = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 
 
 def to_wire_types(transfers: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def _typed_members(members: Column) -> dict[str, Column]:
         return F.when(value < 2**32, value)
 
     return {
-        **{name: string_value(members[name]) for name in _TEXT_MEMBERS},
+        **{name: members[name] for name in _TEXT_MEMBERS},
         "log_index": uint32("log_index"),
         "block_number": digits_to_number(members["block_number"], "long"),
         "block_timestamp": F.timestamp_seconds(uint32("block_timestamp")),
@@ -75,17 +79,19 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     ``missing_field``, and ``bad_value`` for a member that the landing table cannot hold. Only such
     messages keep their ``msg_value``, which halves the size of the result.
     """
-    text = F.col("text")
-    utf8 = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    raw, text, is_plain = F.col("msg_value").cast("string"), F.col("text"), F.col("is_plain")
+    checked = mask_unreadable_integers(F.try_validate_utf8(raw), _NUMBER_MEMBERS)
     parsed = (
-        messages.withColumn("text", utf8)
-        .withColumn("text", mask_unreadable_integers(text, _NUMBER_MEMBERS))
+        messages.withColumn("is_plain", raw.rlike(_PLAIN_MESSAGE))
+        .withColumn("text", F.when(is_plain, raw).otherwise(checked))
         .withColumn("members", F.from_json(text, _MEMBERS))
     )
     typed = with_costly_columns(parsed, **_typed_members(F.col("members")))
+    storable = reduce(and_, map(F.isnotnull, TRANSFER_COLUMNS))
     verdict = (
-        F.when(~is_json_object(text), "not_object")
-        .when(reduce(and_, map(F.isnotnull, TRANSFER_COLUMNS)), "valid")
+        F.when(storable & is_plain, "valid")
+        .when(~is_json_object(text), "not_object")
+        .when(storable & has_string_members(text, *_TEXT_MEMBERS), "valid")
         .when(has_members(text, *TRANSFER_COLUMNS), "bad_value")
         .otherwise("missing_field")
     )

@@ -34,16 +34,18 @@ def has_members(text: Column, *names: str) -> Column:
     return F.size(F.array_except(F.lit(list(names)), F.json_object_keys(text))) == 0
 
 
+def has_string_members(text: Column, *names: str) -> Column:
+    """Whether these members are all JSON strings. Read as text, 7 and "7" would look the same."""
+    members = F.from_json(text, ", ".join(f"{name} variant" for name in names))
+    all_strings = ", ".join(f"{name}: STRING" for name in sorted(names))
+    return F.schema_of_variant(F.to_variant_object(members)) == f"OBJECT<{all_strings}>"
+
+
 def is_blank(value: Column) -> Column:
     """Whether a variant is absent, null, false, zero or empty."""
     return value.isNull() | F.to_json(value).isin(*_BLANK_VALUES)
 
 
-def string_value(value: Column) -> Column:
-    """A variant's text if it is a JSON string, and null if it is any other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def mask_unreadable_integers(text: Column, members: Sequence[str]) -> Column:
     """Put -1 in place of those integers of ``members`` that Spark's reader would misreport.
 

@@ -28,6 +28,11 @@ def _publish(logs: DataFrame, topic: Topic, warehouse: Warehouse, load_id: str)
     return published
 
 
+def _drain(topic: Topic, warehouse: Warehouse) -> None:
+    """Land every valid message, so that staging picks among versions and batching cannot."""
+    TopicConsumer(warehouse, dedupe=False).drain(topic.stream())
+
+
 def produce_range(
     node: Node, topic: Topic, warehouse: Warehouse, start_block: int, end_block: int
 ) -> int:
@@ -43,7 +48,7 @@ def ingest_latest(node: Node, topic: Topic, warehouse: Warehouse) -> int:
     """
     span = LATEST.span(node.head())
     published = produce_range(node, topic, warehouse, span.start, span.end) if span else 0
-    TopicConsumer(warehouse, dedupe=False).drain(topic.stream())
+    _drain(topic, warehouse)
     warehouse.marts.rebuild(warehouse.landing.read())
     return published
 
@@ -61,7 +66,7 @@ def hourly_refresh(node: Node, topic: Topic, warehouse: Warehouse, now: datetime
     if first_block is not None:
         load_id = f"hourly-{BlockSpan(first_block, last_block)}"
         published = _publish(node.scan_spans(spans), topic, warehouse, load_id)
-    TopicConsumer(warehouse, dedupe=False).drain(topic.stream())
+    _drain(topic, warehouse)
     require_fresh(warehouse.landing, now)
     warehouse.marts.rebuild(warehouse.landing.read(), tested=True)
     return published
