@@ -10,7 +10,7 @@ from chaintally.functions.amounts import total
 from chaintally.graph.iteration import Hubs, both_directions, save_and_measure
 from chaintally.graph.payments import PaymentGraph
 from chaintally.operators.frames import empty_frame, fan_out, union_all
-from chaintally.operators.skew import salted_join
+from chaintally.operators.skew import may_have_hot_keys, salted_join
 from chaintally.schemas import LONG, schema
 from chaintally.scratch import checkpoint, materialize
 
@@ -32,7 +32,7 @@ def _smallest_reaching(edges: DataFrame, hubs: Hubs, **carries: Column) -> DataF
     ]
     nodes = checkpoint(edges.select(F.col("source").alias("node")).distinct())
     state = nodes.withColumns(dict.fromkeys([*labels, "anchor"], F.col("node")))
-    news = state
+    news, node_count = state, nodes.count()
 
     with hubs.sending_along(edges) as send:
         for step in count(1):
@@ -40,7 +40,7 @@ def _smallest_reaching(edges: DataFrame, hubs: Hubs, **carries: Column) -> DataF
                 state.select("node", *labels, F.lit(True).alias("own")),
                 send(news).select(F.col("target").alias("node"), *carried),
                 news.select(F.col("anchor").alias("node"), *labels).dropna(),
-                _labels_of_labels(state, labels),
+                _labels_of_labels(state, labels, node_count),
             ]
             merged = union_all(offers).groupBy("node").agg(*next_state)
             state, changes = save_and_measure(merged, step, F.count_if("changed"))
@@ -50,16 +50,17 @@ def _smallest_reaching(edges: DataFrame, hubs: Hubs, **carries: Column) -> DataF
     return state.select("node", *labels)
 
 
-def _labels_of_labels(state: DataFrame, labels: list[str]) -> DataFrame:
-    """Each node with its labels' labels. Adaptive execution splits a label that many share."""
-    pointers = fan_out(*[{"via": F.col(label), "kind": F.lit(label)} for label in labels])
+def _labels_of_labels(state: DataFrame, labels: list[str], node_count: int) -> DataFrame:
+    """Each node with its labels' labels. Most nodes of a large graph soon share one label."""
+    kinds = fan_out(*[{"via": F.col(label), "kind": F.lit(label)} for label in labels])
+    pointers = state.select("node", kinds).where(F.col("via") != F.col("node"))
+    pointed_at = state.select(F.col("node").alias("via"), *labels)
+    if may_have_hot_keys(node_count):
+        joined = salted_join(pointers, pointed_at, ["via"], ["node"])
+    else:
+        joined = pointers.join(pointed_at, "via")
     onward = [F.when(F.col("kind") == label, F.col(label)).alias(label) for label in labels]
-    return (
-        state.select("node", pointers)
-        .where(F.col("via") != F.col("node"))
-        .join(state.withColumnRenamed("node", "via"), "via")
-        .select("node", *onward)
-    )
+    return joined.select("node", *onward)
 
 
 def connected_components(graph: PaymentGraph) -> DataFrame:

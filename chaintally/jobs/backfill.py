@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
+from chaintally.concurrency import run_together
 from chaintally.jobs.loads import IndexerLoad, NodeLoad
 from chaintally.operators.frames import literal_frame
 from chaintally.plans.spans import INDEXER_BACKFILL, NODE_BACKFILL, BlockSpan, Preset
@@ -50,8 +51,11 @@ def backfill_indexer(
 
 
 def _finish(warehouse: Warehouse, load_id: str, failures: LoadTable) -> BackfillReport:
-    warehouse.rollups.refresh(warehouse.landing)
-    warehouse.marts.rebuild(warehouse.landing.read())
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.rollups.refresh(warehouse.landing),
+        lambda: warehouse.marts.rebuild(warehouse.landing.read()),
+    )
     report = BackfillReport(
         load_id, warehouse.landing.read_load(load_id).count(), failures.read_load(load_id).count()
     )

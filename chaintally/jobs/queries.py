@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.chain import DEFAULT_CONTRACT
+from chaintally.concurrency import run_together
 from chaintally.decoding.messages import judge_messages, to_wire_types, valid_transfers
 from chaintally.functions.numerals import hex_to_long
 from chaintally.functions.times import latest_time
@@ -121,12 +122,15 @@ def backfill_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land_recorded_feeds(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Land the topic and both backfills, and return the whole landing table."""
+    """Land the topic and both backfills side by side, and return the whole landing table."""
     spark = warehouse.spark
     messages = judge_messages(read_table(spark, data_dir, "transfer_messages"))
-    warehouse.landing.land(valid_transfers(messages), TOPIC_FEED, "topic-all")
-    NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).store(warehouse)
-    IndexerLoad.fetch(RecordedIndexer(spark, data_dir), span=None).store(warehouse)
+    run_together(
+        spark,
+        lambda: warehouse.landing.land(valid_transfers(messages), TOPIC_FEED, "topic-all"),
+        lambda: NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).store(warehouse),
+        lambda: IndexerLoad.fetch(RecordedIndexer(spark, data_dir), span=None).store(warehouse),
+    )
     return warehouse.landing.read()
 
 

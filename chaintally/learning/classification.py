@@ -30,7 +30,7 @@ def _side_features(side: str, on_side: Column) -> list[Column]:
         "transfers": transfers,
         "counterparties": counterparties,
         "transfers_per_counterparty": ratio(transfers, counterparties),
-        "volume": log_tokens(F.sum(only("volume"))),
+        "volume": log_tokens(F.sum(only("amount_raw"))),
         "mean_size": ratio(F.sum(only("sizes")), transfers),
         "smallest_size": F.min(only("smallest")),
         "size_range": F.max(only("largest")) - F.min(only("smallest")),
@@ -53,21 +53,19 @@ def behaviour_features(transfers: DataFrame) -> DataFrame:
 
     sent, moment = F.col("sent"), F.col("block_timestamp")
     size = F.round(log_tokens("amount_raw") * 1000).cast("long")
+    pairs = transfers.groupBy("from_address", "to_address").agg(
+        F.count("*").alias("transfers"),
+        F.sum("amount_raw").alias("amount_raw"),
+        F.sum(size).alias("sizes"),
+        F.min(size).alias("smallest"),
+        F.max(size).alias("largest"),
+        F.count_if(F.col("amount_raw") % (RAW_UNITS_PER_TOKEN // 100) == 0).alias("in_cents"),
+        F.count_if(is_weekend(moment)).alias("on_weekends"),
+        bits(hour_of_day(moment)).alias("hour_bits"),
+        bits(F.weekday(utc_day(moment))).alias("weekday_bits"),
+    )
     return (
-        transfers.groupBy("from_address", "to_address")
-        .agg(
-            F.count("*").alias("transfers"),
-            F.sum("amount_raw").alias("amount_raw"),
-            F.sum(size).alias("sizes"),
-            F.min(size).alias("smallest"),
-            F.max(size).alias("largest"),
-            F.count_if(F.col("amount_raw") % (RAW_UNITS_PER_TOKEN // 100) == 0).alias("in_cents"),
-            F.count_if(is_weekend(moment)).alias("on_weekends"),
-            bits(hour_of_day(moment)).alias("hour_bits"),
-            bits(F.weekday(utc_day(moment))).alias("weekday_bits"),
-        )
-        .transform(lambda pairs: ledger_entries(pairs, *pairs.drop("amount_raw").columns))
-        .withColumnRenamed("amount_raw", "volume")
+        ledger_entries(pairs, *pairs.drop("amount_raw").columns)
         .groupBy("address")
         .agg(*_side_features("sent", sent), *_side_features("received", ~sent))
     )
@@ -98,12 +96,13 @@ def _predict(addresses: DataFrame, feature_names: list[str]) -> DataFrame:
     partitions = max(cores, size // _TRAINING_ROWS_PER_PARTITION)
     laid_out = training.repartition(partitions, "address").sortWithinPartitions("address")
     stages = [
-        StringIndexer(inputCol="taught", outputCol="label", stringOrderType="alphabetAsc"),
+        # Keeping a spare class makes the model multiclass. A binary one holds on to the session,
+        # and cannot be shipped to executors once that session has used an Observation.
+        StringIndexer(inputCol="taught", outputCol="label", handleInvalid="keep"),
         VectorAssembler(inputCols=feature_names, outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=2, seed=_SEED),
     ]
-    model = Pipeline(stages=stages).fit(checkpoint(laid_out))
-    indexer, assembler, forest = model.stages
+    indexer, assembler, forest = Pipeline(stages=stages).fit(checkpoint(laid_out)).stages
     name = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
     return forest.transform(assembler.transform(addresses)).withColumn("predicted_label", name)
 

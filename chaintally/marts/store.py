@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.concurrency import run_together
 from chaintally.functions.amounts import total, total_tokens
 from chaintally.marts import models
 from chaintally.operators.frames import union_all
@@ -48,8 +49,11 @@ class Marts:
         self._transfers.replace(enriched.withColumn("part", part))
 
         stored = self._transfers.read()
-        self.hourly.replace(models.fct_hourly_activity(stored, approximate))
-        self.daily.replace(models.fct_daily_summary(stored, approximate))
+        run_together(
+            stored.sparkSession,
+            lambda: self.hourly.replace(models.fct_hourly_activity(stored, approximate)),
+            lambda: self.daily.replace(models.fct_daily_summary(stored, approximate)),
+        )
         self.register_views()
 
     def read_models(self) -> dict[str, DataFrame]:

@@ -13,6 +13,11 @@ ROWS_PER_SHARD = 10_000
 MAX_SHARDS = 10_000
 
 
+def may_have_hot_keys(row_count: int) -> bool:
+    """Whether a table of a known size is worth searching for hot keys."""
+    return row_count > ROWS_PER_SHARD
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys too frequent for one task, as ``hot_key``, and the ``shards`` to cut each into.
 

@@ -15,9 +15,11 @@ RECOMMENDED_SETTINGS = {
     # Iterative jobs checkpoint at every step; let Spark drop the steps nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Observed counts travel on the listener bus, which drops events when a large job floods it.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # A job runs hundreds of distinct stages, and a stream repeats them; keep their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression slows plan building severalfold.
+    # Recording a Python call site for every column expression doubles the work of planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -43,7 +43,7 @@ class Table:
         self.sort_by = tuple(sort_by)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not show in the returned frame."""
+        """The table's files as they are now. Rows appended later are not in the returned frame."""
         return self._scan([self.path] if exists(self.spark, self.path) else [])
 
     def read_months(self, months: Collection[int]) -> DataFrame:
@@ -75,13 +75,13 @@ class Table:
         after every task has finished, so a job that fails leaves the old ones, and ``rows`` may be
         computed from the table itself.
         """
-        rows, filled = self._with_month(rows), Observation()
+        rows = self._with_month(rows)
         if not scope:
             self._write(rows)
             return
 
         leading, *inner = self.partition_by
-        values = F.collect_set(leading).cast("array<string>")
+        filled, values = Observation(), F.collect_set(leading).cast("array<string>")
         self._write(rows.observe(filled, values.alias("values")))
         nothing = empty_frame(self.spark, self.schema).drop(leading)
         for value in set(map(str, scope)) - set(filled.get["values"]):
@@ -122,7 +122,7 @@ class LoadTable(Table):
     """An append-only table in which every load has folders of its own.
 
     A new load id adds rows. A known one overwrites what that load wrote before, so a job or batch
-    that is run again after a crash adds nothing twice.
+    that is run again after a crash adds nothing twice. Different loads may be written at once.
     """
 
     def __init__(
@@ -145,8 +145,11 @@ class LoadTable(Table):
         )
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Store ``rows`` as one load. Without rows no data file is written."""
-        self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        """Store ``rows`` as one load. A new load without rows writes no data file."""
+        # A rerun may find nothing to report, and must not leave the earlier run's report standing.
+        is_rerun = self.partition_by == (LOAD_ID,) and exists(self.spark, self._folder(load_id))
+        scope = [load_id] if is_rerun else []
+        self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), scope)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load."""

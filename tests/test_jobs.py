@@ -6,6 +6,7 @@ import pytest
 
 from chaintally.jobs import ingest, queries
 from chaintally.jobs.backfill import backfill_indexer, backfill_node
+from chaintally.jobs.loads import NodeLoad
 from chaintally.plans.spans import BlockSpan
 from chaintally.quality.gates import GateFailed
 from chaintally.sources.indexer import RecordedIndexer
@@ -99,6 +100,12 @@ def test_a_node_backfill_counts_its_load_once_however_often_it_runs(record, ware
     assert tuples(warehouse.rejected_logs.read(), "tx_hash") == [("bad",)]
 
 
+def test_a_range_that_succeeds_in_a_rerun_leaves_the_failure_log(record, warehouse):
+    for body, failures in ((None, 1), ([log()], 0)):
+        NodeLoad.fetch(record(rpc_responses=[reply(1, body)]), BlockSpan(100, 104)).store(warehouse)
+        assert warehouse.failed_ranges.read().count() == failures
+
+
 def test_a_stopped_lookback_keeps_its_span_when_the_head_moves(record, warehouse, monkeypatch):
     def crash(*_):
         raise ConnectionError("made-up loss of the storage")

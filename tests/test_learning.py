@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from chaintally.analytics.activity import hourly_counts
@@ -53,6 +54,17 @@ def test_one_training_class_or_none_needs_no_model(spark, labelled, prediction):
     assert tuples(classified, "predicted_label") == [(prediction,)] * 2
 
 
+def test_two_classes_are_learned_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    payers, shops = ([address(16 * n + last_digit) for n in range(20)] for last_digit in (5, 6))
+    transfers = frame(spark, [transfer(n, *pair) for n, pair in enumerate(zip(payers, shops))])
+    truth = dict.fromkeys(payers, "personal") | dict.fromkeys(shops, "merchant")
+    judgements = [{"address": key, "label": truth[key], "labeled_at": MONDAY} for key in truth]
+    labels = frame(spark, judgements[5:-5], ADDRESS_LABEL)
+    classified = classification.classify_addresses(transfers, labels)
+    assert dict(tuples(classified, "address", "predicted_label")) == truth
+
+
 @both_sizes
 def test_segments_are_tight_and_stable(spark, size):
     rows = tuples(queries.segment_addresses(spark, data_folder(size)).drop("address"))
