@@ -64,7 +64,8 @@ def mean_to_cents(volume: Column, count: Column) -> Column:
     remainder = volume % step
     last_digit_is_odd = volume % (step * 2) >= step
     round_up = (remainder * 2 > step) | ((remainder * 2 == step) & last_digit_is_odd)
-    return (volume - remainder) / count + F.when(round_up, F.lit(_CENT)).otherwise(0)
+    whole_cents = ((volume - remainder) / count).cast("decimal(36,2)")
+    return F.when(round_up, whole_cents + F.lit(_CENT)).otherwise(whole_cents)
 
 
 def size_bucket(raw: Column | str) -> Column:

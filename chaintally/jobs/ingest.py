@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chaintally.decoding.logs import accepted_transfers, judge_logs, rejected_logs
 from chaintally.decoding.messages import encode_messages
 from chaintally.plans.polls import catch_up_spans
-from chaintally.plans.spans import HOURLY, LATEST, BlockSpan
+from chaintally.plans.spans import HOURLY, LATEST, LIVE_RANGE_SIZE, BlockSpan
 from chaintally.quality.gates import require_fresh
 from chaintally.scratch import checkpoint
 from chaintally.sources.node import Node
@@ -36,9 +36,13 @@ def _drain(topic: Topic, warehouse: Warehouse) -> None:
 def produce_range(
     node: Node, topic: Topic, warehouse: Warehouse, start_block: int, end_block: int
 ) -> int:
-    """Publish one message per transfer in the blocks, quarantine bad logs, and return the count."""
+    """Publish one message per transfer in the blocks, quarantine bad logs, and return the count.
+
+    The span is fetched in ranges of 2,000 blocks. A start above the end raises ``ValueError``, and
+    a message that the topic does not take fails the job.
+    """
     span = BlockSpan(start_block, end_block)
-    return _publish(node.scan(span), topic, warehouse, f"produce-{span}")
+    return _publish(node.scan(span, LIVE_RANGE_SIZE), topic, warehouse, f"produce-{span}")
 
 
 def ingest_latest(node: Node, topic: Topic, warehouse: Warehouse) -> int:

@@ -4,7 +4,7 @@ WITH logs AS (
     FROM numbered_logs
 )
 SELECT first_block + (height - first_block) // 2000 * 2000 AS start_block,
-       least(start_block + 1999, head) AS end_block,
+       start_block + least(1999, head - start_block) AS end_block,
        tx_hash, log_index, block_number, block_timestamp, topics, log_data
 FROM logs
 WHERE height <= head AND lower(address) = '0x70c3e5a1b94d2f6088ac51de7b3f90c4d2a6e817'

@@ -82,18 +82,19 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def publish(self, messages: DataFrame) -> int:
         """Send messages. The connector fails the job unless the brokers acknowledge them all."""
         counted, sent = _counted(messages.selectExpr("msg_key AS key", "msg_value AS value"))
         settings = self._settings({"topic": self.name, "kafka.acks": "all"})
-        counted.write.format("kafka").options(**settings).mode("append").save()
+        counted.write.format(self.connector).options(**settings).mode("append").save()
         return sent.get["messages"]
 
     def stream(self) -> DataFrame:
         """Subscribe. Offsets are kept in the query's checkpoint, never committed ahead of it."""
         settings = self._settings({"subscribe": self.name, "startingOffsets": "earliest"})
-        records = self.spark.readStream.format("kafka").options(**settings).load()
+        records = self.spark.readStream.format(self.connector).options(**settings).load()
         envelope = records.select("offset", "partition", "key", "value", "timestamp")
         return envelope.toDF(*MESSAGE.names)
 

@@ -1,5 +1,7 @@
 """The command line, from a recording to the dashboard."""
 
+from pathlib import Path
+
 import pytest
 
 from chaintally.catalog import all_queries
@@ -69,3 +71,8 @@ def test_queries_are_listed_and_run_by_name(spark, recording, capsys):
     assert all(f"  {name}: " in listing for name in all_queries())
     assert main(["query", "fct_transfers", "--data", recording], spark) == 0
     assert "history" in capsys.readouterr().out
+
+
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []

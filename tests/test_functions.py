@@ -129,6 +129,7 @@ def test_size_bucket_limits_are_inclusive(spark):
 def test_means_round_halves_to_the_even_cent(spark):
     halves = [(cents * 10_000 + 5000, n) for cents in (0, 12, 13, 10**24) for n in (1, 10**7)]
     cases = [(half * count + nudge, count) for half, count in halves for nudge in (-1, 0, 1)]
+    cases.append((10**38 - 1, 1))
     rows = [{"raw": Decimal(raw), "count": count} for raw, count in cases]
     mean = amounts.mean_to_cents(amounts.to_tokens(value()["raw"]), value()["count"])
     found = evaluate(spark, mean, rows, schema(raw=RAW_AMOUNT, count=LONG))

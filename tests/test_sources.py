@@ -10,6 +10,12 @@ from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from chaintally.chain import DEFAULT_CONTRACT, TRANSFER_SIGNATURE
 from chaintally.decoding.messages import encode_messages
@@ -19,11 +25,12 @@ from chaintally.schemas import BLOCK_RANGE
 from chaintally.sources.http import Endpoint, send
 from chaintally.sources.indexer import RestIndexer, basic_auth
 from chaintally.sources.rpc import NodeError, RpcNode
-from chaintally.sources.topic import DeliveryError, FolderTopic
+from chaintally.sources.topic import DeliveryError, FolderTopic, KafkaTopic
+from chaintally.streaming.consumers import TopicConsumer
 from chaintally.streaming.follower import ChainFollower
 from chaintally.warehouse.layout import Warehouse
-from tests.builders import address, event, frame, log, node_log, page_body, transfer
-from tests.support import tuples
+from tests.builders import MONDAY, address, event, frame, log, node_log, page_body, transfer
+from tests.support import records, tuples
 
 
 @dataclass
@@ -189,3 +196,55 @@ def test_publishing_fails_if_a_message_does_not_arrive(spark, tmp_path):
 
     with pytest.raises(DeliveryError, match="Sent 1 messages, but 0 arrived"):
         LeakyTopic(spark, str(tmp_path)).publish(encode_messages(frame(spark, [transfer(1)])))
+
+
+@dataclass
+class OneRecordLog(DataSourceWriter, SimpleDataSourceStreamReader):
+    """A stand-in broker that keeps a single record in a file."""
+
+    file: Path
+
+    def write(self, iterator):
+        for record in iterator:
+            self.file.write_bytes(record.key + b"\n" + record.value)
+        return WriterCommitMessage()
+
+    def initialOffset(self):
+        return {"read": 0}
+
+    def read(self, start):
+        key, value = self.file.read_bytes().split(b"\n")
+        return iter([(key, value, "transfers", 3, 41, MONDAY, 0)][start["read"] :]), {"read": 1}
+
+    def readBetweenOffsets(self, start, end):
+        return self.read(start)[0]
+
+
+class StandInConnector(DataSource):
+    """Takes the options and has the columns of Spark's Kafka connector, which needs a broker."""
+
+    def schema(self):
+        return (
+            "key binary, value binary, topic string, partition int, offset long, "
+            "timestamp timestamp, timestampType int"
+        )
+
+    def writer(self, schema, overwrite):
+        assert (self.options["topic"], self.options["kafka.acks"]) == ("transfers", "all")
+        return OneRecordLog(Path(self.options["kafka.bootstrap.servers"]))
+
+    def simpleStreamReader(self, schema):
+        assert self.options["subscribe"] == "transfers"
+        assert self.options["startingOffsets"] == "earliest"
+        return OneRecordLog(Path(self.options["kafka.bootstrap.servers"]))
+
+
+def test_a_transfer_round_trips_through_the_kafka_record_format(spark, tmp_path):
+    spark.dataSource.register(StandInConnector)
+    topic = KafkaTopic(spark, str(tmp_path / "log"), "transfers", connector=StandInConnector.name())
+    assert topic.publish(encode_messages(frame(spark, [transfer("sent")]))) == 1
+
+    consumer = TopicConsumer(Warehouse(spark, str(tmp_path / "warehouse")))
+    consumer.drain(topic.stream())
+    position = {"appended_at": MONDAY, "msg_partition": 3, "msg_offset": 41}
+    assert records(consumer.landed()) == [transfer("sent", **position)]
