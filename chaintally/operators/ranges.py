@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.frames import distinct_values, literal_frame
+from chaintally.operators.frames import literal_frame
 from chaintally.operators.ordered import OrderedRows, in_order
 from chaintally.schemas import BLOCK_RANGE
 
-# Each grid's cells are 2^4 times as wide as those of the one before.
+MAX_BROADCAST_RANGES = 100_000
+
+# Each of the sixteen grids has cells 2^4 times as wide as the one before.
 _GRID_STEP_BITS = 4
 
 
@@ -16,7 +18,8 @@ def join_blocks_to_ranges(rows: DataFrame, ranges: DataFrame, block: Column) ->
 
     A join on ``between`` alone compares every row with every range. Instead each range is filed
     under the cells it touches on a grid that suits its length, nine cells at most, and each row
-    looks into its own cell on every grid in use. ``ranges`` is read twice.
+    looks into its own cell on every grid in use. The ranges are counted first: few are broadcast,
+    so the rows stay where they are, and many are joined by a shuffle that Spark splits if skewed.
     """
 
     def cell_of(number: Column) -> Column:
@@ -27,13 +30,15 @@ def join_blocks_to_ranges(rows: DataFrame, ranges: DataFrame, block: Column) ->
     gridded = ranges.where(start <= end).withColumn(
         "_grid", length_bits - length_bits % _GRID_STEP_BITS
     )
-    grids = F.lit(distinct_values(gridded, "_grid")).cast("array<int>")
+    ranges_per_grid = dict(gridded.groupBy("_grid").count().collect())
+    grids = F.lit(sorted(ranges_per_grid)).cast("array<int>")
+    strategy = "broadcast" if sum(ranges_per_grid.values()) <= MAX_BROADCAST_RANGES else "merge"
     filed = gridded.withColumn("_cell", F.explode(F.sequence(cell_of(start), cell_of(end))))
     return (
         rows.withColumn("_block", block)
         .withColumn("_grid", F.explode(grids))
         .withColumn("_cell", cell_of(F.col("_block")))
-        .join(filed, ["_grid", "_cell"])
+        .join(filed.hint(strategy), ["_grid", "_cell"])
         .where(F.col("_block").between(start, end))
         .drop("_block", "_grid", "_cell")
     )

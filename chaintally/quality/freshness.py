@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import total
@@ -49,7 +49,7 @@ def freshness_at_polls(landed: DataFrame, polls: DataFrame) -> DataFrame:
 def ingestion_lag_by_day(landed: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from an event to its first landing, per event day.
 
-    The window sees a histogram with one row per whole second of lag, not the transfers themselves.
+    What is ranked is a histogram of the lags, in slices. Only one size per day is broadcast.
     """
     first_landing = F.min(F.struct("ingested_at", "block_timestamp")).alias("first")
     lag_seconds = F.unix_seconds("first.ingested_at") - F.unix_seconds("first.block_timestamp")
@@ -60,17 +60,22 @@ def ingestion_lag_by_day(landed: DataFrame) -> DataFrame:
         .groupBy(utc_day("first.block_timestamp").alias("day"), lag_seconds.alias("lag"))
         .count()
     )
-    day, lag, count = Window.partitionBy("day"), F.col("lag"), F.col("count")
-    ranked = histogram.withColumns(
-        {"position": F.sum(count).over(day.orderBy(lag)), "of": F.sum(count).over(day)}
-    )
+    lag, count = F.col("lag"), F.col("count")
+    ordered = in_order(histogram, ["lag"], keys=["day"])
+    day_sizes = ordered.to_frame().groupBy("day").agg(F.sum(count).alias("transfer_count"))
+    position, size = F.col("quicker") + count, F.col("transfer_count")
     percentiles = [
-        F.min(F.when(F.col("position") * 100 >= F.col("of") * p, lag)).alias(f"p{p}_seconds")
+        F.min(F.when(position * 100 >= size * p, lag)).alias(f"p{p}_seconds")
         for p in LAG_PERCENTILES
     ]
-    return ranked.groupBy("day").agg(
-        F.sum(count).alias("transfer_count"),
-        *percentiles,
-        F.max(lag).alias("max_seconds"),
-        total(F.when(lag > LAG_SERVICE_LEVEL_SECONDS, count)).alias("late_count"),
+    return (
+        ordered.sum_before(quicker=count)
+        .to_frame()
+        .join(F.broadcast(day_sizes), "day")
+        .groupBy("day", "transfer_count")
+        .agg(
+            *percentiles,
+            F.max(lag).alias("max_seconds"),
+            total(F.when(lag > LAG_SERVICE_LEVEL_SECONDS, count)).alias("late_count"),
+        )
     )

@@ -34,6 +34,7 @@ def cluster_behaviour(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, ExitStack() as restore:
         patch.setattr("chaintally.operators.skew.ROWS_PER_SHARD", 3)
         patch.setattr("chaintally.operators.membership.MAX_BROADCAST_ROWS", 0)
+        patch.setattr("chaintally.operators.ranges.MAX_BROADCAST_RANGES", 0)
         for key, value in settings.items():
             spark.conf.set(key, value)
             restore.callback(spark.conf.unset, key)
