@@ -1 +1,4 @@
-"""Reports on addresses, activity and payment patterns. They take staged transfers."""
+"""Reports on addresses, activity and payment patterns.
+
+A parameter named ``transfers`` takes staged transfers; one named ``landed`` takes rows as landed.
+"""

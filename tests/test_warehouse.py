@@ -163,3 +163,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_single_machine_makes_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_root(session) == shared_root(session) == str(*tmp_path.iterdir())
