@@ -63,11 +63,15 @@ def _labels_of_labels(state: DataFrame, labels: list[str], node_count: int) -> D
     return joined.select("node", *onward)
 
 
+def component_roots(edges: DataFrame, hubs: Hubs | None = None) -> DataFrame:
+    """Each ``node`` at an end of the stored edges, with the smallest connected to it as ``root``."""
+    links = edges.select("source", "target")
+    return _smallest_reaching(both_directions(links), hubs or Hubs(links), root=F.lit(True))
+
+
 def connected_components(graph: PaymentGraph) -> DataFrame:
     """Each address with the smallest address of its ``component``, and the component's size."""
-    edges = both_directions(graph.edges.select("source", "target"))
-    roots = _smallest_reaching(edges, graph.hubs, root=F.lit(True))
-    members = checkpoint(roots.join(graph.nodes.table, "node"))
+    members = checkpoint(component_roots(graph.edges, graph.hubs).join(graph.nodes.table, "node"))
     components = members.groupBy("root").agg(
         F.min("address").alias("component"), F.count("*").alias("component_size")
     )
