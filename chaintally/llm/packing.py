@@ -25,8 +25,9 @@ from chaintally.llm.words import WHITE_SPACE, Segments, ranks_within
 
 # A task optimises this much text at a time, which bounds its memory however long a run is.
 BLOCK_BYTES = 4 << 20
-# The starts of the runs are broadcast, at 32 bytes each. Beyond this many, runs get longer.
-MAX_RUNS = 1_000_000
+# Runs are measured off by marks. No more than this many are collected; beyond, runs get longer.
+MAX_MARKS = 2_000_000
+_MARKS_PER_RUN = 16
 # What a row counts for beside its text, so that empty documents fill runs and blocks too.
 _ROW_BYTES = 32
 
@@ -154,10 +155,13 @@ def _in_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
         F.concat(*[F.lpad(F.hex(part), 16, "0") for part in in_order]).alias("key"),
         (F.pmod(content, F.lit(run_bytes)) / (F.octet_length(text) + _ROW_BYTES)).alias("draw"),
     )
-    # A document starts a run with a chance in proportion to its size.
-    openers = keyed.select("draw", "key").where("draw < 1").orderBy("draw", "key").limit(MAX_RUNS)
-    opening_keys = np.unique(np.array(openers.toArrow()["key"].to_pylist(), "S32"))
+    # A document is a mark with a chance in proportion to its size. The gaps between single marks
+    # vary widely, but those of many together add up to runs of nearly equal size.
+    marks = keyed.select("draw", "key").where(F.col("draw") < _MARKS_PER_RUN)
+    marked = marks.orderBy("draw", "key").limit(MAX_MARKS).toArrow()["key"].to_pylist()
+    opening_keys = np.unique(np.array(marked, "S32"))[_MARKS_PER_RUN::_MARKS_PER_RUN]
     starts = share(docs.sparkSession, opening_keys)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     @F.arrow_udf("long")
     def run_of(keys: pa.Array) -> pa.Array:
@@ -165,14 +169,14 @@ def _in_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
 
     return (
         keyed.withColumn("run", run_of("key"))
-        .repartition("run")
+        .repartitionById(min(partitions, len(opening_keys) + 1), F.col("run").cast("int"))
         .sortWithinPartitions("run", "key")
         .select("run", "doc_id", "text")
     )
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, layout: Layout, run_bytes: int = 4 << 20
+    docs: DataFrame, tokenizer_path: str, layout: Layout, run_bytes: int = 2 << 20
 ) -> DataFrame:
     """One row per piece of a document in a sequence. Texts are shuffled and tokenized once.
 
