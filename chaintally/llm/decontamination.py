@@ -226,7 +226,7 @@ def find_contamination(
 
     A shorter item must be repeated whole. Words are runs of ASCII letters, digits and characters
     beyond ASCII, with A-Z lowered. The result has ``doc_id``, ``content_hash``, ``n_words``, the
-    ``spans`` of words inside any occurrence, their total ``n_hit``, and ``item_ids`` as sorted text.
+    ``spans`` of words inside any occurrence, their total ``n_hit``, and sorted text ``item_ids``.
 
     Null and empty texts have no words, on either side, and texts of any length are read whole.
     Every document row gives one row, whether its id is repeated or null. Benchmark rows that share

@@ -24,7 +24,7 @@ from chaintally.llm.tokenizing import ID_TYPE, Encoder
 from chaintally.llm.words import WHITE_SPACE, Segments, ranks_within
 
 # A task optimises this much text at a time, which bounds its memory however long a run is.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Runs are measured off by marks. No more than this many are collected; beyond, runs get longer.
 MAX_MARKS = 2_000_000
 _MARKS_PER_RUN = 16

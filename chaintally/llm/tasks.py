@@ -1,5 +1,6 @@
 """Running vectorised Python over texts, in slices small enough for any executor."""
 
+import gc
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,9 +25,17 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def _taken_in_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with freed memory handed back to the system: workers outlive their tasks."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``SLICE_BYTES`` of ``text``."""
-    for batch in batches:
+    for batch in _taken_in_turn(batches):
         window = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(window, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
@@ -53,7 +62,7 @@ def measure_texts(
 
 def as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of the batches, of which only a few are Python objects at any time."""
-    for batch in batches:
+    for batch in _taken_in_turn(batches):
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield from zip(*batch.slice(start, _ROWS_AT_ONCE).to_pydict().values())
 
@@ -79,16 +88,26 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
-class _WithItsCode:
-    """Unpickles as the wrapped value, even where the value's class cannot be imported."""
+class _Deferred:
+    """Unpickles as the result of a call."""
 
-    def __init__(self, value: object) -> None:
-        self._value = value
+    def __init__(self, function: Callable, argument: bytes) -> None:
+        self._call = function, (argument,)
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        return self._call
+
+
+def _load(pickled: bytes) -> object:
+    # What earlier jobs shared may linger in reference cycles, and must not add up.
+    gc.collect()
+    return pickle.loads(pickled)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size. A Python worker keeps its copy from task to task."""
-    return spark.sparkContext.broadcast(_WithItsCode(value))
+    """Broadcast an object of bounded size. A Python worker keeps its copy from task to task.
+
+    Spark pickles broadcasts by reference to their classes; this one takes its code along.
+    """
+    loader = _Deferred(_load, cloudpickle.dumps(value))
+    return spark.sparkContext.broadcast(_Deferred(pickle.loads, cloudpickle.dumps(loader)))

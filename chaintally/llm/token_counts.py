@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.tasks import SLICE_BYTES, measure_texts, share, text_slices, utf8
-from chaintally.llm.tokenizing import ID_TYPE, LONGEST_CACHED, Encoder
+from chaintally.llm.tokenizing import LONGEST_CACHED, Encoder
 from chaintally.llm.words import hashes_of, sums_between
 
 MISSING = -1
@@ -51,10 +51,6 @@ class LengthTable:
         return (hashes & np.uint64(self._size - 1)).astype(np.int64)
 
 
-def _lengths(encoder: Encoder, pre_tokens: list[bytes]) -> list[int]:
-    return [len(ids) // ID_TYPE.itemsize for ids in encoder.encode(pre_tokens)]
-
-
 def _frequent_lengths(
     docs: DataFrame, encoder: Broadcast, entries: int, sample_docs: int
 ) -> LengthTable:
@@ -69,7 +65,7 @@ def _frequent_lengths(
             if len(seen) > 4 * entries:
                 seen = Counter(dict(seen.most_common(2 * entries)))
         chosen = [pre_token for pre_token, _ in seen.most_common(entries)]
-        lengths = np.array(_lengths(encoder.value, chosen), np.int16)
+        lengths = encoder.value.encode(chosen)[1].astype(np.int16)
         yield pa.record_batch({"hash": hashes_of(chosen).view(np.int64), "length": lengths})
 
     sample = (
@@ -101,7 +97,7 @@ def count_tokens(
         different, indices = pre_tokens.distinct()
         lengths = frequent.value.get(hashes_of(different))
         misses = np.flatnonzero(lengths == MISSING).tolist()
-        lengths[misses] = _lengths(encoder.value, [different[miss] for miss in misses])
+        _, lengths[misses] = encoder.value.encode([different[miss] for miss in misses])
         return [list(map(len, texts)), sums_between(lengths[indices], pre_tokens.bounds)]
 
     return measure_texts(docs.select("doc_id", "text"), count, "n_bytes long, n_tokens long")

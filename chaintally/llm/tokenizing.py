@@ -7,8 +7,10 @@ cut a pre-token further, and it alone decides the ids, special strings included.
 
 import os
 import string
+from array import array
 from collections.abc import Sequence
-from itertools import islice
+from functools import cached_property
+from itertools import batched, chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +18,16 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from chaintally.llm.words import WHITE_SPACE, Segments, offsets_of
+from chaintally.llm.words import WHITE_SPACE, Segments, hashes_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# Together these hold a worker's cache to about 100 MB.
-CACHE_ENTRIES = 600_000
-LONGEST_CACHED = 32
-_ENCODED_AT_ONCE = 4096
+# A worker's cache is one array of about 50 MB. A slot holds a pre-token of up to so many bytes and
+# ids. Unless it has just been used, it gives way to the next one that hashes there.
+CACHE_SLOTS = 1 << 20
+LONGEST_CACHED = 24
+_MOST_CACHED_IDS = 12
+_ENCODED_AT_ONCE = 256
 
 # A byte's low flags say what it is, and its high flags after what it starts a pre-token.
 _SOLID, _LETTER = 1, 2
@@ -68,14 +72,16 @@ class Encoder:
     def __init__(self, path: str) -> None:
         if path.endswith(".model"):
             self._model = SentencePieceProcessor(model_file=path)
+            self._highest_id = self._model.vocab_size() - 1
         else:
             self._model = Tokenizer.from_file(path)
             self._model.no_truncation()
             self._model.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._separable = True
-        probe = [_PROBE.encode()]
-        self._separable = self.ids(self.split(probe))[0].tobytes() == self._encode(probe)[0]
+            self._highest_id = max(self._model.get_vocab().values())
+        probe = _PROBE.encode()
+        cuts = [0, *np.flatnonzero(_safe_cuts(probe)), len(probe)]
+        in_pieces, _ = self._encode([probe[start:stop] for start, stop in pairwise(cuts)])
+        self._separable = np.array_equal(in_pieces, self._encode([probe])[0])
 
     def split(self, texts: Sequence[bytes]) -> Segments:
         """Cut texts into pre-tokens."""
@@ -87,41 +93,54 @@ class Encoder:
         data = np.frombuffer(joined, np.uint8)
         return Segments(data, offsets, np.searchsorted(offsets, text_starts))
 
-    def encode(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
-        """The packed ids of each pre-token, from the cache where possible."""
-        cache = self._cache
-        packed = list(map(cache.get, pre_tokens))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _ENCODED_AT_ONCE):
-            self._make_room()
-            some = missing[start : start + _ENCODED_AT_ONCE]
-            for index, ids in zip(some, self._encode([pre_tokens[index] for index in some])):
-                packed[index] = ids
-                if len(pre_tokens[index]) <= LONGEST_CACHED:
-                    cache[pre_tokens[index]] = ids
-        return packed
+    def encode(self, pre_tokens: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pre-tokens in order, and how many each has; from the cache if possible."""
+        slots = (hashes_of(pre_tokens) % np.uint64(len(self._cache))).view(np.int64)
+        keys = np.array(pre_tokens, self._cache.dtype["key"])
+        sizes = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
+        entries = self._cache.take(slots)
+        hit = (entries["key"] == keys) & (entries["size"] == sizes)
+
+        lengths = entries["length"].astype(np.int64)
+        new_ids, lengths[~hit] = self._encode(list(compress(pre_tokens, (~hit).tolist())))
+        in_use = np.arange(_MOST_CACHED_IDS) < lengths[:, None]
+        ids, is_cached = np.empty(lengths.sum(), ID_TYPE), np.repeat(hit, lengths)
+        ids[is_cached], ids[~is_cached] = entries["ids"][in_use & hit[:, None]], new_ids
+
+        just_used = np.zeros(len(self._cache), bool)
+        just_used[slots[hit]] = True
+        fits = ~just_used[slots] & (sizes <= LONGEST_CACHED) & (lengths <= _MOST_CACHED_IDS)
+        added = np.zeros(fits.sum(), self._cache.dtype)
+        added["key"], added["size"], added["length"] = keys[fits], sizes[fits], lengths[fits]
+        added["ids"][in_use[fits]] = ids[np.repeat(fits, lengths)]
+        self._cache[slots[fits]] = added
+        return ids, lengths
 
     def ids(self, pre_tokens: Segments) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offsets of the pre-tokens among them."""
         different, indices = pre_tokens.distinct()
-        packed = pa.array(self.encode(different), pa.large_binary()).take(indices)
-        _, offsets, data = packed.buffers()
-        starts = np.frombuffer(offsets, np.int64, len(packed) + 1) // ID_TYPE.itemsize
-        return np.frombuffer(data, ID_TYPE, starts[-1]), starts
-
-    def _make_room(self) -> None:
-        """Drop a full cache's latest quarter. Frequent pre-tokens turn up early, and so stay."""
-        if len(self._cache) >= CACHE_ENTRIES:
-            for pre_token in list(islice(reversed(self._cache), len(self._cache) // 4)):
-                del self._cache[pre_token]
-
-    def _encode(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
-        texts = [pre_token.decode(errors="replace") for pre_token in pre_tokens]
-        if isinstance(self._model, SentencePieceProcessor):
-            encoded = self._model.encode(texts, num_threads=1)
-            return [np.array(ids, ID_TYPE).tobytes() for ids in encoded]
-        encoding = self._model.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-        offsets = (offsets_of(lengths) * ID_TYPE.itemsize).tolist()
-        return [packed[start:stop] for start, stop in zip(offsets, offsets[1:])]
+        ids, lengths = self.encode(different)
+        in_order = pa.LargeListArray.from_arrays(offsets_of(lengths), ids).take(indices)
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()
+
+    @cached_property
+    def _cache(self) -> np.ndarray:
+        """Made where it is first used, so that it is never part of a broadcast."""
+        ids = np.min_scalar_type(self._highest_id), _MOST_CACHED_IDS
+        entry = [("key", f"S{LONGEST_CACHED}"), ("size", "u1"), ("length", "u1"), ("ids", *ids)]
+        return np.zeros(CACHE_SLOTS, entry)
+
+    def _encode(self, pre_tokens: Sequence[bytes]) -> tuple[np.ndarray, list[int]]:
+        ids, lengths = array("I"), []
+        for some in batched(pre_tokens, _ENCODED_AT_ONCE):
+            texts = [pre_token.decode(errors="replace") for pre_token in some]
+            if isinstance(self._model, SentencePieceProcessor):
+                encoded = self._model.encode(texts, num_threads=1)
+                ids.extend(chain.from_iterable(encoded))
+                lengths += map(len, encoded)
+            else:
+                encoded = self._model.encode(texts, is_pretokenized=True, add_special_tokens=False)
+                ids.fromlist(encoded.ids)
+                owners = np.array(encoded.word_ids, np.int64)
+                lengths += np.bincount(owners, minlength=len(texts)).tolist()
+        return np.array(ids, ID_TYPE), lengths

@@ -47,7 +47,7 @@ def test_cutting_into_pre_tokens_changes_no_id(name, texts):
 
 
 def test_a_full_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_ENTRIES", 20)
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 20)
     encoder, whole = Encoder(tokenizer_file(FILES[1])), whole_text_encoder(FILES[1])
     for text in map(prose, range(5)):
         assert ids_by_pre_token(encoder, [text]) == [whole(text)]
