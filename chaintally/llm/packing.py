@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.tasks import as_tuples, share, utf8
+from chaintally.llm.tasks import as_tuples, prefer_small_batches, share, utf8
 from chaintally.llm.tokenizing import ID_TYPE, Encoder
 from chaintally.llm.words import WHITE_SPACE, Segments, ranks_within
 
@@ -189,6 +189,7 @@ def pack_documents(
     hash of their text. Between equally cheap packings, later cuts win. An empty table gives no
     rows. Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder = share(docs.sparkSession, Encoder(tokenizer_path))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,16 @@ from pyspark.sql.types import StructType
 # A task's working memory is a small multiple of this, or of its longest text if that is more.
 SLICE_BYTES = 2 << 20
 _ROWS_AT_ONCE = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a slice at a time, unless the session names a size of its own.
+
+    A batch is held several times over outside the heap. The setting changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES - SLICE_BYTES // 16)
 
 
 def utf8(text: Column | str) -> Column:
@@ -46,6 +56,7 @@ def measure_texts(
     rows: DataFrame, measure: Callable[[list[bytes]], Sequence[Sequence]], columns: str
 ) -> DataFrame:
     """Replace ``text`` by the ``columns`` that ``measure`` gives for a list of whole texts."""
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
 
@@ -71,6 +82,7 @@ def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str
 ) -> DataFrame:
     """Stream each partition through ``transform`` as tuples, for work on files."""
+    prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = to_arrow_schema(schema)
 
