@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.json_limits import within_reader_limits
 from chaintally.functions.numerals import digits_to_number
 from chaintally.functions.strict_json import (
     has_members,
@@ -33,7 +34,7 @@ _MEMBERS = schema(**dict.fromkeys(TRANSFER_COLUMNS, STRING))
 # What producers normally write: a flat object of simple ASCII strings, with bare digits only in the
 # number members. One match proves for such a message all that the slower checks would.
 _PLAIN_NUMBER = rf'"(?:{"|".join(_NUMBER_MEMBERS)})": ?(?:0|[1-9]\d{{0,37}}+)'
-_PLAIN_MEMBER = rf'(?:"\w++": ?"[\w:.+-]*+"|{_PLAIN_NUMBER})'
+_PLAIN_MEMBER = rf'(?:"\w{{1,99}}+": ?"[\w:.+-]*+"|{_PLAIN_NUMBER})'
 _PLAIN_MESSAGE = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 
 
@@ -84,6 +85,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     parsed = (
         messages.withColumn("is_plain", raw.rlike(_PLAIN_MESSAGE))
         .withColumn("text", F.when(is_plain, raw).otherwise(checked))
+        .withColumn("text", within_reader_limits(text))
         .withColumn("members", F.from_json(text, _MEMBERS))
     )
     typed = with_costly_columns(parsed, **_typed_members(F.col("members")))

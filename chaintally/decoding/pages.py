@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.decoding.replies import ERROR_BODY_CHARACTERS
 from chaintally.functions.amounts import total
+from chaintally.functions.json_limits import within_reader_limits
 from chaintally.functions.numerals import digits_to_number, long_to_hex
 from chaintally.functions.strict_json import (
     has_members,
     is_blank,
     is_json_object,
     mask_unreadable_integers,
+    string_or_null,
 )
 from chaintally.functions.times import parse_iso_time
 from chaintally.operators.frames import fan_out, with_costly_columns
@@ -21,6 +24,7 @@ ABORTED = "aborted"
 _CONTENT = "items:array<string>, pagination:struct<has_more:variant>"
 _PAGE = f"struct<error:variant, data:struct<{_CONTENT}>, {_CONTENT}>"
 _PAGE_WITH_ANY_ITEMS = "struct<data:struct<items:variant>, items:variant>"
+_PAGE_AS_TEXT = "struct<error:string, data:struct<items:string>, items:string>"
 _EVENT = (
     "tx_hash string, log_offset string, block_height string, block_signed_at string, "
     "raw_log_topics array<string>, raw_log_data string"
@@ -35,30 +39,38 @@ def _content(page: Column, member: str) -> Column:
 def judge_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's body by its ``items``, as JSON text, and the ``ending`` it implies.
 
-    The ending is ``aborted`` for a failed page, which has no items; ``empty_page`` or
-    ``last_page`` where a scan stops in good order; and null where it goes on.
+    The ending is ``aborted`` for a failed page, which has a ``reason``, perhaps a ``detail`` in the
+    indexer's own words, and no items; ``empty_page`` or ``last_page`` where a scan stops in good
+    order; and null where it goes on.
     """
-    text, page = F.col("text"), F.col("page")
+    text, page, status = F.col("text"), F.col("page"), F.col("http_status")
     masked = mask_unreadable_integers(F.col("body"), ["log_offset", "block_height"])
-    parsed = with_costly_columns(pages.withColumn("text", masked), page=F.from_json(text, _PAGE))
-
-    items = _content(page, "items")
-    sound = (
-        (F.col("http_status") < 400)
-        & is_json_object(text)
-        & is_blank(page["error"])
-        & (page["data"].isNotNull() | ~has_members(text, "data"))
-        & (items.isNotNull() | is_blank(_content(F.from_json(text, _PAGE_WITH_ANY_ITEMS), "items")))
+    readable = pages.withColumn("text", masked).withColumn("text", within_reader_limits(text))
+    parsed = with_costly_columns(readable, page=F.from_json(text, _PAGE))
+
+    items, as_text = _content(page, "items"), F.from_json(text, _PAGE_AS_TEXT)
+    any_items = _content(F.from_json(text, _PAGE_WITH_ANY_ITEMS), "items")
+    fault = (
+        F.when(status.isNull(), "no_reply")
+        .when(status >= 400, "http_error")
+        .when(~is_json_object(text), "bad_json")
+        .when(~is_blank(page["error"], as_text["error"]), "api_error")
+        .when(page["data"].isNull() & has_members(text, "data"), "bad_result")
+        .when(items.isNull() & ~is_blank(any_items, _content(as_text, "items")), "bad_result")
     )
+    reason = F.col("reason")
     ending = (
-        F.when(~sound.eqNullSafe(True), ABORTED)
+        F.when(reason.isNotNull(), ABORTED)
         .when(items.isNull() | (F.size(items) == 0), "empty_page")
         .when(F.to_json(_content(page, "pagination")["has_more"]) == "false", "last_page")
     )
+    message = string_or_null(F.from_json(text, "error_message variant")["error_message"])
+    detail = F.when(status >= 400, F.substring("body", 1, ERROR_BODY_CHARACTERS))
     return (
-        with_costly_columns(parsed, ending=ending)
-        .withColumn("items", F.when(~F.col("ending").eqNullSafe(ABORTED), items))
-        .drop("http_status", "body", "text", "page")
+        with_costly_columns(parsed, reason=fault)
+        .withColumns({"ending": ending, "items": F.when(reason.isNull(), items)})
+        .withColumn("detail", detail.when(reason == "api_error", message))
+        .drop("body", "text", "page")
     )
 
 
@@ -99,6 +111,28 @@ def walked_pages(pages: DataFrame, endings: DataFrame) -> DataFrame:
     )
 
 
+def with_last_replies(endings: DataFrame, judged: DataFrame) -> DataFrame:
+    """Add to each scan's ending the blocks, time, status, reason and detail of its end page.
+
+    If that page is missing, blocks and time are those of the scan's highest page.
+    """
+    is_end = F.col("page_number") == F.col("end_page")
+    reply = F.struct(
+        "start_block",
+        "end_block",
+        "fetched_at",
+        F.when(is_end, F.col("http_status")).alias("http_status"),
+        F.when(is_end, F.col("reason")).otherwise("missing_page").alias("reason"),
+        F.when(is_end, F.col("detail")).alias("detail"),
+    )
+    return (
+        salted_join(judged.drop("ending"), endings, ["scan_id"], ["page_number"])
+        .groupBy(*endings.columns)
+        .agg(F.max_by(reply, F.struct(is_end, "page_number")).alias("reply"))
+        .select(*endings.columns, "reply.*")
+    )
+
+
 def summarize_scans(judged: DataFrame) -> DataFrame:
     """Each scan's ending and end page, and the ``item_count`` of the pages up to there."""
     outline = checkpoint(

@@ -1,6 +1,6 @@
 """Telling transfers on the canonical chain from those in blocks that a reorg replaced."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.decoding.logs import decode_transfers
@@ -21,29 +21,33 @@ def canonical_hashes(headers: DataFrame) -> DataFrame:
     )
 
 
-def with_finality(
-    logs: DataFrame, headers: DataFrame, head: int | None, depth: int = FINALITY_DEPTH
-) -> DataFrame:
-    """One row per transfer and block it was seen in, with its ``finality``.
+def finality(head: int | None, depth: int = FINALITY_DEPTH) -> Column:
+    """The finality of a row with a ``block_hash`` and its block's ``canonical_hash``.
 
     That is ``unverified`` if either hash is unknown, ``orphaned`` if the block was replaced,
     ``final`` once the block lies ``depth`` blocks below ``head``, and ``pending`` until then.
     """
-    sightings = checkpoint(
-        decode_transfers(logs, F.lower("block_hash").alias("block_hash"))
-        .groupBy("event_id", "block_number", "block_hash")
-        .agg(F.max("amount_raw").alias("amount_raw"))
-    )
     is_deep = F.lit(False) if head is None else F.col("block_number") <= head - depth
-    finality = (
+    return (
         F.when(F.isnull("block_hash") | F.isnull("canonical_hash"), "unverified")
         .when(F.col("block_hash") != F.col("canonical_hash"), "orphaned")
         .when(is_deep, "final")
         .otherwise("pending")
     )
+
+
+def with_finality(
+    logs: DataFrame, headers: DataFrame, head: int | None, depth: int = FINALITY_DEPTH
+) -> DataFrame:
+    """One row per transfer and block it was seen in, with its :func:`finality`."""
+    sightings = checkpoint(
+        decode_transfers(logs, F.lower("block_hash").alias("block_hash"))
+        .groupBy("event_id", "block_number", "block_hash")
+        .agg(F.max("amount_raw").alias("amount_raw"))
+    )
     hashes = canonical_hashes(headers)
     checked = salted_join(sightings, hashes, ["block_number"], ["event_id", "block_hash"], "left")
-    return checked.select(*sightings.columns, finality.alias("finality"))
+    return checked.select(*sightings.columns, finality(head, depth).alias("finality"))
 
 
 def without_orphans(checked: DataFrame) -> DataFrame:

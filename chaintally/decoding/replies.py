@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.functions.strict_json import has_members, is_json_object
+from chaintally.functions.json_limits import within_reader_limits
+from chaintally.functions.strict_json import has_members, is_json_object, string_or_null
 from chaintally.operators.frames import with_costly_columns
 from chaintally.schemas import LOG, schema
 
+# So much of the body of an HTTP error is kept as its detail.
+ERROR_BODY_CHARACTERS = 500
+
 # The node's name for each column of a log.
 _LOG_MEMBERS = {
     "tx_hash": "transactionHash",
@@ -24,9 +28,10 @@ _NODE_LOG = schema(**{member: LOG[name].dataType for name, member in _LOG_MEMBER
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Replace each reply's body by its ``outcome`` and, if that is ``ok``, its ``items``.
 
-    Items stay JSON text for now, so that one malformed log cannot spoil its neighbours.
+    A failed reply has the node's own words as its ``detail``, where there are any. Items stay JSON
+    text for now, so that one malformed log cannot spoil its neighbours.
     """
-    body, status = F.col("body"), F.col("http_status")
+    body, status = F.col("text"), F.col("http_status")
     fault = (
         F.when(status.isNull(), "no_reply")
         .when(status >= 400, "http_error")
@@ -35,10 +40,14 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     )
     result = F.from_json(body, "result array<string>")["result"]
     outcome = F.coalesce("fault", F.when(F.isnull("result"), "bad_result").otherwise("ok"))
+    message = F.from_json(body, "error struct<message:variant>")["error"]["message"]
+    detail = F.when(status >= 400, F.substring("body", 1, ERROR_BODY_CHARACTERS))
+    readable = replies.withColumn("text", within_reader_limits(F.col("body")))
     return (
-        with_costly_columns(replies, fault=fault, result=result)
+        with_costly_columns(readable, fault=fault, result=result)
         .withColumns({"outcome": outcome, "items": F.when(F.isnull("fault"), F.col("result"))})
-        .drop("http_status", "body", "fault", "result")
+        .withColumn("detail", detail.when(F.col("fault") == "rpc_error", string_or_null(message)))
+        .drop("body", "text", "fault", "result")
     )
 
 

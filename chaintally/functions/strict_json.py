@@ -14,7 +14,7 @@ _END_MARKER = f"end_{secrets.token_hex(8)}"
 _BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 # Spark's reader gives up on a whole document that holds a longer number.
-_LONGEST_NUMBER = 1000
+LONGEST_NUMBER = 1000
 
 
 def is_json_object(text: Column) -> Column:
@@ -41,9 +41,17 @@ def has_string_members(text: Column, *names: str) -> Column:
     return F.schema_of_variant(F.to_variant_object(members)) == f"OBJECT<{all_strings}>"
 
 
-def is_blank(value: Column) -> Column:
-    """Whether a variant is absent, null, false, zero or empty."""
-    return value.isNull() | F.to_json(value).isin(*_BLANK_VALUES)
+def is_blank(value: Column, as_text: Column) -> Column:
+    """Whether a member, read as a variant and as text, is absent, null, false, zero or empty.
+
+    A value that makes no variant, such as an object that repeats a name, is not blank.
+    """
+    return F.when(value.isNull(), as_text.isNull()).otherwise(F.to_json(value).isin(*_BLANK_VALUES))
+
+
+def string_or_null(value: Column) -> Column:
+    """The content of a variant that is a JSON string; null for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def mask_unreadable_integers(text: Column, members: Sequence[str]) -> Column:
@@ -52,7 +60,7 @@ def mask_unreadable_integers(text: Column, members: Sequence[str]) -> Column:
     It drops the sign of ``-0`` and calls a document with an overlong number malformed. Both are
     well-formed values that cannot be stored, and so is -1.
     """
-    unreadable = rf"(?:-0|-?[1-9]\d{{{_LONGEST_NUMBER - 1},}})"
+    unreadable = rf"(?:-0|-?[1-9]\d{{{LONGEST_NUMBER - 1},}})"
     pattern = rf'("(?:{"|".join(members)})"\s*:\s*){unreadable}(?=\s*[,}}])'
-    suspect = (F.octet_length(text) > _LONGEST_NUMBER) | text.rlike(r"-0[\s,}]")
+    suspect = (F.octet_length(text) > LONGEST_NUMBER) | text.rlike(r"-0[\s,}]")
     return F.when(suspect, F.regexp_replace(text, pattern, "$1-1")).otherwise(text)

@@ -262,3 +262,42 @@ def test_the_last_arrival_survives_each_flush(spark):
         (1, "a", 3, 1),
         (1, "c", 5, 1),
     ]
+
+
+def test_the_size_of_an_extra_member_never_decides_a_verdict(spark):
+    def nested(core: str) -> str:
+        return '"x":' + '[1,{"]":' * 3000 + core + "}]" * 3000
+
+    name = '"' + "n" * 50_001
+    well_formed = {
+        '"x":-' + "9" * 1001 + "." + "0" * 1001: True,
+        name + '":"v"': True,
+        nested('"\\"["'): True,
+        '"x":0' + "9" * 1001: False,
+        name + '\\q":1': False,
+        nested("[1,]"): False,
+        nested("[][]"): False,
+        nested("[}"): False,
+        nested("1")[:-1]: False,
+    }
+
+    def verdicts(judge, row, columns, body: dict, key: str, is_good: str) -> list[bool]:
+        texts = [f"{json.dumps(body)[:-1]},{extra}}}" for extra in well_formed]
+        judged = judge(frame(spark, [row(n, text) for n, text in enumerate(texts)], columns))
+        return [good for _, good in tuples(judged.selectExpr(key, f"{is_good} AS good"))]
+
+    def first_page(number: int, text: str) -> dict:
+        return page(number, 0, text)
+
+    for case in (
+        (messages.judge_messages, message, MESSAGE, payload(), "msg_offset", "verdict = 'valid'"),
+        (replies.judge_replies, reply, NODE_REPLY, {"result": []}, "request_id", "outcome = 'ok'"),
+        (pages.judge_pages, first_page, INDEXER_PAGE, page_body([]), "scan_id", "reason IS NULL"),
+    ):
+        assert verdicts(*case) == list(well_formed.values())
+
+
+def test_an_error_that_repeats_a_name_still_fails_its_page(spark):
+    rows = [page(1, 0, '{"items":[],"error":{"a":1,"a":2},"error_message":"no\\nkey"}')]
+    judged = pages.judge_pages(frame(spark, rows, INDEXER_PAGE))
+    assert tuples(judged, "ending", "reason", "detail") == [("aborted", "api_error", "no\nkey")]

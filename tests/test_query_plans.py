@@ -34,8 +34,8 @@ def test_decoding_needs_no_shuffle_and_no_python(spark, name):
 def test_filters_do_not_make_spark_parse_a_message_again(spark):
     judged = judge_messages(read_table(spark, data_folder("sf0.001"), "transfer_messages"))
     filtered = valid_transfers(judged).where("amount_raw > 0 AND log_index > 0")
-    # One parse for every message, and two checks for those that are not plainly written.
-    assert plan_of(filtered).count("from_json") == plan_of(judged).count("from_json") == 3
+    # One parse for every message, and three checks for those that are not plainly written.
+    assert plan_of(filtered).count("from_json") == plan_of(judged).count("from_json") == 4
 
 
 def test_deduplication_reduces_copies_before_its_only_shuffle(spark):
