@@ -1,5 +1,7 @@
 """Predicting which senders will pay again."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,8 @@ def predict_return(transfers: DataFrame, horizon_seconds: int = WEEK) -> DataFra
     """For each sender known at the cutoff, one horizon before the end: will it send again?
 
     The model is fitted a further horizon back, where both behaviour and outcome lie before the
-    cutoff, and then applied to the behaviour at the cutoff. ``sent_again`` is what really happened.
+    cutoff, and then applied to the behaviour at the cutoff. A short history is halved instead, and
+    the odds are stretched to the full horizon. ``sent_again`` is what really happened.
     """
     sends = checkpoint(
         transfers.where(is_dated()).select(
@@ -25,20 +28,25 @@ def predict_return(transfers: DataFrame, horizon_seconds: int = WEEK) -> DataFra
             F.unix_seconds("block_timestamp").alias("seconds"),
         )
     )
-    cutoff = (sends.agg(F.max("seconds")).first()[0] or 0) - horizon_seconds
+    first, last = (edge or 0 for edge in sends.agg(F.min("seconds"), F.max("seconds")).first())
+    cutoff = last - horizon_seconds
+    trained_horizon = max(min(horizon_seconds, (cutoff - first) // 2), 1)
     known = sends.where(F.col("seconds") <= cutoff)
-    training = checkpoint(_senders_at(known, cutoff - horizon_seconds))
+    training = checkpoint(_senders_at(known, cutoff - trained_horizon))
 
     size, returned = training.agg(F.count("*"), F.count_if("sent_again")).first()
     if 0 < returned < size:
-        probability = _fit_probability(training)
+        log_odds = _fit_log_odds(training) + math.log(horizon_seconds / trained_horizon)
     else:
-        # Nothing tells senders apart, so all get the smoothed share that returned.
-        probability = F.lit((returned + 1) / (size + 2))
-    return _senders_at(sends, cutoff).withColumn("probability", probability).drop("features")
+        # With one outcome there is nothing to fit. Each transfer adds to the odds as it is recent.
+        log_odds = F.log(F.greatest("recent_count", F.lit(1e-300)))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return _senders_at(sends, cutoff).select(
+        "sender", "earlier_count", "sent_again", probability.alias("probability")
+    )
 
 
-def _fit_probability(training: DataFrame) -> Column:
+def _fit_log_odds(training: DataFrame) -> Column:
     """Fit a logistic regression and return its formula.
 
     The fitted model's own ``transform`` ships its training summary, and with it the session, to
@@ -50,8 +58,7 @@ def _fit_probability(training: DataFrame) -> Column:
     )
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
     weights = model.coefficients.toArray().tolist()
-    log_odds = model.intercept + sum(F.get("features", i) * w for i, w in enumerate(weights))
-    return 1 / (1 + F.exp(-log_odds))
+    return model.intercept + sum(F.get("features", i) * w for i, w in enumerate(weights))
 
 
 def _senders_at(sends: DataFrame, cutoff: int) -> DataFrame:
@@ -65,6 +72,7 @@ def _senders_at(sends: DataFrame, cutoff: int) -> DataFrame:
         .agg(
             F.count_if(earlier).alias("earlier_count"),
             F.bool_or(~earlier).alias("sent_again"),
+            recent[-1].alias("recent_count"),
             F.array(*map(F.log1p, measures)).alias("features"),
         )
         .where(F.col("earlier_count") > 0)

@@ -1,4 +1,4 @@
-"""Scoring transfers by how far they depart from their sender's habits."""
+"""Scoring transfers by how far they depart from the habits of their sender and receiver."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,18 @@ _CLOCK_HOURS = 24
 
 # The habits of all senders together weigh as much as this many transfers of a sender's own.
 _PRIOR_WEIGHT = 3
+# A receiver does not choose its payments, so its habits count for less.
+_RECEIVER_WEIGHT = 0.5
 
 
 def score_transfers(transfers: DataFrame) -> DataFrame:
-    """Every transfer with a ``score`` of 0 or more, its three parts and the ``main_reason``.
+    """Every transfer with a ``score`` of 0 or more, its four parts and the ``main_reason``.
 
     Each part is a surprise in nats: how much less likely the amount, the clock hour or the choice
-    of receiver is than an ordinary one, given the sender's other transfers. A transfer is left out
-    of its own baseline, so an outlier cannot hide itself, and a sender with little history is
-    judged mostly by what everyone does.
+    of receiver is than an ordinary one, given the sender's other transfers, and how unused the
+    receiver is to such a sender and amount. A transfer is left out of its own baseline, so an
+    outlier cannot hide itself, and an address with little history is judged mostly by what
+    everyone does.
     """
     rows = checkpoint(
         transfers.select(
@@ -34,10 +37,13 @@ def score_transfers(transfers: DataFrame) -> DataFrame:
         )
     )
     mean, variance = rows.agg(F.avg("size"), F.var_pop("size")).first()
+    overall = mean or 0.0, variance or 1.0
+    received = _amount_surprise("receiver", *overall) + _counterparty_surprise("receiver")
     surprises = {
-        "amount_surprise": _amount_surprise(mean or 0.0, variance or 1.0),
+        "amount_surprise": _amount_surprise("sender", *overall),
         "hour_surprise": _hour_surprise(),
-        "counterparty_surprise": _counterparty_surprise(),
+        "counterparty_surprise": _counterparty_surprise("sender"),
+        "receiver_surprise": _RECEIVER_WEIGHT * received,
     }
     ranked = [
         F.struct(F.col(name).alias("nats"), F.lit(name.removesuffix("_surprise")).alias("part"))
@@ -56,31 +62,38 @@ def score_transfers(transfers: DataFrame) -> DataFrame:
 
 
 def _with_habits(rows: DataFrame) -> DataFrame:
-    """Add the sender's totals, and whether this is its only transfer to the receiver."""
-    one_offs = checkpoint(
-        rows.groupBy("sender", "receiver")
-        .agg(F.count("*").alias("one_off"), F.min("event_id").alias("event_id"))
-        .where(F.col("one_off") == 1)
-        .select("event_id", "one_off")
+    """Add how often the pair has dealt, and the totals of the sender and of the receiver."""
+    pairs = checkpoint(
+        rows.groupBy("sender", "receiver").agg(
+            F.count("*").alias("pair_count"),
+            F.sum("size").alias("size_sum"),
+            F.sum(F.col("size") ** 2).alias("size_squares"),
+        )
     )
-    marked = rows.join(one_offs, "event_id", "left").fillna({"one_off": 0})
+    count = F.col("pair_count")
+    known = pairs.select("sender", "receiver", count)
+    for side, other in (("sender", "receiver"), ("receiver", "sender")):
+        totals = F.struct(
+            (F.sum(count) - 1).alias("others"),
+            F.sum("size_sum").alias("size_sum"),
+            F.sum("size_squares").alias("size_squares"),
+            (F.sum(count * F.log(count)) / F.sum(count)).alias("familiarity"),
+        )
+        habits = pairs.groupBy(side).agg(totals.alias(f"{side}_habits"))
+        known = checkpoint(salted_join(known, habits, [side], [other]))
     by_hour = [F.count_if(F.col("clock_hour") == hour) for hour in range(_CLOCK_HOURS)]
-    habits = marked.groupBy("sender").agg(
-        (F.count("*") - 1).alias("others"),
-        F.sum("size").alias("size_sum"),
-        F.sum(F.col("size") ** 2).alias("size_squares"),
-        F.sum("one_off").alias("one_offs"),
-        F.array(*by_hour).alias("by_hour"),
-    )
-    return salted_join(marked, habits, ["sender"], ["event_id"])
+    hours = rows.groupBy("sender").agg(F.array(*by_hour).alias("by_hour"))
+    known = salted_join(known, hours, ["sender"], ["receiver"])
+    return salted_join(rows, known, ["sender", "receiver"], ["event_id"])
 
 
-def _amount_surprise(overall_mean: float, overall_variance: float) -> Column:
+def _amount_surprise(side: str, overall_mean: float, overall_variance: float) -> Column:
     """From a Student's t distribution of log amounts, whose tails thin out as history grows."""
-    size, others = F.col("size"), F.col("others")
+    size, habits = F.col("size"), F.col(f"{side}_habits")
+    others = habits["others"]
     weight = others + _PRIOR_WEIGHT
-    usual = F.coalesce(F.try_divide(F.col("size_sum") - size, others), F.lit(overall_mean))
-    scatter = F.greatest(F.col("size_squares") - size**2 - others * usual**2, F.lit(0))
+    usual = F.coalesce(F.try_divide(habits["size_sum"] - size, others), F.lit(overall_mean))
+    scatter = F.greatest(habits["size_squares"] - size**2 - others * usual**2, F.lit(0))
     variance = (scatter + _PRIOR_WEIGHT * overall_variance) / weight
     return (weight + 1) / 2 * F.log1p((size - usual) ** 2 / variance / weight)
 
@@ -90,10 +103,14 @@ def _hour_surprise() -> Column:
     shifts = (-1, 0, 1)
     nearby = [F.pmod(F.col("clock_hour") + shift, F.lit(_CLOCK_HOURS)) for shift in shifts]
     seen = sum(F.get("by_hour", hour) for hour in nearby) - 1
-    expected = F.col("others") * len(shifts) / _CLOCK_HOURS
+    expected = F.col("sender_habits.others") * len(shifts) / _CLOCK_HOURS
     return F.greatest(F.log((expected + 1) / (seen + 1)), F.lit(0.0))
 
 
-def _counterparty_surprise() -> Column:
-    """For a receiver paid only this once: how seldom the sender pays strangers."""
-    return F.col("one_off") * F.log((F.col("others") + 1) / F.greatest("one_offs", F.lit(1)))
+def _counterparty_surprise(side: str) -> Column:
+    """How much rarer this pair is than that of the side's typical transfer.
+
+    It fades with the logarithm of the pair's count, so paying a stranger twice hides little.
+    """
+    typical = F.col(f"{side}_habits")["familiarity"]
+    return F.greatest(typical - F.log("pair_count"), F.lit(0.0))

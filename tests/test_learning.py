@@ -111,6 +111,15 @@ def test_returning_senders_are_ranked_higher(spark, size):
     assert (np.sign(returned[:, None] - left).mean() + 1) / 2 >= 0.6
 
 
+@pytest.mark.parametrize("days", [10, 14])
+def test_returning_senders_are_ranked_higher_on_a_short_history(spark, days):
+    transfers = read_transfers(spark, data_folder("sf0.1"))
+    recent = transfers.where(F.col("block_timestamp") >= at(days=35 - days))
+    rows = tuples(predict_return(recent), "sent_again", "probability")
+    returned, left = (np.array([p for again, p in rows if again is side]) for side in (True, False))
+    assert (np.sign(returned[:, None] - left).mean() + 1) / 2 >= 0.6
+
+
 def test_what_happens_after_the_cutoff_changes_no_probability(spark):
     draw = Random(6)
     past = [transfer(n, address(draw.randrange(60)), time=at(days=n % 21)) for n in range(200)]
@@ -150,3 +159,11 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark):
     assert {(row["event_id"], row["main_reason"]) for row in scored[:3]} == {
         (reason, reason) for reason in ("amount", "hour", "counterparty")
     }
+
+
+def test_neither_a_second_payment_nor_a_fresh_sender_hides_an_oddity(spark):
+    rows = [transfer(n) for n in range(80)] + [transfer("fresh", address(1), amount=10**12)]
+    rows += [transfer(name, receiver=CAROL) for name in ("once", "twice")]
+    top = score_transfers(frame(spark, rows)).where("score > 3")
+    reasons = dict(tuples(top, "event_id", "main_reason"))
+    assert reasons == {"once": "counterparty", "twice": "counterparty", "fresh": "receiver"}
