@@ -64,7 +64,7 @@ def _labels_of_labels(state: DataFrame, labels: list[str], node_count: int) -> D
 
 
 def component_roots(edges: DataFrame, hubs: Hubs | None = None) -> DataFrame:
-    """Each ``node`` at an end of the stored edges, with the smallest connected to it as ``root``."""
+    """Each ``node`` of the stored edges, with the smallest connected to it as ``root``."""
     links = edges.select("source", "target")
     return _smallest_reaching(both_directions(links), hubs or Hubs(links), root=F.lit(True))
 

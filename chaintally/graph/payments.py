@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from chaintally.chain import ZERO_ADDRESS
 from chaintally.graph.iteration import Hubs
 from chaintally.marts.models import nonzero
+from chaintally.operators.ordered import with_position
+from chaintally.operators.skew import salted_join
 from chaintally.scratch import checkpoint
 
 
@@ -18,34 +19,48 @@ from chaintally.scratch import checkpoint
 class Nodes:
     """Every ``address`` in some transfers, with its ``node`` number.
 
-    Numbers are hashes, so edges are numbered without a join, and they are checked to be unique.
-    They are a fifth the size of an address in every shuffle, and their order is random, which
-    keeps label propagation fast however addresses were chosen.
+    Numbers are hashes, so edges are numbered without a join. They are a fifth the size of an
+    address in every shuffle, and their order is random, which keeps label propagation fast however
+    addresses were chosen. The few addresses whose hashes collide are ``renumbered`` below zero.
     """
 
     table: DataFrame
     size: int
-    seed: int
+    renumbered: DataFrame | None
 
     @classmethod
     def of(cls, transfers: DataFrame) -> Nodes:
-        """Number the addresses, with the first seed under which no two of them collide."""
+        """Number the addresses, in a fixed number of passes however many of them collide."""
         both_ends = F.explode(F.array("from_address", "to_address")).alias("address")
         addresses = checkpoint(transfers.select(both_ends).distinct())
-        for seed in count():
-            table = addresses.withColumn("node", _hashed("address", seed))
-            size, different = table.agg(F.count("*"), F.count_distinct("node")).first()
-            if size == different:
-                break
-        return cls(table, size, seed)
+        table = addresses.withColumn("node", _usual_number("address"))
+        size, different = table.agg(F.count("*"), F.count_distinct("node")).first()
+        if size == different:
+            return cls(table, size, None)
+        shared = checkpoint(table.groupBy("node").count().where(F.col("count") > 1))
+        colliding = with_position(table.join(shared, "node", "left_semi"), ["address"], "place")
+        renumbered = checkpoint(colliding.select("address", (-1 - F.col("place")).alias("node")))
+        unique = table.join(shared, "node", "left_anti")
+        return cls(checkpoint(renumbered.unionByName(unique)), size, renumbered)
 
-    def number(self, address: Column | str) -> Column:
-        """The node number of an address."""
-        return _hashed(address, self.seed)
+    def with_ends(self, transfers: DataFrame) -> DataFrame:
+        """Add ``source`` and ``target``, the node numbers of sender and receiver."""
+        for address, end in (("from_address", "source"), ("to_address", "target")):
+            number = _usual_number(address)
+            if self.renumbered is not None:
+                exceptions = self.renumbered.toDF(address, end)
+                transfers = salted_join(transfers, exceptions, [address], transfers.columns, "left")
+                number = F.coalesce(end, number)
+            transfers = transfers.withColumn(end, number)
+        return transfers
 
 
-def _hashed(address: Column | str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), address)
+def _hashed(address: Column | str) -> Column:
+    return F.xxhash64(address)
+
+
+def _usual_number(address: Column | str) -> Column:
+    return F.shiftrightunsigned(_hashed(address), 1)
 
 
 @dataclass(frozen=True)
@@ -70,6 +85,6 @@ class PaymentGraph:
             .agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("amount_raw"))
         )
         nodes = Nodes.of(pairs)
-        ends = nodes.number(sender).alias("source"), nodes.number(receiver).alias("target")
-        edges = checkpoint(pairs.select(*ends, "transfers", "amount_raw"))
+        numbered = nodes.with_ends(pairs)
+        edges = checkpoint(numbered.select("source", "target", "transfers", "amount_raw"))
         return cls(nodes, edges, Hubs(edges))

@@ -10,6 +10,7 @@ from chaintally.graph.iteration import Hubs, save_and_measure
 from chaintally.graph.payments import Nodes
 from chaintally.marts.models import nonzero
 from chaintally.operators.frames import union_all
+from chaintally.operators.skew import salted_join
 from chaintally.scratch import checkpoint
 
 # Most traces end within this many hops. One that does not is following a long chain.
@@ -29,16 +30,17 @@ def trace_funds(transfers: DataFrame, sources: Collection[str]) -> DataFrame:
         .select(sender, receiver, F.struct("block_number", "log_index").alias("position"))
     )
     nodes = Nodes.of(moves)
+    moves = nodes.with_ends(moves)
     # A hop reaches its target at ``arrives`` if its source was reached before ``departs``.
     hops = moves.select(
-        nodes.number(sender).alias("source"),
-        nodes.number(receiver).alias("target"),
+        "source",
+        "target",
         F.col("position").alias("departs"),
         F.col("position").alias("arrives"),
     )
     first_reached = (
         moves.where(sender.isin(origins))
-        .groupBy(nodes.number(receiver).alias("node"))
+        .groupBy(F.col("target").alias("node"))
         .agg(F.min("position").alias("reached"), F.lit(True).alias("changed"))
     )
 
@@ -90,8 +92,9 @@ def _shortcuts(hops: DataFrame) -> list[DataFrame]:
         levels.append(level)
         leading = level.withColumnsRenamed({"target": "via", "arrives": "arrives_via"})
         trailing = level.withColumnsRenamed({"source": "via", "departs": "departs_via"})
+        # An exchange or the mint is the first to fund very many addresses.
         level = (
-            leading.join(trailing, "via")
+            salted_join(trailing, leading, ["via"], ["target"])
             .where(F.col("arrives_via") < F.col("departs_via"))
             .select(*hops.columns)
         )

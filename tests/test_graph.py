@@ -161,12 +161,12 @@ def test_a_long_peel_chain_is_traced_in_few_steps(spark, steps):
 
 
 def test_colliding_node_numbers_are_never_used(spark, monkeypatch):
-    def weak_at_first(column, seed):
-        return F.length(column).cast("long") if seed == 0 else F.xxhash64(column)
-
-    monkeypatch.setattr(payments, "_hashed", weak_at_first)
-    nodes = Nodes.of(frame(spark, [transfer(1)]))
-    assert nodes.seed == 1 and len(set(tuples(nodes.table, "node"))) == 2
+    monkeypatch.setattr(payments, "_hashed", lambda column: F.length(column).cast("long"))
+    rows = frame(spark, as_transfers([(ALICE, BOB), (CAROL, "0x1")]))
+    assert len(set(tuples(Nodes.of(rows).table, "node"))) == 4
+    found = tuples(components.connected_components(PaymentGraph.of(rows)), "address", "component")
+    assert dict(found) == {ALICE: ALICE, BOB: ALICE, CAROL: "0x1", "0x1": "0x1"}
+    assert tuples(tracing.trace_funds(rows, [ALICE]), "address") == [(BOB,)]
 
 
 def test_a_step_moves_only_node_state_and_splits_a_hub(spark, as_on_a_cluster):
