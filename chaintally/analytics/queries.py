@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.analytics import activity, addresses, approximate, patterns
+from chaintally.analytics import activity, addresses, approximate, history, patterns
 from chaintally.marts.models import read_transfers
 from chaintally.scratch import scratch_path
 from chaintally.sources.tables import read_table
@@ -19,6 +19,23 @@ def dim_addresses(spark: SparkSession, data_dir: str, target: str | None = None)
     return table.read()
 
 
+def address_label_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write each period in which an address held a class, with its payments, and read it back."""
+    labels = read_table(spark, data_dir, "address_labels")
+    periods = history.label_history(read_transfers(spark, data_dir), labels)
+    root = target or scratch_path(spark, "marts")
+    table = Table(spark, f"{root}/address_label_history", periods.schema)
+    table.replace(periods)
+    return table.read()
+
+
+def fund_holding_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each payment earlier receipts funded, and how long those tokens had rested."""
+    return history.holding_times(read_transfers(spark, data_dir))
+
+
 def address_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily statement for every address: inflow, outflow and running balance."""
     return addresses.daily_balances(read_transfers(spark, data_dir))
