@@ -63,3 +63,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def is_among(column: str, names: Iterable[str]) -> Column:
+    """Like ``isin`` for plain names without quotes, but with one call to the JVM for any number."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

@@ -9,11 +9,16 @@ from chaintally.scratch import checkpoint
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    """Compute a frame of numeric keys, and mark it for broadcast only if it proves small enough."""
+def _counted(numbers: DataFrame) -> tuple[DataFrame, bool]:
     size = Observation()
     counted = checkpoint(numbers.observe(size, F.count("*").alias("rows")))
-    return counted.hint("broadcast" if size.get["rows"] <= MAX_BROADCAST_ROWS else "merge")
+    is_small = size.get["rows"] <= MAX_BROADCAST_ROWS
+    return counted.hint("broadcast" if is_small else "merge"), is_small
+
+
+def broadcast_if_small(numbers: DataFrame) -> DataFrame:
+    """Compute a frame of numeric keys, and mark it for broadcast only if it proves small enough."""
+    return _counted(numbers)[0]
 
 
 class KeyFilter:
@@ -27,12 +32,15 @@ class KeyFilter:
     def __init__(
         self, rows: DataFrame, key: str = "event_id", also_in: DataFrame | None = None
     ) -> None:
-        """The set is the keys of ``rows``, or only those that occur in ``also_in`` as well."""
+        """The set is the keys of ``rows``.
+
+        If they are too many to broadcast, it is narrowed to those that occur in ``also_in`` too.
+        """
         key_hash = F.xxhash64(key).alias("key_hash")
-        hashes = rows.select(key_hash).distinct()
-        if also_in is not None:
-            hashes = hashes.join(also_in.select(key_hash).distinct(), "key_hash")
-        self._hashes = broadcast_if_small(hashes)
+        self._hashes, is_small = _counted(rows.select(key_hash).distinct())
+        if also_in is not None and not is_small:
+            shared = self._hashes.join(also_in.select(key_hash).distinct(), "key_hash")
+            self._hashes = broadcast_if_small(shared)
         self._is_member = F.xxhash64(key) == F.col("key_hash")
 
     def matching(self, rows: DataFrame) -> DataFrame:

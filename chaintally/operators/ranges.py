@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.frames import literal_frame
+from chaintally.operators.frames import fan_out, literal_frame, union_all
 from chaintally.operators.ordered import OrderedRows, in_order
 from chaintally.schemas import BLOCK_RANGE
+from chaintally.scratch import checkpoint
 
 MAX_BROADCAST_RANGES = 100_000
 
@@ -82,3 +83,50 @@ def uncovered_ranges(covered: DataFrame, first_block: int, last_block: int) -> D
         .where(F.col("reach") < end)
         .select((F.col("reach") + 1).alias("start_block"), "end_block")
     )
+
+
+def _edges(ranges: DataFrame, name: str) -> DataFrame:
+    """By how much the number of ranges that hold a block changes just ``after`` each block."""
+    start, end = F.col("start_block"), F.col("end_block")
+    changes = fan_out({"after": start - 1, name: F.lit(1)}, {"after": end, name: F.lit(-1)})
+    return ranges.where(start <= end).select(changes)
+
+
+def _sweep(wanted: DataFrame, covered: DataFrame) -> OrderedRows:
+    """The edges of both sets in order, with how many ranges of each reach up to every edge."""
+    edges = (
+        union_all([_edges(wanted, "wanted"), _edges(covered, "covered")])
+        .groupBy("after")
+        .agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in ("wanted", "covered")])
+    )
+    return in_order(edges, ["after"]).sum_before(wanting=F.col("wanted"), covering=F.col("covered"))
+
+
+def subtract_ranges(wanted: DataFrame, covered: DataFrame) -> DataFrame:
+    """The maximal runs of blocks that are in a ``wanted`` range and in no ``covered`` one."""
+    wanting, covering = F.col("wanting"), F.col("covering")
+    was_open = (wanting > 0) & (covering == 0)
+    is_open = (wanting + F.col("wanted") > 0) & (covering + F.col("covered") == 0)
+    return (
+        _sweep(wanted, covered)
+        .max_before(start_block=F.when(is_open & ~was_open, F.col("after") + 1))
+        .to_frame()
+        .where(was_open & ~is_open)
+        .select("start_block", F.col("after").alias("end_block"))
+    )
+
+
+def divide_ranges(wanted: DataFrame, offers: DataFrame, owner: str) -> DataFrame:
+    """The wanted blocks that some offer holds, as disjoint ranges with their smallest ``owner``."""
+    offers = offers.groupBy(*BLOCK_RANGE.names).agg(F.min(owner).alias(owner))
+    pieces = checkpoint(
+        _sweep(wanted, offers)
+        .max_before(first=F.col("after") + 1)
+        .to_frame()
+        .where((F.col("wanting") > 0) & (F.col("covering") > 0))
+    )
+    return (
+        join_blocks_to_ranges(pieces, offers, F.col("first"))
+        .groupBy(F.col("first").alias("start_block"), F.col("after").alias("end_block"))
+        .agg(F.min(owner).alias(owner))
+    )

@@ -20,6 +20,11 @@ def highest_head(polls: DataFrame) -> int | None:
     return polls.agg(F.max(hex_to_long("head_block"))).first()[0]
 
 
+def latest_answered(polls: DataFrame) -> DataFrame:
+    """The last poll that reported a head, if there is one."""
+    return polls.where(hex_to_long("head_block").isNotNull()).orderBy(F.desc("polled_at")).limit(1)
+
+
 def _answered(polls: DataFrame) -> DataFrame:
     return polls.select("polled_at", hex_to_long("head_block").alias("end_block")).dropna()
 

@@ -1,6 +1,6 @@
 """What is left to fetch after a backfill stopped or gave ranges up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.decoding.replies import judge_replies
@@ -14,6 +14,13 @@ from chaintally.schemas import BLOCK_RANGE
 _FAILURE_LINE = r"\A([^ ]++) blocks=([0-9]{1,18})-([0-9]{1,18}) error="
 
 
+def unlanded(spark: SparkSession, span: BlockSpan, landed: DataFrame | None) -> DataFrame:
+    """The stretches of a span that lie in none of the ``landed`` ranges."""
+    if landed is None:
+        return span.ranges(spark, span.end - span.start + 1)
+    return uncovered_ranges(landed, span.start, span.end)
+
+
 def resume_plan(
     replies: DataFrame, wanted: BlockSpan | None, range_size: int = NODE_BACKFILL.range_size
 ) -> DataFrame:

@@ -93,3 +93,10 @@ def preset_ranges(
         if (span := preset.span(head, blocks_per_second))
     ]
     return union_all([empty_frame(spark, schema(schema(preset=STRING), BLOCK_RANGE)), *plans])
+
+
+def cut_spans(spans: DataFrame, size: int) -> DataFrame:
+    """Each span cut from its start into ranges of ``size`` blocks, the last one clipped."""
+    starts = F.explode(F.sequence("start_block", "end_block", F.lit(size)))
+    end = range_end(F.col("start_block"), size, F.col("end_block"))
+    return spans.select(starts.alias("start_block"), "end_block").withColumn("end_block", end)

@@ -6,11 +6,18 @@ losing an executor never loses a result whose lineage has been cut.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chaintally.sources.folders import remove_own
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch paths")
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
@@ -30,7 +37,22 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _MADE_IN_SCOPE.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block. No result may read them."""
+    made: list[str] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for path in made:
+            remove_own(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking at folders on whichever file system Spark uses for a path."""
+"""Folders on whichever file system Spark uses for a path."""
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +27,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run. Nothing else is ever removed."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def _paths(spark: SparkSession, entries) -> list[str]:
+    """The paths of listed entries, fetched from the JVM in one call however many they are."""
+    if not entries:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return _paths(spark, file_system.globStatus(location))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return [entry.rpartition("/")[2] for entry in _paths(spark, file_system.listStatus(location))]
