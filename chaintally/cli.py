@@ -14,23 +14,31 @@ from chaintally.chain import BLOCKS_PER_SECOND, DEFAULT_CONTRACT
 from chaintally.decoding.messages import judge_messages, valid_transfers
 from chaintally.jobs import ingest
 from chaintally.jobs.backfill import Scope, backfill_indexer, backfill_node
+from chaintally.jobs.retry import retry_from_indexer, retry_from_node
 from chaintally.marts.dashboard import all_panels
-from chaintally.plans.spans import INDEXER_BACKFILL, NODE_BACKFILL, BlockSpan, Preset
+from chaintally.plans.spans import (
+    INDEXER_BACKFILL,
+    LIVE_RANGE_SIZE,
+    NODE_BACKFILL,
+    BlockSpan,
+    Preset,
+)
 from chaintally.quality.gates import GateFailed
-from chaintally.schemas import TRANSFER
+from chaintally.schemas import BLOCK_RANGE, TRANSFER
+from chaintally.scratch import scratch_scope
 from chaintally.session import build_session
 from chaintally.sources.http import Endpoint
 from chaintally.sources.indexer import Indexer, RecordedIndexer, RestIndexer, basic_auth
 from chaintally.sources.node import Node, RecordedNode
 from chaintally.sources.rpc import NodeError, RpcNode
-from chaintally.sources.topic import DeliveryError, FolderTopic, KafkaTopic, Topic
+from chaintally.sources.topic import BATCH_MESSAGES, DeliveryError, FolderTopic, KafkaTopic, Topic
 from chaintally.streaming.balances import AddressBalances
 from chaintally.streaming.consumers import EventTimeRouter, ReplayFilter, TopicConsumer
 from chaintally.streaming.follower import ChainFollower
 from chaintally.streaming.job import FLUSH_INTERVAL, StreamJob
 from chaintally.streaming.rollups import DailyRollup, HourlyRollup, SlidingVolume
 from chaintally.streaming.sessions import SenderSessions
-from chaintally.warehouse.layout import Warehouse
+from chaintally.warehouse.layout import MERGE_AFTER, MERGED_FILE_BYTES, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +86,8 @@ class Run:
         if self.options.recorded:
             return RecordedNode(self.spark, self.options.recorded, *chain)
         endpoint = self._endpoint(NODE_URL, headers={})
-        return RpcNode(self.spark, endpoint, *chain)
+        range_size = self.options.range_size or NODE_BACKFILL.range_size
+        return RpcNode(self.spark, endpoint, *chain, range_size)
 
     @cached_property
     def indexer(self) -> Indexer:
@@ -86,15 +95,18 @@ class Run:
         if self.options.recorded:
             return RecordedIndexer(self.spark, self.options.recorded)
         endpoint = self._endpoint(INDEXER_URL, basic_auth(_secret(INDEXER_KEY)))
-        return RestIndexer(self.spark, endpoint)
+        scan_size = self.options.range_size or INDEXER_BACKFILL.range_size
+        return RestIndexer(self.spark, endpoint, scan_size, since=self.options.from_date)
 
     @cached_property
     def topic(self) -> Topic:
         """The Kafka topic if brokers are named, or else a folder in the warehouse."""
         if self.options.kafka:
-            settings = dict(self.options.kafka_option)
+            limit = {"maxOffsetsPerTrigger": str(self.options.batch_messages)}
+            settings = limit | dict(self.options.kafka_option)
             return KafkaTopic(self.spark, self.options.kafka, self.options.topic, settings)
-        return FolderTopic(self.spark, f"{self.warehouse.root}/topics/{self.options.topic}")
+        folder = f"{self.warehouse.root}/topics/{self.options.topic}"
+        return FolderTopic(self.spark, folder, batch_messages=self.options.batch_messages)
 
     def read_transfers(self, path: str) -> DataFrame:
         """A Parquet table with the columns of a transfer."""
@@ -156,7 +168,8 @@ def _query(run: Run) -> None:
     query = all_queries().get(run.options.name)
     if query is None:
         raise UsageError(f"there is no query {run.options.name}; see list-queries")
-    run.emit(query(run.spark, run.options.data))
+    with scratch_scope(run.spark):
+        run.emit(query(run.spark, run.options.data))
 
 
 def _import_history(run: Run) -> None:
@@ -166,8 +179,8 @@ def _import_history(run: Run) -> None:
 
 def _produce(run: Run) -> None:
     """Publish the transfers of a block span to the topic."""
-    span = run.span()
-    ingest.produce_range(run.node, run.topic, run.warehouse, span.start, span.end)
+    span, range_size = run.span(), run.options.range_size or LIVE_RANGE_SIZE
+    ingest.produce_range(run.node, run.topic, run.warehouse, span.start, span.end, range_size)
 
 
 def _consume(run: Run) -> None:
@@ -189,12 +202,19 @@ def _follow_chain(run: Run) -> None:
 
 def _ingest_latest(run: Run) -> None:
     """Publish the five latest blocks, drain the topic and rebuild the marts."""
-    ingest.ingest_latest(run.node, run.topic, run.warehouse)
+    ingest.ingest_latest(run.node, run.topic, run.warehouse, run.options.wait)
 
 
 def _hourly_refresh(run: Run) -> None:
     """Ingest the last hour, check freshness, and rebuild and test the marts."""
-    ingest.hourly_refresh(run.node, run.topic, run.warehouse, run.options.now or datetime.now(UTC))
+    ingest.hourly_refresh(
+        run.node,
+        run.topic,
+        run.warehouse,
+        run.options.now or datetime.now(UTC),
+        wait=run.options.wait,
+        range_size=run.options.range_size or LIVE_RANGE_SIZE,
+    )
 
 
 def _backfill_node(run: Run) -> None:
@@ -209,6 +229,26 @@ def _backfill_indexer(run: Run) -> None:
     backfill_indexer(run.indexer, run.node, run.warehouse, scope)
 
 
+def _retry(run: Run) -> None:
+    """Fetch again what is still open of a plan's ranges, or of those in the failure ledger."""
+    failures = run.warehouse.open_failures()
+    wanted = failures.where(failures.source == run.options.source)
+    if run.options.plan:
+        wanted = run.spark.read.schema(BLOCK_RANGE).parquet(run.options.plan)
+    if run.options.source == "node":
+        retry_from_node(run.node, run.warehouse, wanted)
+    else:
+        retry_from_indexer(run.indexer, run.warehouse, wanted)
+
+
+def _merge_loads(run: Run) -> None:
+    """Merge old loads into few files, and list the replaced folders, which can be deleted."""
+    report = run.warehouse.merge_old_loads(timedelta(days=run.options.days), run.options.file_bytes)
+    logger.info("Merging turned %d files into %d", report.files_before, report.files_after)
+    for folder in report.left_over:
+        print(folder)
+
+
 def _build_marts(run: Run) -> None:
     """Rebuild the marts from the whole landing table."""
     run.warehouse.marts.rebuild(
@@ -231,16 +271,18 @@ def _dashboard(run: Run) -> None:
 
 
 def _sql(run: Run) -> None:
-    """Run Spark SQL on raw_transfers and the five models."""
+    """Run Spark SQL on raw_transfers, rollups, fetch_failures and the five models."""
     run.warehouse.landing.read().createOrReplaceTempView("raw_transfers")
-    run.warehouse.marts.register_views()
+    run.warehouse.rollups.read().createOrReplaceTempView("rollups")
+    run.warehouse.failures.read().createOrReplaceTempView("fetch_failures")
+    run.warehouse.marts.current().register_views()
     run.emit(run.spark.sql(run.options.statement))
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("warehouse", "node", "topic", "span", "lookback", "drain", "output")
+    names = ("warehouse", "node", "topic", "span", "lookback", "drain", "wait", "output")
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
-    warehouse, node, topic, span, lookback, drain, output = groups.values()
+    warehouse, node, topic, span, lookback, drain, wait, output = groups.values()
     warehouse.add_argument("--warehouse", required=True, help="root folder of the tables")
     warehouse.add_argument("--history", help="an earlier landing table to read where it lies")
     node.add_argument("--recorded", metavar="DIR", help=f"a data folder to use, not ${NODE_URL}")
@@ -248,6 +290,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     node.add_argument("--blocks-per-second", type=float, default=BLOCKS_PER_SECOND)
     node.add_argument("--concurrency", type=int, default=Endpoint.concurrency)
     node.add_argument("--requests-per-second", type=float, default=Endpoint.requests_per_second)
+    node.add_argument("--range-size", type=int, help="blocks per request or per indexer scan")
+    node.add_argument("--from-date", type=date.fromisoformat, help="the indexer's first day")
+    topic.add_argument("--batch-messages", type=int, default=BATCH_MESSAGES, help="most per batch")
     topic.add_argument("--kafka", metavar="SERVERS", help="brokers; without, the topic is a folder")
     topic.add_argument("--topic", default="transfers", help="name of the topic")
     topic.add_argument(
@@ -256,13 +301,21 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
         action="append",
         default=[],
         metavar=("NAME", "VALUE"),
-        help="an option of Spark's connector, such as maxOffsetsPerTrigger 1000",
+        help="an option of Spark's connector, such as kafka.security.protocol SSL",
     )
     span.add_argument("--start-block", type=int)
     span.add_argument("--end-block", type=int, help="inclusive")
     lookback.add_argument("--days", type=float, help="how far to look back if no span is given")
     drain.add_argument("--drain", action="store_true", help="stop when nothing is left to read")
     drain.add_argument("--interval", default=FLUSH_INTERVAL, help="time between batches otherwise")
+    wait.add_argument(
+        "--wait",
+        nargs="?",
+        const=ingest.CONSUMER_WAIT,
+        type=lambda seconds: timedelta(seconds=float(seconds)),
+        metavar="SECONDS",
+        help="a consumer is running: wait for it instead of draining the topic",
+    )
     output.add_argument("--output", metavar="DIR", help="write the result here as Parquet")
     output.add_argument("--show", type=int, default=200, help="rows to print without --output")
     return groups
@@ -288,11 +341,17 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "warehouse", "topic", "drain")
     stream.add_argument("job", choices=[*_MESSAGE_JOBS, *_TRANSFER_JOBS])
     add("follow-chain", _follow_chain, "warehouse", "node", "drain")
-    add("ingest-latest", _ingest_latest, "warehouse", "node", "topic")
-    hourly = add("hourly-refresh", _hourly_refresh, "warehouse", "node", "topic")
+    add("ingest-latest", _ingest_latest, "warehouse", "node", "topic", "wait")
+    hourly = add("hourly-refresh", _hourly_refresh, "warehouse", "node", "topic", "wait")
     hourly.add_argument("--now", type=_utc_time, help="ISO time by which freshness is measured")
     add("backfill-node", _backfill_node, "warehouse", "node", "span", "lookback")
     add("backfill-indexer", _backfill_indexer, "warehouse", "node", "span", "lookback")
+    retry = add("retry", _retry, "warehouse", "node")
+    retry.add_argument("--source", choices=["node", "indexer"], default="node")
+    retry.add_argument("--plan", metavar="DIR", help="a retry or resume plan, as Parquet")
+    merge = add("merge-loads", _merge_loads, "warehouse")
+    merge.add_argument("--days", type=int, default=MERGE_AFTER.days, help="age to merge beyond")
+    merge.add_argument("--file-bytes", type=int, default=MERGED_FILE_BYTES)
     marts = add("build-marts", _build_marts, "warehouse")
     marts.add_argument("--test", action="store_true", help="publish only if the data tests pass")
     marts.add_argument("--keep-replays", action="store_true", help="count every landed row")

@@ -1,19 +1,19 @@
-"""Backfills: history goes straight into the landing table, bypassing the topic."""
+"""Backfills: history goes straight into the landing table, bypassing the topic.
+
+A backfill only ever appends. Run again, it lands the ranges that are still missing and no others.
+"""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from chaintally.concurrency import run_together
-from chaintally.jobs.loads import IndexerLoad, NodeLoad
-from chaintally.operators.frames import literal_frame
+from chaintally.jobs.journal import Journal
+from chaintally.jobs.loads import IndexerLoad, Load, NodeLoad
 from chaintally.plans.spans import INDEXER_BACKFILL, NODE_BACKFILL, BlockSpan, Preset
+from chaintally.scratch import scratch_scope
 from chaintally.sources.indexer import Indexer
 from chaintally.sources.node import Node
-from chaintally.warehouse.layout import LOOKBACK_RUN, Warehouse
-from chaintally.warehouse.tables import LoadTable
+from chaintally.warehouse.layout import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -23,8 +23,9 @@ Scope = BlockSpan | timedelta | None
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """What a backfill stored. ``skipped`` counts failed ranges, or aborted scans."""
+    """What a run over a ``span`` added. ``skipped`` counts failed ranges, or aborted scans."""
 
+    span: BlockSpan | None
     load_id: str
     rows_inserted: int
     skipped: int
@@ -34,61 +35,35 @@ def backfill_node(
     node: Node, warehouse: Warehouse, scope: Scope = NODE_BACKFILL.lookback
 ) -> BackfillReport:
     """Load history from the node, going on past failed ranges, and update rollups and marts."""
-    with _pinned_span(scope, NODE_BACKFILL, node, warehouse) as span:
-        load = NodeLoad.fetch(node, span)
-        load.store(warehouse)
-        return _finish(warehouse, load.load_id, warehouse.failed_ranges)
+    span = _resolve(scope, NODE_BACKFILL, node)
+    with scratch_scope(warehouse.spark):
+        landed = Journal(warehouse, NodeLoad.SOURCE).landed_ranges()
+        return _store(NodeLoad.fetch(node, span, landed), span, warehouse)
 
 
 def backfill_indexer(
     indexer: Indexer, node: Node, warehouse: Warehouse, scope: Scope = INDEXER_BACKFILL.lookback
 ) -> BackfillReport:
     """Load history from the indexer and update rollups and marts. The node only gives the head."""
-    with _pinned_span(scope, INDEXER_BACKFILL, node, warehouse) as span:
-        load = IndexerLoad.fetch(indexer, span)
-        load.store(warehouse)
-        return _finish(warehouse, load.load_id, warehouse.aborted_scans)
-
-
-def _finish(warehouse: Warehouse, load_id: str, failures: LoadTable) -> BackfillReport:
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.rollups.refresh(warehouse.landing),
-        lambda: warehouse.marts.rebuild(warehouse.landing.read()),
-    )
-    report = BackfillReport(
-        load_id, warehouse.landing.read_load(load_id).count(), failures.read_load(load_id).count()
-    )
+    span = _resolve(scope, INDEXER_BACKFILL, node)
+    with scratch_scope(warehouse.spark):
+        landed = Journal(warehouse, IndexerLoad.SOURCE).landed_ranges()
+        return _store(IndexerLoad.fetch(indexer, span, landed), span, warehouse)
+
+
+def _store(load: Load, span: BlockSpan | None, warehouse: Warehouse) -> BackfillReport:
+    load_id = load.store(warehouse)
+    warehouse.marts.rebuild(warehouse.landing.read())
+    rows_inserted = warehouse.landing.read_load(load_id).count()
+    report = BackfillReport(span, load_id, rows_inserted, load.failed_ranges().count())
     logger.info("Backfill finished: %s", report)
     return report
 
 
-@contextmanager
-def _pinned_span(
-    scope: Scope, preset: Preset, node: Node, warehouse: Warehouse
-) -> Iterator[BlockSpan | None]:
-    """Resolve a lookback to a span, and keep that span on record until the backfill has finished.
-
-    The head moves on while a stopped backfill waits for its rerun. Resolved anew, the lookback
-    would name another load, and the rows written before the stop would be there twice.
-    """
+def _resolve(scope: Scope, preset: Preset, node: Node) -> BlockSpan | None:
     if not isinstance(scope, timedelta):
-        yield scope
-        return
-
-    stopped = warehouse.lookback_runs.read_load(preset.name).where("NOT finished").first()
-    if stopped:
-        span = BlockSpan(stopped.start_block, stopped.end_block)
-        logger.warning("Resuming the unfinished backfill of blocks %s", span)
-    else:
-        span = replace(preset, lookback=scope).span(node.head(), node.blocks_per_second)
+        return scope
+    span = replace(preset, lookback=scope).span(node.head(), node.blocks_per_second)
     if span is None:
         raise ValueError("The node has no head to look back from")
-
-    def record(finished: bool) -> None:
-        run = literal_frame(warehouse.spark, LOOKBACK_RUN, [(span.start, span.end, finished)])
-        warehouse.lookback_runs.append(run, preset.name)
-
-    record(finished=False)
-    yield span
-    record(finished=True)
+    return span

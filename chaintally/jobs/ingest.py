@@ -1,7 +1,7 @@
 """Live ingestion: from the node through the topic to the landing table and the marts."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from chaintally.warehouse.layout import Warehouse
 
 logger = logging.getLogger(__name__)
 
+CONSUMER_WAIT = timedelta(seconds=600)
+
 
 def _publish(logs: DataFrame, topic: Topic, warehouse: Warehouse, load_id: str) -> int:
     judged = judge_logs(logs)
@@ -28,49 +30,73 @@ def _publish(logs: DataFrame, topic: Topic, warehouse: Warehouse, load_id: str)
     return published
 
 
-def _drain(topic: Topic, warehouse: Warehouse) -> None:
-    """Land every valid message, so that staging picks among versions and batching cannot."""
-    TopicConsumer(warehouse, dedupe=False).drain(topic.stream())
+def _consume(topic: Topic, warehouse: Warehouse, wait: timedelta | None) -> None:
+    """Wait for a running consumer, or else land every valid message here and now."""
+    consumer = TopicConsumer(warehouse, dedupe=False)
+    if wait is None:
+        consumer.drain(topic.stream())
+    else:
+        consumer.await_end_of(topic, wait)
 
 
 def produce_range(
-    node: Node, topic: Topic, warehouse: Warehouse, start_block: int, end_block: int
+    node: Node,
+    topic: Topic,
+    warehouse: Warehouse,
+    start_block: int,
+    end_block: int,
+    range_size: int = LIVE_RANGE_SIZE,
 ) -> int:
     """Publish one message per transfer in the blocks, quarantine bad logs, and return the count.
 
-    The span is fetched in ranges of 2,000 blocks. A start above the end raises ``ValueError``, and
-    a message that the topic does not take fails the job.
+    The span is fetched in ranges of ``range_size``. A start above the end raises ``ValueError``,
+    and a message that the topic does not take fails the job.
     """
     span = BlockSpan(start_block, end_block)
-    return _publish(node.scan(span, LIVE_RANGE_SIZE), topic, warehouse, f"produce-{span}")
+    return _publish(node.scan(span, range_size), topic, warehouse, f"produce-{span}")
 
 
-def ingest_latest(node: Node, topic: Topic, warehouse: Warehouse) -> int:
+def ingest_latest(
+    node: Node, topic: Topic, warehouse: Warehouse, wait: timedelta | None = None
+) -> int:
     """Publish the five blocks below the head, drain the topic and rebuild the marts.
 
+    With ``wait``, a consumer is already running, and gets that long to reach the end of the topic.
     Returns the number of messages published. A failing stage raises, and the later ones do not run.
     """
     span = LATEST.span(node.head())
     published = produce_range(node, topic, warehouse, span.start, span.end) if span else 0
-    _drain(topic, warehouse)
+    _consume(topic, warehouse, wait)
     warehouse.marts.rebuild(warehouse.landing.read())
     return published
 
 
-def hourly_refresh(node: Node, topic: Topic, warehouse: Warehouse, now: datetime) -> int:
+def hourly_refresh(
+    node: Node,
+    topic: Topic,
+    warehouse: Warehouse,
+    now: datetime,
+    *,
+    wait: timedelta | None = None,
+    range_size: int = LIVE_RANGE_SIZE,
+    polls: DataFrame | None = None,
+) -> int:
     """Ingest the last hour of blocks, then rebuild the marts behind two gates.
 
-    Runs that are due together are caught up together, each block once. ``GateFailed`` names the
-    stage if nothing recent has landed by ``now`` or the new fact mart fails a test; the published
-    marts then stay as they are. Returns the number of messages published.
+    The runs of all ``polls``, by default those that are due, are caught up together, each block
+    once. With ``wait``, a consumer is already running: the job leaves it alone and waits that long
+    for it. ``GateFailed`` names the stage if the wait runs out, nothing recent has landed by
+    ``now`` or the new fact mart fails a test; the published marts then stay as they are. Returns
+    the number of messages published.
     """
-    spans = checkpoint(catch_up_spans(node.polls(), HOURLY.lookback_blocks(node.blocks_per_second)))
+    lookback = HOURLY.lookback_blocks(node.blocks_per_second)
+    spans = checkpoint(catch_up_spans(polls or node.polls(), lookback))
     first_block, last_block = spans.agg(F.min("start_block"), F.max("end_block")).first()
     published = 0
     if first_block is not None:
         load_id = f"hourly-{BlockSpan(first_block, last_block)}"
-        published = _publish(node.scan_spans(spans), topic, warehouse, load_id)
-    _drain(topic, warehouse)
+        published = _publish(node.scan_spans(spans, range_size), topic, warehouse, load_id)
+    _consume(topic, warehouse, wait)
     require_fresh(warehouse.landing, now)
     warehouse.marts.rebuild(warehouse.landing.read(), tested=True)
     return published

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.decoding import pages
 from chaintally.decoding.headers import blocks_missing_time, repair_times
 from chaintally.decoding.logs import judge_logs
-from chaintally.decoding.pages import ABORTED, judge_pages, page_logs, scan_endings, walked_pages
 from chaintally.decoding.replies import deciding_attempts, judge_replies, reply_logs
 from chaintally.functions.amounts import total
+from chaintally.jobs.journal import Journal
 from chaintally.operators.frames import union_all
 from chaintally.operators.membership import broadcast_if_small
 from chaintally.plans.spans import BlockSpan
@@ -22,27 +24,62 @@ from chaintally.sources.node import BACKFILL_ATTEMPTS, Node
 from chaintally.warehouse.layout import Warehouse
 
 _ATTEMPT = ["request_id", "attempt"]
+_UNIT = ["unit_id", *BLOCK_RANGE.names]
 
 
 @dataclass(frozen=True)
-class NodeLoad:
-    """A node backfill, decided but not yet stored.
+class Load:
+    """What a source has answered, decided but not yet stored.
 
-    ``requests`` has each request's deciding attempt, with a ``reason`` if its range is given up.
-    ``logs`` has the judged logs of the other requests, with their times repaired.
+    ``units`` has the deciding reply of each request or scan, with a ``reason`` if it is given up.
+    ``logs`` has the judged logs of the others, each with its ``unit_id``.
     """
 
-    load_id: str
-    requests: DataFrame
+    SOURCE: ClassVar[str]
+
+    units: DataFrame
     logs: DataFrame
 
+    def served_ranges(self) -> DataFrame:
+        """The units that were answered in full."""
+        return self.units.where(F.isnull("reason")).select(*_UNIT)
+
+    def failed_ranges(self) -> DataFrame:
+        """The units given up, as entries for the failure ledger."""
+        failed = self.units.where(F.isnotnull("reason")).withColumn("source", F.lit(self.SOURCE))
+        return failed.withColumnRenamed("fetched_at", "failed_at")
+
+    def without(self, landed: DataFrame | None) -> Self:
+        """The load less the units that have landed before, whatever became of them this time."""
+        if landed is None:
+            return self
+        known = broadcast_if_small(self.units.join(landed, _UNIT, "left_semi").select("unit_id"))
+        units, logs = (rows.join(known, "unit_id", "left_anti") for rows in (self.units, self.logs))
+        return replace(self, units=units, logs=logs)
+
+    def store(self, warehouse: Warehouse) -> str:
+        """Record the failures, quarantine the bad logs and land the rest; return the load's id."""
+        warehouse.failures.record(self.failed_ranges())
+        return Journal(warehouse, self.SOURCE).land(self.served_ranges(), self.logs)
+
+
+class NodeLoad(Load):
+    """A load whose units are requests, each decided by its first good attempt or its last."""
+
+    SOURCE = "node"
+
     @classmethod
-    def fetch(cls, node: Node, span: BlockSpan | None) -> NodeLoad:
-        """Get and parse the replies for a span, or for all blocks, and the headers they need.
+    def fetch(cls, node: Node, span: BlockSpan | None, landed: DataFrame | None = None) -> NodeLoad:
+        """Get what has not ``landed`` of a span, or of all blocks."""
+        return cls.of(node.replies(span, landed), node).without(landed)
+
+    @classmethod
+    def of(cls, replies: DataFrame, node: Node) -> NodeLoad:
+        """Parse replies, and get the headers that they need.
 
         A range is all or nothing: one log whose block has no header makes it ``missing_header``.
         """
-        replies = node.replies(span).where(F.col("attempt") <= BACKFILL_ATTEMPTS)
+        replies = replies.where(F.col("attempt") <= BACKFILL_ATTEMPTS)
         unpacked = reply_logs(judge_replies(replies), keep_empty=True).drop("block_hash", "address")
         unpacked = materialize(unpacked, "node-logs")
         item, ok = F.col("item_number"), F.col("outcome") == "ok"
@@ -54,19 +91,14 @@ class NodeLoad:
         # Good attempts that go unused are the exception, so they are what is joined to the logs.
         unused = attempts.where(ok).join(requests.where(F.isnull("reason")), _ATTEMPT, "left_anti")
         used = repaired.join(broadcast_if_small(unused.select(*_ATTEMPT)), _ATTEMPT, "left_anti")
-        return cls(f"node-{span or 'all'}", requests, judge_logs(used))
-
-    def failed_ranges(self) -> DataFrame:
-        """The ranges given up, with the time of their deciding attempt and the reason."""
-        return self.requests.where(F.isnotnull("reason")).select(
-            "request_id", *BLOCK_RANGE.names, F.col("fetched_at").alias("failed_at"), "reason"
-        )
+        names = {"request_id": "unit_id", "attempt": "reply_number"}
+        return cls(requests.withColumnsRenamed(names), judge_logs(used.withColumnsRenamed(names)))
 
     def summary(self) -> DataFrame:
         """One row of totals: what was asked for, what was skipped and what became of the logs."""
         blocks = (F.col("end_block") - F.col("start_block") + 1).alias("blocks")
         is_request, failed = F.isnotnull("blocks"), F.isnotnull("reason")
-        return union_all([self.requests.select("reason", blocks), self.logs.select("reason")]).agg(
+        return union_all([self.units.select("reason", blocks), self.logs.select("reason")]).agg(
             F.count_if(is_request).alias("requests"),
             total("blocks").alias("blocks_requested"),
             F.count_if(is_request & failed).alias("ranges_skipped"),
@@ -75,11 +107,6 @@ class NodeLoad:
             F.count_if(~is_request & failed).alias("logs_rejected"),
         )
 
-    def store(self, warehouse: Warehouse) -> None:
-        """Record the failed ranges, quarantine the bad logs and land the rest."""
-        warehouse.failed_ranges.append(self.failed_ranges(), self.load_id)
-        warehouse.land_logs(self.logs, "node", self.load_id)
-
 
 def _with_failure_reason(requests: DataFrame, repaired_logs: DataFrame) -> DataFrame:
     unresolved = repaired_logs.where(F.col("time_source") == "unresolved")
@@ -89,30 +116,28 @@ def _with_failure_reason(requests: DataFrame, repaired_logs: DataFrame) -> DataF
     return joined.withColumn("reason", reason).drop("count")
 
 
-@dataclass(frozen=True)
-class IndexerLoad:
-    """An indexer backfill, decided but not yet stored.
+class IndexerLoad(Load):
+    """A load whose units are scans, each decided by the page at which it ends."""
 
-    ``scans`` says how each scan ended, and ``logs`` has the judged events of those not aborted.
-    """
+    SOURCE = "indexer"
 
-    load_id: str
-    scans: DataFrame
-    logs: DataFrame
+    @classmethod
+    def fetch(
+        cls, indexer: Indexer, span: BlockSpan | None, landed: DataFrame | None = None
+    ) -> IndexerLoad:
+        """Get what has not ``landed`` of a span, or of all blocks."""
+        return cls.of(indexer.pages(span, landed)).without(landed)
 
     @classmethod
-    def fetch(cls, indexer: Indexer, span: BlockSpan | None) -> IndexerLoad:
-        """Get and parse the pages for a span, or for all blocks.
+    def of(cls, replies: DataFrame) -> IndexerLoad:
+        """Parse pages.
 
         An indexer always knows an event's time, so an event without one is malformed, not undated.
         """
-        pages = materialize(judge_pages(indexer.pages(span)), "indexer-pages")
-        scans = checkpoint(scan_endings(pages))
-        walked = walked_pages(pages, scans.where(F.col("ending") != ABORTED))
-        logs = judge_logs(page_logs(walked), require_time=True)
-        return cls(f"indexer-{span or 'all'}", scans, logs)
-
-    def store(self, warehouse: Warehouse) -> None:
-        """Record the aborted scans, quarantine the bad events and land the rest."""
-        warehouse.aborted_scans.append(self.scans.where(F.col("ending") == ABORTED), self.load_id)
-        warehouse.land_logs(self.logs, "indexer", self.load_id)
+        judged = materialize(pages.judge_pages(replies), "indexer-pages")
+        endings = checkpoint(pages.scan_endings(judged))
+        scans = checkpoint(pages.with_last_replies(endings, judged))
+        walked = pages.walked_pages(judged, endings.where(F.col("ending") != pages.ABORTED))
+        logs = judge_logs(pages.page_logs(walked), require_time=True)
+        names = {"scan_id": "unit_id", "end_page": "reply_number"}
+        return cls(scans.withColumnsRenamed(names), logs.withColumnsRenamed(names))

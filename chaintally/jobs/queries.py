@@ -7,25 +7,31 @@ from pyspark.sql import functions as F
 
 from chaintally.chain import DEFAULT_CONTRACT
 from chaintally.concurrency import run_together
+from chaintally.decoding.logs import contract_logs, judge_logs
 from chaintally.decoding.messages import judge_messages, to_wire_types, valid_transfers
 from chaintally.functions.numerals import hex_to_long
-from chaintally.functions.times import latest_time
+from chaintally.functions.times import latest_time, utc_day
 from chaintally.jobs import ingest
 from chaintally.jobs.backfill import backfill_indexer, backfill_node
 from chaintally.jobs.loads import IndexerLoad, NodeLoad
+from chaintally.jobs.retry import retry_from_node, retry_progress
 from chaintally.operators.frames import empty_frame
+from chaintally.plans.polls import latest_answered
+from chaintally.plans.recovery import parse_failure_lines, retry_plan
 from chaintally.plans.spans import LIVE_RANGE_SIZE, BlockSpan
 from chaintally.quality import audits
 from chaintally.quality.gates import FRESHNESS_GATE, GateFailed
 from chaintally.schemas import BLOCK_RANGE, LOG_PAYLOAD, TRANSFER_COLUMNS, schema
-from chaintally.scratch import scratch_path
+from chaintally.scratch import materialize, scratch_path
 from chaintally.sources.indexer import RecordedIndexer
-from chaintally.sources.node import RecordedNode
-from chaintally.sources.tables import read_table
-from chaintally.sources.topic import FolderTopic
-from chaintally.streaming.consumers import TOPIC_FEED
+from chaintally.sources.node import BACKFILL_ATTEMPTS, Node, RecordedNode
+from chaintally.sources.tables import read_table, stream_table
+from chaintally.sources.topic import BATCH_MESSAGES, FolderTopic
+from chaintally.streaming.consumers import TOPIC_FEED, TopicConsumer
+from chaintally.streaming.follower import CHAIN_FEED
+from chaintally.warehouse.conflicts import RESOLVED, FeedResolution
 from chaintally.warehouse.landing import feed_accounts
-from chaintally.warehouse.layout import FAILED_RANGE, Warehouse
+from chaintally.warehouse.layout import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -44,14 +50,15 @@ def scan_logs_by_range(
     contract: str = DEFAULT_CONTRACT,
     span: BlockSpan | None = None,
     range_size: int = LIVE_RANGE_SIZE,
+    node: Node | None = None,
 ) -> DataFrame:
     """A contract's Transfer logs with their request ranges; by default, first block to head.
 
-    This is ``Node.scan`` on a recording. On a live ``RpcNode`` the same call sends each range as a
+    The default ``node`` plays back the folder's recording. A live ``RpcNode`` sends each range as a
     request, tries a failing one four times, and then aborts.
     """
     scanned = schema(BLOCK_RANGE, LOG_PAYLOAD)
-    node = RecordedNode(spark, data_dir, contract)
+    node = node or RecordedNode(spark, data_dir, contract)
     if span is None:
         recorded = read_table(spark, data_dir, "rpc_logs")
         first, head = recorded.agg(F.min(hex_to_long("block_number"))).first()[0], node.head()
@@ -76,21 +83,51 @@ def ingest_latest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, topic = _warehouse_with_history(spark, data_dir), _new_topic(spark)
     topic.append(read_table(spark, data_dir, "transfer_messages"))
     ingest.ingest_latest(RecordedNode(spark, data_dir), topic, warehouse)
-    return warehouse.marts.daily.read()
+    return warehouse.marts.current().daily.read()
 
 
-def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly mart after all recorded hourly runs; empty if the data is stale at the last."""
-    warehouse, node = _warehouse_with_history(spark, data_dir), RecordedNode(spark, data_dir)
-    now = latest_time(node.polls(), "polled_at")
+def _refresh_unless_stale(*arguments, **options) -> None:
     try:
-        if now:
-            ingest.hourly_refresh(node, _new_topic(spark), warehouse, now)
+        ingest.hourly_refresh(*arguments, **options)
     except GateFailed as halt:
         if halt.stage != FRESHNESS_GATE:
             raise
         logger.error("No mart was published. %s", halt)
-    return warehouse.marts.hourly.read()
+
+
+def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly mart after all recorded hourly runs; empty if the data is stale at the last."""
+    warehouse, node = _warehouse_with_history(spark, data_dir), RecordedNode(spark, data_dir)
+    if now := latest_time(node.polls(), "polled_at"):
+        _refresh_unless_stale(node, _new_topic(spark), warehouse, now)
+    return warehouse.marts.current().hourly.read()
+
+
+def refresh_beside_consumer(
+    spark: SparkSession, data_dir: str, batch_messages: int = BATCH_MESSAGES
+) -> DataFrame:
+    """Each day's landed rows and mart figures after an hourly run beside a standing consumer."""
+    warehouse, node = _warehouse_with_history(spark, data_dir), RecordedNode(spark, data_dir)
+    topic = FolderTopic(spark, scratch_path(spark, "topic"), batch_messages=batch_messages)
+    topic.append(read_table(spark, data_dir, "transfer_messages"))
+    poll, wait = latest_answered(node.polls()), ingest.CONSUMER_WAIT
+    consumer = TopicConsumer(warehouse, dedupe=False).start(topic.stream(), interval="1 second")
+    try:
+        if now := latest_time(poll, "polled_at"):
+            _refresh_unless_stale(node, topic, warehouse, now, wait=wait, polls=poll)
+        consumer.processAllAvailable()
+    finally:
+        consumer.stop()
+
+    version, figures = warehouse.marts.current(), ("transfer_count", "volume_tokens")
+    consumed = F.count_if(F.col("feed") == TOPIC_FEED)
+    return (
+        version.covered(warehouse.landing.read())
+        .groupBy(utc_day("block_timestamp").alias("day"))
+        .agg(F.count("*").alias("landed_rows"), consumed.alias("consumed_rows"))
+        .join(version.daily.read().select("day", *figures), "day", "left")
+        .withColumns({name: F.zeroifnull(name) for name in figures})
+    )
 
 
 def backfill_from_node(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +148,29 @@ def backfill_from_indexer(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure log after a node backfill: the ranges it gave up, when and why."""
     load = NodeLoad.fetch(RecordedNode(spark, data_dir), span=None)
-    failure_log = Warehouse.scratch(spark).failed_ranges
-    failure_log.append(load.failed_ranges(), load.load_id)
-    return failure_log.read().select(*FAILED_RANGE.names)
+    ledger = Warehouse.scratch(spark).failures
+    ledger.record(load.failed_ranges())
+    request_id = F.col("unit_id").alias("request_id")
+    return ledger.read().select(request_id, *BLOCK_RANGE.names, "failed_at", "reason")
+
+
+def fetch_failure_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges and scans that both backfills give up, with status and the provider's words."""
+    ledger = Warehouse.scratch(spark).failures
+    ledger.record(NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).failed_ranges())
+    ledger.record(IndexerLoad.fetch(RecordedIndexer(spark, data_dir), span=None).failed_ranges())
+    return ledger.read()
+
+
+def retry_failed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three more runs recover of the ranges in the failure log, and what stays open."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    failures = parse_failure_lines(read_table(spark, data_dir, "failure_lines"))
+    plan = materialize(retry_plan(failures), "retry-plan")
+    for run in range(1, BACKFILL_ATTEMPTS + 1):
+        node = RecordedNode(spark, data_dir, attempt=run)
+        retry_from_node(node, warehouse, plan, rebuild_marts=run == BACKFILL_ATTEMPTS)
+    return retry_progress(plan, warehouse, NodeLoad.SOURCE)
 
 
 def backfill_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +184,7 @@ def _land_recorded_feeds(warehouse: Warehouse, data_dir: str) -> DataFrame:
     messages = judge_messages(read_table(spark, data_dir, "transfer_messages"))
     run_together(
         spark,
-        lambda: warehouse.landing.land(valid_transfers(messages), TOPIC_FEED, "topic-all"),
+        lambda: warehouse.land(valid_transfers(messages), TOPIC_FEED, "topic-all"),
         lambda: NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).store(warehouse),
         lambda: IndexerLoad.fetch(RecordedIndexer(spark, data_dir), span=None).store(warehouse),
     )
@@ -145,3 +202,26 @@ def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often history, the topic and the backfills differ about the events that they share."""
     landed = _land_recorded_feeds(_warehouse_with_history(spark, data_dir), data_dir)
     return audits.feed_agreement(landed)
+
+
+def resolve_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trusted row per event, with the feed that won and the fields in dispute."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    resolution = FeedResolution(spark, f"{warehouse.root}/feed_resolution")
+    resolution.rebuild(_land_recorded_feeds(warehouse, data_dir))
+    return resolution.resolved.read().select(*RESOLVED.names)
+
+
+def rollups_follow_every_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rollups after the topic, the fetched logs and both backfills have landed on history."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    messages = stream_table(spark, data_dir, "transfer_messages")
+    logs = judge_logs(contract_logs(read_table(spark, data_dir, "rpc_logs")))
+    run_together(
+        spark,
+        lambda: TopicConsumer(warehouse, dedupe=False).drain(messages),
+        lambda: warehouse.land_logs(logs, CHAIN_FEED, "fetched-logs"),
+        lambda: NodeLoad.fetch(RecordedNode(spark, data_dir), span=None).store(warehouse),
+        lambda: IndexerLoad.fetch(RecordedIndexer(spark, data_dir), span=None).store(warehouse),
+    )
+    return warehouse.rollups.read()

@@ -16,7 +16,7 @@ from chaintally.functions.times import hour_of_day, in_period, midnight
 from chaintally.marts.store import Marts
 from chaintally.operators.frames import fan_out, union_all
 from chaintally.schemas import DOUBLE
-from chaintally.warehouse.tables import Table
+from chaintally.warehouse.tables import Table, within_period
 
 TOP_ADDRESSES = 10
 TRAILING_WINDOW_HOURS = (1, 24, 168, 336)
@@ -141,13 +141,14 @@ def all_panels(
 ) -> DataFrame:
     """All thirteen panels as ``panel``, ``label`` and ``reading``, in a single query.
 
-    They cover all history, or the UTC days from ``since`` up to but excluding ``until``.
+    They show the current version of the marts and only the landed rows that it covers: all of
+    history, or the UTC days from ``since`` up to but excluding ``until``.
     """
-    moments = [day and midnight(day) for day in (since, until)]
-    landed = landed.where(in_period("block_timestamp", *moments))
-    fact = marts.fact.read().where(in_period("block_timestamp", *moments))
-    hourly = marts.hourly.read().where(in_period("hour", *moments))
-    daily = marts.daily.read().where(in_period("day", since, until))
+    version, moments = marts.current(), [day and midnight(day) for day in (since, until)]
+    landed = version.covered(within_period(landed, "block_timestamp", *moments))
+    fact = version.fact.read_period(*moments)
+    hourly = version.hourly.read().where(in_period("hour", *moments))
+    daily = version.daily.read().where(in_period("day", since, until))
 
     overall, day = F.lit("all"), F.col("day")
     return union_all(

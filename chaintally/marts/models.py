@@ -1,5 +1,7 @@
 """The models: staging, enrichment, and the fact, hourly and daily marts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,24 +75,29 @@ def fct_transfers(transfers: DataFrame) -> DataFrame:
     return int_transfers_enriched(nonzero(transfers))
 
 
-def _activity(transfers: DataFrame, period: Column, approximate: bool) -> DataFrame:
+def _activity(transfers: DataFrame, period: Column, approximate: bool, *more: Column) -> DataFrame:
     return transfers.groupBy(period).agg(
         F.count("*").alias("transfer_count"),
         total_tokens().alias("volume_tokens"),
         count_different("from_address", approximate).alias("unique_senders"),
+        *more,
     )
 
 
-def fct_hourly_activity(transfers: DataFrame, approximate: bool = False) -> DataFrame:
-    """Transfers, volume and senders per UTC hour, ascending. Zero amounts count."""
+def fct_hourly_activity(
+    transfers: DataFrame, approximate: bool = False, more: Sequence[Column] = ()
+) -> DataFrame:
+    """Transfers, volume, senders and any ``more`` per UTC hour, ascending. Zero amounts count."""
     hour = utc_hour("block_timestamp").alias("hour")
-    return _activity(transfers, hour, approximate).orderBy("hour")
+    return _activity(transfers, hour, approximate, *more).orderBy("hour")
 
 
-def fct_daily_summary(transfers: DataFrame, approximate: bool = False) -> DataFrame:
+def fct_daily_summary(
+    transfers: DataFrame, approximate: bool = False, more: Sequence[Column] = ()
+) -> DataFrame:
     """Transfers, volume, senders and mean amount per UTC day, ascending. Zero amounts count."""
     return (
-        _activity(transfers, utc_day("block_timestamp").alias("day"), approximate)
+        _activity(transfers, utc_day("block_timestamp").alias("day"), approximate, *more)
         .withColumn("avg_amount_tokens", ratio("volume_tokens", "transfer_count"))
         .orderBy("day")
     )

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.times import EPOCH, latest_time
 from chaintally.marts import dashboard, models
+from chaintally.marts.drill import publishing_drill
 from chaintally.marts.incremental import IncrementalDailyMart, compare_days
 from chaintally.marts.models import read_transfers
+from chaintally.marts.redating import RedatedMarts
 from chaintally.marts.store import Marts
 from chaintally.scratch import checkpoint, scratch_path
 from chaintally.sources.tables import read_table
@@ -43,8 +45,31 @@ def fct_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild all marts under ``target``, by default a scratch folder, and total each model."""
     marts = Marts(spark, target or scratch_path(spark, "marts"))
-    marts.rebuild(read_table(spark, data_dir, "raw_transfers"))
-    return marts.control_totals()
+    return marts.rebuild(read_table(spark, data_dir, "raw_transfers")).control_totals()
+
+
+def _split_by_ingestion(landed: DataFrame, held_back: timedelta) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("ingested_at") < (latest_time(landed, "ingested_at") or EPOCH) - held_back
+    return landed.where(is_earlier), landed.where(~is_earlier)
+
+
+def publish_mart_versions(
+    spark: SparkSession, data_dir: str, held_back: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """What readers find in the marts after a failed rebuild, and after the next good one."""
+    loads = _split_by_ingestion(read_table(spark, data_dir, "raw_transfers"), held_back)
+    warehouse = Warehouse.scratch(spark)
+    return publishing_drill(*loads, warehouse.landing, warehouse.marts)
+
+
+def redate_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The fact mart with a known or estimated time for its undated transfers."""
+    marts = RedatedMarts(spark, target or scratch_path(spark, "warehouse"))
+    headers = read_table(spark, data_dir, "block_headers")
+    marts.rebuild(read_table(spark, data_dir, "raw_transfers"), headers)
+    return marts.fact.read().select(
+        "event_id", "block_number", "block_timestamp", "amount_tokens", "time_source"
+    )
 
 
 def incremental_mart_refresh(
@@ -52,11 +77,11 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """How each day of a stored daily mart changes when the last week's rows are applied to it."""
     landed = read_table(spark, data_dir, "raw_transfers")
-    is_earlier = F.col("ingested_at") < (latest_time(landed, "ingested_at") or EPOCH) - held_back
+    earlier, arrived = _split_by_ingestion(landed, held_back)
     mart = IncrementalDailyMart(spark, scratch_path(spark, "daily-mart"))
-    mart.build(landed.where(is_earlier))
+    mart.build(earlier)
     before = checkpoint(mart.read())
-    mart.apply(landed.where(is_earlier), landed.where(~is_earlier))
+    mart.apply(earlier, arrived)
     return compare_days(before, mart.read())
 
 

@@ -1,68 +1,60 @@
-"""Building the marts as tables and exposing all five models by name."""
+"""Building the marts as versions that are published whole, and exposing the models by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.concurrency import run_together
 from chaintally.functions.amounts import total, total_tokens
+from chaintally.functions.times import utc_month
 from chaintally.marts import models
 from chaintally.operators.frames import union_all
 from chaintally.quality.gates import require_valid_fact
-from chaintally.schemas import STRING, TRANSFER_COLUMNS, schema
-from chaintally.warehouse.tables import Table
+from chaintally.schemas import INT, LONG, STRING, TRANSFER_COLUMNS, schema
+from chaintally.warehouse.landing import HISTORY_FEED
+from chaintally.warehouse.publishing import Publications
+from chaintally.warehouse.tables import LOAD_ID, MONTH, Table
 
 _FACT, _ZERO = "fct_transfers", "zero_transfers"
+_COVERED_LOAD = schema(**{LOAD_ID: STRING}, landed_rows=LONG)
 
 
-class Marts:
-    """The fact, hourly and daily marts under one folder.
+class MartVersion:
+    """The fact, hourly and daily marts of one state of the landing table, and the ``loads`` in it.
 
     The hourly and daily marts count the zero transfers that the fact mart leaves out. The pass
     that writes the fact mart therefore puts those in a folder beside it, and the other two marts
     read three columns of both instead of deduplicating the landing table again.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        split = schema(models.ENRICHED, part=STRING)
-        self._transfers = Table(spark, f"{path}/transfers", split, partition_by=["part"])
-        self.fact = Table(spark, f"{path}/transfers/part={_FACT}", models.ENRICHED)
+    def __init__(self, spark: SparkSession, path: str, number: int = 0) -> None:
+        self.number = number
+        self.transfers = Table(
+            spark,
+            f"{path}/transfers",
+            schema(models.ENRICHED, part=STRING, **{MONTH: INT}),
+            partition_by=["part", MONTH],
+            sort_by=["block_timestamp"],
+        )
+        self.fact = Table(
+            spark, f"{path}/transfers/part={_FACT}", models.ENRICHED, month_of="block_timestamp"
+        )
         self.hourly = Table(spark, f"{path}/fct_hourly_activity", models.HOURLY_ACTIVITY)
         self.daily = Table(spark, f"{path}/fct_daily_summary", models.DAILY_SUMMARY)
+        self.loads = Table(spark, f"{path}/loads", _COVERED_LOAD)
 
-    def rebuild(
-        self,
-        landed: DataFrame,
-        *,
-        tested: bool = False,
-        dedupe: bool = True,
-        approximate: bool = False,
-    ) -> None:
-        """Replace all three marts from the whole landing table and register the models as views.
-
-        With ``tested``, the new fact mart must pass its data tests first; if it does not,
-        ``GateFailed`` is raised and the published marts stay as they are.
-        """
-        enriched = models.int_transfers_enriched(models.stg_transfers(landed, dedupe))
-        if tested:
-            require_valid_fact(models.nonzero(enriched))
-        part = F.when(F.col("amount_raw") != 0, _FACT).otherwise(_ZERO)
-        self._transfers.replace(enriched.withColumn("part", part))
-
-        stored = self._transfers.read()
-        run_together(
-            stored.sparkSession,
-            lambda: self.hourly.replace(models.fct_hourly_activity(stored, approximate)),
-            lambda: self.daily.replace(models.fct_daily_summary(stored, approximate)),
-        )
-        self.register_views()
+    def covered(self, landed: DataFrame) -> DataFrame:
+        """The landed rows that this version was built from; all, if they do not name their load."""
+        if LOAD_ID not in landed.columns:
+            return landed
+        return landed.join(self.loads.read(), LOAD_ID, "left_semi")
 
     def read_models(self) -> dict[str, DataFrame]:
-        """The five models by name, as of the last rebuild."""
-        enriched = self._transfers.read().drop("part")
+        """The five models by name."""
+        enriched = self.transfers.read().drop("part", MONTH)
         return {
             "stg_transfers": enriched.select(*TRANSFER_COLUMNS),
             "int_transfers_enriched": enriched,
-            "fct_transfers": self.fact.read(),
+            "fct_transfers": self.fact.read().drop(MONTH),
             "fct_hourly_activity": self.hourly.read(),
             "fct_daily_summary": self.daily.read(),
         }
@@ -80,6 +72,66 @@ class Marts:
         )
 
 
+class Marts:
+    """The published versions of the marts under one folder. A reader takes one and stays on it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._versions = Publications(spark, path)
+
+    def current(self) -> MartVersion:
+        """The latest version. Before the first, that is number 0, with empty marts."""
+        folders = [f"{self.path}/none", *self._versions.folders()]
+        return MartVersion(self.spark, folders[-1], len(folders) - 1)
+
+    def version(self, number: int) -> MartVersion:
+        """A published version, counted from 1."""
+        folders = dict(enumerate(self._versions.folders(), start=1))
+        return MartVersion(self.spark, folders[number], number)
+
+    def rebuild(
+        self,
+        landed: DataFrame,
+        *,
+        tested: bool = False,
+        dedupe: bool = True,
+        approximate: bool = False,
+    ) -> MartVersion:
+        """Publish a version of the whole landing table, and register its models as views.
+
+        With ``tested``, the written fact mart must pass its data tests, or ``GateFailed`` is
+        raised. After any failure the current version is the same as before.
+        """
+        with self._versions.draft() as folder:
+            draft = MartVersion(self.spark, folder)
+            enriched = models.int_transfers_enriched(models.stg_transfers(landed, dedupe))
+            part = F.when(F.col("amount_raw") != 0, _FACT).otherwise(_ZERO)
+            placed = enriched.withColumns({"part": part, MONTH: utc_month("block_timestamp")})
+            load = F.col(LOAD_ID) if LOAD_ID in landed.columns else F.lit(HISTORY_FEED)
+            loads = landed.groupBy(load.alias(LOAD_ID)).agg(F.count("*").alias("landed_rows"))
+            run_together(
+                self.spark,
+                lambda: draft.transfers.replace(placed),
+                lambda: draft.loads.replace(loads),
+            )
+            if tested:
+                require_valid_fact(draft.fact.read())
+            self.summarize(draft, approximate)
+        published = self.current()
+        published.register_views()
+        return published
+
+    def summarize(self, draft: MartVersion, approximate: bool) -> None:
+        """Write a draft's hourly and daily marts from its stored transfers."""
+        stored = draft.transfers.read()
+        run_together(
+            self.spark,
+            lambda: draft.hourly.replace(models.fct_hourly_activity(stored, approximate)),
+            lambda: draft.daily.replace(models.fct_daily_summary(stored, approximate)),
+        )
+
+
 def _control_total(model: DataFrame) -> DataFrame:
     if "transfer_count" in model.columns:
         transfers, volume = total("transfer_count"), total("volume_tokens")

@@ -42,15 +42,15 @@ def block_pace_by_day(landed: DataFrame, lookback: int = HOURLY_LOOKBACK) -> Dat
     )
 
 
-def estimate_times(undated: DataFrame, landed: DataFrame) -> DataFrame:
-    """An ``estimated_at`` for each undated transfer, between the nearest dated blocks.
+def interpolate_blocks(known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every ``block_number`` of both frames with an ``estimated_at``, exact to the second below.
 
-    Those are ``block_below`` and ``block_above``; both are the transfer's own block if another row
-    dates it. Nothing is extrapolated: beyond the outermost dated block the estimate is null.
+    ``known`` has one ``block_timestamp`` per block. The estimate lies between ``block_below`` and
+    ``block_above``, the nearest known ones, which are both the block itself if it is known.
+    Nothing is extrapolated: beyond the outermost known block the estimate is null.
     """
-    transfers = checkpoint(undated.select("event_id", "block_number"))
     blocks = (
-        union_all([_dated_blocks(landed), transfers])
+        union_all([known, wanted.select("block_number")])
         .groupBy("block_number")
         .agg(F.unix_seconds(F.max("block_timestamp")).alias("seconds"))
     )
@@ -60,12 +60,20 @@ def estimate_times(undated: DataFrame, landed: DataFrame) -> DataFrame:
     bracketed = in_order(from_below, [block.desc()]).min_before(above=anchor).to_frame()
 
     below, above = F.coalesce(anchor, "below"), F.coalesce(anchor, "above")
-    progress = F.zeroifnull(ratio(block - below["block"], above["block"] - below["block"]))
-    estimate = below["seconds"] + F.floor(progress * (above["seconds"] - below["seconds"]))
-    return salted_join(transfers, bracketed, ["block_number"], ["event_id"]).select(
-        "event_id",
+    rise = (above["seconds"] - below["seconds"]).cast("decimal(17,0)") * (block - below["block"])
+    distance = F.greatest(above["block"] - below["block"], F.lit(1))
+    elapsed = F.call_function("div", rise - F.pmod(rise, distance), distance)
+    return bracketed.select(
         block,
         below["block"].alias("block_below"),
         above["block"].alias("block_above"),
-        F.timestamp_seconds(estimate).alias("estimated_at"),
+        F.timestamp_seconds(below["seconds"] + elapsed).alias("estimated_at"),
     )
+
+
+def estimate_times(undated: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each undated transfer with what :func:`interpolate_blocks` makes of the dated rows."""
+    transfers = checkpoint(undated.select("event_id", "block_number"))
+    times = interpolate_blocks(_dated_blocks(landed), transfers)
+    estimated = salted_join(transfers, times, ["block_number"], ["event_id"])
+    return estimated.select("event_id", *times.columns)

@@ -11,6 +11,7 @@ from chaintally.quality.freshness import MAX_EVENT_AGE
 from chaintally.schemas import BOOLEAN, LONG, STRING, schema
 from chaintally.warehouse.tables import Table
 
+CONSUMER_GATE = "consumer"
 FRESHNESS_GATE = "freshness"
 QUALITY_GATE = "quality"
 GATE_REPORT = schema(candidate=STRING, test_name=STRING, failures=LONG, published=BOOLEAN)

@@ -10,10 +10,11 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.plans.spans import INDEXER_BACKFILL, BlockSpan
+from chaintally.plans.recovery import unlanded
+from chaintally.plans.spans import INDEXER_BACKFILL, BlockSpan, cut_spans
 from chaintally.schemas import INDEXER_PAGE
 from chaintally.sources.http import Endpoint
-from chaintally.sources.node import overlapping
+from chaintally.sources.node import overlapping, reaching_into
 from chaintally.sources.tables import read_table
 
 PAGE_SIZE = 1000
@@ -22,8 +23,14 @@ PAGE_SIZE = 1000
 class Indexer(Protocol):
     """A source of indexer pages."""
 
-    def pages(self, span: BlockSpan | None) -> DataFrame:
-        """The pages of the scans over a span, or over all blocks, failed ones included."""
+    def pages(self, span: BlockSpan | None, landed: DataFrame | None = None) -> DataFrame:
+        """The pages of the scans over a span, or over all blocks, failed ones included.
+
+        The ranges in ``landed`` need not be asked for again.
+        """
+
+    def pages_for(self, ranges: DataFrame) -> DataFrame:
+        """The pages of the scans over the blocks of these ranges."""
 
 
 @dataclass(frozen=True)
@@ -33,10 +40,14 @@ class RecordedIndexer:
     spark: SparkSession
     data_dir: str
 
-    def pages(self, span: BlockSpan | None) -> DataFrame:
+    def pages(self, span: BlockSpan | None, landed: DataFrame | None = None) -> DataFrame:
         """The recorded pages of the scans that reach into the span."""
         return overlapping(read_table(self.spark, self.data_dir, "indexer_pages"), span)
 
+    def pages_for(self, ranges: DataFrame) -> DataFrame:
+        """The recorded pages of the scans that reach into any of the ranges."""
+        return reaching_into(self.pages(None), ranges)
+
 
 def basic_auth(api_key: str) -> dict[str, str]:
     """The header that presents an API key as a user name without a password."""
@@ -77,10 +88,14 @@ class RestIndexer:
     page_size: int = PAGE_SIZE
     since: date | None = None
 
-    def pages(self, span: BlockSpan | None) -> DataFrame:
-        """Cut the span into scans and page through each in a task."""
+    def pages(self, span: BlockSpan | None, landed: DataFrame | None = None) -> DataFrame:
+        """Scan the blocks of a span that have not ``landed``."""
         if span is None:
             raise ValueError("A live indexer needs a block span")
+        return self.pages_for(unlanded(self.spark, span, landed))
+
+    def pages_for(self, ranges: DataFrame) -> DataFrame:
+        """Cut the ranges into scans and page through each in a task."""
         options = {"page-size": self.page_size} | ({"from": self.since} if self.since else {})
         perform = partial(_request_pages, self.endpoint, options)
-        return self.endpoint.fetch(span.ranges(self.spark, self.scan_size), perform, INDEXER_PAGE)
+        return self.endpoint.fetch(cut_spans(ranges, self.scan_size), perform, INDEXER_PAGE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chaintally.chain import BLOCKS_PER_SECOND, DEFAULT_CONTRACT
 from chaintally.decoding.logs import filter_transfer_logs
 from chaintally.functions.numerals import hex_to_long
+from chaintally.operators.membership import broadcast_if_small
 from chaintally.operators.ranges import join_blocks_to_ranges
 from chaintally.plans.polls import highest_head
 from chaintally.plans.spans import LIVE_RANGE_SIZE, BlockSpan
@@ -38,11 +39,17 @@ class Node(Protocol):
     def scan(self, span: BlockSpan, range_size: int = LIVE_RANGE_SIZE) -> DataFrame:
         """All logs of a span, each with the range that was requested for it."""
 
-    def scan_spans(self, spans: DataFrame) -> DataFrame:
+    def scan_spans(self, spans: DataFrame, range_size: int = LIVE_RANGE_SIZE) -> DataFrame:
         """All logs of many spans, given as ``start_block`` and ``end_block``."""
 
-    def replies(self, span: BlockSpan | None) -> DataFrame:
-        """Every attempt of a backfill over a span, or over all blocks, failed ones included."""
+    def replies(self, span: BlockSpan | None, landed: DataFrame | None = None) -> DataFrame:
+        """Every attempt of a backfill over a span, or over all blocks, failed ones included.
+
+        The ranges in ``landed`` need not be asked for again.
+        """
+
+    def replies_for(self, ranges: DataFrame) -> DataFrame:
+        """Every attempt at the blocks of these ranges."""
 
     def headers(self, blocks: DataFrame) -> DataFrame:
         """Headers that include those of the given ``block_number`` values, where they exist."""
@@ -55,18 +62,29 @@ def overlapping(recorded: DataFrame, span: BlockSpan | None) -> DataFrame:
     return recorded.where((F.col("start_block") <= span.end) & (F.col("end_block") >= span.start))
 
 
+def reaching_into(recorded: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The recorded requests that share a block with a range: one of the two starts in the other."""
+    asked = recorded.select(*BLOCK_RANGE.names).distinct()
+    wanted = ranges.select(*BLOCK_RANGE.names)
+    start_inside = join_blocks_to_ranges(asked.toDF("first", "last"), wanted, F.col("first"))
+    hold_a_start = join_blocks_to_ranges(wanted.toDF("first", "last"), asked, F.col("first"))
+    reaching = hold_a_start.select(*BLOCK_RANGE.names).union(start_inside.select("first", "last"))
+    return recorded.join(broadcast_if_small(reaching), BLOCK_RANGE.names, "left_semi")
+
+
 @dataclass(frozen=True)
 class RecordedNode:
     """A node played back from the tables of a data folder.
 
-    Ranges are read by scan tasks, so a failing one is retried by Spark: four attempts by default
-    (``spark.task.maxFailures``), after which the scan aborts.
+    Playing back sends no request, so there is none to try again. With ``attempt``, a backfill sees
+    only the replies that were recorded as that attempt.
     """
 
     spark: SparkSession
     data_dir: str
     contract: str = DEFAULT_CONTRACT
     blocks_per_second: float = BLOCKS_PER_SECOND
+    attempt: int | None = None
 
     def head(self) -> int | None:
         """The highest head that was ever polled."""
@@ -86,15 +104,20 @@ class RecordedNode:
         logs = self._logs().where(block.between(span.start, span.end))
         return logs.select(*span.range_of(block, range_size), *LOG.names)
 
-    def scan_spans(self, spans: DataFrame) -> DataFrame:
+    def scan_spans(self, spans: DataFrame, range_size: int = LIVE_RANGE_SIZE) -> DataFrame:
         """The logs of many spans, in one pass over the recording."""
         ranges = spans.select(*BLOCK_RANGE.names)
         logs = join_blocks_to_ranges(self._logs(), ranges, hex_to_long("block_number"))
         return logs.select(*LOG.names)
 
-    def replies(self, span: BlockSpan | None) -> DataFrame:
-        """The recorded attempts of the requests that reach into the span."""
-        return overlapping(self._table("rpc_responses"), span)
+    def replies(self, span: BlockSpan | None, landed: DataFrame | None = None) -> DataFrame:
+        """The recorded attempts of the requests that reach into the span, landed or not."""
+        replies = overlapping(self._table("rpc_responses"), span)
+        return replies.where(F.col("attempt") == self.attempt) if self.attempt else replies
+
+    def replies_for(self, ranges: DataFrame) -> DataFrame:
+        """The recorded attempts of the requests that reach into any of the ranges."""
+        return reaching_into(self.replies(None), ranges)
 
     def headers(self, blocks: DataFrame) -> DataFrame:
         """All recorded headers: the join that uses them picks the right ones anyway."""

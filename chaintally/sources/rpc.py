@@ -20,7 +20,8 @@ from chaintally.chain import BLOCKS_PER_SECOND, DEFAULT_CONTRACT, TRANSFER_SIGNA
 from chaintally.decoding.headers import with_request_batches
 from chaintally.decoding.replies import deciding_attempts, judge_replies, reply_logs
 from chaintally.operators.frames import literal_frame
-from chaintally.plans.spans import LIVE_RANGE_SIZE, NODE_BACKFILL, BlockSpan, range_end
+from chaintally.plans.recovery import unlanded
+from chaintally.plans.spans import LIVE_RANGE_SIZE, NODE_BACKFILL, BlockSpan, cut_spans
 from chaintally.schemas import BLOCK_RANGE, CHAIN_HEAD, HTTP_REPLY, LOG, NODE_REPLY
 from chaintally.sources.http import Endpoint
 from chaintally.sources.node import BACKFILL_ATTEMPTS, SCAN_ATTEMPTS
@@ -118,6 +119,7 @@ class RpcNode:
     endpoint: Endpoint
     contract: str = DEFAULT_CONTRACT
     blocks_per_second: float = BLOCKS_PER_SECOND
+    backfill_range_size: int = NODE_BACKFILL.range_size
 
     def head(self) -> int:
         """The latest block; raises :class:`NodeError` if the node does not tell."""
@@ -143,17 +145,17 @@ class RpcNode:
         """The logs of a span. A range that fails four times aborts with :class:`NodeError`."""
         return self._scan_ranges(span.ranges(self.spark, range_size))
 
-    def scan_spans(self, spans: DataFrame) -> DataFrame:
+    def scan_spans(self, spans: DataFrame, range_size: int = LIVE_RANGE_SIZE) -> DataFrame:
         """The logs of spans that do not overlap, fetched as :meth:`scan` does."""
-        starts = F.explode(F.sequence("start_block", "end_block", F.lit(LIVE_RANGE_SIZE)))
-        end = range_end(F.col("start_block"), LIVE_RANGE_SIZE, F.col("end_block"))
-        ranges = spans.select(starts.alias("start_block"), "end_block").withColumn("end_block", end)
-        return self._scan_ranges(ranges).select(*LOG.names)
+        return self._scan_ranges(cut_spans(spans, range_size)).select(*LOG.names)
 
-    def replies(self, span: BlockSpan | None) -> DataFrame:
-        """Request a span in backfill-sized ranges, three times at most, and keep every reply."""
-        ranges = (span or BlockSpan(0, self.head())).ranges(self.spark, NODE_BACKFILL.range_size)
-        return self._request_ranges(ranges, BACKFILL_ATTEMPTS)
+    def replies(self, span: BlockSpan | None, landed: DataFrame | None = None) -> DataFrame:
+        """Request the blocks of a span that have not ``landed``."""
+        return self.replies_for(unlanded(self.spark, span or BlockSpan(0, self.head()), landed))
+
+    def replies_for(self, ranges: DataFrame) -> DataFrame:
+        """Request ranges in backfill-sized parts, three times at most, and keep every reply."""
+        return self._request_ranges(cut_spans(ranges, self.backfill_range_size), BACKFILL_ATTEMPTS)
 
     def headers(self, blocks: DataFrame) -> DataFrame:
         """The headers of distinct blocks, a hundred to a request. Unobtainable ones are absent."""
@@ -179,6 +181,6 @@ class RpcNode:
         if failed:
             raise NodeError(
                 f"Blocks {failed.start_block}-{failed.end_block} ended in {failed.outcome} "
-                f"at attempt {failed.attempt}"
+                f"at attempt {failed.attempt} (HTTP status {failed.http_status}: {failed.detail})"
             )
         return reply_logs(judged).select(*BLOCK_RANGE.names, *LOG.names)

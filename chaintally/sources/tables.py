@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.schemas import INPUT_TABLES
 
+# A backlog is worked off in batches of whole files up to this size, so a crash repeats little.
+MAX_BATCH_BYTES = 4 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -15,8 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """An input table as a file stream, read where it lies."""
     # A file stream refuses a plain path that names a single file, but accepts a glob for it.
     glob = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(glob)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(INPUT_TABLES[name]).parquet(glob)

@@ -7,10 +7,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.schemas import MESSAGE
+from chaintally.schemas import INT, LONG, MESSAGE, schema
 from chaintally.sources.folders import make_folder
 
 PARTITIONS = 6
+BATCH_MESSAGES = 20_000_000
+POSITION = schema(msg_partition=INT, messages=LONG, next_offset=LONG)
+
+_FILES_PER_BATCH = 20
 
 
 class DeliveryError(RuntimeError):
@@ -26,6 +30,16 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
 
+    def end(self) -> DataFrame:
+        """The :func:`positions` that a consumer has reached once it has read all there is now."""
+
+
+def positions(messages: DataFrame) -> DataFrame:
+    """Per partition, the number of ``messages`` and the ``next_offset`` after them."""
+    return messages.groupBy("msg_partition").agg(
+        F.count("*").alias("messages"), (F.max("msg_offset") + 1).alias("next_offset")
+    )
+
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     sent = Observation()
@@ -34,11 +48,15 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for one publisher at a time and no broker."""
+    """A topic kept as Parquet files, for one publisher at a time and no broker.
+
+    Files are kept so small that no batch of its stream has more than ``batch_messages``.
+    """
 
     spark: SparkSession
     path: str
     partitions: int = PARTITIONS
+    batch_messages: int = BATCH_MESSAGES
 
     def __post_init__(self) -> None:
         make_folder(self.spark, self.path)
@@ -60,7 +78,9 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their positions, such as a copy of another topic."""
-        messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+        per_file = max(self.batch_messages // _FILES_PER_BATCH, 1)
+        writer = messages.select(*MESSAGE.names).write.option("maxRecordsPerFile", per_file)
+        writer.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Everything in the topic now."""
@@ -68,7 +88,13 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The topic as a file stream."""
-        return self.spark.readStream.schema(MESSAGE).parquet(self.path)
+        files = min(_FILES_PER_BATCH, self.batch_messages)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files)
+        return reader.schema(MESSAGE).parquet(self.path)
+
+    def end(self) -> DataFrame:
+        """Files are not read in the order of their offsets, so the counts are what matters."""
+        return positions(self.read())
 
 
 @dataclass(frozen=True)
@@ -98,5 +124,12 @@ class KafkaTopic:
         envelope = records.select("offset", "partition", "key", "value", "timestamp")
         return envelope.toDF(*MESSAGE.names)
 
+    def end(self) -> DataFrame:
+        """Partitions are read in order, and old messages expire, so only the offsets matter."""
+        settings = self._settings({"subscribe": self.name})
+        records = self.spark.read.format(self.connector).options(**settings).load()
+        retained = records.select("partition", "offset").toDF("msg_partition", "msg_offset")
+        return positions(retained).withColumn("messages", F.lit(0))
+
     def _settings(self, specific: dict[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **specific, **self.options}

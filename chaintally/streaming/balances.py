@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from chaintally.analytics.addresses import ledger_entries
 from chaintally.functions.amounts import negated, total, total_tokens
-from chaintally.functions.times import utc_month
 from chaintally.marts.models import lower_addresses, nonzero
-from chaintally.operators.frames import cached, distinct_values, union_all
-from chaintally.operators.membership import KeyFilter
-from chaintally.operators.versions import latest_versions, version_rank
+from chaintally.operators.frames import cached, union_all
+from chaintally.operators.versions import latest_versions
 from chaintally.schemas import LONG, STRING, TOKEN_AMOUNT, TRANSFER, TRANSFER_COLUMNS, schema
 from chaintally.scratch import checkpoint
 from chaintally.streaming.job import StreamJob
-from chaintally.streaming.state import BatchTable, track_keys
-from chaintally.warehouse.tables import LOAD_ID, LoadTable
+from chaintally.streaming.state import BatchTable
 
 _FIGURES = schema(sent_count=LONG, received_count=LONG, balance_tokens=TOKEN_AMOUNT)
 _BALANCE = schema(schema(address=STRING, updated_in=LONG), _FIGURES)
@@ -23,50 +20,40 @@ _BALANCE = schema(schema(address=STRING, updated_in=LONG), _FIGURES)
 class AddressBalances(StreamJob):
     """Every address's transfer counts and net balance, from the latest version of each transfer.
 
-    The state store holds each id's best version, and a journal holds the versions that were
-    booked. A batch books the best version of each of its ids and undoes the one booked before.
+    A journal holds the version that is booked for each id. A batch books the best version of each
+    of its ids and undoes the one booked before. It looks up only its own ids and addresses.
     """
 
     INPUT_COLUMNS = TRANSFER_COLUMNS
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._journal = LoadTable(spark, f"{path}/journal", TRANSFER, month_of="block_timestamp")
-        self._balances = BatchTable(spark, f"{path}/balances", _BALANCE, _newest_per_address)
-
-    def prepare(self, landed: DataFrame) -> DataFrame:
-        """Track each id's best version, and the months in which to look for an earlier one."""
-        months = F.collect_set(utc_month("block_timestamp"))
-        tracked = track_keys(landed, ["event_id"], best=F.max(version_rank()), months=months)
-        return tracked.select("event_id", "best.*", "is_new", "months")
+        self._journal = BatchTable(
+            spark, f"{path}/journal", TRANSFER, latest_versions, key="event_id"
+        )
+        self._balances = BatchTable(
+            spark, f"{path}/balances", _BALANCE, _newest_per_address, key="address"
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the addresses that the batch changes, starting from the batches before it."""
-        load_id = self.load_id(batch_id)
-        with cached(batch) as best:
-            changes = checkpoint(_balance_changes(best, undone=self._booked_before(best, load_id)))
-            current = KeyFilter(changes, "address").matching(self._balances.read(before=batch_id))
+        booked = checkpoint(self._journal.look_up(batch, before=batch_id))
+        with cached(latest_versions(union_all([batch, booked]))) as best:
+            changes = checkpoint(_balance_changes(best, undone=booked))
             updated = (
-                union_all([current, changes])
+                union_all([self._balances.look_up(changes, before=batch_id), changes])
                 .groupBy("address")
                 .agg(*[F.sum(name).alias(name) for name in _FIGURES.names])
                 .withColumn("updated_in", F.lit(batch_id).cast("long"))
             )
             self._balances.write(updated, batch_id)
-            self._journal.append(best, load_id)
+            self._journal.write(best, batch_id)
 
     def read(self) -> DataFrame:
         """The addresses that take part in a counted transfer."""
         balances = self._balances.read().drop("updated_in")
         return balances.where(F.col("sent_count") + F.col("received_count") > 0)
 
-    def _booked_before(self, best: DataFrame, load_id: str) -> DataFrame:
-        """The versions that earlier batches last booked for the ids of this one."""
-        known = best.where(~F.col("is_new"))
-        months = distinct_values(known, F.explode("months"))
-        earlier = self._journal.read_months(months).where(F.col(LOAD_ID) != load_id)
-        return latest_versions(KeyFilter(known).matching(earlier))
-
 
 def _balance_changes(booked: DataFrame, undone: DataFrame) -> DataFrame:
     """What booking some transfers and undoing others adds to each address's figures."""

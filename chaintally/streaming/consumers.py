@@ -1,5 +1,8 @@
 """Jobs that read the transfer topic."""
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +17,27 @@ from chaintally.functions.amounts import total
 from chaintally.functions.times import HOUR, is_dated, utc_day
 from chaintally.marts.models import lower_addresses
 from chaintally.operators.frames import cached, union_all
+from chaintally.quality.gates import CONSUMER_GATE, GateFailed
 from chaintally.schemas import LONG, STRING, TIMESTAMP, TRANSFER, TRANSFER_COLUMNS, schema
+from chaintally.sources.topic import POSITION, Topic, positions
 from chaintally.streaming.job import StreamJob
-from chaintally.streaming.state import first_sightings
+from chaintally.streaming.state import BatchTable, first_sightings
 from chaintally.warehouse.layout import Warehouse
 from chaintally.warehouse.tables import LoadTable
 
 TOPIC_FEED = "topic"
 MAX_TIMELY_DELAY_SECONDS = 2 * HOUR
 
+_POLL_SECONDS = 1
 _ROUTED = schema(TRANSFER, appended_at=TIMESTAMP, delay_seconds=LONG, timeliness=STRING)
 
 
+def _furthest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("msg_partition").agg(
+        F.sum("messages").alias("messages"), F.max("next_offset").alias("next_offset")
+    )
+
+
 class TopicConsumer(StreamJob):
     """Lands the topic's valid messages and quarantines the others.
 
@@ -37,6 +49,7 @@ class TopicConsumer(StreamJob):
         super().__init__(warehouse.spark, warehouse.stream_path("consumer"))
         self.warehouse = warehouse
         self.dedupe = dedupe
+        self._reached = BatchTable(self.spark, f"{self.path}/positions", POSITION, _furthest)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the batch once, and write both tables under the batch's own load id."""
@@ -46,7 +59,24 @@ class TopicConsumer(StreamJob):
             transfers = valid_transfers(judged)
             if self.dedupe:
                 transfers = last_arrivals(transfers)
-            self.warehouse.landing.land(transfers, TOPIC_FEED, load_id)
+            self.warehouse.land(transfers, TOPIC_FEED, load_id)
+            self._reached.write(positions(judged), batch_id)
+
+    def await_end_of(self, topic: Topic, limit: timedelta) -> None:
+        """Wait until the warehouse's consumer, wherever it runs, has stored all there is now."""
+        deadline, ends = time.monotonic() + limit.total_seconds(), topic.end().collect()
+        while True:
+            reached = {partition: at for partition, *at in self._reached.read().collect()}
+            behind = sorted(
+                partition
+                for partition, *end in ends
+                if any(at < goal for at, goal in zip(reached.get(partition, (0, 0)), end))
+            )
+            if not behind:
+                return
+            if time.monotonic() >= deadline:
+                raise GateFailed(CONSUMER_GATE, f"partitions {behind} are unread after {limit}")
+            time.sleep(_POLL_SECONDS)
 
     def landed(self) -> DataFrame:
         """The rows that came from the topic, each with its message's position."""
@@ -77,16 +107,18 @@ class ReplayFilter(StreamJob):
         self._events = LoadTable(spark, f"{path}/events", TRANSFER)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        """Keep every id seen so far in the state store."""
-        payload = [name for name in TRANSFER_COLUMNS if name != "event_id"]
-        first = F.min(F.struct(*ARRIVAL_ORDER, *payload))
+        """The transfers, and a row for each id that is new. The state store holds only ids."""
         transfers = valid_transfers(judge_messages(messages))
-        firsts = first_sightings(transfers, ["event_id"], first=first)
-        return lower_addresses(firsts.select("event_id", "first.*"))
+        new_ids = first_sightings(transfers, ["event_id"]).withColumn("is_new", F.lit(True))
+        return union_all([transfers, new_ids])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's new events."""
-        self._events.append(batch, self.load_id(batch_id))
+        """Append the first arrival of each new id."""
+        payload = [name for name in TRANSFER_COLUMNS if name != "event_id"]
+        first = F.min(F.when(F.isnull("is_new"), F.struct(*ARRIVAL_ORDER, *payload)))
+        events = batch.groupBy("event_id").agg(first.alias("first"), F.max("is_new").alias("new"))
+        firsts = events.where(F.col("new")).select("event_id", "first.*")
+        self._events.append(lower_addresses(firsts), self.load_id(batch_id))
 
     def read(self) -> DataFrame:
         """Every event passed on so far."""

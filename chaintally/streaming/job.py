@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.operators.frames import empty_frame
-from chaintally.scratch import is_single_machine
+from chaintally.scratch import is_single_machine, scratch_scope
 
 FLUSH_INTERVAL = "5 seconds"
 
@@ -67,7 +67,8 @@ class StreamJob(ABC):
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful query hands its batches over in a session without adaptive execution. The
         # union moves the batch to this job's session, where Spark splits skewed joins.
-        self.write_batch(empty_frame(self.spark, batch.schema).union(batch), batch_id)
+        with scratch_scope(self.spark):
+            self.write_batch(empty_frame(self.spark, batch.schema).union(batch), batch_id)
 
 
 @contextmanager

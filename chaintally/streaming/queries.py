@@ -12,6 +12,7 @@ from chaintally.streaming.consumers import EventTimeRouter, ReplayFilter, TopicC
 from chaintally.streaming.drill import recovery_drill
 from chaintally.streaming.follower import ChainFollower
 from chaintally.streaming.header_join import LogHeaderJoin
+from chaintally.streaming.reorg_marts import ReorgAwareMarts
 from chaintally.streaming.replay import replay
 from chaintally.streaming.rollups import DailyRollup, HourlyRollup, SlidingVolume
 from chaintally.streaming.sessions import SenderSessions
@@ -62,6 +63,15 @@ def stream_log_header_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def carry_reorgs_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart of a fact table from which reorgs retract transfers, with their finality."""
+    head = RecordedNode(spark, data_dir).head()
+    job = ReorgAwareMarts(spark, scratch_path(spark, "reorg-marts"), head)
+    sides = [read_table(spark, data_dir, name) for name in ("rpc_logs", "block_headers")]
+    replay(job, *sides, arrival="fetched_at")
+    return job.daily.read()
+
+
 def _replay_landed(spark: SparkSession, data_dir: str, job_type: type) -> DataFrame:
     """Stream the landing table through a new job in order of ingestion, and read its result."""
     job = job_type(spark, scratch_path(spark, "stream"))

@@ -1,37 +1,30 @@
 """What a streaming job remembers: keys in Spark's state store, and results in Parquet."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chaintally.operators.frames import empty_frame
-from chaintally.sources.folders import exists, list_names
+from chaintally.operators.frames import distinct_values, empty_frame, union_all
+from chaintally.operators.membership import KeyFilter
+from chaintally.schemas import INT, schema
+from chaintally.sources.folders import exists, list_names, remove_own
 
+_BUCKET = "bucket"
 
-def track_keys(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """In each batch, the keys it holds, with aggregates over all batches and whether ``is_new``.
 
-    The current timestamp is fixed for a micro-batch, so a key is new as long as the first and the
-    last time it was seen agree.
-    """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(is_new.alias("is_new"), *[value.alias(name) for name, value in aggregates.items()])
-    )
-
-
-def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key once, in the batch where it first appears, however much later it comes again.
 
     Unlike ``dropDuplicates``, this combines copies before the shuffle, so a flood of one key does
-    not go to one task, and ``aggregates`` can choose among the copies deterministically.
+    not go to one task. The current timestamp is fixed for a micro-batch, so a key is new as long
+    as the first and the last time it was seen agree.
     """
-    return track_keys(stream, keys, **aggregates).where("is_new").drop("is_new")
+    is_new = F.min("batch_time") == F.max("batch_time")
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 @dataclass(frozen=True)
@@ -39,30 +32,94 @@ class BatchTable:
     """A result that every micro-batch updates by writing its contribution to a folder of its own.
 
     A replayed batch overwrites that folder, so it never counts twice. ``merge`` combines any number
-    of contributions into one. Every ``fold_every``-th batch stores the merged whole instead, which
-    bounds the folders that a read has to open.
+    of contributions into one. Every ``fold_every``-th batch stores the merge of that many batches
+    instead, every such fold of folds their merge, and so on. A row is thus rewritten, and a read
+    opens folders, only in proportion to the logarithm of the number of batches. A run removes the
+    folders that it has written once they are folded.
+
+    With a ``key``, folds are stored in buckets by its hash, and a lookup opens only its buckets.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
-    fold_every: int = 100
+    fold_every: int = 16
+    key: str | None = None
+    _written_here: set[int] = field(default_factory=set, init=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's contribution. Every batch must write, also an empty one."""
-        rows = rows.select(*self.schema.names)
-        if batch_id > 0 and batch_id % self.fold_every == 0:
-            rows = self.merge(self.read(before=batch_id).unionByName(rows))
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        rows, is_fold = rows.select(*self.schema.names), self._span(batch_id) > 1
+        if is_fold:
+            folded = self._parts(batch_id - 1, after=self._preceding(batch_id))
+            rows = self.merge(self._scan(folded).unionByName(rows)).select(*self.schema.names)
+        layout = [_BUCKET] if is_fold and self.key else []
+        if layout:
+            bucketed = rows.withColumn(_BUCKET, self._bucket(self._span(batch_id)))
+            rows = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.key)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*layout).parquet(self._folder(batch_id))
+
+        if is_fold:
+            # What this fold was made from stays until the next, for a replay and for slow readers.
+            for superseded in self._written_here - {batch_id, *self._parts(batch_id - 1)}:
+                remove_own(self.spark, self._folder(superseded))
+                self._written_here.remove(superseded)
+        self._written_here.add(batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The merged result of all finished batches, or of those ``before`` a given one."""
-        last = self._last_finished() if before is None else before - 1
-        if last < 0:
+        parts = self._parts(self._last_finished() if before is None else before - 1)
+        return self.merge(self._scan(parts)) if parts else empty_frame(self.spark, self.schema)
+
+    def look_up(self, rows: DataFrame, before: int) -> DataFrame:
+        """The merged result ``before`` a batch, for the keys that occur in ``rows``."""
+        parts = self._parts(before - 1)
+        if not parts:
             return empty_frame(self.spark, self.schema)
-        folders = map(self._folder, range(last - last % self.fold_every, last + 1))
-        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
+        widest = max(map(self._span, parts))
+        touched = distinct_values(rows, self._bucket(widest)) if widest > 1 else None
+        return self.merge(KeyFilter(rows, self.key).matching(self._scan(parts, touched)))
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches a folder holds: the greatest power of ``fold_every`` in its number."""
+        span = 1
+        while batch_id and batch_id % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        return span
+
+    def _preceding(self, batch_id: int) -> int:
+        """The last batch before those in a folder. The first fold of a size takes in batch 0."""
+        span = self._span(batch_id)
+        return -1 if batch_id == span > 1 else batch_id - span
+
+    def _parts(self, last: int, after: int = -1) -> list[int]:
+        """The folders that together hold the batches from ``after``, excluded, to ``last``."""
+        parts = []
+        while last > after:
+            parts.append(last)
+            last = self._preceding(last)
+        return parts
+
+    def _buckets(self, span: int) -> int:
+        return min(span, self.fold_every**3)
+
+    def _bucket(self, span: int) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self._buckets(span)))
+
+    def _scan(self, parts: list[int], touched: list[int] | None = None) -> DataFrame:
+        plain = [part for part in parts if not self.key or self._span(part) == 1]
+        scans = [empty_frame(self.spark, self.schema)]
+        if plain:
+            scans.append(self.spark.read.schema(self.schema).parquet(*map(self._folder, plain)))
+        for part in set(parts) - set(plain):
+            reader = self.spark.read.schema(schema(self.schema, **{_BUCKET: INT}))
+            fold, buckets = reader.parquet(self._folder(part)), self._buckets(self._span(part))
+            if touched is not None:
+                fold = fold.where(F.col(_BUCKET).isin({bucket % buckets for bucket in touched}))
+            scans.append(fold.drop(_BUCKET))
+        return union_all(scans)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{batch_id}"

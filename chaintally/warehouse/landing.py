@@ -1,9 +1,12 @@
 """The landing table: every observation of a transfer, from every feed, repeats included."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaintally.operators.frames import empty_frame, union_all
+from chaintally.functions.times import utc_day
+from chaintally.operators.frames import empty_frame, is_among, union_all
 from chaintally.schemas import INT, LONG, STRING, TIMESTAMP, TRANSFER, schema
 from chaintally.warehouse.tables import LOAD_ID, MONTH, LoadTable
 
@@ -27,8 +30,26 @@ class LandingTable(LoadTable):
 
     def land(self, transfers: DataFrame, feed: str, load_id: str) -> None:
         """Append the transfers of one load of a feed."""
+        self.append(self._as_landed(transfers, feed), load_id)
+
+    def land_loads(self, transfers: DataFrame, feed: str, load_id: Column) -> None:
+        """Append the transfers of many loads in one pass."""
+        self.append_loads(self._as_landed(transfers, feed).withColumn(LOAD_ID, load_id))
+
+    def separate_loads(self) -> set[str]:
+        """The loads that have not been merged, with any history that is read in place."""
+        return super().separate_loads() | (set() if self._history is None else {HISTORY_FEED})
+
+    def old_loads(self, max_age: timedelta) -> set[str]:
+        """The separate loads whose last day of ingestion is over ``max_age`` before the latest."""
+        stored = self.read().where(is_among(LOAD_ID, super().separate_loads()))
+        days = dict(stored.groupBy(LOAD_ID).agg(F.max(utc_day("ingested_at"))).collect())
+        latest = max(days.values(), default=None)
+        return {load for load, day in days.items() if latest - day > max_age}
+
+    def _as_landed(self, transfers: DataFrame, feed: str) -> DataFrame:
         rows = transfers.withColumn("feed", F.lit(feed))
-        self.append(union_all([empty_frame(self.spark, LANDED), rows]), load_id)
+        return union_all([empty_frame(self.spark, LANDED), rows])
 
     def _scan(self, folders: list[str]) -> DataFrame:
         loads = super()._scan(folders)

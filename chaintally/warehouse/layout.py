@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.decoding.logs import REJECTED_LOG, accepted_transfers, rejected_logs
 from chaintally.decoding.messages import REJECTED_MESSAGE
 from chaintally.marts.store import Marts
 from chaintally.operators.frames import cached
-from chaintally.schemas import BLOCK_RANGE, BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
+from chaintally.schemas import BLOCK_RANGE
 from chaintally.scratch import scratch_path
+from chaintally.warehouse.failures import UNIT, FailureLedger
 from chaintally.warehouse.landing import HISTORY_FEED, LandingTable
 from chaintally.warehouse.rollups import Rollups
-from chaintally.warehouse.tables import LoadTable
+from chaintally.warehouse.tables import LoadTable, MergeReport, Table
 
-FAILED_RANGE = schema(schema(request_id=LONG), BLOCK_RANGE, failed_at=TIMESTAMP, reason=STRING)
-ABORTED_SCAN = schema(scan_id=LONG, end_page=INT)
-LOOKBACK_RUN = schema(BLOCK_RANGE, finished=BOOLEAN)
+MERGE_AFTER = timedelta(days=7)
+MERGED_FILE_BYTES = 512 << 20
 
 
 class Warehouse:
@@ -31,11 +34,11 @@ class Warehouse:
         self.landing = LandingTable(spark, f"{root}/raw_transfers", history)
         self.rejected_logs = LoadTable(spark, f"{root}/rejected_logs", REJECTED_LOG)
         self.rejected_messages = LoadTable(spark, f"{root}/rejected_messages", REJECTED_MESSAGE)
-        self.failed_ranges = LoadTable(spark, f"{root}/failed_ranges", FAILED_RANGE)
-        self.aborted_scans = LoadTable(spark, f"{root}/aborted_scans", ABORTED_SCAN)
-        self.lookback_runs = LoadTable(spark, f"{root}/lookback_runs", LOOKBACK_RUN)
+        self.failures = FailureLedger(spark, f"{root}/fetch_failures")
+        self.landed_ranges = LoadTable(spark, f"{root}/landed_ranges", UNIT)
         self.rollups = Rollups(spark, f"{root}/rollups")
         self.marts = Marts(spark, f"{root}/marts")
+        self._catching_up, self._is_caught_up = Lock(), False
 
     @classmethod
     def scratch(cls, spark: SparkSession, history: DataFrame | None = None) -> Warehouse:
@@ -46,12 +49,41 @@ class Warehouse:
         """The folder in which a streaming job keeps its progress and its own tables."""
         return f"{self.root}/streams/{name}"
 
+    def open_ranges(self, source: str) -> Table:
+        """The ranges that the last retry from a source could not close."""
+        return Table(self.spark, f"{self.root}/open_ranges/{source}", BLOCK_RANGE)
+
+    def open_failures(self) -> DataFrame:
+        """The entries of the failure ledger whose unit has not landed since."""
+        return self.failures.read().join(self.landed_ranges.read(), UNIT.names, "left_anti")
+
+    def land(self, transfers: DataFrame, feed: str, load_id: str) -> None:
+        """Append a load to the landing table and count it in the rollups.
+
+        The first load of a run also makes good whatever an earlier run landed but did not count.
+        """
+        with self._catching_up:
+            if not self._is_caught_up:
+                self.rollups.refresh(self.landing)
+                self._is_caught_up = True
+        self.landing.land(transfers, feed, load_id)
+        self.rollups.add(self.landing.read_load(load_id))
+
+    def merge_old_loads(
+        self, max_age: timedelta = MERGE_AFTER, file_bytes: int = MERGED_FILE_BYTES
+    ) -> MergeReport:
+        """Merge the old loads of the landing table and of the rollups into few files."""
+        self.rollups.refresh(self.landing)
+        old = self.landing.old_loads(max_age)
+        self.rollups.merge_loads(old, file_bytes)
+        return self.landing.merge_loads(old, file_bytes)
+
     def import_history(self, transfers: DataFrame) -> None:
         """Copy an earlier landing table into the monthly layout. A second import adds nothing."""
-        self.landing.land(transfers, HISTORY_FEED, "import")
+        self.land(transfers, HISTORY_FEED, "import")
 
     def land_logs(self, judged: DataFrame, feed: str, load_id: str) -> None:
         """Land the good logs of a load as transfers, and quarantine the others."""
         with cached(judged):
             self.rejected_logs.append(rejected_logs(judged), load_id)
-            self.landing.land(accepted_transfers(judged), feed, load_id)
+            self.land(accepted_transfers(judged), feed, load_id)

@@ -1,27 +1,68 @@
 """Table maintenance, run on a data folder's landing table in a scratch warehouse."""
 
-from datetime import timedelta
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chaintally.functions.times import in_period, midnight, utc_week
-from chaintally.operators.frames import distinct_values
-from chaintally.scratch import scratch_path
+from chaintally.functions.times import utc_day, utc_week
+from chaintally.schemas import TRANSFER
+from chaintally.scratch import scratch_path, scratch_scope
 from chaintally.sources.tables import read_table
 from chaintally.warehouse.canonical import CanonicalTable, compact
+from chaintally.warehouse.landing import HISTORY_FEED, LandingTable
+from chaintally.warehouse.layout import MERGE_AFTER, MERGED_FILE_BYTES
 from chaintally.warehouse.rollups import Rollups
-from chaintally.warehouse.tables import MONTH
+from chaintally.warehouse.tables import LOAD_ID, MONTH, LoadTable
+
+logger = logging.getLogger(__name__)
 
 
 def upsert_canonical_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical table after merging the landed rows into it, one ingestion week at a time."""
     landed = read_table(spark, data_dir, "raw_transfers")
     table = CanonicalTable(spark, scratch_path(spark, "canonical"))
-    for start in map(midnight, distinct_values(landed, utc_week("ingested_at"))):
-        table.merge(landed.where(in_period("ingested_at", start, start + timedelta(weeks=1))))
+    with scratch_scope(spark):
+        weeks = LoadTable(spark, scratch_path(spark, "weekly-loads"), TRANSFER)
+        weeks.append_loads(landed.withColumn(LOAD_ID, utc_week("ingested_at").cast("string")))
+        for week in sorted(weeks.separate_loads()):
+            table.merge(weeks.read_load(week))
     return table.read().drop(MONTH)
 
 
+def merge_landing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A landing table of daily loads after its old ones were merged and two were replayed."""
+    landed = read_table(spark, data_dir, "raw_transfers")
+    landing = LandingTable(spark, scratch_path(spark, "landing"))
+    load_day = utc_day("ingested_at").cast("string")
+    landing.land_loads(landed, HISTORY_FEED, load_day)
+    days = sorted(landing.separate_loads())
+    report = landing.merge_loads(landing.old_loads(MERGE_AFTER), MERGED_FILE_BYTES)
+    logger.info("Merging turned %d files into %d", report.files_before, report.files_after)
+    for day in days[:1] + days[-1:]:
+        landing.land(landed.where(load_day == day), HISTORY_FEED, day)
+
+    merged = landing.read_merged().select(LOAD_ID, F.lit(True).alias("merged")).distinct()
+    return (
+        landing.read()
+        .groupBy(MONTH, LOAD_ID)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_id").alias("distinct_events"),
+            F.sum("amount_raw").alias("volume_raw"),
+        )
+        .join(merged, LOAD_ID, "left")
+        .select(
+            MONTH,
+            F.to_date(LOAD_ID).alias("load_day"),
+            "row_count",
+            "distinct_events",
+            "volume_raw",
+            F.isnotnull("merged").alias("merged"),
+        )
+    )
+
+
 def compact_by_sort_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table compacted to the latest row per sender, event time and id."""
     landed = read_table(spark, data_dir, "raw_transfers")

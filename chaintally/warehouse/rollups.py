@@ -1,80 +1,117 @@
-"""Hourly and daily totals of the landing table in raw units. Every landed row counts."""
+"""Hourly and daily totals of the landing table in raw units. Every landed row counts.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Each load adds its own totals under its own id, so an update reads only that load, a replay replaces
+itself, and feeds can update the rollups side by side. Totals are added up when they are read. A
+bucket's senders are exact while one load fills it, and are otherwise estimated from sketches.
+"""
+
+import uuid
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.concurrency import run_together
 from chaintally.functions.amounts import ratio
-from chaintally.functions.times import DAY, HOUR, floor_time, utc_month
-from chaintally.operators.frames import distinct_values, union_all
-from chaintally.schemas import DOUBLE, LONG, RAW_AMOUNT, TIMESTAMP, schema
-from chaintally.warehouse.landing import LandingTable
-from chaintally.warehouse.tables import MONTH, Table
-
-HOURLY_ROLLUP = schema(
-    bucket_start=TIMESTAMP, transfer_count=LONG, volume_raw=RAW_AMOUNT, unique_senders=LONG
+from chaintally.functions.sketches import estimate_union, sketch_of
+from chaintally.functions.times import DAY, HOUR, floor_time
+from chaintally.operators.frames import is_among, union_all
+from chaintally.schemas import BINARY, LONG, RAW_AMOUNT, TIMESTAMP, schema
+from chaintally.warehouse.landing import HISTORY_FEED, LandingTable
+from chaintally.warehouse.tables import LOAD_ID, LoadTable
+
+LOAD_TOTALS = schema(
+    bucket_start=TIMESTAMP,
+    transfer_count=LONG,
+    volume_raw=RAW_AMOUNT,
+    unique_senders=LONG,
+    senders=BINARY,
 )
-DAILY_ROLLUP = schema(HOURLY_ROLLUP, avg_amount_raw=DOUBLE)
 
 _BUCKET_SECONDS = {"hour": HOUR, "day": DAY}
+_ADDITIVE = ("transfer_count", "volume_raw")
 
 
-def raw_rollup(landed: DataFrame, grain: str) -> DataFrame:
-    """Rows, volume, senders as stored and mean amount per ``hour`` or ``day`` of event time."""
+def _load_totals(landed: DataFrame, grain: str) -> DataFrame:
+    """The totals of each load per bucket. Rows that name no load are the history."""
+    load = F.col(LOAD_ID) if LOAD_ID in landed.columns else F.lit(HISTORY_FEED)
+    bucket = floor_time("block_timestamp", _BUCKET_SECONDS[grain])
     return (
-        landed.groupBy(floor_time("block_timestamp", _BUCKET_SECONDS[grain]).alias("bucket_start"))
+        landed.groupBy(load.alias(LOAD_ID), bucket.alias("bucket_start"), "from_address")
+        .agg(F.count("*").alias("transfer_count"), F.sum("amount_raw").alias("volume_raw"))
+        .groupBy(LOAD_ID, "bucket_start")
         .agg(
-            F.count("*").alias("transfer_count"),
-            F.sum("amount_raw").alias("volume_raw"),
-            F.count_distinct("from_address").alias("unique_senders"),
+            *[F.sum(name).alias(name) for name in _ADDITIVE],
+            F.count("from_address").alias("unique_senders"),
+            sketch_of("from_address").alias("senders"),
         )
-        .withColumn("avg_amount_raw", ratio("volume_raw", "transfer_count"))
     )
 
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    senders = F.when(F.count("*") == 1, F.max("unique_senders"))
+    return totals.groupBy("bucket_start").agg(
+        *[F.sum(name).alias(name) for name in _ADDITIVE],
+        senders.otherwise(estimate_union("senders")).alias("unique_senders"),
+        F.hll_union_agg("senders").alias("senders"),
+    )
+
+
+def _figures(totals: DataFrame) -> DataFrame:
+    mean = ratio("volume_raw", "transfer_count")
+    return _added_up(totals).drop("senders").withColumn("avg_amount_raw", mean)
+
+
+def raw_rollup(landed: DataFrame, grain: str) -> DataFrame:
+    """Rows, volume, exact senders and mean amount per ``hour`` or ``day`` of event time."""
+    return _figures(_load_totals(landed.drop(LOAD_ID), grain))
+
+
 class Rollups:
     """The stored hourly and daily rollups."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.tables = {
-            "hour": Table(spark, f"{path}/hourly", HOURLY_ROLLUP, month_of="bucket_start"),
-            "day": Table(spark, f"{path}/daily", DAILY_ROLLUP, month_of="bucket_start"),
+            grain: LoadTable(spark, f"{path}/{folder}", LOAD_TOTALS, sort_by=["bucket_start"])
+            for grain, folder in (("hour", "hourly"), ("day", "daily"))
         }
 
     def bootstrap(self, landed: DataFrame) -> list[str]:
         """Fill each rollup that has no rows from all of ``landed``; return the grains filled."""
         empty = [grain for grain, table in self.tables.items() if table.is_empty()]
-        for grain in empty:
-            self.tables[grain].replace(_in_few_files(raw_rollup(landed, grain)))
+        run_together(self.spark, *[partial(self._store, landed, grain) for grain in empty])
         return empty
 
+    def add(self, load: DataFrame) -> None:
+        """Count the landed rows of a load in both rollups."""
+        run_together(self.spark, *[partial(self._store, load, grain) for grain in self.tables])
+
     def refresh(self, landing: LandingTable) -> None:
-        """Bring both rollups up to date with whatever has landed, from any feed.
-
-        An empty rollup is filled. In the others, the months whose totals no longer match are
-        recomputed, not added to: sender counts stay exact, and no rerun can count a load twice.
-        """
-        landed = landing.read()
-        for grain in sorted(self.tables.keys() - self.bootstrap(landed)):
-            table = self.tables[grain]
-            changed = _monthly_totals(landed, F.count("*"), "amount_raw").subtract(
-                _monthly_totals(table.read(), F.sum("transfer_count"), "volume_raw")
-            )
-            if months := distinct_values(changed, MONTH):
-                outdated = landing.read_months(months)
-                table.replace_partitions(_in_few_files(raw_rollup(outdated, grain)))
+        """Count the loads that a rollup lacks, as after a stop. Only those loads are read."""
+        if loads := landing.separate_loads():
+            for grain in self.tables.keys() - self.bootstrap(landing.read()):
+                if missing := self.tables[grain].unknown_among(loads):
+                    self._store(landing.read().where(is_among(LOAD_ID, missing)), grain)
 
-    def read(self) -> DataFrame:
-        """Both rollups, told apart by ``grain``. Hours have no mean amount."""
-        grains = [
-            table.read().withColumn("grain", F.lit(grain)) for grain, table in self.tables.items()
-        ]
-        return union_all(grains).select("grain", *DAILY_ROLLUP.names)
+    def merge_loads(self, load_ids: Collection[str], file_bytes: int) -> None:
+        """Store the totals of these loads as one row per bucket."""
+        name = F.lit(f"merged-{uuid.uuid4().hex}")
 
+        def combine(totals: DataFrame) -> DataFrame:
+            return _added_up(totals).withColumn(LOAD_ID, name)
 
-def _in_few_files(rollup: DataFrame) -> DataFrame:
-    """A month of a rollup is at most 744 rows, and belongs in one file."""
-    return rollup.repartition(utc_month("bucket_start"))
+        for table in self.tables.values():
+            table.merge_loads(load_ids, file_bytes, combine)
 
+    def read(self) -> DataFrame:
+        """Both rollups, told apart by ``grain``. Hours have no mean amount."""
+        hours, days = (
+            _figures(table.read()).select(F.lit(grain).alias("grain"), "*")
+            for grain, table in self.tables.items()
+        )
+        return union_all([days, hours.drop("avg_amount_raw")])
 
-def _monthly_totals(rows: DataFrame, count: Column, amount: str) -> DataFrame:
-    return rows.groupBy(MONTH).agg(count, F.sum(amount))
+    def _store(self, landed: DataFrame, grain: str) -> None:
+        self.tables[grain].append_loads(_load_totals(landed, grain))

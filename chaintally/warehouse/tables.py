@@ -1,7 +1,10 @@
 """Parquet tables with a declared schema and layout, written so that a rerun does no harm."""
 
+import math
+import re
 import sys
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chaintally.functions.times import in_period, utc_month
-from chaintally.operators.frames import empty_frame
+from chaintally.operators.frames import distinct_values, empty_frame, is_among, union_all
 from chaintally.schemas import INT, STRING, schema
-from chaintally.sources.folders import exists, list_names
+from chaintally.sources.folders import exists, list_names, matching, remove_own
+from chaintally.warehouse.publishing import Publications
 
 MONTH = "event_month"
 LOAD_ID = "load_id"
 
+# Spark spares old files during a write only in a partitioned table, so every table has a partition.
+_ONLY_PARTITION = "content"
+
 
 class Table:
     """A Parquet folder that reads as empty until it is first written.
@@ -40,6 +47,7 @@ class Table:
         self.month_of = month_of
         self.schema = schema(columns, **{MONTH: INT}) if month_of else columns
         self.partition_by = (MONTH, *partition_by) if month_of else tuple(partition_by)
+        self.partition_by = self.partition_by or (_ONLY_PARTITION,)
         self.sort_by = tuple(sort_by)
 
     def read(self) -> DataFrame:
@@ -54,19 +62,16 @@ class Table:
         self, since: datetime | None = None, until: datetime | None = None
     ) -> DataFrame:
         """The rows from ``since`` up to but excluding ``until``, opening only their months."""
-        months = range(_month(since) if since else 0, _month(until) + 1 if until else sys.maxsize)
-        return self._scan(self._month_folders(months)).where(in_period(self.month_of, since, until))
+        rows = self._scan(self._month_folders(_months(since, until)))
+        return within_period(rows, self.month_of, since, until)
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
         return self.read().isEmpty()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        if self.partition_by:
-            self.replace_partitions(rows, scope=self._stored_partitions())
-        else:
-            self._write(self._with_month(rows))
+        """Make ``rows`` the whole content of the table. If computing them fails, it stays."""
+        self.replace_partitions(rows, scope=self._stored_partitions())
 
     def replace_partitions(self, rows: DataFrame, scope: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty any others in ``scope``.
@@ -75,7 +80,7 @@ class Table:
         after every task has finished, so a job that fails leaves the old ones, and ``rows`` may be
         computed from the table itself.
         """
-        rows = self._with_month(rows)
+        rows = self._with_month(rows).withColumn(_ONLY_PARTITION, F.lit("all"))
         if not scope:
             self._write(rows)
             return
@@ -107,7 +112,7 @@ class Table:
         return rows.withColumn(MONTH, utc_month(self.month_of)) if self.month_of else rows
 
     def _write(self, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -118,11 +123,39 @@ def _month(moment: datetime) -> int:
     return int(moment.astimezone(UTC).strftime("%Y%m"))
 
 
+def _months(since: datetime | None, until: datetime | None) -> range:
+    return range(_month(since) if since else 0, _month(until) + 1 if until else sys.maxsize)
+
+
+def within_period(
+    rows: DataFrame, column: str, since: datetime | None, until: datetime | None
+) -> DataFrame:
+    """The rows from ``since`` up to ``until``. If they are stored by month, others stay closed."""
+    if MONTH in rows.columns:
+        months = _months(since, until)
+        rows = rows.where(F.col(MONTH).between(months.start, months.stop - 1))
+    return rows.where(in_period(column, since, until))
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """The files that readers open before and after a merge.
+
+    ``left_over`` lists the replaced folders that earlier runs wrote. Readers skip them, and it is
+    for their owner to delete them.
+    """
+
+    files_before: int
+    files_after: int
+    left_over: list[str]
+
+
 class LoadTable(Table):
     """An append-only table in which every load has folders of its own.
 
     A new load id adds rows. A known one overwrites what that load wrote before, so a job or batch
     that is run again after a crash adds nothing twice. Different loads may be written at once.
+    Old loads can be merged into few files, after which their ids are ignored.
     """
 
     def __init__(
@@ -143,14 +176,107 @@ class LoadTable(Table):
             partition_by=[*partition_by, LOAD_ID],
             sort_by=sort_by,
         )
+        self._merges = Publications(spark, f"{path}/_merged")
+        self._written_here: set[str] = set()
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store ``rows`` as one load. A new load without rows writes no data file."""
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"A load id has only letters, digits, '_', '.' and '-': {load_id!r}")
+        if self._merged_among([load_id]):
+            return
         # A rerun may find nothing to report, and must not leave the earlier run's report standing.
         is_rerun = self.partition_by == (LOAD_ID,) and exists(self.spark, self._folder(load_id))
         scope = [load_id] if is_rerun else []
         self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), scope)
+        self._written_here.add(load_id)
+
+    def append_loads(self, rows: DataFrame) -> None:
+        """Store several loads in one pass. The rows name theirs in ``load_id``."""
+        if self._merges.folders():
+            rows = rows.join(self._merged_ids(), LOAD_ID, "left_anti")
+        stored = Observation()
+        self.replace_partitions(rows.observe(stored, F.collect_set(LOAD_ID).alias("loads")))
+        self._written_here.update(stored.get["loads"])
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load."""
-        return self.read().where(F.col(LOAD_ID) == load_id)
+        """The rows of one load. The files of the others are not even listed."""
+        return self._scan(list(self._load_folders(load_id))).where(F.col(LOAD_ID) == load_id)
+
+    def read_merged(self) -> DataFrame:
+        """The rows that lie in merged files."""
+        parts = [self._merged_part(folder).read() for folder in self._merges.folders()]
+        return union_all([empty_frame(self.spark, self.schema), *parts])
+
+    def separate_loads(self) -> set[str]:
+        """The loads that have not been merged."""
+        listed = set(self._load_folders().values())
+        return listed - self._merged_among(listed)
+
+    def unknown_among(self, load_ids: Collection[str]) -> set[str]:
+        """Those of the loads that the table holds neither separately nor merged."""
+        unlisted = set(load_ids) - set(self._load_folders().values())
+        return unlisted - self._merged_among(unlisted)
+
+    def merge_loads(
+        self,
+        load_ids: Collection[str],
+        file_bytes: int,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> MergeReport:
+        """Rewrite loads as sorted files of about ``file_bytes``. Run one merge at a time.
+
+        One marker switches readers from the loads' folders to the new files, so a stop at any
+        point neither loses nor doubles a row.
+        """
+        files_before = self._count_files()
+        chosen = set(load_ids) - self._merged_among(load_ids)
+        if folders := [folder for folder, load in self._load_folders().items() if load in chosen]:
+            rows = super()._scan(folders)
+            files = self.spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+            count = math.ceil((files.agg(F.sum("length")).first()[0] or 1) / file_bytes)
+            order = [*self.partition_by[:-1], *self.sort_by, LOAD_ID]
+            with self._merges.draft() as draft:
+                self._merged_part(draft).replace(combine(rows).repartitionByRange(count, *order))
+                rows.select(LOAD_ID).distinct().write.parquet(f"{draft}/loads")
+
+        listed, left_over = self._load_folders(), []
+        replaced = self._merged_among(set(listed.values()))
+        for folder, load in listed.items():
+            if load in replaced and load in self._written_here:
+                remove_own(self.spark, folder)
+            elif load in replaced:
+                left_over.append(folder)
+        return MergeReport(files_before, self._count_files(), left_over)
+
+    def _count_files(self) -> int:
+        separate = self.separate_loads()
+        folders = [folder for folder, load in self._load_folders().items() if load in separate]
+        return len(self._scan(folders).inputFiles())
+
+    def _load_folders(self, load_id: str = "*") -> dict[str, str]:
+        """The folders of one load or of all, each with its load's id."""
+        outer = [f"{column}=*" for column in self.partition_by[:-1]]
+        pattern = "/".join([self.path, *outer, f"{LOAD_ID}={load_id}"])
+        return {folder: folder.rpartition("=")[2] for folder in matching(self.spark, pattern)}
+
+    def _merged_part(self, folder: str) -> Table:
+        columns = StructType([field for field in self.schema if field.name != MONTH])
+        layout = {"month_of": self.month_of, "sort_by": self.sort_by}
+        return Table(self.spark, f"{folder}/rows", columns, **layout)
+
+    def _merged_ids(self) -> DataFrame:
+        lists = [f"{folder}/loads" for folder in self._merges.folders()]
+        return self.spark.read.schema(f"{LOAD_ID} string").parquet(*lists)
+
+    def _merged_among(self, load_ids: Collection[str]) -> set[str]:
+        if not load_ids or not self._merges.folders():
+            return set()
+        return set(distinct_values(self._merged_ids().where(is_among(LOAD_ID, load_ids)), LOAD_ID))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        separate = super()._scan(folders)
+        if not self._merges.folders():
+            return separate
+        replaced = self._merged_among(set(self._load_folders().values()))
+        return union_all([separate.where(~is_among(LOAD_ID, replaced)), self.read_merged()])

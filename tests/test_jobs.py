@@ -4,14 +4,18 @@ from datetime import timedelta
 
 import pytest
 
+from chaintally.crosscheck import sql_for
 from chaintally.jobs import ingest, queries
 from chaintally.jobs.backfill import backfill_indexer, backfill_node
 from chaintally.jobs.loads import NodeLoad
+from chaintally.jobs.retry import retry_from_indexer
 from chaintally.plans.spans import BlockSpan
 from chaintally.quality.gates import GateFailed
+from chaintally.schemas import BLOCK_RANGE, MESSAGE
 from chaintally.sources.indexer import RecordedIndexer
 from chaintally.sources.node import RecordedNode
 from chaintally.sources.topic import FolderTopic
+from chaintally.streaming.consumers import TopicConsumer
 from chaintally.warehouse.layout import Warehouse
 from tests.builders import (
     MONDAY,
@@ -21,14 +25,16 @@ from tests.builders import (
     header,
     id_of,
     log,
+    message,
     page,
     page_body,
+    payload,
     poll,
     reply,
     transfer,
     write_data_folder,
 )
-from tests.support import data_files, tuples
+from tests.support import assert_same_rows, data_files, data_folder, run_sql, tuples
 
 
 @pytest.fixture
@@ -65,8 +71,9 @@ def test_ingesting_the_latest_blocks_again_changes_no_mart(record, topic, wareho
     node = record(rpc_logs=logs, chain_heads=[poll(1, 100)])
     for _ in range(2):
         assert ingest.ingest_latest(node, topic, warehouse) == 2
-        assert tuples(warehouse.marts.fact.read(), "block_number") == [(95,), (99,), (100,)]
+        assert tuples(warehouse.marts.current().fact.read(), "block_number") == [(95,), (99,), (100,)]
     assert warehouse.landing.read().count() == 5
+    assert tuples(warehouse.rollups.read(), "transfer_count") == [(5,), (5,)]
 
 
 def test_a_stale_hourly_run_lands_its_rows_but_keeps_the_old_marts(record, topic, warehouse):
@@ -90,36 +97,95 @@ def test_a_node_backfill_counts_its_load_once_however_often_it_runs(record, ware
         reply(3, [log("outside")], start_block=900, end_block=904),
     ]
     node = record(rpc_responses=replies, block_headers=[header()])
-    for _ in range(2):
+    for inserted in (2, 0):
         report = backfill_node(node, warehouse, BlockSpan(0, 500))
-        assert (report.rows_inserted, report.skipped) == (2, 1)
+        assert (report.rows_inserted, report.skipped) == (inserted, 1)
         rollups = tuples(warehouse.rollups.read(), "bucket_start", "transfer_count")
         assert rollups == [(MONDAY, 3)] * 2
-    assert tuples(warehouse.marts.daily.read(), "transfer_count") == [(3,)]
-    assert tuples(warehouse.failed_ranges.read(), "request_id", "reason") == [(2, "missing_header")]
+    assert tuples(warehouse.marts.current().daily.read(), "transfer_count") == [(3,)]
+    assert tuples(warehouse.failures.read(), "unit_id", "reason") == [(2, "missing_header")]
     assert tuples(warehouse.rejected_logs.read(), "tx_hash") == [("bad",)]
 
 
 def test_a_range_that_succeeds_in_a_rerun_leaves_the_failure_log(record, warehouse):
     for body, failures in ((None, 1), ([log()], 0)):
         NodeLoad.fetch(record(rpc_responses=[reply(1, body)]), BlockSpan(100, 104)).store(warehouse)
-        assert warehouse.failed_ranges.read().count() == failures
-
-
-def test_a_stopped_lookback_keeps_its_span_when_the_head_moves(record, warehouse, monkeypatch):
+        assert warehouse.open_failures().count() == failures
+
+
+@pytest.mark.parametrize("source", ["node", "indexer"])
+def test_a_rerun_never_removes_what_has_landed(record, warehouse, source):
+    for statuses in ((200, 503), (503, 200)):
+        units = list(enumerate(zip("AB", statuses)))
+        node = record(
+            rpc_responses=[reply(n, [log(tx)], http_status=status) for n, (tx, status) in units],
+            indexer_pages=[
+                page(n, 0, page_body([event(tx)], False), http_status=status)
+                for n, (tx, status) in units
+            ],
+        )
+        if source == "node":
+            backfill_node(node, warehouse, None)
+        else:
+            backfill_indexer(RecordedIndexer(node.spark, node.data_dir), node, warehouse, None)
+    for table in (warehouse.landing, warehouse.marts.current().fact):
+        assert tuples(table.read(), "tx_hash") == [("0xfeed",), ("A",), ("B",)]
+    assert tuples(warehouse.failures.read(), "source", "http_status") == [(source, 503)]
+
+
+def test_a_stopped_backfill_is_finished_and_limits_no_later_one(record, warehouse, monkeypatch):
     def crash(*_):
         raise ConnectionError("made-up loss of the storage")
 
-    def backfill_at(head: int):
-        node = record(rpc_responses=[reply(1, [log()])], chain_heads=[poll(1, head)])
-        return backfill_node(node, warehouse, timedelta(minutes=1))
-
+    recent, heads = {"start_block": 99_990, "end_block": 99_994}, [poll(1, 100_000)]
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(warehouse.rollups, "refresh", crash)
-        backfill_at(200)
-    assert backfill_at(210).load_id == "node-80-199"
-    assert warehouse.landing.read().count() == 2
-    assert backfill_at(220).load_id == "node-100-219"
+        patch.setattr(warehouse.rollups, "add", crash)
+        node = record(rpc_responses=[reply(1, [log("recent")], **recent)], chain_heads=heads)
+        backfill_node(node, warehouse, timedelta(minutes=1))
+
+    replies = [reply(1, None, http_status=503, **recent), reply(2, [log("old")])]
+    report = backfill_node(record(rpc_responses=replies, chain_heads=heads), warehouse)
+    assert (report.span, report.skipped) == (BlockSpan(0, 99_999), 0)
+    assert tuples(warehouse.landing.read(), "tx_hash") == [("0xfeed",), ("old",), ("recent",)]
+    assert tuples(warehouse.rollups.read(), "transfer_count") == [(3,), (3,)]
+
+
+def test_a_retry_lands_each_open_block_once(spark, record, warehouse):
+    def scan(number: int, first: int, last: int, *heights: int) -> dict:
+        events = [event(f"{number}/{height}", block_height=height) for height in heights]
+        return page(number, 0, page_body(events, False), start_block=first, end_block=last)
+
+    node = record(indexer_pages=[scan(1, 0, 12, 9, 12), scan(2, 12, 15, 12, 15)])
+    wanted = frame(spark, [{"start_block": 10, "end_block": 19}], BLOCK_RANGE)
+    for _ in range(2):
+        retry_from_indexer(RecordedIndexer(spark, node.data_dir), warehouse, wanted)
+    assert tuples(warehouse.landing.read(), "tx_hash") == [("0xfeed",), ("1/12",), ("2/15",)]
+    assert tuples(warehouse.open_ranges("indexer").read()) == [(16, 19)]
+
+
+def test_the_hourly_job_waits_for_a_consumer_with_small_batches(spark, record, warehouse, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), batch_messages=2)
+    topic.append(frame(spark, [message(n, payload(f"event-{n}")) for n in range(4)], MESSAGE))
+    with pytest.raises(GateFailed, match="consumer gate"):
+        ingest.hourly_refresh(record(), topic, warehouse, at(hours=1), wait=timedelta(0))
+
+    consumer = TopicConsumer(warehouse).start(topic.stream(), interval="200 milliseconds")
+    try:
+        node = record(rpc_logs=[log()], chain_heads=[poll(1, 100)])
+        ingest.hourly_refresh(node, topic, warehouse, at(hours=1), wait=timedelta(seconds=90))
+        assert consumer.isActive
+    finally:
+        consumer.stop()
+    assert tuples(warehouse.marts.current().loads.read(), "landed_rows") == [(1,), (1,), (2,), (2,)]
+
+
+def test_the_rollups_follow_all_four_feeds(spark):
+    folder, order = data_folder("sf0.001"), [("grain", "ascending"), ("bucket_start", "ascending")]
+    found = queries.rollups_follow_every_load(spark, folder).toArrow().sort_by(order)
+    exact = run_sql(folder, sql_for("exact_rollups_of_every_feed")).sort_by(order)
+    assert_same_rows(found.drop_columns("unique_senders"), exact.drop_columns("unique_senders"))
+    senders = pytest.approx(exact["unique_senders"].to_pylist(), rel=0.05, abs=2)
+    assert found["unique_senders"].to_pylist() == senders
 
 
 def test_an_indexer_backfill_reports_aborted_scans_and_never_guesses_times(record, warehouse):
@@ -128,10 +194,10 @@ def test_an_indexer_backfill_reports_aborted_scans_and_never_guesses_times(recor
         page(2, 0, page_body([event("in an aborted scan")], True)),
     ]
     node = record(indexer_pages=pages)
-    for _ in range(2):
+    for inserted in (1, 0):
         report = backfill_indexer(RecordedIndexer(node.spark, node.data_dir), node, warehouse, None)
-        assert (report.rows_inserted, report.skipped) == (1, 1)
-    published = set(tuples(warehouse.marts.fact.read(), "event_id"))
+        assert (report.rows_inserted, report.skipped) == (inserted, 1)
+    published = set(tuples(warehouse.marts.current().fact.read(), "event_id"))
     assert published == {("history",), (id_of("good", 1),)}
-    assert tuples(warehouse.aborted_scans.read(), "scan_id", "end_page") == [(2, 1)]
+    assert tuples(warehouse.failures.read(), "unit_id", "reply_number") == [(2, 1)]
     assert tuples(warehouse.rejected_logs.read(), "tx_hash") == [("timeless",)]

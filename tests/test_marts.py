@@ -62,11 +62,26 @@ def test_the_dashboard_can_be_limited_to_some_days(spark, tmp_path):
     assert panels(rows, date(2025, 1, 27), date(2025, 1, 28)) == panels(rows[1:3])
 
 
+def test_a_one_day_dashboard_opens_one_month_and_only_covered_loads(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.import_history(frame(spark, [transfer(1), transfer(2, time=at(days=9))]))
+    warehouse.marts.rebuild(warehouse.landing.read())
+    warehouse.land(frame(spark, [transfer(3)]), "node", "after-the-rebuild")
+    # Deliberately corrupt the other month: opening one of its files would now fail.
+    for path in tmp_path.glob("**/event_month=202502/**/*.parquet"):
+        path.write_bytes(b"not parquet")
+
+    day = date(2025, 1, 27), date(2025, 1, 28)
+    panels = dashboard.all_panels(warehouse.landing.read(), warehouse.marts, *day)
+    readings = dict(tuples(panels, "panel", "reading"))
+    assert readings["total_transfers"] == readings["count_by_bucket"] == 1
+
+
 def test_marts_can_count_replays_and_estimate_senders(spark, tmp_path):
     marts = Marts(spark, str(tmp_path))
     landed = frame(spark, [transfer(n, address(n)) for n in range(50)] * 2)
     marts.rebuild(landed, dedupe=False, approximate=True)
-    assert tuples(marts.daily.read(), "transfer_count", "unique_senders") == [(100, 50)]
+    assert tuples(marts.current().daily.read(), "transfer_count", "unique_senders") == [(100, 50)]
 
 
 def test_a_failed_test_leaves_the_published_marts_alone(spark, tmp_path):

@@ -20,6 +20,7 @@ from pyspark.sql.datasource import (
 from chaintally.chain import DEFAULT_CONTRACT, TRANSFER_SIGNATURE
 from chaintally.decoding.messages import encode_messages
 from chaintally.jobs.loads import IndexerLoad, NodeLoad
+from chaintally.jobs.queries import scan_logs_by_range
 from chaintally.plans.spans import BlockSpan
 from chaintally.schemas import BLOCK_RANGE
 from chaintally.sources.http import Endpoint, send
@@ -80,7 +81,8 @@ def endpoint(transport, **settings) -> Endpoint:
 def test_a_scan_retries_a_range_and_calls_the_node_only_once(spark, tmp_path):
     logs = [log(f"0x{block}", block) for block in (99, 100, 2100, 4500)]
     chain = FakeChain(tmp_path, logs, failures_by_start={2100: 3})
-    scanned = RpcNode(spark, endpoint(chain)).scan(BlockSpan(100, 4500))
+    node = RpcNode(spark, endpoint(chain))
+    scanned = scan_logs_by_range(spark, str(tmp_path), span=BlockSpan(100, 4500), node=node)
     expected = [(100, 2099, "0x100"), (2100, 4099, "0x2100"), (4100, 4500, "0x4500")]
     assert tuples(scanned, "start_block", "end_block", "tx_hash") == expected
     assert scanned.count() == 3
@@ -90,7 +92,7 @@ def test_a_scan_retries_a_range_and_calls_the_node_only_once(spark, tmp_path):
 def test_a_scan_aborts_after_the_fourth_failure(spark, tmp_path):
     chain = FakeChain(tmp_path, [], failures_by_start={2000: 4})
     spans = frame(spark, [{"start_block": 0, "end_block": 2500}], BLOCK_RANGE)
-    with pytest.raises(NodeError, match="2000-2500 ended in http_error at attempt 4"):
+    with pytest.raises(NodeError, match="2000-2500 ended in http_error at attempt 4.*slow down"):
         RpcNode(spark, endpoint(chain)).scan_spans(spans)
 
 
@@ -106,6 +108,13 @@ def test_a_live_backfill_repairs_times_and_skips_what_it_cannot_get(spark, tmp_p
     assert tuples(load.summary()) == [(4, 20, 2, 2, 2, 0)]
 
 
+def test_a_live_node_is_not_asked_for_ranges_that_have_landed(spark, tmp_path):
+    chain = FakeChain(tmp_path, [])
+    landed = frame(spark, [{"start_block": 3, "end_block": 14}], BLOCK_RANGE)
+    RpcNode(spark, endpoint(chain), backfill_range_size=3).replies(BlockSpan(0, 19), landed)
+    assert chain.attempts() == {"0-2": 1, "15-17": 1, "18-19": 1}
+
+
 def test_a_silent_node_has_no_head(spark, tmp_path):
     assert RpcNode(spark, endpoint(FakeChain(tmp_path, []))).polls().first().head_block == hex(9000)
     with pytest.raises(NodeError, match="did not report its head"):
@@ -171,7 +180,8 @@ def test_a_live_indexer_is_paged_to_the_end_of_each_scan(spark):
     authorized = endpoint(fake_indexer, headers=basic_auth("made-up"))
     indexer = RestIndexer(spark, authorized, scan_size=10)
     load = IndexerLoad.fetch(indexer, BlockSpan(0, 29))
-    assert tuples(load.scans) == [(0, "last_page", 1), (10, "empty_page", 2), (20, "aborted", 1)]
+    endings = tuples(load.units, "unit_id", "ending", "reply_number")
+    assert endings == [(0, "last_page", 1), (10, "empty_page", 2), (20, "aborted", 1)]
     assert tuples(load.logs, "tx_hash") == [("0/0",), ("0/1",), ("10/0",), ("10/1",)]
 
 

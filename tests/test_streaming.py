@@ -14,6 +14,7 @@ from chaintally.streaming.consumers import EventTimeRouter, ReplayFilter, TopicC
 from chaintally.streaming.drill import InterruptedConsumer
 from chaintally.streaming.follower import ChainFollower
 from chaintally.streaming.header_join import LogHeaderJoin
+from chaintally.streaming.reorg_marts import ReorgAwareMarts
 from chaintally.streaming.replay import deliveries, split_by_arrival
 from chaintally.streaming.rollups import DailyRollup, HourlyRollup, SlidingVolume
 from chaintally.streaming.sessions import SenderSessions
@@ -200,6 +201,28 @@ def test_a_batch_table_folds_its_history_and_ignores_unfinished_batches(spark, t
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"3", "4", "5"}
 
 
+def test_folds_keep_folders_few_and_a_lookup_opens_only_its_bucket(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), schema(id=LONG), lambda rows: rows, 2, key="id")
+    for batch_id in range(9):
+        table.write(spark.range(batch_id * 20, batch_id * 20 + 20), batch_id)
+    assert {path.name for path in tmp_path.iterdir()} == {"4", "6", "7", "8"}
+    assert tuples(table.read()) == [(number,) for number in range(180)]
+
+    wanted = spark.range(1)
+    own = tmp_path / "8" / f"bucket={wanted.selectExpr('pmod(hash(id), 8)').first()[0]}"
+    # Deliberately corrupt all other files: opening one of them would now fail.
+    for path in data_files(tmp_path) - data_files(own):
+        path.write_bytes(b"not parquet")
+    assert tuples(table.look_up(wanted, before=9)) == [(0,)]
+
+
+def test_reorgs_reach_the_mart_in_any_order_and_across_a_crash(spark, tmp_path, folder):
+    job = ReorgAwareMarts(spark, str(tmp_path), RecordedNode(spark, folder).head())
+    sides = [shuffled(read_table(spark, folder, name)) for name in ("rpc_logs", "block_headers")]
+    replay_with_a_crash(job, *sides, arrival="arrival")
+    assert_same_rows(job.daily.read().toArrow(), run_sql(folder, sql_for("carry_reorgs_to_marts")))
+
+
 def test_deliveries_hold_every_row_once_in_order_of_arrival(spark):
     rows = frame(spark, [message(offset // 2, None) for offset in range(60)], MESSAGE)
     parts = [tuples(part, "msg_offset") for part in split_by_arrival(rows, "appended_at", 3)]

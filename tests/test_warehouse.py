@@ -1,6 +1,7 @@
 """Layout of the stored tables, and what a rerun does to them."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.times import EPOCH
 from chaintally.schemas import TRANSFER, TRANSFER_COLUMNS
-from chaintally.scratch import CHECKPOINT_DIR, scratch_path, shared_root
+from chaintally.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope, shared_root
 from chaintally.sources.tables import read_table
 from chaintally.warehouse.canonical import CanonicalTable, compact
 from chaintally.warehouse.landing import SORT_KEY, LandingTable
@@ -75,8 +76,9 @@ def test_a_period_opens_only_its_months(spark, tmp_path):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(block_timestamp", plan_of(period))
 
 
-def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path), TRANSFER, month_of="block_timestamp")
+@pytest.mark.parametrize("month_of", ["block_timestamp", None])
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path, month_of):
+    table = Table(spark, str(tmp_path), TRANSFER, month_of=month_of)
     table.replace(frame(spark, [transfer("old")]))
     successor = frame(spark, [transfer("new", time=FEBRUARY)]).repartition(2)
     failure = F.raise_error("made-up failure").cast("string")
@@ -133,16 +135,16 @@ def test_bootstrap_fills_each_rollup_only_while_it_is_empty(spark, tmp_path):
     assert rollups.bootstrap(more) == []
     assert data_files(tmp_path) == files
 
-    rollups.tables["day"].replace(rollups.read().limit(0))
+    rollups.tables["day"].replace(rollups.tables["day"].read().limit(0))
     assert rollups.bootstrap(more) == ["day"]
     assert tuples(rollups.read(), "grain", "transfer_count") == [("day", 2), ("hour", 1)]
 
 
-def test_refresh_recomputes_only_outdated_months_and_keeps_senders_exact(spark, tmp_path):
+def test_refresh_counts_only_the_missing_loads_and_each_sender_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.import_history(frame(spark, [transfer(1), transfer(2, time=FEBRUARY)]))
     warehouse.rollups.refresh(warehouse.landing)
-    january = data_files(tmp_path / "rollups" / "daily" / "event_month=202501")
+    counted = data_files(tmp_path / "rollups")
 
     load = [transfer(3, ALICE, time=FEBRUARY), transfer(4, BOB, time=FEBRUARY)]
     warehouse.landing.land(frame(spark, load), "topic", "later")
@@ -150,7 +152,33 @@ def test_refresh_recomputes_only_outdated_months_and_keeps_senders_exact(spark,
         warehouse.rollups.refresh(warehouse.landing)
     figures = tuples(warehouse.rollups.read(), "grain", "transfer_count", "unique_senders")
     assert figures == [("day", 1, 1), ("day", 3, 2), ("hour", 1, 1), ("hour", 3, 2)]
-    assert january and january <= data_files(tmp_path)
+    assert counted and counted <= data_files(tmp_path)
+
+
+def test_merging_keeps_every_row_once_and_replays_harmless(spark, tmp_path):
+    days = {"earlier-run": 0, "old": 1, "a-week-old": 2, "new": 9}
+    loads = {name: frame(spark, [transfer(name, ingested_at=at(days=days[name]))]) for name in days}
+    warehouse = Warehouse(spark, str(tmp_path))
+    Warehouse(spark, str(tmp_path)).land(loads["earlier-run"], "node", "earlier-run")
+    for name in list(loads)[1:]:
+        warehouse.land(loads[name], "node", name)
+
+    report = warehouse.merge_old_loads()
+    assert (report.files_before, report.files_after) == (4, 3)
+    assert [folder.rpartition("=")[2] for folder in report.left_over] == ["earlier-run"]
+    warehouse.land(loads["old"], "node", "old")
+    assert not list(tmp_path.rglob("load_id=old"))
+    assert warehouse.merge_old_loads().files_after == 3
+    assert tuples(warehouse.landing.read(), "event_id") == [(name,) for name in sorted(days)]
+    assert tuples(warehouse.rollups.read(), "transfer_count", "unique_senders") == [(4, 1)] * 2
+
+
+def test_a_scope_releases_only_its_own_scratch_tables(spark):
+    materialize(spark.range(1), "scoped-outside")
+    with scratch_scope(spark):
+        materialize(spark.range(1), "scoped-inside")
+    left = Path(shared_root(spark)).glob("scoped-*")
+    assert [path.name.split("-")[1] for path in left] == ["outside"]
 
 
 def test_working_space_lies_in_the_shared_folder(spark):
