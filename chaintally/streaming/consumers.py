@@ -53,6 +53,9 @@ class TopicConsumer(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the batch once, and write both tables under the batch's own load id."""
+        if batch.isEmpty():
+            self._reached.write_nothing(batch_id)
+            return
         load_id = self.load_id(batch_id)
         with cached(judge_messages(batch)) as judged:
             self.warehouse.rejected_messages.append(rejected_messages(judged), load_id)

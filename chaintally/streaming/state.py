@@ -68,6 +68,15 @@ class BatchTable:
                 self._written_here.remove(superseded)
         self._written_here.add(batch_id)
 
+    def write_nothing(self, batch_id: int) -> None:
+        """Finish a batch that is known to be empty. Unless a fold is due, that takes no file."""
+        nothing = empty_frame(self.spark, schema(self.schema, **{_BUCKET: INT}))
+        if self._span(batch_id) > 1:
+            self.write(nothing, batch_id)
+        else:
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(_BUCKET).parquet(self._folder(batch_id))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The merged result of all finished batches, or of those ``before`` a given one."""
         parts = self._parts(self._last_finished() if before is None else before - 1)
