@@ -11,7 +11,7 @@ from hashes of the documents, so the result does not depend on files, partitions
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chaintally.llm.tasks import as_tuples, prefer_small_batches, share, utf8
 from chaintally.llm.tokenizing import ID_TYPE, Encoder
 from chaintally.llm.words import WHITE_SPACE, Segments, ranks_within
+from chaintally.operators.frames import cached
 
 # A task optimises this much text at a time, which bounds its memory however long a run is.
 BLOCK_BYTES = 2 << 20
@@ -144,22 +145,35 @@ def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, in
             size += len(text) + _ROW_BYTES
 
 
+def _opening_keys(keyed: DataFrame) -> np.ndarray:
+    """The sorted keys at which a new run starts.
+
+    A document is a mark with a chance in proportion to its size. The gaps between single marks vary
+    widely, but those of many together add up to runs of nearly equal size. Marks are counted where
+    they are, and the chance is halved until few enough remain to be collected.
+    """
+    marks = keyed.where(F.col("draw") < _MARKS_PER_RUN)
+    with cached(marks.select("key", F.floor(F.log2("draw")).alias("level"))) as marks:
+        counts = dict(sorted(marks.groupBy("level").count().collect()))
+        totals = accumulate(counts.values())
+        levels = [level for level, total in zip(counts, totals) if total <= MAX_MARKS]
+        keys = marks.where(F.col("level").isin(levels)).toArrow()["key"].to_pylist()
+    return np.unique(np.array(keys, "S32"))[_MARKS_PER_RUN::_MARKS_PER_RUN]
+
+
 def _in_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
     """The documents with their ``run``, each run in one partition and in order."""
     doc_id, content = F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text")
     in_order = [F.coalesce(doc_id.bitwiseXOR(F.lit(-(2**63))), F.lit(-1)), content]
     text = utf8("text")
+    draw = (F.pmod(content, F.lit(run_bytes)) + 0.5) / (F.octet_length(text) + _ROW_BYTES)
     keyed = docs.select(
         doc_id,
         text.alias("text"),
         F.concat(*[F.lpad(F.hex(part), 16, "0") for part in in_order]).alias("key"),
-        (F.pmod(content, F.lit(run_bytes)) / (F.octet_length(text) + _ROW_BYTES)).alias("draw"),
+        draw.alias("draw"),
     )
-    # A document is a mark with a chance in proportion to its size. The gaps between single marks
-    # vary widely, but those of many together add up to runs of nearly equal size.
-    marks = keyed.select("draw", "key").where(F.col("draw") < _MARKS_PER_RUN)
-    marked = marks.orderBy("draw", "key").limit(MAX_MARKS).toArrow()["key"].to_pylist()
-    opening_keys = np.unique(np.array(marked, "S32"))[_MARKS_PER_RUN::_MARKS_PER_RUN]
+    opening_keys = _opening_keys(keyed)
     starts = share(docs.sparkSession, opening_keys)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

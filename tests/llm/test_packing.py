@@ -70,6 +70,20 @@ def test_sequences_hold_every_id_once_and_in_order(spark, tokenizer, monkeypatch
     assert records(again.orderBy("sequence_id", "offset")) == pieces
 
 
+@pytest.mark.parametrize(("max_marks", "fewest_runs"), [(0, 1), (200, 5)])
+def test_a_large_corpus_gets_longer_runs_and_stays_whole(
+    spark, tokenizer, monkeypatch, max_marks, fewest_runs
+):
+    monkeypatch.setattr(packing, "MAX_MARKS", max_marks)
+    texts = [prose(seed, 5) for seed in range(2000)]
+    docs = table(spark, "documents", enumerate(texts))
+    pieces = records(pack(docs, Layout(64, 1), run_bytes=500).orderBy("sequence_id", "offset"))
+    runs = {piece["sequence_id"] >> 32 for piece in pieces}
+    assert fewest_runs <= len(runs) <= max_marks / 16 + 1
+    expected = [token for text in texts for token in ids_of(tokenizer, text)]
+    assert unpacked(b"".join(piece["ids"] for piece in pieces)) == expected
+
+
 def test_prose_is_cut_between_sentences_with_little_padding(spark, tokenizer, tmp_path):
     texts = [prose(seed, 30 + 37 * seed) for seed in range(40)]
     pieces = records(packed_pieces(spark, write_corpus(tmp_path, documents=list(enumerate(texts)))))
