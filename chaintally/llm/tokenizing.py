@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from chaintally.llm.words import WHITE_SPACE, Segments, hashes_of, offsets_of
 
@@ -62,6 +63,16 @@ def _safe_cuts(joined: bytes) -> np.ndarray:
     return cuts
 
 
+def _bytes_per_id(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer spells out every byte."""
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
 class Encoder:
     """A ``tokenizers`` (.json) or ``sentencepiece`` (.model) vocabulary with a bounded cache.
 
@@ -73,15 +84,17 @@ class Encoder:
         if path.endswith(".model"):
             self._model = SentencePieceProcessor(model_file=path)
             self._highest_id = self._model.vocab_size() - 1
+            self._id_bytes = None
         else:
             self._model = Tokenizer.from_file(path)
             self._model.no_truncation()
             self._model.no_padding()
             self._highest_id = max(self._model.get_vocab().values())
+            self._id_bytes = _bytes_per_id(self._model)
         probe = _PROBE.encode()
         cuts = [0, *np.flatnonzero(_safe_cuts(probe)), len(probe)]
-        in_pieces, _ = self._encode([probe[start:stop] for start, stop in pairwise(cuts)])
-        self._separable = np.array_equal(in_pieces, self._encode([probe])[0])
+        in_pieces, _ = self._encode_apart([probe[start:stop] for start, stop in pairwise(cuts)])
+        self._separable = np.array_equal(in_pieces, self._encode_apart([probe])[0])
 
     def split(self, texts: Sequence[bytes]) -> Segments:
         """Cut texts into pre-tokens."""
@@ -130,7 +143,30 @@ class Encoder:
         entry = [("key", f"S{LONGEST_CACHED}"), ("size", "u1"), ("length", "u1"), ("ids", *ids)]
         return np.zeros(CACHE_SLOTS, entry)
 
-    def _encode(self, pre_tokens: Sequence[bytes]) -> tuple[np.ndarray, list[int]]:
+    def _encode(self, pre_tokens: Sequence[bytes]) -> tuple[np.ndarray, Sequence[int]]:
+        """A tokenizer pays more per input than per word, so pre-tokens are joined if possible.
+
+        They are joined only where a cut is safe, and the sizes of the ids tell where each ends.
+        """
+        if self._id_bytes is None or not self._separable:
+            return self._encode_apart(pre_tokens)
+        joined, seams = b"".join(pre_tokens), offsets_of(list(map(len, pre_tokens)))
+        is_break = ~_safe_cuts(joined)[seams]
+        is_break[::_ENCODED_AT_ONCE] = True
+        # A task has one core, and this is the library's only switch for its threads.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        found = array("I")
+        for start, stop in pairwise(seams[is_break].tolist()):
+            text = joined[start:stop].decode(errors="replace")
+            found.fromlist(self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ids = np.array(found, ID_TYPE)
+        id_starts = offsets_of(self._id_bytes[ids])
+        if id_starts[-1] != len(joined):
+            # Invalid UTF-8 was replaced, or a special token took in the white space beside it.
+            return self._encode_apart(pre_tokens)
+        return ids, np.diff(np.searchsorted(id_starts, seams))
+
+    def _encode_apart(self, pre_tokens: Sequence[bytes]) -> tuple[np.ndarray, list[int]]:
         ids, lengths = array("I"), []
         for some in batched(pre_tokens, _ENCODED_AT_ONCE):
             texts = [pre_token.decode(errors="replace") for pre_token in some]

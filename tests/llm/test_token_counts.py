@@ -46,6 +46,17 @@ def test_cutting_into_pre_tokens_changes_no_id(name, texts):
     assert ids_by_pre_token(encoder_for(name), texts) == list(map(whole_text_encoder(name), texts))
 
 
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("last", [b"plain end", b"cut \xc3 short \xff\xfe."])
+def test_encoding_many_misses_together_changes_no_id(name, last):
+    # The second ending is deliberately invalid UTF-8, made up for this test.
+    texts = [*(text.encode() for text in filter(None, AWKWARD_TEXTS)), last]
+    texts.append(prose(1, 3000, "fr").encode())
+    cold, whole = Encoder(tokenizer_file(name)), whole_text_encoder(name)
+    expected = [token for text in texts for token in whole(text.decode(errors="replace"))]
+    assert cold.ids(cold.split(texts))[0].tolist() == expected
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 20)
     encoder, whole = Encoder(tokenizer_file(FILES[1])), whole_text_encoder(FILES[1])
