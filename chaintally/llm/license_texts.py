@@ -41,6 +41,19 @@ _SUBJECTS = ("", "This work is", "This software is", "This project is", "This fi
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
 _ARTICLES = ("", "the", "a", "the terms of the")
 
+# The first paragraph of the file header that the GNU licences recommend, and what each fills in.
+_GNU_HEADER = """
+    This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}
+    Public License as published by the Free Software Foundation, either version {} of the License,
+    or (at your option) any later version.
+"""
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", 3),
+    "GPL-2.0": ("General", 2),
+    "GPL-3.0": ("General", 3),
+    "LGPL-3.0": ("Lesser General", 3),
+}
+
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met:
@@ -122,13 +135,26 @@ TEXTS = {
 }
 
 
+def _file_headers(spdx_id: str) -> Iterator[str]:
+    """The lines and paragraphs by which a source file names its licence."""
+    tag = f"SPDX-License-Identifier: {spdx_id}"
+    yield tag
+    if spdx_id in _GNU_LICENSES:
+        yield from (f"{tag}-only", f"{tag}-or-later")
+        for work in ("program", "library"):
+            yield _GNU_HEADER.format(work, *_GNU_LICENSES[spdx_id])
+    if spdx_id == "Apache-2.0":
+        yield TEXTS[spdx_id].split("\n\n")[0]
+
+
 def known_texts() -> Iterator[tuple[str, str, str]]:
-    """Rows of licence, category and text: the notices, and the wordings under usual titles."""
+    """Rows of licence, category and text: notices, file headers, and titled wordings."""
     yield ALL_RIGHTS_RESERVED, "proprietary", "All rights reserved."
     for spdx_id, (category, *other_names) in LICENSES.items():
         names = [spdx_id, f"{spdx_id} License", *other_names]
         for words in product(_SUBJECTS, _VERBS, _ARTICLES, names):
             yield spdx_id, category, " ".join(words)
+        yield from ((spdx_id, category, header) for header in _file_headers(spdx_id))
         if spdx_id in TEXTS:
             titles = ["", *names, f"The {spdx_id} License", f"The {spdx_id} License ({spdx_id})"]
             yield from ((spdx_id, category, title + TEXTS[spdx_id]) for title in titles)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.llm.joins import Lookup, hash_of
-from chaintally.llm.license_texts import CATEGORIES, known_texts
+from chaintally.llm.license_texts import CATEGORIES, LICENSES, known_texts
 from chaintally.operators.frames import with_costly_columns
 
 # Spellings that licence matching conventionally treats as equal, and the one that stands for both.
@@ -75,6 +75,21 @@ def default_catalogue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(columns, names=["license", "category", "text"]))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue of whole licence texts, from files named by SPDX id, such as ``GPL-3.0.txt``.
+
+    Add it to the :func:`default_catalogue` with ``union``. A licence that the default catalogue
+    does not know has a null category.
+    """
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    categories = [category for category, *_ in LICENSES.values()]
+    category_of = F.map_from_arrays(F.lit(list(LICENSES)), F.lit(categories))
+    category = F.try_element_at(category_of, F.regexp_replace(name, "-(only|or-later)$", ""))
+    return spark.read.text(folder, wholetext=True).select(
+        name.alias("license"), category.alias("category"), F.col("value").alias("text")
+    )
+
+
 def license_digests(catalogue: DataFrame) -> DataFrame:
     """Each different ``digest``, ``license`` and ``category`` of the texts that have words."""
     return (

@@ -4,7 +4,7 @@ import hashlib
 import textwrap
 
 from chaintally.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS
-from chaintally.llm.licenses import default_catalogue, scan_licenses
+from chaintally.llm.licenses import default_catalogue, read_catalogue, scan_licenses
 from tests.llm.corpus import AWKWARD_TEXTS, prose, table, with_odd_ids
 from tests.support import tuples
 
@@ -47,6 +47,39 @@ def test_notices_must_fill_a_line_or_a_paragraph(spark):
     assert scanned(spark, expected, "licenses", "category") == list(expected.values())
 
 
+def test_source_files_are_recognised_by_their_headers(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the\n"
+        "terms of the GNU General Public License as published by the Free Software Foundation;\n"
+        "either version 2 of the License, or (at your option) any later version.\n"
+    )
+    expected = {
+        "SPDX-License-Identifier: MIT\n": ["MIT"],
+        "SPDX-License-Identifier: LGPL-3.0-or-later\n": ["LGPL-3.0"],
+        "SPDX-License-Identifier: MIT-0\n": [],
+        gnu: ["GPL-2.0"],
+        gnu.replace("GNU", "GNU Affero").replace("2", "3"): ["AGPL-3.0"],
+        TEXTS["Apache-2.0"]: ["Apache-2.0"],
+    }
+    files = [textwrap.indent(header, "# ", bool) + "\nprint(1)\n" for header in expected]
+    assert scanned(spark, files, "licenses") == [(names,) for names in expected.values()]
+
+
+def test_a_folder_of_licence_texts_extends_the_catalogue(spark, tmp_path):
+    # Made-up prose stands in for the wording of the licences.
+    for seed, name in enumerate(["GPL-3.0-only.txt", "House-1.0"]):
+        (tmp_path / name).write_text(prose(seed, 3000))
+    texts = [prose(0, 3000).upper(), textwrap.fill(prose(1, 3000)), TEXTS["MIT"], prose(2)]
+    catalogue = default_catalogue(spark).union(read_catalogue(spark, str(tmp_path)))
+    found = scan_licenses(table(spark, "documents", enumerate(texts)), catalogue)
+    assert tuples(found, "doc_id", "whole_text_license", "category") == [
+        (0, "GPL-3.0-only", "copyleft"),
+        (1, "House-1.0", None),
+        (2, "MIT", "permissive"),
+        (3, None, None),
+    ]
+
+
 def test_odd_rows_against_an_empty_catalogue(spark):
     rows = with_odd_ids(AWKWARD_TEXTS)
     found = scan_licenses(table(spark, "documents", rows), default_catalogue(spark).limit(0))
