@@ -169,6 +169,24 @@ def test_colliding_node_numbers_are_never_used(spark, monkeypatch):
     assert tuples(tracing.trace_funds(rows, [ALICE]), "address") == [(BOB,)]
 
 
+def test_cycles_ranks_and_communities_survive_hashes_that_all_collide(spark, monkeypatch):
+    monkeypatch.setattr(payments, "_hashed", lambda column: F.length(column).cast("long") * 0)
+    pairs = [(ALICE, BOB), (BOB, ALICE), (CAROL, "0x1"), ("0x1", CAROL)]
+    graph = PaymentGraph.of(frame(spark, as_transfers(pairs)))
+    groups = tuples(components.circular_flow_groups(graph), "group_id", "members", "inner_tokens")
+    assert set(groups) == {(ALICE, 2, 3), ("0x1", 2, 7)}
+    firsts = {ALICE: ALICE, BOB: ALICE, CAROL: "0x1", "0x1": "0x1"}
+    assert dict(tuples(ranking.pagerank(graph))) == pytest.approx(dict.fromkeys(firsts, 0.25))
+    assert set(tuples(ranking.communities(graph))) == {(*pair, 2) for pair in firsts.items()}
+
+
+def test_shortcuts_through_a_hub_are_spread_over_tasks(spark, as_on_a_cluster):
+    ends = "least(id - 1, 2) AS source", "id AS target"
+    hops = spark.range(1, 603).selectExpr(*ends, "id AS departs", "id AS arrives")
+    _, of_two_hops = tracing._shortcuts(hops)
+    assert of_two_hops.count() == 601 and largest_partition_share(of_two_hops) < 0.35
+
+
 def test_a_step_moves_only_node_state_and_splits_a_hub(spark, as_on_a_cluster):
     edges = spark.range(600).selectExpr("least(id, 1) AS source", "id AS target")
     with iteration.Hubs(edges).sending_along(edges) as send:

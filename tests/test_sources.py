@@ -12,6 +12,7 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
@@ -230,6 +231,14 @@ class OneRecordLog(DataSourceWriter, SimpleDataSourceStreamReader):
         return self.read(start)[0]
 
 
+class RetainedRecords(DataSourceReader):
+    """A stand-in broker whose earlier records have expired."""
+
+    def read(self, partition):
+        for position in [(0, 7), (0, 9), (3, 41)]:
+            yield b"", b"", "transfers", *position, MONDAY, 0
+
+
 class StandInConnector(DataSource):
     """Takes the options and has the columns of Spark's Kafka connector, which needs a broker."""
 
@@ -243,6 +252,10 @@ class StandInConnector(DataSource):
         assert (self.options["topic"], self.options["kafka.acks"]) == ("transfers", "all")
         return OneRecordLog(Path(self.options["kafka.bootstrap.servers"]))
 
+    def reader(self, schema):
+        assert self.options["subscribe"] == "transfers"
+        return RetainedRecords()
+
     def simpleStreamReader(self, schema):
         assert self.options["subscribe"] == "transfers"
         assert self.options["startingOffsets"] == "earliest"
@@ -258,3 +271,9 @@ def test_a_transfer_round_trips_through_the_kafka_record_format(spark, tmp_path)
     consumer.drain(topic.stream())
     position = {"appended_at": MONDAY, "msg_partition": 3, "msg_offset": 41}
     assert records(consumer.landed()) == [transfer("sent", **position)]
+
+
+def test_the_end_of_a_kafka_topic_is_its_offsets_and_not_its_counts(spark):
+    spark.dataSource.register(StandInConnector)
+    topic = KafkaTopic(spark, "unused", "transfers", connector=StandInConnector.name())
+    assert tuples(topic.end()) == [(0, 0, 10), (3, 0, 42)]
