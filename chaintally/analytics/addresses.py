@@ -107,14 +107,20 @@ def daily_balances(transfers: DataFrame) -> DataFrame:
     )
 
 
-def flows_between_classes(transfers: DataFrame, judgements: DataFrame) -> DataFrame:
-    """Transfers and volume per day from each class of address to each other."""
+def flows_between_classes(
+    transfers: DataFrame, judgements: DataFrame, all_versions: DataFrame | None = None
+) -> DataFrame:
+    """Transfers and volume per day from each class of address to each other.
+
+    Given ``all_versions``, the transfers before deduplication, hot senders are found in one column
+    of those, and only the join itself waits for the deduplication.
+    """
     labels = current_labels(judgements)
     payments = nonzero(transfers).withColumn("day", utc_day("block_timestamp"))
     sender_classes = labels.toDF("from_address", "from_class")
     # Summed per day and sender class, even the busiest receiver has few rows in the second join.
     return (
-        salted_join(payments, sender_classes, ["from_address"], ["event_id"], "left")
+        salted_join(payments, sender_classes, ["from_address"], ["event_id"], "left", all_versions)
         .groupBy("day", "from_class", "to_address")
         .agg(F.count("*").alias("transfers"), F.sum("amount_raw").alias("amount_raw"))
         .join(labels.toDF("to_address", "to_class"), "to_address", "left")

@@ -143,21 +143,30 @@ def recurring_payments(transfers: DataFrame) -> DataFrame:
     )
 
 
-def lookalike_zero_transfers(transfers: DataFrame) -> DataFrame:
+def lookalike_zero_transfers(
+    transfers: DataFrame, all_versions: DataFrame | None = None
+) -> DataFrame:
     """Zero transfers to an address that a wallet shows like one the sender has really paid.
 
     The bait and the payments are put in block order per sender and look, and never paired. The
     imitated payment is the latest one, or, if that went to the bait address itself, the one it
     displaced as the latest.
+
+    Given ``all_versions``, the transfers before deduplication, the senders worth ordering are
+    found in three columns of those. That can only add senders for whom nothing is then reported.
     """
     receiver, is_payment = F.col("to_address"), F.col("amount_raw") != 0
     look = F.concat(F.left(receiver, F.lit(_SHOWN_HEAD)), F.right(receiver, F.lit(_SHOWN_TAIL)))
     group = ["from_address", "look"]
-    rows = transfers.where(F.length(receiver) == len("0x") + ADDRESS_DIGITS).select(
-        "event_id", "from_address", receiver, "block_number", "amount_raw", look.alias("look")
-    )
-    baited = rows.where(~is_payment).select(*group).distinct()
-    suspects = salted_join(rows, baited, group, ["event_id"], "left_semi")
+
+    def with_look(rows: DataFrame) -> DataFrame:
+        return rows.where(F.length(receiver) == len("0x") + ADDRESS_DIGITS).select(
+            "event_id", "from_address", receiver, "block_number", "amount_raw", look.alias("look")
+        )
+
+    seen = with_look(transfers if all_versions is None else all_versions)
+    baited = seen.where(~is_payment).select(*group).distinct()
+    suspects = salted_join(with_look(transfers), baited, group, ["event_id"], "left_semi", seen)
 
     # Least for the greatest block, and within a block for the smallest address.
     payment = F.struct((-F.col("block_number")).alias("minus_block"), receiver)

@@ -49,7 +49,8 @@ def counterparty_netting(spark: SparkSession, data_dir: str) -> DataFrame:
 def flows_between_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily flow between classes of address, such as from personal wallets to merchants."""
     labels = read_table(spark, data_dir, "address_labels")
-    return addresses.flows_between_classes(read_transfers(spark, data_dir), labels)
+    all_versions = read_transfers(spark, data_dir, dedupe=False)
+    return addresses.flows_between_classes(read_transfers(spark, data_dir), labels, all_versions)
 
 
 def daily_participants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_zero_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address poisoning: zero transfers that plant an imitation of a real payee in a history."""
-    return patterns.lookalike_zero_transfers(read_transfers(spark, data_dir))
+    all_versions = read_transfers(spark, data_dir, dedupe=False)
+    return patterns.lookalike_zero_transfers(read_transfers(spark, data_dir), all_versions)
 
 
 def approx_unique_senders(spark: SparkSession, data_dir: str) -> DataFrame:

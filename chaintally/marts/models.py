@@ -53,9 +53,9 @@ def stg_transfers_where(landed: DataFrame, condition: Column) -> DataFrame:
     return stg_transfers(candidates.matching(landed)).where(condition)
 
 
-def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_transfers(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
     """The staged transfers of a data folder."""
-    return stg_transfers(read_table(spark, data_dir, "raw_transfers"))
+    return stg_transfers(read_table(spark, data_dir, "raw_transfers"), dedupe)
 
 
 def int_transfers_enriched(transfers: DataFrame) -> DataFrame:

@@ -60,6 +60,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which has few rows per key, to ``rows``, which may have very many.
 
@@ -67,7 +68,10 @@ def salted_join(
     only their lookup rows are repeated. Both sides are shuffled for the join itself, so adaptive
     execution can still split a shard of exact copies, or broadcast a lookup that proves small.
     ``how`` is inner, left, left_semi or left_anti.
+
+    If ``rows`` are costly to compute, hot keys can be looked for in ``keys_like``, a cheaper frame
+    with about the same keys. That changes how the work is spread, and never the result.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if keys_like is None else keys_like, keys)
     scattered = scatter(rows, keys, hot, spread_by)
     return scattered.join(replicate(lookup, keys, hot), [*keys, SHARD], how).drop(SHARD)

@@ -49,6 +49,12 @@ def test_headline_figures_read_two_columns(spark):
     assert read_schema in plan(spark, "headline_kpis")
 
 
+def test_hot_senders_are_found_without_deduplicating_again(spark):
+    text = plan(spark, "flows_between_classes")
+    assert "ReadSchema: struct<from_address:string>" in text
+    assert text.count("hashpartitioning(event_id") == 1
+
+
 def test_top_lists_are_not_sorted_in_full(spark):
     text = plan(spark, "top_senders")
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
