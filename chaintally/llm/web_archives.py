@@ -32,13 +32,14 @@ from chaintally.llm.tasks import map_rows, utf8
 from chaintally.llm.warc_records import RESPONSE, REVISIT, Record, pack_record, unpack_record
 from chaintally.llm.zip_directory import DEFLATED, STORED, ArchiveError, Member, read_members
 from chaintally.scratch import materialize
-from chaintally.sources.folders import make_folder, uri_of
+from chaintally.sources.folders import exists, make_folder, uri_of
 
 MIN_REVISIT_BYTES = 100
 # The index of a package is sorted in memory, so a package also ends when its index is this large.
 MAX_INDEX_BYTES = 32 << 20
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+_MANIFEST = "manifest"
 _READ_BYTES = 1 << 20
 _MEMBERS = "package string, member string, method int, data_offset long, data_bytes long"
 _RECORDS = (
@@ -58,7 +59,14 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
 
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``package`` URI of every .wacz file in a folder. No content is read."""
+    """The ``package`` URI of every .wacz file in a folder. No content is read.
+
+    If :func:`write_packages` left a manifest there, only the files that it names count. Any others
+    are from lost task attempts, and repeat records or end early.
+    """
+    if exists(spark, f"{folder}/{_MANIFEST}"):
+        uri = F.concat(F.lit(f"{uri_of(spark, folder)}/"), F.substring_index("package", "/", -1))
+        return spark.read.parquet(f"{folder}/{_MANIFEST}").select(uri.alias("package"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(folder)
     return files.select(F.col("_metadata.file_path").alias("package"))
 
@@ -269,7 +277,7 @@ def write_packages(
 
     Of the pages with equal html of at least ``min_revisit_bytes``, the one with the smallest id is
     a response and the others are revisits of it. The result is also stored as the table
-    ``manifest`` in the folder. Read by it: it omits the files of task attempts that were lost.
+    ``manifest`` in the folder. It omits the files of task attempts that were lost.
 
     Null html is an empty payload, and a null url becomes ``urn:page:`` and the id. A null id comes
     after all others. Repeated rows give repeated records of the same type. Payloads of any length
@@ -292,5 +300,5 @@ def write_packages(
 
     records = _as_records(pages, captured_at, min_revisit_bytes)
     manifest = map_rows(records, write, "package string, records long")
-    manifest.write.parquet(f"{folder}/manifest")
-    return spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
+    manifest.write.parquet(f"{folder}/{_MANIFEST}")
+    return spark.read.schema(manifest.schema).parquet(f"{folder}/{_MANIFEST}")

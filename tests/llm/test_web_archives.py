@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import json
+import shutil
 import zipfile
 from collections import Counter
 from datetime import UTC, datetime
@@ -83,6 +84,21 @@ def test_odd_pages_come_back_whole(spark, tmp_path, any_lookup_size):
                 assert resource["hash"] == f"sha256:{hashlib.sha256(content).hexdigest()}"
 
 
+def test_the_files_of_lost_task_attempts_are_not_found_even_in_a_copy(spark, tmp_path):
+    pages = table(spark, "pages", [(number, None, prose(number)) for number in range(6)])
+    archives.write_packages(pages, str(tmp_path / "written"), datetime.now(UTC))
+    copy = shutil.copytree(tmp_path / "written", tmp_path / "a copy")
+    # Made-up leftovers: a package that a lost attempt finished, and one that it did not.
+    finished = next(copy.glob("*.wacz")).read_bytes()
+    (copy / "finished.wacz").write_bytes(finished)
+    (copy / "unfinished.wacz").write_bytes(finished[:200])
+
+    found = archives.find_packages(spark, str(copy))
+    assert all("/a%20copy/" in package for (package,) in tuples(found))
+    read = archives.read_records(archives.read_index(found))
+    assert tuples(read, "page_id") == tuples(pages, "page_id")
+
+
 def test_chosen_records_are_read_from_the_packages_of_other_writers(spark, tmp_path):
     foreign_package(tmp_path / "1.wacz", "indexes/index.cdx", zipfile.ZIP_STORED)
     foreign_package(tmp_path / "2.wacz", "indexes/index.cdx.gz", zipfile.ZIP_STORED)
