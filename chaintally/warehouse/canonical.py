@@ -30,12 +30,14 @@ class CanonicalTable(Table):
     def merge(self, load: DataFrame) -> list[int]:
         """Insert new ids and replace older versions; return the months that were rewritten.
 
-        Only the stored rows whose id is in the load are compared with it, and only months that gain
-        or lose a row are rewritten, so a repeated load writes nothing.
+        A scan of the stored ids finds the months that hold a rival of the load, and only those are
+        read in full. Only months that gain or lose a row are rewritten, so a repeated load writes
+        nothing.
         """
         stored = self.read()
         contested = KeyFilter(load, also_in=stored)
-        winners = checkpoint(_contest(load, contested.matching(stored)))
+        with_rivals = self.read_months(distinct_values(contested.matching(stored), MONTH))
+        winners = checkpoint(_contest(load, contested.matching(with_rivals)))
         month = utc_month("block_timestamp")
         old_and_new_months = F.explode(F.array_append("stored_months", month))
         touched = distinct_values(winners.where("changed"), old_and_new_months)

@@ -126,6 +126,19 @@ def test_merging_again_finishes_a_merge_that_stopped_between_months(spark, tmp_p
     assert tuples(table.read(), "event_id", "event_month") == [("repaired", 202501)]
 
 
+def test_a_merge_reads_only_the_ids_of_months_without_a_rival(spark, tmp_path):
+    table = CanonicalTable(spark, str(tmp_path / "canonical"))
+    table.merge(frame(spark, [transfer("repaired", time=EPOCH)]))
+    # Made-up damage: an old month whose hashes are numbers, which fails any scan that reads them.
+    damaged = spark.range(3).selectExpr("concat('old', id) AS event_id", "id AS tx_hash")
+    damaged.write.parquet(f"{table.path}/event_month=202001")
+
+    repair = frame(spark, [transfer("repaired", ingested_at=at(days=1))])
+    assert table.merge(repair) == [197001, 202501]
+    merged = table.read_months([197001, 202501])
+    assert tuples(merged, "event_id", "event_month") == [("repaired", 202501)]
+
+
 def test_bootstrap_fills_each_rollup_only_while_it_is_empty(spark, tmp_path):
     rollups = Rollups(spark, str(tmp_path))
     assert rollups.bootstrap(frame(spark, [transfer(1)])) == ["hour", "day"]
