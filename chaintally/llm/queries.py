@@ -58,7 +58,7 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the documents as 24 shards; list each one's place, and its shard if there were 25."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    assigned = sharding.assign_shards(docs, SHARD_WEIGHTS)
+    assigned = sharding.assign_shards(docs, SHARD_WEIGHTS, mix_by=["doc_id"])
     return sharding.write_shards(assigned, target or scratch_path(spark, "shards")).select(
         "doc_id",
         (F.octet_length(utf8("text")).cast("long") + ID_BYTES).alias("size"),

@@ -33,12 +33,24 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
-def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+def _columns(names: Sequence[str]) -> list[Column]:
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
+
+def _hash_as_text(names: Sequence[str]) -> Column:
+    return F.xxhash64(*[column.cast("string") for column in _columns(names)])
+
+
+def assign_shards(
+    rows: DataFrame, weights: Sequence[float], key: str = "doc_id", mix_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows with their ``shard`` and their ``slot`` in it, gapless from 0.
 
-    Slots follow a hash of the whole row, which mixes a shard reproducibly. A shard is cut into
-    stripes along that hash and each task numbers one stripe, so neither a large shard nor a hot
-    key lands in one task. ``rows`` are read twice and shuffled once.
+    Slots follow a hash of the ``mix_by`` columns, by default all, which mixes a shard reproducibly.
+    A shard is cut into stripes along that hash and each task numbers one stripe, so neither a large
+    shard nor a hot key lands in one task. ``rows`` are shuffled once, after a pass that counts the
+    stripes from ``key`` and ``mix_by`` alone. So mix by a unique id where there is one; rows that
+    tie on it anyway are ordered by a hash of all columns.
 
     Null, empty and long values are carried as they are. Rows with the same key, null included,
     share a shard, and repeated rows take neighbouring slots. An empty table gives no rows. Input
@@ -46,12 +58,13 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes = math.ceil(partitions / max(len(weights), 1))
-    kept = [F.col(f"`{name.replace('`', '``')}`") for name in rows.drop("shard", "slot").columns]
+    kept = rows.drop("shard", "slot").columns
     stripe = F.col("shard") * stripes + F.floor(F.col("place") * stripes).cast("int")
     placed = rows.select(
-        F.struct(*kept).alias("row"),
+        F.struct(*_columns(kept)).alias("row"),
         shard_of(F.col(key), weights).alias("shard"),
-        _uniform(F.xxhash64(*[column.cast("string") for column in kept])).alias("place"),
+        _uniform(_hash_as_text(mix_by or kept)).alias("place"),
+        _hash_as_text(kept).alias("tie_break"),
     ).withColumn("stripe", stripe)
 
     # One row per stripe: no more than there are shuffle partitions and shards.
@@ -60,7 +73,7 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     first_slots = (
         placed.groupBy("shard", "stripe").count().select("stripe", rows_before.alias("first_slot"))
     )
-    rank = F.row_number().over(Window.partitionBy("stripe").orderBy("place")) - 1
+    rank = F.row_number().over(Window.partitionBy("stripe").orderBy("place", "tie_break")) - 1
     return (
         placed.repartitionById(len(weights) * stripes, "stripe")
         .withColumn("rank", rank)

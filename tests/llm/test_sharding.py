@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chaintally.llm.queries import document_shards
 from chaintally.llm.sharding import assign_shards, shard_of, write_shards
+from chaintally.llm.tables import read_corpus_table
 from tests.llm.corpus import AWKWARD_TEXTS, table, with_odd_ids, write_corpus
-from tests.support import data_files, largest_partition_share, records, tuples
+from tests.support import data_files, largest_partition_share, plan_of, records, tuples
 
 
 def shards(spark, *weightings) -> list[tuple]:
@@ -53,6 +54,15 @@ def test_a_hot_key_is_numbered_by_several_tasks(spark):
     assert largest_partition_share(assign_shards(rows, [1], key="site")) < 0.3
 
 
+def test_mixing_by_id_reads_texts_once_and_still_orders_repeated_ids(spark, tmp_path):
+    rows = [(doc_id, text) for doc_id in (None, *range(5)) for text in AWKWARD_TEXTS]
+    docs = read_corpus_table(spark, write_corpus(tmp_path, documents=rows), "documents")
+    assigned = assign_shards(docs, [1], mix_by=["doc_id"])
+    assert plan_of(assigned).count("text:string") == 1
+    assert tuples(assigned, "slot") == [(slot,) for slot in range(len(rows))]
+    assert tuples(assign_shards(docs.repartition(3), [1], mix_by=["doc_id"])) == tuples(assigned)
+
+
 def test_sizes_and_checksums_are_those_of_the_stored_texts(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=list(enumerate(AWKWARD_TEXTS)))
     rows = records(document_shards(spark, folder).orderBy("doc_id"))
