@@ -106,7 +106,7 @@ def train_text_model(
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
     labelled = docs.select(
         _primary_tag("lang").alias("lang"), utf8("text").alias("text"), draw.alias("draw")
-    ).dropna()
+    ).dropna(subset="lang")
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = dict(sorted(commonest.limit(max_languages).collect()))
     counts = np.zeros((len(sizes), 1 << _BUCKET_BITS))

@@ -29,6 +29,14 @@ def test_held_out_documents_are_identified_from_their_text(spark):
     assert sum(label == found for label, found in pairs) > 0.95 * len(pairs)
 
 
+def test_labels_are_counted_without_reading_texts(spark, tmp_path):
+    # Made-up damage: texts stored as numbers, which fail any scan that reads them.
+    folder = str(tmp_path / "documents")
+    spark.range(9).selectExpr("id AS doc_id", "id AS text", "'?' AS lang").write.parquet(folder)
+    docs = spark.read.schema("doc_id long, text string, lang string").parquet(folder)
+    assert train_text_model(docs).languages == [UNKNOWN]
+
+
 def test_other_evidence_decides_only_where_the_text_cannot(spark, model, any_lookup_size):
     french = [(f"http://www.bistro.com/{n}", f"<p>{prose(n, lang='fr')}</p>") for n in range(20)]
     english = [(f"http://site{n}.com/", f"<html lang=en>{prose(n)}") for n in range(40)]
