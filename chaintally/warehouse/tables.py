@@ -6,11 +6,13 @@ import sys
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chaintally.concurrency import run_together
 from chaintally.functions.times import in_period, utc_month
 from chaintally.operators.frames import distinct_values, empty_frame, is_among, union_all
 from chaintally.schemas import INT, STRING, schema
@@ -23,6 +25,12 @@ LOAD_ID = "load_id"
 # Spark spares old files during a write only in a partitioned table, so every table has a partition.
 _ONLY_PARTITION = "content"
 
+# What one task of a merge sorts. Rows count too, since few stored bytes can unpack to many rows.
+SLICE_BYTES = 64 << 20
+SLICE_ROWS = 500_000
+
+_FILE, _SLICE = "merged_file", "sorted_slice"
+
 
 class Table:
     """A Parquet folder that reads as empty until it is first written.
@@ -226,6 +234,7 @@ class LoadTable(Table):
     ) -> MergeReport:
         """Rewrite loads as sorted files of about ``file_bytes``. Run one merge at a time.
 
+        Rows are sorted in slices whose size grows with neither the loads nor ``file_bytes``.
         One marker switches readers from the loads' folders to the new files, so a stop at any
         point neither loses nor doubles a row.
         """
@@ -234,10 +243,14 @@ class LoadTable(Table):
         if folders := [folder for folder, load in self._load_folders().items() if load in chosen]:
             rows = super()._scan(folders)
             files = self.spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
-            count = math.ceil((files.agg(F.sum("length")).first()[0] or 1) / file_bytes)
-            order = [*self.partition_by[:-1], *self.sort_by, LOAD_ID]
+            size = files.agg(F.sum("length")).first()[0] or 1
+            count = math.ceil(size / file_bytes)
+            slices_per_file = math.ceil(max(size / SLICE_BYTES, rows.count() / SLICE_ROWS) / count)
+            month = [MONTH] if self.month_of else []
+            order = dict.fromkeys([*month, *self.sort_by, *self.partition_by])
+            slices = combine(rows).repartitionByRange(count * slices_per_file, *order)
             with self._merges.draft() as draft:
-                self._merged_part(draft).replace(combine(rows).repartitionByRange(count, *order))
+                self._write_merged(slices, slices_per_file, draft)
                 rows.select(LOAD_ID).distinct().write.parquet(f"{draft}/loads")
 
         listed, left_over = self._load_folders(), []
@@ -249,6 +262,36 @@ class LoadTable(Table):
                 left_over.append(folder)
         return MergeReport(files_before, self._count_files(), left_over)
 
+    def _write_merged(self, slices: DataFrame, slices_per_file: int, draft: str) -> None:
+        """Sort each range partition of ``slices``, and store neighbouring ones as one file.
+
+        A file has a single writer, which only copies its sorted slices one after another.
+        """
+        merged = self._merged_part(draft)
+        if slices_per_file == 1:
+            merged.replace(slices)
+            return
+
+        staging = f"{draft}/slices"
+        staged = self._merged_part(staging, partition_by=[_FILE, _SLICE])
+        number = F.spark_partition_id()
+        # Padded numbers make the order of the paths that of the rows.
+        place = {_FILE: F.floor(number / slices_per_file), _SLICE: F.format_string("%010d", number)}
+        staged.replace(slices.withColumns(place))
+        levels = [f"{column}=*" for column in staged.partition_by[:-1]]
+
+        def write_file(folder: str) -> None:
+            paths = sorted(matching(self.spark, f"{folder}/{_SLICE}=*/*.parquet"))
+            # A single scan of all paths would take them by size instead of in this order.
+            rows = union_all(staged._scan([path]) for path in paths).drop(MONTH)
+            target = "/".join([merged.path, *folder.split("/")[-len(levels) :]])
+            rows.coalesce(1).write.parquet(target)
+            remove_own(self.spark, folder)
+
+        folders = matching(self.spark, "/".join([staged.path, *levels]))
+        run_together(self.spark, *[partial(write_file, folder) for folder in folders])
+        remove_own(self.spark, staging)
+
     def _count_files(self) -> int:
         separate = self.separate_loads()
         folders = [folder for folder, load in self._load_folders().items() if load in separate]
@@ -260,9 +303,9 @@ class LoadTable(Table):
         pattern = "/".join([self.path, *outer, f"{LOAD_ID}={load_id}"])
         return {folder: folder.rpartition("=")[2] for folder in matching(self.spark, pattern)}
 
-    def _merged_part(self, folder: str) -> Table:
+    def _merged_part(self, folder: str, partition_by: Sequence[str] = ()) -> Table:
         columns = StructType([field for field in self.schema if field.name != MONTH])
-        layout = {"month_of": self.month_of, "sort_by": self.sort_by}
+        layout = {"month_of": self.month_of, "partition_by": partition_by, "sort_by": self.sort_by}
         return Table(self.spark, f"{folder}/rows", columns, **layout)
 
     def _merged_ids(self) -> DataFrame:

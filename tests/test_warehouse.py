@@ -18,8 +18,8 @@ from chaintally.warehouse.landing import SORT_KEY, LandingTable
 from chaintally.warehouse.layout import Warehouse
 from chaintally.warehouse.rollups import Rollups
 from chaintally.warehouse.tables import Table
-from tests.builders import ALICE, BOB, at, frame, transfer
-from tests.support import data_files, data_folder, plan_of, tuples
+from tests.builders import ALICE, BOB, address, at, frame, transfer
+from tests.support import data_files, data_folder, largest_partition_share, plan_of, tuples
 
 FEBRUARY = at(days=5)
 
@@ -186,6 +186,74 @@ def test_merging_keeps_every_row_once_and_replays_harmless(spark, tmp_path):
     assert tuples(warehouse.rollups.read(), "transfer_count", "unique_senders") == [(4, 1)] * 2
 
 
+def row_files(folder) -> set[Path]:
+    """The data files apart from the lists of merged loads."""
+    return {path for path in data_files(folder) if path.parent.name != "loads"}
+
+
+@pytest.fixture
+def two_loads(spark, tmp_path) -> LandingTable:
+    """Two loads over two months, with exact repeats and one sender in half of the rows."""
+    rows = [
+        transfer(n, ALICE if n % 2 else address(n), time=FEBRUARY if n % 5 else EPOCH)
+        for n in range(600)
+    ]
+    landing = LandingTable(spark, str(tmp_path))
+    load = F.when(F.col("event_id") < "4", "a").otherwise("b")
+    landing.land_loads(frame(spark, rows + rows[:100]), "node", load)
+    return landing
+
+
+@pytest.mark.parametrize("limit", ["SLICE_BYTES", "SLICE_ROWS"])
+@pytest.mark.parametrize("ranges", [1, 2])
+def test_many_tasks_share_the_sorting_of_a_merged_file(two_loads, monkeypatch, limit, ranges):
+    before, root = tuples(two_loads.read()), Path(two_loads.path)
+    size = sum(path.stat().st_size for path in data_files(root))
+    total = {"SLICE_BYTES": size, "SLICE_ROWS": len(before)}[limit]
+    monkeypatch.setattr(f"chaintally.warehouse.tables.{limit}", total // 12, raising=False)
+    frames = type(two_loads.read())
+    sort, shares = frames.sortWithinPartitions, []
+
+    def measured_sort(rows, *columns):
+        shares.append(largest_partition_share(rows))
+        return sort(rows, *columns)
+
+    monkeypatch.setattr(frames, "sortWithinPartitions", measured_sort)
+    report = two_loads.merge_loads({"a", "b"}, file_bytes=size // ranges + 1)
+
+    assert max(shares) < 0.2
+    assert tuples(two_loads.read_merged()) == tuples(two_loads.read()) == before
+    # The change of month cuts one range into two files.
+    assert len(row_files(root)) == report.files_after == ranges + 1
+    assert_sorted_by_month(*root.glob("_merged/*/rows"), {197001, 202502})
+
+
+def test_a_merge_that_stops_after_sorting_leaves_the_loads_as_they_were(two_loads, monkeypatch):
+    before, files = tuples(two_loads.read()), data_files(two_loads.path)
+
+    def stop_after_one_file(spark, first, *others):
+        first()
+        assert others and tuples(two_loads.read()) == before
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr("chaintally.warehouse.tables.SLICE_ROWS", 200)
+    monkeypatch.setattr("chaintally.warehouse.tables.run_together", stop_after_one_file)
+    with pytest.raises(OSError, match="made-up failure"):
+        two_loads.merge_loads({"a", "b"}, file_bytes=1 << 20)
+    assert tuples(two_loads.read()) == before and data_files(two_loads.path) == files
+
+
+def test_rollups_sorted_in_slices_keep_their_totals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chaintally.warehouse.tables.SLICE_ROWS", 1)
+    rollups = Rollups(spark, str(tmp_path))
+    rollups.bootstrap(frame(spark, [transfer(n, time=at(days=n)) for n in range(3)]))
+    before = tuples(rollups.read())
+
+    rollups.merge_loads({"history"}, file_bytes=1 << 20)
+    assert tuples(rollups.read()) == before and len(row_files(tmp_path)) == 2
+    assert [table.read_merged().count() for table in rollups.tables.values()] == [3, 3]
+
+
 def test_a_scope_releases_only_its_own_scratch_tables(spark):
     materialize(spark.range(1), "scoped-outside")
     with scratch_scope(spark):
