fund_holding_times: shuffle ordinary addresses once

Symptom: The query shuffled 693 MB for 0.05 GB of input.
Evidence: Every address took the sliced path meant for exchanges, so after deduplication its entries were shuffled six times: twice by range, three times for windows and once for the totals.
Fix: Only addresses that would fill half a task are sliced; the rest are partitioned by address once, and the balances, the matching and the totals all reuse that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 603 s, shuffle 6.89 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 327 -> 218 MB; at 6 GB of input CPU 2857 -> 1840 s, shuffle 41.13 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 487 -> 503 MB; with hot keys, at 1 GB of input CPU 721 -> 600 s, shuffle 6.53 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -1,9 +1,9 @@
 """Reports that follow each address through time: its classes, and how long it holds funds.
 
-Both walk an address's rows in order by slices, so an exchange does not land in one task.
+Both walk a busy address's rows in order by slices, so an exchange does not land in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chaintally.analytics.addresses import ledger_entries, tokens_where
@@ -14,6 +14,7 @@ from chaintally.marts.models import nonzero
 from chaintally.operators.frames import union_all
 from chaintally.operators.membership import KeyFilter
 from chaintally.operators.ordered import in_order
+from chaintally.operators.skew import split_hot
 from chaintally.scratch import checkpoint
 
 _CHAIN_ORDER = ("block_number", "log_index", "event_id")
@@ -70,7 +71,7 @@ def label_history(transfers: DataFrame, judgements: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(transfers: DataFrame) -> DataFrame:
+def _stretches(entries: DataFrame, cut: bool) -> DataFrame:
     """Each entry's ``start`` and ``stop`` among the units that its address has received in all.
 
     A receipt adds the next units and a payment takes the oldest unspent ones. What payments could
@@ -78,14 +79,12 @@ def _stretches(transfers: DataFrame) -> DataFrame:
     """
     sent, amount = F.col("sent"), F.col("amount_raw")
     paid, got = F.when(sent, amount).otherwise(0), F.when(~sent, amount).otherwise(0)
-    seconds = F.unix_seconds("block_timestamp").alias("seconds")
-    entries = checkpoint(ledger_entries(transfers, *_CHAIN_ORDER, seconds))
     paid_before, got_before = F.col("paid_before"), F.col("got_before")
     spent = paid_before - F.greatest("worst_overdraft", F.lit(0))
     start = F.when(sent, spent).otherwise(got_before)
     stop = F.when(sent, F.least(spent + amount, got_before)).otherwise(got_before + amount)
     return (
-        in_order(entries, _CHAIN_ORDER, ["address"])
+        in_order(entries, _CHAIN_ORDER, ["address"], cut)
         .sum_before(paid_before=paid, got_before=got)
         .max_before(worst_overdraft=paid_before + paid - got_before - got)
         .to_frame()
@@ -94,35 +93,54 @@ def _stretches(transfers: DataFrame) -> DataFrame:
     )
 
 
-def holding_times(transfers: DataFrame) -> DataFrame:
-    """Each payment matched, first in and first out, to the receipts that funded it."""
-    moves = nonzero(transfers).where(is_dated() & (F.col("from_address") != F.col("to_address")))
-    stretches = checkpoint(_stretches(moves).where(F.col("address") != ZERO_ADDRESS))
+def _funding(stretches: DataFrame, cut: bool) -> DataFrame:
+    """One row per payment, from the receipts whose stretches overlap its own."""
     sent, own = F.col("sent"), F.struct("start", "stop", "event_id", "seconds")
-    as_payment, as_receipt = F.when(sent, own), F.when(~sent, own)
-    payment, receipt = F.coalesce(as_payment, "payment"), F.coalesce(as_receipt, "receipt")
+    has_units = F.col("start") < F.col("stop")
+    as_payment, as_receipt = F.when(sent & has_units, own), F.when(~sent, own)
+    payment, receipt = F.coalesce(F.when(sent, own), "payment"), F.coalesce(as_receipt, "receipt")
+    overlap = F.least(payment["stop"], receipt["stop"]) - F.col("start")
     # Two stretches that overlap meet exactly once: where the later of them starts.
+    # A payment's own row brings its amount, and so stays even if it meets no receipt.
     matches = (
-        in_order(stretches.where(F.col("start") < F.col("stop")), ["start", "sent"], ["address"])
+        in_order(stretches.where(sent | has_units), ["start", "sent", "event_id"], ["address"], cut)
         .max_before(payment=as_payment, receipt=as_receipt)
         .to_frame()
-        .where(payment.isNotNull())
+        .where(sent | (payment.isNotNull() & (overlap > 0)))
         .select(
             "address",
             payment["event_id"].alias("event_id"),
-            (F.least(payment["stop"], receipt["stop"]) - F.col("start")).alias("units"),
+            F.when(sent, F.col("amount_raw")).alias("amount_raw"),
+            F.when(overlap > 0, overlap).alias("units"),
             (payment["seconds"] - receipt["seconds"]).alias("held"),
         )
-        .where(F.col("units") > 0)
     )
     unit_seconds = F.sum(F.col("units").cast("double") * F.col("held"))
-    return (
-        union_all([matches, stretches.where(sent).select("address", "event_id", "amount_raw")])
-        .groupBy("event_id", F.col("address").alias("sender"))
-        .agg(
-            total("units").alias("funded_raw"),
-            (total("amount_raw") - total("units")).alias("unfunded_raw"),
-            F.count("units").alias("receipts_used"),
-            ratio(unit_seconds, total("units")).alias("mean_held_seconds"),
-        )
+    return matches.groupBy("event_id", F.col("address").alias("sender")).agg(
+        total("units").alias("funded_raw"),
+        (total("amount_raw") - total("units")).alias("unfunded_raw"),
+        F.count("units").alias("receipts_used"),
+        ratio(unit_seconds, total("units")).alias("mean_held_seconds"),
+    )
+
+
+def holding_times(transfers: DataFrame) -> DataFrame:
+    """Each payment matched, first in and first out, to the receipts that funded it.
+
+    An address that would fill half a task by itself is hot, and is cut into slices. For all
+    others, one shuffle serves every step.
+    """
+    moves = nonzero(transfers).where(is_dated() & (F.col("from_address") != F.col("to_address")))
+    seconds = F.unix_seconds("block_timestamp").alias("seconds")
+    entries = ledger_entries(moves, *_CHAIN_ORDER, seconds).where(F.col("address") != ZERO_ADDRESS)
+    size = Observation()
+    entries = checkpoint(entries.observe(size, F.count("*").alias("rows")))
+    # Uncut rows pass two sorts and an aggregation in one task, so a task gets a third as many.
+    tasks = 3 * max(entries.rdd.getNumPartitions(), 1)
+    hot, others = split_hot(entries, ["address"], above=size.get["rows"] // tasks // 2)
+    return union_all(
+        [
+            _funding(checkpoint(_stretches(hot, cut=True)), cut=True),
+            _funding(_stretches(others.repartition(tasks, "address"), cut=False), cut=False),
+        ]
     )

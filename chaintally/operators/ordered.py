@@ -50,9 +50,14 @@ class OrderedRows:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> OrderedRows:
-        piece = [_SLICE, *self.keys]
+        is_cut = _SLICE in self.sliced.columns
+        piece = [_SLICE, *self.keys] if is_cut else self.keys
         within = Window.partitionBy(*piece).orderBy(*self.order).rowsBetween(*_EARLIER_ROWS)
         local = {name: aggregate(value).over(within) for name, value in values.items()}
+        if not is_cut:
+            whole = {name: combine(F.col(name), F.lit(None)) for name in values}
+            return replace(self, sliced=self.sliced.withColumns(local).withColumns(whole))
+
         whole = {name: combine(F.col(name), F.col(f"carried.{name}")) for name in values}
         carried = _carried_over(self.sliced, self.keys, values, aggregate)
         joined = self.sliced.withColumns(local).join(F.broadcast(carried), piece, "left")
@@ -86,12 +91,17 @@ def _carried_over(
 
 
 def in_order(
-    rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = (), cut: bool = True
 ) -> OrderedRows:
     """Slice ``rows`` by ``keys``, which must not be null, and an ``order`` unique within them.
 
     The cuts come from a sample, so the slices are checkpointed: every later pass sees the same.
+
+    Groups that are known to fit in a task need not be ``cut``. Each is then a slice of its own,
+    and rows that are already partitioned by ``keys`` are not shuffled at all.
     """
+    if not cut:
+        return OrderedRows(rows, tuple(order), tuple(keys))
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     return OrderedRows(checkpoint(sliced), tuple(order), tuple(keys))
 

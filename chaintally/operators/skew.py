@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.scratch import checkpoint
+
 SHARD = "_shard"
 
 # A key that is not among this many hottest holds at most 1/MAX_HOT_KEYS of the rows.
@@ -34,6 +36,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str], above: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys whose count is ``above`` a limit, and all the others, where they lie.
+
+    Only hashes of the keys are counted, and at most ``MAX_HOT_KEYS`` of them are broadcast. A
+    collision can make a rare key pass for a hot one, but one key never falls on both sides.
+    """
+    key_hash = F.xxhash64(*keys)
+    frequent = rows.groupBy(key_hash.alias("hot_hash")).count().where(F.col("count") > above)
+    hot = F.broadcast(checkpoint(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)))
+    is_hot = key_hash == F.col("hot_hash")
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
+
 def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``shards``. Keys are compared as structs so that a flood of null keys is spread too."""
     marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("hot_key"), "left")
