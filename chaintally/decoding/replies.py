@@ -1,6 +1,6 @@
 """Reading a node's replies to ``eth_getLogs``, one reply per attempt at a block range."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.json_limits import within_reader_limits
@@ -51,14 +51,17 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def deciding_attempts(judged: DataFrame) -> DataFrame:
+def deciding_attempts(judged: DataFrame, **aggregates: Column) -> DataFrame:
     """The attempt that settles each request: its first good one, or else its last.
 
     Spark applies a rank-one filter before the shuffle as well, so retries do not pile up in a task.
+    Further ``aggregates`` need all of a request's attempts, and so suit a bounded number of them.
     """
     first_good = F.when(F.col("outcome") == "ok", F.col("attempt")).asc_nulls_last()
     attempts = Window.partitionBy("request_id").orderBy(first_good, F.desc("attempt"))
-    ranked = judged.withColumn("rank", F.row_number().over(attempts))
+    request = attempts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    extras = {name: column.over(request) for name, column in aggregates.items()}
+    ranked = judged.withColumns({"rank": F.row_number().over(attempts), **extras})
     return ranked.where(F.col("rank") == 1).drop("rank")
 
 

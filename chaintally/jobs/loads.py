@@ -87,12 +87,14 @@ class NodeLoad(Load):
         logs = unpacked.where(item >= 1).select(*_ATTEMPT, *LOG_PAYLOAD.names, "fetched_at")
 
         repaired = repair_times(logs, node.headers(blocks_missing_time(logs)))
-        requests = checkpoint(_with_failure_reason(deciding_attempts(attempts), repaired))
+        good_attempts = F.collect_set(F.when(ok, F.col("attempt")))
+        decided = deciding_attempts(attempts, good_attempts=good_attempts)
+        requests = checkpoint(_with_failure_reason(decided, repaired))
         # Good attempts that go unused are the exception, so they are what is joined to the logs.
-        unused = attempts.where(ok).join(requests.where(F.isnull("reason")), _ATTEMPT, "left_anti")
-        used = repaired.join(broadcast_if_small(unused.select(*_ATTEMPT)), _ATTEMPT, "left_anti")
+        used = repaired.join(broadcast_if_small(_unused_attempts(requests)), _ATTEMPT, "left_anti")
         names = {"request_id": "unit_id", "attempt": "reply_number"}
-        return cls(requests.withColumnsRenamed(names), judge_logs(used.withColumnsRenamed(names)))
+        units = requests.drop("good_attempts").withColumnsRenamed(names)
+        return cls(units, judge_logs(used.withColumnsRenamed(names)))
 
     def summary(self) -> DataFrame:
         """One row of totals: what was asked for, what was skipped and what became of the logs."""
@@ -116,6 +118,15 @@ def _with_failure_reason(requests: DataFrame, repaired_logs: DataFrame) -> DataF
     return joined.withColumn("reason", reason).drop("count")
 
 
+def _unused_attempts(requests: DataFrame) -> DataFrame:
+    """The good attempts that did not decide their request, and all those of a request given up."""
+    return (
+        requests.withColumn("good_attempt", F.explode("good_attempts"))
+        .where((F.col("good_attempt") != F.col("attempt")) | F.isnotnull("reason"))
+        .select("request_id", F.col("good_attempt").alias("attempt"))
+    )
+
+
 class IndexerLoad(Load):
     """A load whose units are scans, each decided by the page at which it ends."""
 

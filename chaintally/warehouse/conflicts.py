@@ -26,6 +26,34 @@ def _disputed_fields(versions: Column) -> Column:
     return F.concat_ws(",", *[F.when(varies(name), name) for name in _DISPUTABLE])
 
 
+def _settle(landed: DataFrame) -> DataFrame:
+    """Each event's resolved row and, if it is disputed, all its versions as ``judged_claims``."""
+    claims, winner = F.col("claims"), F.col("winner")
+    winning = F.filter(claims, lambda claim: claim["version"] == winner)
+    disputed = F.when(F.size(claims) > 1, _disputed_fields(claims["version"])).otherwise("")
+
+    def judged(claim: Column) -> Column:
+        against_winner = _disputed_fields(F.array(winner, claim["version"]))
+        return claim.withField("disputed_fields", against_winner)
+
+    is_disputed = F.col("disputed_fields") != ""
+    # An event has one claim per feed, so these lists are tiny.
+    return (
+        latest_versions(landed, ["event_id", "feed"])
+        .groupBy("event_id")
+        .agg(F.collect_list(F.struct("feed", version_rank().alias("version"))).alias("claims"))
+        .withColumns({"winner": F.array_max(claims["version"]), "disputed_fields": disputed})
+        .select(
+            "event_id",
+            "winner.*",
+            F.array_min(winning["feed"]).alias("winning_feed"),
+            F.size(claims).alias("feed_count"),
+            "disputed_fields",
+            F.when(is_disputed, F.transform(claims, judged)).alias("judged_claims"),
+        )
+    )
+
+
 class FeedResolution:
     """One trusted row per event in ``resolved``, and the versions against it in ``conflicts``."""
 
@@ -35,27 +63,10 @@ class FeedResolution:
 
     def rebuild(self, landed: DataFrame) -> None:
         """Each feed speaks through its latest version, and the latest of those wins."""
-        claims, winner = F.col("claims"), F.col("winner")
-        winning = F.filter(claims, lambda claim: claim["version"] == winner)
-        # An event has one claim per feed, so these lists are tiny.
-        events = (
-            latest_versions(landed, ["event_id", "feed"])
-            .groupBy("event_id")
-            .agg(F.collect_list(F.struct("feed", version_rank().alias("version"))).alias("claims"))
-            .withColumn("winner", F.array_max(claims["version"]))
-        )
-        with cached(events):
-            resolved = events.select(
-                "event_id",
-                "winner.*",
-                F.array_min(winning["feed"]).alias("winning_feed"),
-                F.size(claims).alias("feed_count"),
-                _disputed_fields(claims["version"]).alias("disputed_fields"),
-            )
-            self.resolved.replace(resolved)
-            against_winner = _disputed_fields(F.array(winner, "version"))
+        with cached(_settle(landed)) as events:
+            self.resolved.replace(events.drop("judged_claims"))
             self.conflicts.replace(
-                events.select("event_id", winner, F.inline(claims))
-                .select("event_id", "version.*", "feed", against_winner.alias("disputed_fields"))
+                events.select("event_id", F.inline("judged_claims"))
+                .select("event_id", "version.*", "feed", "disputed_fields")
                 .where(F.col("disputed_fields") != "")
             )
