@@ -38,8 +38,12 @@ class MartVersion:
         self.fact = Table(
             spark, f"{path}/transfers/part={_FACT}", models.ENRICHED, month_of="block_timestamp"
         )
-        self.hourly = Table(spark, f"{path}/fct_hourly_activity", models.HOURLY_ACTIVITY)
-        self.daily = Table(spark, f"{path}/fct_daily_summary", models.DAILY_SUMMARY)
+        self.hourly = Table(
+            spark, f"{path}/fct_hourly_activity", models.HOURLY_ACTIVITY, sort_by=["hour"]
+        )
+        self.daily = Table(
+            spark, f"{path}/fct_daily_summary", models.DAILY_SUMMARY, sort_by=["day"]
+        )
         self.loads = Table(spark, f"{path}/loads", _COVERED_LOAD)
 
     def covered(self, landed: DataFrame) -> DataFrame:
@@ -110,14 +114,12 @@ class Marts:
             placed = enriched.withColumns({"part": part, MONTH: utc_month("block_timestamp")})
             load = F.col(LOAD_ID) if LOAD_ID in landed.columns else F.lit(HISTORY_FEED)
             loads = landed.groupBy(load.alias(LOAD_ID)).agg(F.count("*").alias("landed_rows"))
-            run_together(
-                self.spark,
-                lambda: draft.transfers.replace(placed),
-                lambda: draft.loads.replace(loads),
-            )
+            draft.transfers.replace(placed)
+            self.summarize(draft, approximate)
+            # Each of these is one more scan, which is of use only once all three marts stand.
             if tested:
                 require_valid_fact(draft.fact.read())
-            self.summarize(draft, approximate)
+            draft.loads.replace(loads)
         published = self.current()
         published.register_views()
         return published
@@ -125,10 +127,12 @@ class Marts:
     def summarize(self, draft: MartVersion, approximate: bool) -> None:
         """Write a draft's hourly and daily marts from its stored transfers."""
         stored = draft.transfers.read()
+        # The tables sort their own files. Rebalancing replaces the models' global sort, which would
+        # run the last aggregation a second time just to sample it.
+        hourly = models.fct_hourly_activity(stored, approximate).hint("rebalance")
+        daily = models.fct_daily_summary(stored, approximate).hint("rebalance")
         run_together(
-            self.spark,
-            lambda: draft.hourly.replace(models.fct_hourly_activity(stored, approximate)),
-            lambda: draft.daily.replace(models.fct_daily_summary(stored, approximate)),
+            self.spark, lambda: draft.hourly.replace(hourly), lambda: draft.daily.replace(daily)
         )
 
 

@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.functions.times import EPOCH
-from chaintally.marts import dashboard, models, queries
+from chaintally.marts import dashboard, models, queries, store
+from chaintally.marts.drill import InterruptedMarts
 from chaintally.marts.incremental import IncrementalDailyMart
 from chaintally.marts.store import Marts
 from chaintally.quality.checks import fact_offenders
 from chaintally.quality.gates import GateFailed, publish_passing, require_fresh
+from chaintally.streaming.drill import PlannedStop
 from chaintally.warehouse.layout import Warehouse
 from chaintally.warehouse.tables import Table
 from tests.builders import MONDAY, address, at, frame, transfer
-from tests.support import data_files, data_folder, records, tuples
+from tests.support import data_files, data_folder, plan_of, records, tuples
 
 
 @pytest.mark.parametrize(
@@ -94,6 +96,54 @@ def test_a_failed_test_leaves_the_published_marts_alone(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, str]:
+    """The plan behind each table that is replaced during the test, by the table's folder."""
+    plans, replace = {}, Table.replace
+
+    def noting_the_plan(table, rows):
+        plans[table.path.rpartition("/")[2]] = plan_of(rows)
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", noting_the_plan)
+    return plans
+
+
+def test_only_a_complete_draft_is_tested_and_counted(spark, tmp_path, monkeypatch, written):
+    tested, landed = [], frame(spark, [transfer(1)])
+    monkeypatch.setattr(store, "require_valid_fact", tested.append)
+    with pytest.raises(PlannedStop):
+        InterruptedMarts(spark, str(tmp_path)).rebuild(landed, tested=True)
+    assert not tested and list(written) == ["transfers"]
+
+    Marts(spark, str(tmp_path)).rebuild(landed, tested=True)
+    assert len(tested) == 1 and "loads" in written
+
+
+def test_summaries_are_stored_in_order_without_being_sampled(spark, tmp_path, written):
+    landed = frame(spark, [transfer(n, time=at(days=n)) for n in range(9)])
+    version = Marts(spark, str(tmp_path)).rebuild(landed)
+    for table, period in ((version.hourly, "hour"), (version.daily, "day")):
+        periods = [row[period] for row in records(table.read())]
+        assert len(periods) == 9 and periods == sorted(periods)
+    assert len(written) == 4 and "rangepartitioning" not in "".join(written.values())
+
+
+def test_a_version_covers_repeats_and_empty_tables_but_never_null_ids(spark, tmp_path):
+    marts = Marts(spark, str(tmp_path))
+    empty = marts.rebuild(frame(spark, []), tested=True)
+    assert empty.loads.is_empty() and empty.hourly.is_empty() and empty.daily.is_empty()
+
+    rows = [transfer(1), transfer(1), transfer(2, sender=None), transfer(3, amount=0, time=None)]
+    version = marts.rebuild(frame(spark, rows), tested=True)
+    assert tuples(version.loads.read()) == [("history", 4)]
+    assert tuples(version.hourly.read()) == [(None, 1, 0, 1), (MONDAY, 2, 2, 1)]
+
+    with pytest.raises(GateFailed, match="not_null_event_id"):
+        marts.rebuild(frame(spark, [{**transfer(4), "event_id": None}]), tested=True)
+    assert marts.current().number == version.number == 2
+
+
 def test_the_gate_publishes_only_passing_candidates_and_shows_offenders(spark, tmp_path):
     clean = models.fct_transfers(frame(spark, [transfer("a"), transfer("b")]))
     nothing = F.lit(None)
