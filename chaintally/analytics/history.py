fund_holding_times: slice busy addresses sooner

Symptom: On a large table, the fullest task needed more memory than when every address was sliced.
Evidence: In Spark's event log the peak lay in the uncut stage, where addresses of nearly half a task each can share a partition.
Fix: An address is hot once it would fill a tenth of a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 603 s, shuffle 6.89 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 327 -> 218 MB; at 6 GB of input CPU 2857 -> 1840 s, shuffle 41.13 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 487 -> 503 MB; with hot keys, at 1 GB of input CPU 721 -> 600 s, shuffle 6.53 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -127,8 +127,8 @@ def _funding(stretches: DataFrame, cut: bool) -> DataFrame:
 def holding_times(transfers: DataFrame) -> DataFrame:
     """Each payment matched, first in and first out, to the receipts that funded it.
 
-    An address that would fill half a task by itself is hot, and is cut into slices. For all
-    others, one shuffle serves every step.
+    An address that would fill a tenth of a task is hot, since several such can meet in one task,
+    and is cut into slices. For all others, one shuffle serves every step.
     """
     moves = nonzero(transfers).where(is_dated() & (F.col("from_address") != F.col("to_address")))
     seconds = F.unix_seconds("block_timestamp").alias("seconds")
@@ -137,7 +137,7 @@ def holding_times(transfers: DataFrame) -> DataFrame:
     entries = checkpoint(entries.observe(size, F.count("*").alias("rows")))
     # Uncut rows pass two sorts and an aggregation in one task, so a task gets a third as many.
     tasks = 3 * max(entries.rdd.getNumPartitions(), 1)
-    hot, others = split_hot(entries, ["address"], above=size.get["rows"] // tasks // 2)
+    hot, others = split_hot(entries, ["address"], above=size.get["rows"] // tasks // 10)
     return union_all(
         [
             _funding(checkpoint(_stretches(hot, cut=True)), cut=True),

@@ -27,7 +27,8 @@ def trades() -> list[dict]:
             pair[draw.randrange(2)] = ALICE
         amount, time = draw.choice([1, 2, 5, 5, 40]), at(seconds=draw.randrange(9000))
         rows.append(transfer(block, *pair, amount, time, block_number=block))
-    return rows
+    mints = range(1000, 5000)
+    return rows + [transfer(n, ZERO_ADDRESS, address(n), 1, block_number=n) for n in mints]
 
 
 def spent_unit_by_unit(rows: list[dict]) -> list[tuple]:
@@ -40,7 +41,7 @@ def spent_unit_by_unit(rows: list[dict]) -> list[tuple]:
         funded = len(units)
         payments.append((row["event_id"], sender, funded, amount - funded, len(set(units)), mean))
         wallets[row["to_address"]] += [(row["event_id"], row["block_timestamp"])] * amount
-    return sorted(payments)
+    return sorted(payment for payment in payments if payment[1] != ZERO_ADDRESS)
 
 
 def test_hot_and_ordinary_addresses_spend_their_oldest_units_first(spark, trades):
